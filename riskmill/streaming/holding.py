@@ -1,0 +1,47 @@
+"""The state of a delivery whose files are still arriving.
+
+This module imports nothing else from the package, so it can be sent to executors that lack it.
+"""
+
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+FILE_COLUMNS = ("file_id", "source_name", "file_name", "file_bytes")
+STATE_SCHEMA = (
+    "released boolean, file_id array<bigint>, source_name array<string>, "
+    "file_name array<string>, file_bytes array<binary>"
+)
+RELEASED_SCHEMA = (
+    "delivery_id bigint, file_id bigint, source_name string, file_name string, "
+    "file_bytes binary, surplus boolean"
+)
+
+
+def hold_until_complete(
+    source_count: int, key: tuple[int], arrivals: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Keep one file per source, and release them together once all sources have one.
+
+    A further file for a source, or any file after the release, is passed on at once as
+    ``surplus``. The state therefore never exceeds one delivery, and ends as a single flag.
+    """
+    released, *columns = state.get if state.exists else (False, [], [], [], [])
+    held = {file[1]: file for file in zip(*columns)}
+    for chunk in arrivals:
+        surplus = []
+        for file in sorted(zip(*(chunk[name].tolist() for name in FILE_COLUMNS))):
+            if released or held.setdefault(file[1], file) is not file:
+                surplus.append(file)
+        if surplus:
+            yield _frame(key, surplus, surplus=True)
+    if len(held) == source_count:
+        yield _frame(key, held.values(), surplus=False)
+        released, held = True, {}
+    state.update((released, *([file[i] for file in held.values()] for i in range(len(columns)))))
+
+
+def _frame(key: tuple[int], files: Iterable[tuple], surplus: bool) -> pd.DataFrame:
+    rows = [(*key, *file, surplus) for file in files]
+    return pd.DataFrame(rows, columns=["delivery_id", *FILE_COLUMNS, "surplus"])
