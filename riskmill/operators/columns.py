@@ -44,9 +44,8 @@ def nan_to_null(table: DataFrame) -> DataFrame:
 
 def stack_columns(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell of ``columns``, as ``column_name`` and ``value`` beside ``keep``."""
-    return table.unpivot(
-        [quoted(name) for name in keep], [quoted(name) for name in columns], "column_name", "value"
-    )
+    cells = (f"struct({name!r} AS column_name, {quoted(name)} AS value)" for name in columns)
+    return table.selectExpr(*map(quoted, keep), f"inline(array({', '.join(cells)}))")
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
