@@ -38,6 +38,7 @@ JOBS = {
         ingest.ingest_credit_history_parquet,
         ingest.delivery_validation,
         ingest.customer_master_from_files,
+        ingest.delivery_findings,
         database.load_loan_table,
         database.load_application_table,
         quality.source_profile,

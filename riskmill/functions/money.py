@@ -1,12 +1,12 @@
 """The three rules by which formatted money text becomes a number."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskmill.functions.text import is_missing_sql, number_sql
-from riskmill.schema import quoted
+from riskmill.functions.text import for_each_sql, number_sql, reading_sql, text_sql
 
 
 @dataclass(frozen=True)
@@ -17,24 +17,19 @@ class MoneyRule:
     ignored: str
     null_is_zero: bool = False
 
-    def bare_sql(self, text: str) -> str:
-        """SQL for ``text`` without its formatting."""
-        if self.null_is_zero:
-            text = f"coalesce({text}, '0')"
-        for character in self.ignored:
-            text = f"replace({text}, '\\U{ord(character):08X}')"
-        return text
+    def readings_sql(self, names: Sequence[str]) -> str:
+        """An array of the columns' amounts: null where missing, and infinite where unreadable."""
+        return for_each_sql([self._bare_sql(name) for name in names], reading_sql)
 
     def amount(self, name: str) -> Column:
         """The amount in column ``name``; null when it is missing or unreadable."""
-        return F.expr(number_sql(self._bare_column(name)))
-
-    def is_missing(self, name: str) -> Column:
-        """Whether column ``name`` states no amount. Empty text is unreadable, not missing."""
-        return F.expr(is_missing_sql(self._bare_column(name)))
+        return F.expr(number_sql(reading_sql(self._bare_sql(name))))
 
-    def _bare_column(self, name: str) -> str:
-        return self.bare_sql(f"string({quoted(name)})")
+    def _bare_sql(self, name: str) -> str:
+        text = f"coalesce({text_sql(name)}, '0')" if self.null_is_zero else text_sql(name)
+        for character in self.ignored:
+            text = f"replace({text}, {character!r})"
+        return text
 
 
 # Self-reported income, which often comes inside quotes; what cannot be read counts as unknown.

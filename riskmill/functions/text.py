@@ -1,9 +1,10 @@
 """Trimming and number parsing.
 
-The ``*_sql`` helpers map SQL text to SQL text. Rules that run over dozens of columns are composed
-that way because Spark then receives each rule in one call instead of one per operator.
+The ``*_sql`` helpers map SQL text to SQL text, so that Spark receives a whole rule in one call.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,29 +19,62 @@ WHITE_SPACE = (
 # Stricter than a cast, which also takes "12d", "0x1p3" and "Infinity".
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
+_PADDING = r"\p{IsWhite_Space}*+"
+_MOST_SPELLED_OUT = 2
+
 
 def trimmed_sql(text: str) -> str:
     """``text`` without Unicode white space at either end."""
     return f"btrim({text}, '{WHITE_SPACE}')"
 
 
+def for_each_sql(values: Sequence[str], rule: Callable[[str], str]) -> str:
+    """An array with ``rule`` applied to each of ``values``.
+
+    Spelled out for many columns, a rule compiles to a method too long for the JVM to optimize,
+    which runs several times slower than a loop.
+    """
+    if len(values) <= _MOST_SPELLED_OUT:
+        return f"array({', '.join(map(rule, values))})"
+    return f"transform(array({', '.join(values)}), item -> {rule('item')})"
+
+
+def text_sql(name: str) -> str:
+    """Column ``name`` as text."""
+    return f"string({quoted(name)})"
+
+
 def cast_matching_sql(text: str, pattern: str, data_type: str) -> str:
     """The trimmed ``text`` as ``data_type`` if all of it matches ``pattern``, else null."""
-    return f"try_cast(regexp_substr({trimmed_sql(text)}, r'^(?:{pattern})$') AS {data_type})"
+    # A cast copes with ASCII padding by itself, so the slow Unicode trim is seldom reached.
+    casts = f"try_cast({text} AS {data_type}), try_cast({trimmed_sql(text)} AS {data_type})"
+    return f"IF({_matches_sql(text, pattern)}, coalesce({casts}), NULL)"
+
 
+def reading_sql(text: str) -> str:
+    """``text`` read as a decimal number.
 
-def number_sql(text: str) -> str:
-    """The finite decimal number that ``text`` spells, else null."""
+    The reading is null where the text is null or "nan" in any case, and infinite where the text
+    is unreadable or overflows.
+    """
     number = cast_matching_sql(text, DECIMAL_NUMBER, "double")
-    # The remainder by infinity keeps a finite number and turns an overflow ("1e999") into NaN.
-    return f"nanvl({number} % double('inf'), NULL)"
+    return f"coalesce({number}, IF(NOT {_matches_sql(text, '(?i)nan')}, double('inf'), NULL))"
+
 
+def is_unreadable_sql(reading: str) -> str:
+    """Whether a reading stands for unreadable text."""
+    return f"(abs({reading}) <=> double('inf'))"
 
-def is_missing_sql(text: str) -> str:
-    """Whether ``text`` says that a number is missing: it is null, or "nan" in any case."""
-    return f"({text} IS NULL OR lower({trimmed_sql(text)}) = 'nan')"
+
+def number_sql(reading: str) -> str:
+    """A reading's number, or null if its text was missing or unreadable."""
+    return f"IF({is_unreadable_sql(reading)}, NULL, {reading})"
 
 
 def normalized(name: str) -> Column:
     """Column ``name`` as trimmed lower-case text."""
-    return F.expr(f"lower({trimmed_sql(f'string({quoted(name)})')})")
+    return F.expr(f"lower({trimmed_sql(text_sql(name))})")
+
+
+def _matches_sql(text: str, pattern: str) -> str:
+    return rf"({text} RLIKE r'\A{_PADDING}(?:{pattern}){_PADDING}\z')"

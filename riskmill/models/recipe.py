@@ -13,6 +13,7 @@ from riskmill.operators.quantiles import median_values
 from riskmill.operators.splitting import SIDE, TEST_SIDE, TRAIN_SIDE, assign_sides, with_draws
 from riskmill.runtime import checkpoint, side_by_side
 from riskmill.schema import (
+    BATCH,
     CATEGORY_FEATURES,
     CUSTOMER,
     FEATURES,
@@ -97,15 +98,18 @@ class TrainingData(NamedTuple):
         return self.matrix.where(f"{SIDE} = '{TEST_SIDE}'")
 
 
-def drawn_master(master: DataFrame) -> DataFrame:
-    """Customer, label and features with a draw from just those, so that all jobs split alike."""
+def drawn_master(master: DataFrame, with_features: bool = True) -> DataFrame:
+    """Store customer, label and features with a draw from just those, so all jobs split alike."""
     require_columns(master, [LABEL], "Training")
-    return with_draws(master.selectExpr(CUSTOMER, LABEL, *present(master, FEATURES)))
+    features = present(master, FEATURES)
+    # With the batch among the columns, copies are counted where the master's joins left them.
+    rows = master.selectExpr(*present(master, [BATCH]), CUSTOMER, LABEL, *features)
+    return with_draws(rows, keep=[CUSTOMER, LABEL, *(features if with_features else [])])
 
 
 def prepare_training(master: DataFrame) -> TrainingData:
     """Fit the recipe on a training master and split its labeled rows."""
-    drawn = checkpoint(drawn_master(master))
+    drawn = drawn_master(master)
     recipe, sided = side_by_side(
         master.sparkSession,
         lambda: FeatureRecipe.fit(drawn),

@@ -69,7 +69,7 @@ def select_model(master: DataFrame, candidates: Sequence[Candidate]) -> Selectio
 
 def out_of_fold_scores(master: DataFrame, candidates: Sequence[Candidate], folds: int) -> DataFrame:
     """Each candidate's score for every labeled row, from a model that never saw the customer."""
-    drawn = checkpoint(drawn_master(master))
+    drawn = drawn_master(master)
     recipe = FeatureRecipe.fit(drawn)
     matrix = checkpoint(recipe.apply(assign_folds(drawn.where(is_labeled()), folds)))
     require_learnable(matrix, recipe.features)

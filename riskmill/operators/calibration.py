@@ -65,7 +65,7 @@ def _minimize(points: DataFrame, models: DataFrame) -> DataFrame:
         "double('inf') AS loss",
         "false AS done",
     )
-    small = fits_broadcast(state)
+    small = state.agg(fits_broadcast()).first()[0]
     for _ in range(_MAX_STEPS):
         moving = state.where("NOT done")
         if moving.isEmpty():

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from riskmill.functions import codes
 from riskmill.functions.money import LENIENT, STRICT, ZERO_FILL, MoneyRule
+from riskmill.functions.text import is_unreadable_sql
 from riskmill.operators.columns import drop_columns, nan_to_null, present, trim_headers
 from riskmill.operators.quantiles import fill_with_medians
-from riskmill.schema import CREDIT_HISTORY, CUSTOMER, FINANCIALS, LOANS
+from riskmill.schema import CREDIT_HISTORY, CUSTOMER, FINANCIALS, LOANS, quoted
 
 NOISE_COLUMNS = ("random_noise_1",)
 HISTORY_MEASURES = tuple(CREDIT_HISTORY.columns)[1:]
@@ -44,18 +45,19 @@ def screen_money(table: DataFrame, columns: Sequence[str], rule: MoneyRule) -> S
     """Turn money text into numbers, and set aside each row with an amount that cannot be read."""
     types = dict(table.dtypes)
     texts = [name for name in columns if types.get(name, "double") != "double"]
-    unreadable = {name: ~rule.is_missing(name) & rule.amount(name).isNull() for name in texts}
-    refused = F.lit(False)
-    for condition in unreadable.values():
-        refused |= condition
-    findings = F.map_from_arrays(
-        F.lit(texts).cast("array<string>"),
-        F.array(*(F.when(unreadable[name], F.col(name)) for name in texts)).cast("array<string>"),
-    )
+    if not texts:
+        nothing = table.limit(0).selectExpr("*", "CAST(NULL AS map<string, string>) AS unreadable")
+        return Screened(table, nothing)
+    # Behind a generator the amounts are parsed once; a filter on a projection would repeat that.
+    read = table.selectExpr("*", f"explode(array({rule.readings_sql(texts)})) AS _amounts")
+    refused = F.expr(" OR ".join(is_unreadable_sql(f"_amounts[{i}]") for i in range(len(texts))))
+    amounts = {name: F.expr(f"_amounts[{index}]") for index, name in enumerate(texts)}
+    cells = ", ".join(f"struct({name!r} AS name, string({quoted(name)}) AS text)" for name in texts)
+    findings = f"filter(array({cells}), (_, index) -> {is_unreadable_sql('_amounts[index]')})"
     return Screened(
-        accepted=table.where(~refused).withColumns({name: rule.amount(name) for name in texts}),
-        quarantined=table.where(refused).withColumn(
-            "unreadable", F.map_filter(findings, lambda _, text: text.isNotNull())
+        accepted=read.where(~refused).withColumns(amounts).drop("_amounts"),
+        quarantined=read.where(refused).selectExpr(
+            "* EXCEPT (_amounts)", f"map_from_entries({findings}) AS unreadable"
         ),
     )
 

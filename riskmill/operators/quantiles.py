@@ -3,8 +3,8 @@
 Spark's ``median`` holds all distinct values of a group in one task. Here each pass only counts
 values into a bounded number of buckets, finds the bucket that holds the wanted position, and
 narrows the next pass to that bucket. Tasks shuffle counts rather than rows, so the size of a
-group and the number of ties do not matter. Whole-number columns are settled by the first pass
-and most others by the second.
+group and the number of ties do not matter. Most columns are settled after two passes, and
+none needs more than five.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,12 +12,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskmill.operators.columns import nan_to_null, stack_columns
-from riskmill.runtime import broadcast_if_small, checkpoint
+from riskmill.operators.columns import nan_to_null
+from riskmill.runtime import broadcast_if_small, checkpoint, fits_broadcast
 from riskmill.schema import quoted
 
-# Buckets about 0.4% wide on a logarithmic scale, which needs no knowledge of the value range.
-_FIRST_BUCKET = "floor(signum(value) * log1p(abs(double(value))) * 256)"
+# Buckets 0.4% wide on a logarithmic scale, which needs no knowledge of the value range. The
+# logarithm of the least positive double is just above -745.
+_FIRST_BUCKET = "IF(value = 0, 0, floor(signum(value) * (ln(abs(double(value))) + 745) * 256))"
 _NEXT_BUCKET = "floor((value - low) / (high - low) * 65536)"
 
 _MIDDLE_POSITIONS = {"lower": "(n + 1) DIV 2", "upper": "n DIV 2 + 1"}
@@ -33,31 +34,32 @@ def order_statistics(
     row per group and ``column_name`` that has a value at any of the positions. The ``by``
     columns must not be null.
     """
-    series = [*by, "column_name"]
+    series = [*by, "column"]
     search = [*series, "target", "position"]
-    targets = ", ".join(f"'{name}', bigint({position})" for name, position in positions.items())
-
-    searches = _narrow(
-        _histogram(_values(rows, columns, by), series, _FIRST_BUCKET)
+    targets = f"array({', '.join(f'bigint({position})' for position in positions.values())})"
+    first_pass = (
+        _histogram(_values(rows, dict(enumerate(columns)), by), series, _FIRST_BUCKET)
         .withColumn("n", F.sum("size").over(Window.partitionBy(*series)))
-        .selectExpr("*", f"stack({len(positions)}, {targets}) AS (target, position)"),
-        series,
+        .selectExpr("*", f"posexplode({targets}) AS (target, position)")
     )
+    searches = _narrow(first_pass, series)
     while True:
         searches = checkpoint(searches)
-        unsettled = searches.where("low < high")
-        open_columns = [row[0] for row in unsettled.select("column_name").distinct().collect()]
+        progress = searches.agg(F.expr("collect_set(IF(low < high, column, NULL))"), fits_broadcast())
+        open_columns, small = progress.first()
         if not open_columns:
-            return searches.groupBy(*series).agg(
-                *(F.expr(f"max(IF(target = '{name}', low, NULL)) AS {name}") for name in positions)
-            )
+            break
+        unsettled = searches.where("low < high")
         in_range = (
-            _values(rows, sorted(open_columns), by)
-            .join(broadcast_if_small(unsettled), series)
+            _values(rows, {index: columns[index] for index in open_columns}, by)
+            .join(F.broadcast(unsettled) if small else unsettled, series)
             .where("value >= low AND value <= high")
         )
         narrowed = _narrow(_histogram(in_range, search, _NEXT_BUCKET), series)
-        searches = searches.where("low = high").unionByName(narrowed)
+        searches = searches.where("low = high").union(narrowed)
+    found = (f"max(IF(target = {i}, low, NULL)) AS {name}" for i, name in enumerate(positions))
+    column_name = F.get(F.lit(list(columns)), F.col("column")).alias("column_name")
+    return searches.groupBy(*by, column_name).agg(*map(F.expr, found))
 
 
 def medians(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -99,8 +101,11 @@ def fill_with_medians(rows: DataFrame, columns: Sequence[str], by: str) -> DataF
     )
 
 
-def _values(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    return stack_columns(rows, columns, by).where("value IS NOT NULL AND NOT isnan(value)")
+def _values(rows: DataFrame, columns: Mapping[int, str], by: Sequence[str]) -> DataFrame:
+    """The present values of the numbered columns. Numbers group and join faster than names."""
+    cells = (quoted(columns[i]) if i in columns else "NULL" for i in range(max(columns) + 1))
+    stacked = rows.selectExpr(*by, f"posexplode(array({', '.join(cells)})) AS (column, value)")
+    return stacked.where("value IS NOT NULL AND NOT isnan(value)")
 
 
 def _histogram(values: DataFrame, by: Sequence[str], bucket: str) -> DataFrame:

@@ -66,22 +66,22 @@ def join_all(
     if clashing:
         raise ValueError(f"More than one table has the column(s): {', '.join(clashing)}")
 
-    kinds = ["inner"] * len(required) + ["left"] * len(optional)
-    if hot_keys is None:
-        joined = tables[0]
-        for table, kind in zip(tables[1:], kinds[1:]):
+    if hot_keys is not None:
+        tables = [_in_lanes(table, index, on, hot_keys) for index, table in enumerate(tables)]
+    joined = tables[0]
+    for index, table in enumerate(tables[1:], start=1):
+        # Every table grows with the data, so none is broadcast on the strength of an estimate.
+        table, kind = table.hint("merge"), "inner" if index < len(required) else "left"
+        if hot_keys is None:
             joined = joined.join(table, list(on), kind)
-        return joined
-
-    joined = _in_lanes(tables[0], 0, on, hot_keys)
-    for index in range(1, len(tables)):
-        table = _in_lanes(tables[index], index, on, hot_keys).drop("_dealt")
-        joined = (
-            joined.join(table.withColumn("_matched", F.lit(True)), [*on, "_lane"], kinds[index])
-            # A lane that was dealt no rows is not a key without a match.
-            .where(f"_matched OR _dealt IS DISTINCT FROM {index}")
-            .drop("_matched")
-        )
+        else:
+            marked = table.drop("_dealt").withColumn("_matched", F.lit(True))
+            joined = (
+                joined.join(marked, [*on, "_lane"], kind)
+                # A lane that was dealt no rows is not a key without a match.
+                .where(f"_matched OR _dealt IS DISTINCT FROM {index}")
+                .drop("_matched")
+            )
     return joined.drop("_lane", "_dealt")
 
 

@@ -5,7 +5,7 @@ class is then found by counting, so no class is ever sorted.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -27,26 +27,27 @@ TEST_SIDE = "test"
 _COPIES_PER_CHUNK = 10_000
 
 
-def with_draws(rows: DataFrame, seed: int = SEED) -> DataFrame:
-    """Add ``draw``, a 64-bit hash that differs even between exact copies of a row.
+def with_draws(rows: DataFrame, keep: Sequence[str] | None = None, seed: int = SEED) -> DataFrame:
+    """Store the rows with a ``draw``: a 64-bit hash of all columns that differs between copies.
 
-    Copies are counted and then numbered, in chunks so that a huge count is not one task's work.
+    Copies are counted and then numbered. If only some columns are needed afterwards, ``keep``
+    names them.
     """
+    columns, kept = (list(map(quoted, names)) for names in (rows.columns, keep or rows.columns))
     # The hash skips nulls, so their places are hashed too.
-    content = ", ".join(f"{quoted(name)}, isnull({quoted(name)})" for name in rows.columns)
-    counted = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
-    few = counted.where(f"_copies <= {_COPIES_PER_CHUNK}").selectExpr("*", "1L AS _first")
-    many = (
-        counted.where(f"_copies > {_COPIES_PER_CHUNK}")
-        .selectExpr("*", f"explode(sequence(1L, _copies, {_COPIES_PER_CHUNK}L)) AS _first")
-        .repartition("_first", "_copies")
+    content = ", ".join(f"{name}, isnull({name})" for name in columns)
+    counted = checkpoint(
+        rows.groupBy(*columns)
+        .agg(F.expr("count(*) AS _copies"))
+        .selectExpr(*kept, "_copies", f"xxhash64({seed}, {content}) AS _content")
     )
+    chunks = counted.selectExpr("*", f"explode(sequence(1, _copies, {_COPIES_PER_CHUNK})) AS _first")
+    if not counted.where(f"_copies > {_COPIES_PER_CHUNK}").isEmpty():
+        # A huge count must not be one task's work.
+        chunks = checkpoint(chunks.repartition("_content", "_first"))
     numbers = f"sequence(_first, least(_first + {_COPIES_PER_CHUNK - 1}, _copies))"
-    return (
-        few.union(many)
-        .selectExpr("*", f"explode({numbers}) AS _copy")
-        .selectExpr(*map(quoted, rows.columns), f"xxhash64({seed}, {content}, _copy) AS {DRAW}")
-    )
+    copies = chunks.selectExpr("*", f"explode({numbers}) AS _copy")
+    return copies.selectExpr(*kept, f"xxhash64(_content, _copy) AS {DRAW}")
 
 
 def held_out_sizes(class_sizes: Mapping[int, int], share: Fraction = TEST_SHARE) -> dict[int, int]:

@@ -88,8 +88,8 @@ def scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side of each labeled row: exactly a fifth is held out, in the shares of the classes."""
-    drawn = drawn_master(training_master(spark, data_dir).where(is_labeled()))
-    return assign_sides(checkpoint(drawn.select(CUSTOMER, LABEL, DRAW))).drop(DRAW)
+    labeled = training_master(spark, data_dir).where(is_labeled())
+    return assign_sides(drawn_master(labeled, with_features=False)).drop(DRAW)
 
 
 def standard_scaling(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

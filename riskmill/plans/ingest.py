@@ -91,6 +91,11 @@ def customer_master_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_master(opened.sources, population=DELIVERY)
 
 
+def delivery_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quarantined record and unreadable file with its reason, for the branches to correct."""
+    return deliveries.open_deliveries(read_delivery_files(spark, data_dir)).findings
+
+
 def land_extracts(spark: SparkSession, extracts: Mapping[str, str], data_dir: str) -> DataFrame:
     """Replace the six landed tables by full extracts, given as a folder per batch.
 

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -52,15 +52,17 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure ``table``, which should be cheap to compute, against the broadcast limit."""
-    size = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return size <= BROADCAST_LIMIT_BYTES
+def fits_broadcast() -> Column:
+    """An aggregate that measures a table's rows in bytes against the broadcast limit."""
+    return F.expr(f"zeroifnull(sum(octet_length(to_json(struct(*))))) <= {BROADCAST_LIMIT_BYTES}")
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark ``table`` for broadcast if it measures small; otherwise its join is a shuffle."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+    """Mark ``table`` for broadcast if it measures small; otherwise its join is a shuffle.
+
+    Measuring computes the table, so it should be stored, or be cheap to derive from a stored one.
+    """
+    return F.broadcast(table) if table.agg(fits_broadcast()).first()[0] else table
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

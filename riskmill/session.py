@@ -10,6 +10,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Boosting broadcasts thousands of small values, and each allocates a whole block.
+    "spark.broadcast.blockSize": "512k",
+    # A job's later passes reuse its earlier passes' generated code only if it is still cached.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression dominates the set-up of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

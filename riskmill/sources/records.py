@@ -4,12 +4,20 @@ A record carries its source's columns, its ``record_text`` as found and a ``reco
 is null for a sound record and otherwise says why it belongs in quarantine.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from riskmill.functions.money import STRICT
-from riskmill.functions.text import cast_matching_sql, is_missing_sql, number_sql, trimmed_sql
+from riskmill.functions.text import (
+    cast_matching_sql,
+    for_each_sql,
+    is_unreadable_sql,
+    number_sql,
+    reading_sql,
+    trimmed_sql,
+)
 from riskmill.schema import Source, quoted
 
 RECORD_TEXT = "record_text"
@@ -40,37 +48,26 @@ def blank_null_tokens(cells: DataFrame, source: Source) -> DataFrame:
 
 def flag_faults(records: DataFrame, faults: Mapping[str, str]) -> DataFrame:
     """Give each record that is sound so far the first fault whose SQL condition holds."""
-    if not faults:
-        return records
-    cases = " ".join(f"WHEN {condition} THEN {reason!r}" for reason, condition in faults.items())
-    return replace_columns(records, {RECORD_FAULT: f"coalesce({RECORD_FAULT}, CASE {cases} END)"})
+    return replace_columns(records, {RECORD_FAULT: _first_fault(faults)})
 
 
 def convert_cells(cells: DataFrame, source: Source) -> DataFrame:
     """Convert text cells to the source's types, and flag records with a cell that will not."""
-    values, unreadable = {}, {}
-    for name, kind in source.columns.items():
-        text = quoted(name)
+    for kind in dict.fromkeys(source.columns.values()):
+        names = [name for name in source.columns if source.columns[name] == kind]
         if kind == "double":
-            values[name], absent = number_sql(text), is_missing_sql(text)
+            readings = for_each_sql(list(map(quoted, names)), reading_sql)
+            cells = _with_readings(cells, names, readings, "a number")
         elif kind != "string":
-            values[name], absent = cast_matching_sql(text, _PATTERNS[kind], kind), f"{text} IS NULL"
-        else:
-            continue
-        unreadable[f"{name} is not of type {kind}"] = f"_values.{text} IS NULL AND NOT ({absent})"
-    return _converted(cells, values, unreadable)
+            cells = _with_casts(cells, names, kind)
+    return cells
 
 
 def convert_amounts(records: DataFrame, source: Source) -> DataFrame:
     """Parse the source's money text strictly, and flag records with an unreadable amount."""
-    values, unreadable = {}, {}
-    for name in source.money:
-        bare = STRICT.bare_sql(quoted(name))
-        values[name] = number_sql(bare)
-        unreadable[f"{name} is not an amount"] = (
-            f"_values.{quoted(name)} IS NULL AND NOT {is_missing_sql(bare)}"
-        )
-    return _converted(records, values, unreadable)
+    if not source.money:
+        return records
+    return _with_readings(records, source.money, STRICT.readings_sql(source.money), "an amount")
 
 
 def require_elements(cells: DataFrame, source: Source) -> DataFrame:
@@ -85,11 +82,30 @@ def require_elements(cells: DataFrame, source: Source) -> DataFrame:
     return replace_columns(flag_faults(cells, faults), texts)
 
 
-def _converted(table: DataFrame, values: Mapping[str, str], faults: Mapping[str, str]) -> DataFrame:
-    """Parse each value once, into ``_values``, where the ``faults`` can compare it to its text."""
-    if not values:
-        return table
-    fields = ", ".join(f"{value} AS {quoted(name)}" for name, value in values.items())
-    flagged = flag_faults(table.selectExpr("*", f"struct({fields}) AS _values"), faults)
-    typed = replace_columns(flagged, {name: f"_values.{quoted(name)}" for name in values})
-    return typed.drop("_values")
+def _with_casts(table: DataFrame, names: Sequence[str], kind: str) -> DataFrame:
+    cast = partial(cast_matching_sql, pattern=_PATTERNS[kind], data_type=kind)
+    read = {name: f"_values[{index}]" for index, name in enumerate(names)}
+    faults = {
+        f"{name} is not of type {kind}": f"{read[name]} IS NULL AND {quoted(name)} IS NOT NULL"
+        for name in names
+    }
+    return _converted(table, for_each_sql(list(map(quoted, names)), cast), faults, read)
+
+
+def _with_readings(table: DataFrame, names: Sequence[str], readings: str, noun: str) -> DataFrame:
+    read = {name: f"_values[{index}]" for index, name in enumerate(names)}
+    faults = {f"{name} is not {noun}": is_unreadable_sql(read[name]) for name in names}
+    return _converted(table, readings, faults, {name: number_sql(read[name]) for name in names})
+
+
+def _converted(
+    table: DataFrame, values: str, faults: Mapping[str, str], columns: Mapping[str, str]
+) -> DataFrame:
+    """Parse once, into the array ``_values``, to which ``faults`` and the new ``columns`` refer."""
+    parsed = table.selectExpr("*", f"{values} AS _values")
+    return replace_columns(parsed, {**columns, RECORD_FAULT: _first_fault(faults)}).drop("_values")
+
+
+def _first_fault(faults: Mapping[str, str]) -> str:
+    reasons = (f"IF({condition}, {reason!r}, NULL)" for reason, condition in faults.items())
+    return f"coalesce({', '.join([RECORD_FAULT, *reasons])})"

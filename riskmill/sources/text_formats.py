@@ -52,16 +52,18 @@ def parse_csv_records(lines: DataFrame, source: Source) -> DataFrame:
 
     ``_positions`` holds the place of each source column in that file's header, or null.
     """
-    cells = [
-        f"{unquoted_sql(f'try_element_at(_fields, _positions[{index}])')} AS {quoted(name)}"
-        for index, name in enumerate(source.columns)
-    ]
+    wanted = "transform(_positions, position -> try_element_at(_fields, position))"
     bound = (
         lines.selectExpr("*", f"{csv_fields_sql(RECORD_TEXT)} AS _fields")
         .selectExpr(
-            "*", f"{csv_fault_sql(RECORD_TEXT, '_fields', '_width')} AS {RECORD_FAULT}", *cells
+            "*",
+            f"{csv_fault_sql(RECORD_TEXT, '_fields', '_width')} AS {RECORD_FAULT}",
+            f"transform({wanted}, field -> {unquoted_sql('field')}) AS _cells",
+        )
+        .selectExpr(
+            "* EXCEPT (_positions, _width, _fields, _cells)",
+            *(f"_cells[{index}] AS {quoted(name)}" for index, name in enumerate(source.columns)),
         )
-        .drop("_fields", "_positions", "_width")
     )
     return convert_cells(blank_null_tokens(bound, source), source)
 

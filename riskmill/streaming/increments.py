@@ -13,8 +13,14 @@ from pyspark.sql.types import StructType
 
 from riskmill.runtime import matching_paths
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row is ever too late here, so state never expires and belongs on disk rather than in the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 _NUMBER = "_increment"
 _FINISHED = "/_SUCCESS"
@@ -23,21 +29,18 @@ _FINISHED = "/_SUCCESS"
 def run_available(
     stream: DataFrame, folder: str, mode: str, store: Callable[[DataFrame, int], None]
 ) -> None:
-    """Pass all input that is new since the last run in ``folder`` to ``store``, then return.
-
-    No row is ever too late here, so state never expires; unless the session chooses a state
-    store, it goes to RocksDB rather than the executors' heap.
-    """
+    """Pass all input that is new since the last run in ``folder`` to ``store``, then return."""
     settings = stream.sparkSession.conf
-    unchosen = settings.get(_STATE_STORE_SETTING, None) is None
+    unchosen = [name for name in _STATE_DEFAULTS if settings.get(name, None) is None]
     writer = stream.writeStream.outputMode(mode).foreachBatch(store).trigger(availableNow=True)
-    if unchosen:
-        settings.set(_STATE_STORE_SETTING, _ROCKSDB)
+    # A query copies the settings when it starts, so the caller's session gets its own back.
     try:
+        for name in unchosen:
+            settings.set(name, _STATE_DEFAULTS[name])
         query = writer.start(checkpointLocation=f"{folder}/checkpoint")
     finally:
-        if unchosen:
-            settings.unset(_STATE_STORE_SETTING)
+        for name in unchosen:
+            settings.unset(name)
     query.awaitTermination()
 
 

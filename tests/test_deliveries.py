@@ -87,6 +87,17 @@ def test_validation_matches_a_plain_reader(spark, sample_dir, decoded):
     assert_same_rows(ingest.delivery_validation(spark, sample_dir).collect(), expected)
 
 
+def test_findings_point_at_each_faulty_record_and_file(spark, sample_dir, decoded):
+    expected = []
+    for delivery, sent in decoded.items():
+        for name, found in sent.items():
+            numbered = [(None, None)] if found is None else enumerate(found, start=1)
+            expected += [(delivery, name, number) for number, record in numbered if record is None]
+    findings = ingest.delivery_findings(spark, sample_dir).collect()
+    assert_same_rows(((f.delivery_id, f.source_name, f.record_number) for f in findings), expected)
+    assert all(f.reason and bool(f.record_text) == (f.outcome == BAD) for f in findings)
+
+
 def test_master_from_files_treats_each_delivery_as_a_batch(spark, sample_dir, decoded, tmp_path):
     tables = defaultdict(list)
     for delivery, sent in decoded.items():

@@ -3,15 +3,14 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from riskmill.functions import codes
-from riskmill.functions.money import MONEY_RULES
+from riskmill.functions.money import LENIENT, MONEY_RULES
 from riskmill.operators.columns import small_table
 from riskmill.operators.decisions import decide
 from tests.support import settings
 
-REFUSED = "refused"
+REFUSED = math.inf
 
 # Made-up amounts, and what the lenient, the strict and the zero-fill rule make of them.
 MONEY = {
@@ -36,12 +35,11 @@ MONEY = {
 def test_money_rules(spark, ansi):
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         texts = small_table(spark, ((text,) for text in MONEY), "text string")
-        readings = (F.struct(rule.amount("text"), rule.is_missing("text")) for rule in MONEY_RULES)
-        rows = texts.select("text", *readings).collect()
-    assert MONEY == {
-        text: tuple(REFUSED if amount is None and not missing else amount for amount, missing in read)
-        for text, *read in rows
-    }
+        readings = (f"{rule.readings_sql(['text'])}[0]" for rule in MONEY_RULES)
+        assert {row[0]: row[1:] for row in texts.selectExpr("text", *readings).collect()} == MONEY
+        assert dict(texts.select("text", LENIENT.amount("text")).collect()) == {
+            text: None if lenient == REFUSED else lenient for text, (lenient, *_) in MONEY.items()
+        }
 
 
 @pytest.mark.parametrize(

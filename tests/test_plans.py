@@ -60,8 +60,9 @@ def test_text_files_are_read_without_python_or_a_shuffle(spark, tiny_dir, source
 
 
 def test_only_a_table_that_measures_small_is_broadcast(spark):
-    assert runtime.fits_broadcast(spark.range(1000))
-    assert not runtime.fits_broadcast(spark.range(1000).selectExpr("repeat('x', 40000)"))
+    narrow, wide = spark.range(1000), spark.range(1000).selectExpr("repeat(string(id), 20000)")
+    assert runtime.broadcast_if_small(narrow) is not narrow
+    assert runtime.broadcast_if_small(wide) is wide
 
 
 def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():

@@ -10,13 +10,12 @@ from riskmill.operators import splitting
 from riskmill.operators.columns import small_table
 from riskmill.operators.scaling import Scaler
 from riskmill.plans import features, features_sql
-from riskmill.runtime import checkpoint
 from riskmill.sources.exports import read_document
 from tests.support import assert_same_rows, run_sql
 
 
 def split(rows):
-    return splitting.assign_sides(checkpoint(splitting.with_draws(rows))).drop(splitting.DRAW)
+    return splitting.assign_sides(splitting.with_draws(rows)).drop(splitting.DRAW)
 
 
 @pytest.mark.parametrize(
