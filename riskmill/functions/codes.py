@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskmill.functions.text import normalized
+from riskmill.schema import literal
 
 
 @dataclass(frozen=True)
@@ -25,14 +26,13 @@ class Lookup:
 
     def known_class(self) -> Column:
         """The standard name, or null for a spelling that is not listed."""
-        entries = [
-            F.lit(text)
+        entries = ", ".join(
+            f"{literal(spelling)}, {literal(standard)}"
             for standard, spellings in self.classes.items()
             for spelling in spellings
-            for text in (spelling, standard)
-        ]
+        )
         value = normalized(self.column) if self.normalize else F.col(self.column)
-        return F.try_element_at(F.create_map(entries), value)
+        return F.try_element_at(F.expr(f"map({entries})"), value)
 
     def standardized(self) -> Column:
         """The standard name, or this lookup's answer for an unknown spelling."""

@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskmill.functions.text import for_each_sql, number_sql, reading_sql, text_sql
+from riskmill.schema import literal
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,7 @@ class MoneyRule:
     def _bare_sql(self, name: str) -> str:
         text = f"coalesce({text_sql(name)}, '0')" if self.null_is_zero else text_sql(name)
         for character in self.ignored:
-            text = f"replace({text}, {character!r})"
+            text = f"replace({text}, {literal(character)})"
         return text
 
 

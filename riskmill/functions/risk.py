@@ -45,10 +45,10 @@ def band_order(prob: Column) -> Column:
 
 
 def risk_category(band: Column) -> Column:
-    """The name of the band with the given number."""
-    return F.element_at(F.lit([entry.category for entry in BANDS]), band)
+    """The name of the band with the given number; null for null."""
+    return F.try_element_at(F.lit([entry.category for entry in BANDS]), band)
 
 
 def recommendation(band: Column) -> Column:
     """What to do with an application in the band with the given number."""
-    return F.element_at(F.lit([entry.recommendation for entry in BANDS]), band)
+    return F.try_element_at(F.lit([entry.recommendation for entry in BANDS]), band)

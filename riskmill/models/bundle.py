@@ -1,5 +1,6 @@
 """A trained model with everything that scoring needs, stored in numbered versions."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
@@ -9,7 +10,7 @@ from riskmill.models.fitting import predict
 from riskmill.models.recipe import FeatureRecipe
 from riskmill.operators.quantiles import fill_with_medians
 from riskmill.operators.scaling import Scaler
-from riskmill.runtime import checkpoint, matching_paths, side_by_side
+from riskmill.runtime import matching_paths, side_by_side, stage
 from riskmill.schema import require_columns
 from riskmill.sources.exports import read_document, write_document
 
@@ -23,18 +24,23 @@ class IncompleteBundleError(RuntimeError):
 
 @dataclass(frozen=True)
 class ModelBundle:
-    """The selected model with its feature recipe. The scaler is kept for linear challengers."""
+    """The selected model with its feature recipe.
+
+    The scaler is kept for linear challengers, and the ``typical`` features for explaining scores.
+    """
 
     model_name: str
     model: PipelineModel
     recipe: FeatureRecipe
     scaler: Scaler
+    typical: Mapping[str, float]
 
     @staticmethod
     def finished_versions(spark: SparkSession, folder: str) -> list[str]:
         """The folders of the versions that were saved to the end, oldest first."""
         mark = "/manifest/_SUCCESS"
-        return [path.removesuffix(mark) for path in matching_paths(spark, f"{folder}/{_VERSION}{mark}")]
+        marks = matching_paths(spark, f"{folder}/{_VERSION}{mark}")
+        return [path.removesuffix(mark) for path in marks]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ModelBundle":
@@ -47,14 +53,14 @@ class ModelBundle:
         if lost:
             raise IncompleteBundleError(f"The model bundle {latest} lacks: {', '.join(lost)}")
         return cls(
-            model_name=read_document(spark, f"{latest}/manifest")["model_name"],
+            **read_document(spark, f"{latest}/manifest"),
             model=PipelineModel.load(f"{latest}/model"),
             recipe=FeatureRecipe.load(spark, latest),
             scaler=Scaler(**read_document(spark, f"{latest}/scaler")),
         )
 
     def save(self, folder: str) -> None:
-        """Add a version. Its manifest goes last, so a stopped save leaves the earlier one in use."""
+        """Add a version. Its manifest goes last, so a stopped save keeps the last one in use."""
         spark = self.recipe.vocabulary.sparkSession
         begun = matching_paths(spark, f"{folder}/{_VERSION}")
         version = f"{folder}/v{int(begun[-1][-6:]) + 1 if begun else 1:06d}"
@@ -64,16 +70,17 @@ class ModelBundle:
             lambda: self.recipe.save(version),
             lambda: write_document(spark, asdict(self.scaler), f"{version}/scaler"),
         )
-        write_document(spark, {"model_name": self.model_name}, f"{version}/manifest")
+        manifest = {"model_name": self.model_name, "typical": self.typical}
+        write_document(spark, manifest, f"{version}/manifest")
 
-    def score(self, master: DataFrame, own_medians_by: str | None = None) -> DataFrame:
+    def score(self, master: DataFrame) -> DataFrame:
         """Prepare the features of master rows and add ``prob``.
 
-        Gaps take the training medians, so that no score depends on another applicant. With
-        ``own_medians_by`` they take the medians of the row's own batch or delivery where it has any.
+        Gaps take the training medians, so that no score depends on another applicant.
         """
-        numeric = list(self.recipe.medians)
-        require_columns(master, [*numeric, *self.recipe.categories], "The model")
-        if own_medians_by is not None:
-            master = fill_with_medians(checkpoint(master), numeric, own_medians_by)
         return predict(self.model, self.recipe.apply(master))
+
+    def score_batch(self, master: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Like ``score``, but gaps take the medians of their own ``by`` group if it has any."""
+        require_columns(master, self.recipe.inputs, "The model")
+        return self.score(fill_with_medians(stage(master), list(self.recipe.medians), by))

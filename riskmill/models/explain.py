@@ -1,6 +1,5 @@
 """What a fitted model has learned, and why it scores an applicant as it does."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -10,10 +9,9 @@ from pyspark.sql import functions as F
 from riskmill.models.bundle import ModelBundle
 from riskmill.models.fitting import predict
 from riskmill.models.recipe import TrainingData
-from riskmill.operators.columns import small_table, stack_columns
-from riskmill.operators.encoding import encoded_name
+from riskmill.operators.columns import small_table
 from riskmill.runtime import side_by_side
-from riskmill.schema import CUSTOMER, MODEL, quoted
+from riskmill.schema import CUSTOMER, MODEL, literal, quoted
 
 
 def feature_importances(spark: SparkSession, bundle: ModelBundle) -> DataFrame:
@@ -38,31 +36,14 @@ def loss_curve(model: PipelineModel, data: TrainingData) -> DataFrame:
     spark = data.matrix.sparkSession
     sides = (assembler.transform(side) for side in (data.train, data.test))
     train, test = side_by_side(spark, *(partial(boosted.evaluateEachIteration, s) for s in sides))
-    best = min(range(len(test)), key=test.__getitem__)
+    best = test.index(min(test))
     # MLlib's boosting loss is twice the log loss.
-    rows = ((index + 1, train[index] / 2, test[index] / 2, index == best) for index in range(len(test)))
+    rows = ((i + 1, train[i] / 2, test[i] / 2, i == best) for i in range(len(test)))
     schema = "boosting_round int, train_loss double, test_loss double, is_best boolean"
     return small_table(spark, rows, schema)
 
 
-def typical_applicant(data: TrainingData) -> dict[str, float]:
-    """The training population's median of each number and commonest code of each category."""
-    coded = [encoded_name(name) for name in data.recipe.categories]
-    if not coded:
-        return dict(data.recipe.medians)
-    commonest = (
-        stack_columns(data.matrix, coded)
-        .groupBy("column_name", "value")
-        .count()
-        .groupBy("column_name")
-        .agg(F.max_by("value", F.struct("count", "value")))
-    )
-    return {**data.recipe.medians, **dict(commonest.collect())}
-
-
-def score_reasons(
-    model: PipelineModel, applicants: DataFrame, typical: Mapping[str, float], count: int
-) -> DataFrame:
+def score_reasons(bundle: ModelBundle, applicants: DataFrame, count: int) -> DataFrame:
     """The ``count`` features that raise each applicant's probability most.
 
     ``applicants`` has one scored row per customer. Each is scored again once per feature, with
@@ -70,9 +51,9 @@ def score_reasons(
     Features that do not raise it are left out, but every applicant keeps a first place.
     """
     variants = ", ".join(
-        f"struct({name!r} AS feature, double({quoted(name)}) AS feature_value,"
-        f" double('{value!r}') AS typical_value)"
-        for name, value in typical.items()
+        f"struct({literal(name)} AS feature, double({quoted(name)}) AS feature_value,"
+        f" {literal(value)} AS typical_value)"
+        for name, value in bundle.typical.items()
     )
     varied = applicants.selectExpr("*", f"inline(array({variants}))").selectExpr(
         CUSTOMER,
@@ -81,13 +62,13 @@ def score_reasons(
         "feature_value",
         "typical_value",
         *(
-            f"IF(feature = {name!r}, typical_value, {quoted(name)}) AS {quoted(name)}"
-            for name in typical
+            f"IF(feature = {literal(name)}, typical_value, {quoted(name)}) AS {quoted(name)}"
+            for name in bundle.typical
         ),
     )
     strongest = Window.partitionBy(CUSTOMER).orderBy(F.desc("prob_increase"), "feature")
     return (
-        predict(model, varied, "prob_if_typical")
+        predict(bundle.model, varied, "prob_if_typical")
         .withColumn("prob_increase", F.col("prob") - F.col("prob_if_typical"))
         .withColumn("place", F.row_number().over(strongest))
         .where(f"place <= {count} AND (place = 1 OR prob_increase > 0)")

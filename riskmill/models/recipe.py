@@ -5,20 +5,21 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskmill.operators.columns import present
+from riskmill.operators.columns import fill_gaps, present, stack_columns
 from riskmill.operators.encoding import VOCABULARY_SCHEMA, encode, encoded_name, fit_vocabulary
 from riskmill.operators.master import is_labeled
 from riskmill.operators.quantiles import median_values
 from riskmill.operators.splitting import SIDE, TEST_SIDE, TRAIN_SIDE, assign_sides, with_draws
 from riskmill.runtime import checkpoint, side_by_side
 from riskmill.schema import (
-    BATCH,
     CATEGORY_FEATURES,
     CUSTOMER,
     FEATURES,
     LABEL,
     NUMERIC_FEATURES,
+    literal,
     quoted,
     require_columns,
 )
@@ -54,6 +55,11 @@ class FeatureRecipe:
         vocabulary = spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{folder}/vocabulary")
         return cls(stored["medians"], tuple(stored["categories"]), vocabulary)
 
+    @property
+    def inputs(self) -> list[str]:
+        """The master columns from which the features are made."""
+        return [*self.medians, *self.categories]
+
     @property
     def features(self) -> list[str]:
         """The model's input columns, in order."""
@@ -67,20 +73,11 @@ class FeatureRecipe:
 
     def apply(self, master: DataFrame) -> DataFrame:
         """Fill and encode the features, which then follow the other columns in their order."""
-        raw = [*self.medians, *self.categories]
-        require_columns(master, raw, "The model")
-        fills = {
-            name: "NULL" if median is None else f"double('{median!r}')"
-            for name, median in self.medians.items()
-        }
-        return encode(master, self.vocabulary, self.categories).selectExpr(
-            *(quoted(name) for name in master.columns if name not in raw),
-            *(
-                f"coalesce(nanvl(double({quoted(name)}), NULL), {fill}) AS {quoted(name)}"
-                for name, fill in fills.items()
-            ),
-            *(quoted(encoded_name(name)) for name in self.categories),
-        )
+        require_columns(master, self.inputs, "The model")
+        others = [name for name in master.columns if name not in self.inputs]
+        filled = fill_gaps(master, {name: literal(value) for name, value in self.medians.items()})
+        encoded = encode(filled, self.vocabulary, self.categories)
+        return encoded.selectExpr(*map(quoted, [*others, *self.features]))
 
 
 class TrainingData(NamedTuple):
@@ -97,13 +94,26 @@ class TrainingData(NamedTuple):
     def test(self) -> DataFrame:
         return self.matrix.where(f"{SIDE} = '{TEST_SIDE}'")
 
+    def typical_features(self) -> dict[str, float]:
+        """The median of each number and the commonest code of each category."""
+        coded = [encoded_name(name) for name in self.recipe.categories]
+        if not coded:
+            return dict(self.recipe.medians)
+        commonest = (
+            stack_columns(self.matrix, coded)
+            .groupBy("column_name", "value")
+            .count()
+            .groupBy("column_name")
+            .agg(F.max_by("value", F.struct("count", "value")))
+        )
+        return {**self.recipe.medians, **dict(commonest.collect())}
+
 
 def drawn_master(master: DataFrame, with_features: bool = True) -> DataFrame:
     """Store customer, label and features with a draw from just those, so all jobs split alike."""
     require_columns(master, [LABEL], "Training")
     features = present(master, FEATURES)
-    # With the batch among the columns, copies are counted where the master's joins left them.
-    rows = master.selectExpr(*present(master, [BATCH]), CUSTOMER, LABEL, *features)
+    rows = master.selectExpr(CUSTOMER, LABEL, *features)
     return with_draws(rows, keep=[CUSTOMER, LABEL, *(features if with_features else [])])
 
 

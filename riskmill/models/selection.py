@@ -45,9 +45,10 @@ def select_model(master: DataFrame, candidates: Sequence[Candidate]) -> Selectio
     features = data.recipe.features
     require_learnable(data.train, features)
     examples = lay_out(data.train, features)
-    scaler, *trials = side_by_side(
+    scaler, typical, *trials = side_by_side(
         master.sparkSession,
         partial(Scaler.fit, data.train, features),
+        data.typical_features,
         *(partial(_trial, candidate, examples, data.test) for candidate in candidates),
     )
     test_scores = reduce(DataFrame.union, (scores for _, scores in trials))
@@ -63,7 +64,7 @@ def select_model(master: DataFrame, candidates: Sequence[Candidate]) -> Selectio
     names = [candidate.name for candidate in candidates]
     winner = best_model(metrics, "roc_auc", names) or names[0]
     model, _ = trials[names.index(winner)]
-    bundle = ModelBundle(winner, model, data.recipe, scaler)
+    bundle = ModelBundle(winner, model, data.recipe, scaler, typical)
     return Selection(bundle, mark_best(metrics, winner), test_scores, data)
 
 

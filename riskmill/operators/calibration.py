@@ -25,16 +25,14 @@ def calibrate(scores: DataFrame) -> DataFrame:
             F.count("*").alias("n"), F.sum(LABEL).alias("defaults")
         )
     )
-    default_x, other_x = "IF(defaults > 0, x, NULL)", "IF(defaults < n, x, NULL)"
+    bad, good = "IF(defaults > 0, x, NULL)", "IF(defaults < n, x, NULL)"
     overview = checkpoint(
         points.groupBy(MODEL).agg(
             F.expr("sum(n) AS customers"),
             F.expr(f"{_mean_loss('x')} AS loss_before"),
             F.expr("sum(defaults) / sum(n) AS default_rate"),
             F.expr("sum(n * x) / sum(n) AS centre"),
-            F.expr(
-                f"max({default_x}) > min({other_x}) AND max({other_x}) > min({default_x}) AS overlap"
-            ),
+            F.expr(f"max({bad}) > min({good}) AND max({good}) > min({bad}) AS overlap"),
         )
     )
     fits = _minimize(points, overview.where("overlap"))

@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 
 from riskmill.functions import codes
 from riskmill.functions.money import LENIENT, STRICT, ZERO_FILL, MoneyRule
-from riskmill.functions.text import is_unreadable_sql
+from riskmill.functions.text import is_unreadable_sql, text_sql
 from riskmill.operators.columns import drop_columns, nan_to_null, present, trim_headers
 from riskmill.operators.quantiles import fill_with_medians
-from riskmill.schema import CREDIT_HISTORY, CUSTOMER, FINANCIALS, LOANS, quoted
+from riskmill.schema import CREDIT_HISTORY, CUSTOMER, FINANCIALS, LOANS, literal
 
 NOISE_COLUMNS = ("random_noise_1",)
 HISTORY_MEASURES = tuple(CREDIT_HISTORY.columns)[1:]
 
 
 class Screened(NamedTuple):
-    """A table split in two. Quarantined rows stay raw, with an ``unreadable`` column-to-text map."""
+    """A table split in two. Quarantined rows stay raw, with a map of their ``unreadable`` text."""
 
     accepted: DataFrame
     quarantined: DataFrame
@@ -52,7 +52,7 @@ def screen_money(table: DataFrame, columns: Sequence[str], rule: MoneyRule) -> S
     read = table.selectExpr("*", f"explode(array({rule.readings_sql(texts)})) AS _amounts")
     refused = F.expr(" OR ".join(is_unreadable_sql(f"_amounts[{i}]") for i in range(len(texts))))
     amounts = {name: F.expr(f"_amounts[{index}]") for index, name in enumerate(texts)}
-    cells = ", ".join(f"struct({name!r} AS name, string({quoted(name)}) AS text)" for name in texts)
+    cells = ", ".join(f"struct({literal(n)} AS name, {text_sql(n)} AS text)" for n in texts)
     findings = f"filter(array({cells}), (_, index) -> {is_unreadable_sql('_amounts[index]')})"
     return Screened(
         accepted=read.where(~refused).withColumns(amounts).drop("_amounts"),
@@ -67,7 +67,7 @@ def clean_applications(applications: DataFrame) -> DataFrame:
     return standardize(drop_columns(tidy(applications), NOISE_COLUMNS), codes.ACCOUNT_STATUS)
 
 
-def clean_demographics(demographics: DataFrame, fill_by: str | None) -> DataFrame:
+def clean_demographics(demographics: DataFrame, fill_by: Sequence[str] | None) -> DataFrame:
     """Parse income and standardize employment.
 
     A missing employment length takes the median of its ``fill_by`` group, unless that is None.
@@ -96,11 +96,11 @@ def clean_loans_for_analysts(loans: DataFrame) -> Screened:
     return Screened(standardize(accepted, codes.ANALYST_LOAN_TYPE), quarantined)
 
 
-def clean_credit_history(history: DataFrame, fill_by: str | None) -> DataFrame:
+def clean_credit_history(history: DataFrame, fill_by: Sequence[str] | None) -> DataFrame:
     """Give each missing measure the median of its ``fill_by`` group, unless that is None."""
     renamed = tidy(history).withColumnRenamed(CREDIT_HISTORY.key, CUSTOMER)
     return _filled(renamed, HISTORY_MEASURES, fill_by)
 
 
-def _filled(table: DataFrame, columns: Sequence[str], by: str | None) -> DataFrame:
+def _filled(table: DataFrame, columns: Sequence[str], by: Sequence[str] | None) -> DataFrame:
     return table if by is None else fill_with_medians(table, present(table, columns), by)

@@ -1,6 +1,6 @@
 """Small reshaping steps that many operators share."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from riskmill.schema import quoted, require_columns
+from riskmill.schema import literal, quoted, require_columns
 
 
 def present(table: DataFrame, wanted: Iterable[str]) -> list[str]:
@@ -30,21 +30,28 @@ def trim_headers(table: DataFrame) -> DataFrame:
     return table if trimmed == table.columns else table.toDF(*trimmed)
 
 
-def nan_to_null(table: DataFrame) -> DataFrame:
-    """Leave null as the only missing value, since Spark's aggregates count NaN as a number."""
+def replace_columns(table: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Replace existing columns by SQL expressions over the table as it was."""
     return table.selectExpr(
-        *(
-            f"nanvl({quoted(name)}, NULL) AS {quoted(name)}"
-            if kind in ("double", "float")
-            else quoted(name)
-            for name, kind in table.dtypes
-        )
+        *(f"{expressions.get(name, quoted(name))} AS {quoted(name)}" for name in table.columns)
     )
 
 
+def nan_to_null(table: DataFrame) -> DataFrame:
+    """Leave null as the only missing value, since Spark's aggregates count NaN as a number."""
+    floats = (name for name, kind in table.dtypes if kind in ("double", "float"))
+    return replace_columns(table, {name: f"nanvl({quoted(name)}, NULL)" for name in floats})
+
+
+def fill_gaps(table: DataFrame, fills: Mapping[str, str]) -> DataFrame:
+    """Make the named columns doubles, with the given SQL expression in place of null and NaN."""
+    numbers = {name: f"nanvl(double({quoted(name)}), NULL)" for name in fills}
+    return replace_columns(table, {n: f"coalesce({numbers[n]}, {fills[n]})" for n in fills})
+
+
 def stack_columns(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell of ``columns``, as ``column_name`` and ``value`` beside ``keep``."""
-    cells = (f"struct({name!r} AS column_name, {quoted(name)} AS value)" for name in columns)
+    cells = (f"struct({literal(name)} AS column_name, {quoted(name)} AS value)" for name in columns)
     return table.selectExpr(*map(quoted, keep), f"inline(array({', '.join(cells)}))")
 
 

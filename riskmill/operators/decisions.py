@@ -46,7 +46,9 @@ def prediction_summary(scores: DataFrame) -> DataFrame:
     )
 
 
-def band_distribution(scores: DataFrame, by: tuple[str, ...] = (MODEL,), **counts: Column) -> DataFrame:
+def band_distribution(
+    scores: DataFrame, by: tuple[str, ...] = (MODEL,), **counts: Column
+) -> DataFrame:
     """All four bands of each group with ``customers``, their ``pct`` and any further ``counts``."""
     band = risk.band_order(F.col("prob"))
     bands = tabulate(scores, by, band, risk.BAND_ORDERS, customers=F.count("*"), **counts)
@@ -64,15 +66,15 @@ def band_distribution(scores: DataFrame, by: tuple[str, ...] = (MODEL,), **count
 
 def probability_histogram(scores: DataFrame, bins: int = 50) -> DataFrame:
     """Each model's probabilities in equal bins from its lowest to its highest, both included."""
-    counts = checkpoint(usable(scores).groupBy(MODEL, "prob").count())
+    valid = checkpoint(usable(scores).select(MODEL, "prob"))
     # A single value gets a range of width 1 around it.
     margin = "IF(min(prob) = max(prob), 0.5D, 0D)"
-    ranges = counts.groupBy(MODEL).agg(
+    ranges = valid.groupBy(MODEL).agg(
         F.expr(f"min(prob) - {margin} AS lo"), F.expr(f"max(prob) + {margin} AS hi")
     )
-    ranged = counts.join(broadcast_if_small(checkpoint(ranges)), MODEL)
+    ranged = valid.join(broadcast_if_small(checkpoint(ranges)), MODEL)
     index = F.expr(f"least(floor((prob - lo) / (hi - lo) * {bins}), {bins - 1})")
-    return tabulate(ranged, [MODEL, "lo", "hi"], index, range(bins), n=F.sum("count")).selectExpr(
+    return tabulate(ranged, [MODEL, "lo", "hi"], index, range(bins), n=F.count("*")).selectExpr(
         MODEL,
         "cell AS bin_index",
         f"lo + (hi - lo) * cell / {bins} AS bin_low",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskmill.operators.ordering import running_totals
 from riskmill.runtime import broadcast_if_small
-from riskmill.schema import quoted
+from riskmill.schema import literal, quoted
 
 VOCABULARY_SCHEMA = "column_name string, category string, code int"
 
@@ -25,7 +25,7 @@ def fit_vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Number the distinct values of each column from 0, in code point order."""
     if not columns:
         return rows.sparkSession.createDataFrame([], VOCABULARY_SCHEMA)
-    cells = ", ".join(f"{name!r}, {_category_sql(name)}" for name in columns)
+    cells = ", ".join(f"{literal(name)}, {_category_sql(name)}" for name in columns)
     categories = rows.selectExpr(f"stack({len(columns)}, {cells}) AS (column_name, category)")
     numbered = running_totals(categories.distinct(), ["column_name"], ["category"], seen=F.lit(1))
     return numbered.selectExpr("column_name", "category", "int(seen_so_far - 1) AS code")

@@ -35,10 +35,10 @@ def is_labeled() -> Column:
 def build_master(
     sources: SourceTables,
     columns: Sequence[str] | None = None,
-    population: str = BATCH,
+    within: Sequence[str] = (BATCH,),
     fill_medians: bool = True,
 ) -> DataFrame:
-    """Clean the raw ``sources`` and join them by customer within each ``population``.
+    """Clean the raw ``sources`` and join them by customer ``within`` each batch or other group.
 
     Applications without demographics drop out; the four other sources are optional. A customer
     with several rows in a source gets a row for every combination. Source rows with unreadable
@@ -47,10 +47,10 @@ def build_master(
     Naming the wanted ``columns`` spares the medians of all others; those that no source has are
     left out. Without ``fill_medians`` no row depends on any other customer.
     """
-    on = [CUSTOMER, population]
-    raw = [_narrowed(sources[source.name], source, population, columns) for source in SOURCES]
+    on = [CUSTOMER, *within]
+    raw = [_narrowed(sources[source.name], source, on, columns) for source in SOURCES]
     applications, demographics, financials, geography, loans, history = raw
-    fill_by = population if fill_medians else None
+    fill_by = within if fill_medians else None
     hot_keys, *cleaned = side_by_side(
         applications.sparkSession,
         partial(find_hot_keys, raw, on),
@@ -64,7 +64,7 @@ def build_master(
     required = len(REQUIRED_SOURCES)
     master = join_all(cleaned[:required], cleaned[required:], on, hot_keys)
     master = master.fillna(0.0, present(master, ["revolving_balance"]))
-    wanted = dict.fromkeys([population, CUSTOMER, *(columns or master.columns)])
+    wanted = dict.fromkeys([*within, CUSTOMER, *(columns or master.columns)])
     return master.selectExpr(*map(quoted, present(master, wanted)))
 
 
@@ -108,11 +108,11 @@ def count_master_labels(sources: SourceTables) -> DataFrame:
 
 
 def _narrowed(
-    table: DataFrame, source: Source, population: str, columns: Sequence[str] | None
+    table: DataFrame, source: Source, on: Sequence[str], columns: Sequence[str] | None
 ) -> DataFrame:
     table = trim_headers(table).withColumnRenamed(source.key, CUSTOMER)
     if columns is None:
-        return table.drop(*(name for name in LANDING_COLUMNS if name != population))
+        return table.drop(*(name for name in LANDING_COLUMNS if name not in on))
     # Amounts stay even when unwanted, because they decide whether the row is accepted.
-    needed = {CUSTOMER, population, *columns, *source.money}
+    needed = {*on, *columns, *source.money}
     return table.selectExpr(*(quoted(name) for name in table.columns if name in needed))

@@ -12,15 +12,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskmill.operators.columns import nan_to_null
+from riskmill.operators.columns import fill_gaps, nan_to_null
 from riskmill.runtime import broadcast_if_small, checkpoint, fits_broadcast
-from riskmill.schema import quoted
+from riskmill.schema import literal, quoted
 
 # Buckets 0.4% wide on a logarithmic scale, which needs no knowledge of the value range. The
 # logarithm of the least positive double is just above -745.
 _FIRST_BUCKET = "IF(value = 0, 0, floor(signum(value) * (ln(abs(double(value))) + 745) * 256))"
 _NEXT_BUCKET = "floor((value - low) / (high - low) * 65536)"
 
+_ROWS_WORTH_BUCKETS = 200
+_ROWS_PER_WINDOW = 100_000
+
 _MIDDLE_POSITIONS = {"lower": "(n + 1) DIV 2", "upper": "n DIV 2 + 1"}
 
 
@@ -45,8 +48,8 @@ def order_statistics(
     searches = _narrow(first_pass, series)
     while True:
         searches = checkpoint(searches)
-        progress = searches.agg(F.expr("collect_set(IF(low < high, column, NULL))"), fits_broadcast())
-        open_columns, small = progress.first()
+        still_open = F.expr("collect_set(column) FILTER (WHERE low < high)")
+        open_columns, small = searches.agg(still_open, fits_broadcast()).first()
         if not open_columns:
             break
         unsettled = searches.where("low < high")
@@ -75,30 +78,25 @@ def median_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, float |
     return {name: found.get(name) for name in columns}
 
 
-def fill_with_medians(rows: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
+def fill_with_medians(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Replace each null or NaN in ``columns`` by that column's median within its ``by`` group."""
-    if not columns:
-        return rows
-    fills = (
-        medians(rows, columns, [by])
-        .groupBy(by)
-        .agg(
-            F.expr(
-                "array("
-                + ", ".join(f"max(IF(column_name = {name!r}, median, NULL))" for name in columns)
-                + ") AS _fills"
-            )
-        )
-    )
-    filled = {
-        name: f"coalesce({quoted(name)}, _fills[{index}]) AS {quoted(name)}"
-        for index, name in enumerate(columns)
-    }
-    return (
-        nan_to_null(rows)
-        .join(broadcast_if_small(fills), by, "left")
-        .selectExpr(*(filled.get(name, quoted(name)) for name in rows.columns))
-    )
+    if not (by and columns):
+        found = median_values(rows, columns)
+        return fill_gaps(rows, {name: literal(median) for name, median in found.items()})
+    if _groups_are_small(rows, by):
+        window = f"OVER (PARTITION BY {', '.join(map(quoted, by))})"
+        return fill_gaps(nan_to_null(rows), {n: f"median({quoted(n)}) {window}" for n in columns})
+    picks = (f"max(IF(column_name = {literal(name)}, median, NULL))" for name in columns)
+    fills = medians(rows, columns, by).groupBy(*by).agg(F.expr(f"array({', '.join(picks)}) _fills"))
+    joined = rows.join(broadcast_if_small(fills), list(by), "left")
+    filled = fill_gaps(joined, {name: f"_fills[{index}]" for index, name in enumerate(columns)})
+    return filled.selectExpr(*map(quoted, rows.columns))
+
+
+def _groups_are_small(rows: DataFrame, by: Sequence[str]) -> bool:
+    """Whether most groups are too small for buckets to condense, and each one fits in a task."""
+    small = f"avg(count) <= {_ROWS_WORTH_BUCKETS} AND max(count) <= {_ROWS_PER_WINDOW}"
+    return bool(rows.groupBy(*by).count().selectExpr(small).first()[0])
 
 
 def _values(rows: DataFrame, columns: Mapping[int, str], by: Sequence[str]) -> DataFrame:

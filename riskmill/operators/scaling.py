@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmill.schema import quoted
+from riskmill.operators.columns import replace_columns, stack_columns
+from riskmill.schema import literal, quoted
 
 # Numerator and divisor of each affordability ratio.
 AFFORDABILITY_RATIOS = {
@@ -30,26 +31,23 @@ class Scaler:
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Scaler":
         """Measure all ``columns`` in one pass."""
         # Rounding can give a constant a tiny deviation, so constants are told by their range.
-        moments = rows.selectExpr(
-            *(
-                f"IF(min({value}) < max({value}), array(avg({value}), stddev_pop({value})),"
-                f" array(double(min({value})), 1D))"
-                for value in map(quoted, columns)
-            )
-        ).first()
-        return cls(
-            means={name: mean for name, (mean, _) in zip(columns, moments)},
-            scales={name: scale or 1.0 for name, (_, scale) in zip(columns, moments)},
+        varies = "min(value) < max(value)"
+        moments = stack_columns(rows, columns).groupBy("column_name").agg(
+            F.expr(f"IF({varies}, avg(value), min(value)) AS mean"),
+            F.expr(f"IF({varies}, stddev_pop(value), 1) AS scale"),
         )
+        means, scales = dict.fromkeys(columns), dict.fromkeys(columns, 1.0)
+        for name, mean, scale in moments.collect():
+            means[name], scales[name] = mean, scale or 1.0
+        return cls(means, scales)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace each feature by ``(value - mean) / scale``."""
-        return rows.withColumns(
-            {
-                name: (F.col(quoted(name)) - F.lit(mean).cast("double")) / self.scales[name]
-                for name, mean in self.means.items()
-            }
-        )
+        scaled = {
+            name: f"(double({quoted(name)}) - {literal(mean)}) / {literal(self.scales[name])}"
+            for name, mean in self.means.items()
+        }
+        return replace_columns(rows, scaled)
 
 
 def with_ratios(

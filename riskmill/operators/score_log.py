@@ -65,11 +65,9 @@ def band_moves(log: DataFrame) -> DataFrame:
     ordinary = events if hot_keys is None else events.join(hot_keys, _HISTORY, "left_anti")
     history = Window.partitionBy(*_HISTORY).orderBy(*_IN_TIME)
     # The copies of an event are neighbours, so one window both skips them and looks back.
-    moves = _count_moves(
-        ordinary.withColumns(
-            {"previous": F.lag("band").over(history), "previous_id": F.lag("score_id").over(history)}
-        ).where("previous_id != score_id")
-    )
+    look_back = {"previous": F.lag("band"), "previous_id": F.lag("score_id")}
+    steps = ordinary.withColumns({name: lag.over(history) for name, lag in look_back.items()})
+    moves = _count_moves(steps.where("previous_id != score_id"))
     if hot_keys is None:
         return moves
     hot = events.join(hot_keys, _HISTORY, "left_semi").distinct()

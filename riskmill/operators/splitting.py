@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskmill.operators.quantiles import order_statistics
 from riskmill.operators.skew import find_hot_keys, join_all
-from riskmill.runtime import checkpoint
+from riskmill.runtime import checkpoint, stage
 from riskmill.schema import CUSTOMER, LABEL, quoted
 
 SEED = 42
@@ -36,12 +36,13 @@ def with_draws(rows: DataFrame, keep: Sequence[str] | None = None, seed: int = S
     columns, kept = (list(map(quoted, names)) for names in (rows.columns, keep or rows.columns))
     # The hash skips nulls, so their places are hashed too.
     content = ", ".join(f"{name}, isnull({name})" for name in columns)
-    counted = checkpoint(
+    counted = stage(
         rows.groupBy(*columns)
         .agg(F.expr("count(*) AS _copies"))
         .selectExpr(*kept, "_copies", f"xxhash64({seed}, {content}) AS _content")
     )
-    chunks = counted.selectExpr("*", f"explode(sequence(1, _copies, {_COPIES_PER_CHUNK})) AS _first")
+    starts = f"sequence(1, _copies, {_COPIES_PER_CHUNK})"
+    chunks = counted.selectExpr("*", f"explode({starts}) AS _first")
     if not counted.where(f"_copies > {_COPIES_PER_CHUNK}").isEmpty():
         # A huge count must not be one task's work.
         chunks = checkpoint(chunks.repartition("_content", "_first"))

@@ -26,10 +26,12 @@ def clean_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demographics with numeric income, standard employment and no missing employment length."""
-    return cleaning.clean_demographics(read_source(spark, data_dir, DEMOGRAPHICS), BATCH)
+    return cleaning.clean_demographics(read_source(spark, data_dir, DEMOGRAPHICS), [BATCH])
 
 
-def clean_financials(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_financials(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Financial rows with numeric amounts. Rows with an unreadable one go to ``quarantine``."""
     accepted, quarantined = cleaning.clean_financials(read_source(spark, data_dir, FINANCIALS))
     write_table(quarantined, f"{output_folder(spark, output_dir, 'clean_financials')}/quarantine")
@@ -45,7 +47,7 @@ def clean_loans(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def clean_credit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bureau records in which each missing measure has its batch's exact median."""
-    return cleaning.clean_credit_history(read_source(spark, data_dir, CREDIT_HISTORY), BATCH)
+    return cleaning.clean_credit_history(read_source(spark, data_dir, CREDIT_HISTORY), [BATCH])
 
 
 def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ def readable(text: str, ignored: str) -> str:
 
 def without_nan(name: str) -> str:
     """Column ``name`` with null for NaN."""
-    return f"IF(isnan({name}), NULL, {name})"
+    # DuckDB would fold a numeric test away by the Parquet statistics, which leave NaN out.
+    return f"IF({name}::VARCHAR LIKE '%nan', NULL, {name})"
 
 
 def doubles_without_nan(source: Source) -> str:

@@ -18,7 +18,7 @@ from riskmill.operators.quantiles import median_values, medians
 from riskmill.operators.scaling import AFFORDABILITY_RATIOS, Scaler, with_ratios
 from riskmill.operators.skew import find_hot_keys, join_all
 from riskmill.operators.splitting import DRAW, assign_sides, balanced_weights, held_out_sizes
-from riskmill.runtime import checkpoint, output_folder, side_by_side
+from riskmill.runtime import checkpoint, output_folder, side_by_side, stage
 from riskmill.schema import (
     APPLICATIONS,
     BATCH,
@@ -38,13 +38,14 @@ from riskmill.sources.tables import read_source, read_sources
 
 def training_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and features of past applicants."""
-    return build_master(read_sources(spark, data_dir, TRAINING_BATCH), [LABEL, *FEATURES])
+    sources = read_sources(spark, data_dir, TRAINING_BATCH)
+    return build_master(sources, [LABEL, *FEATURES], within=())
 
 
 def scoring_master(spark: SparkSession, data_dir: str, fill_medians: bool = True) -> DataFrame:
     """The features of new applicants."""
     sources = read_sources(spark, data_dir, SCORING_BATCH)
-    return build_master(sources, FEATURES, fill_medians=fill_medians)
+    return build_master(sources, FEATURES, within=(), fill_medians=fill_medians)
 
 
 def split_sizes(spark: SparkSession, data_dir: str) -> tuple[dict[int, int], dict[int, int]]:
@@ -65,7 +66,7 @@ def category_vocabulary(
 
 def training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The labeled rows, filled and encoded. Stores the feature order, medians and codes."""
-    master = checkpoint(training_master(spark, data_dir).drop(BATCH))
+    master = stage(training_master(spark, data_dir))
     recipe = FeatureRecipe.fit(master)
     recipe.save(output_folder(spark, output_dir, "training_matrix"))
     return recipe.apply(master.where(is_labeled()))
@@ -75,9 +76,9 @@ def scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """New applicants, filled with their own batch's medians and encoded with the training codes."""
 
     def applicants() -> tuple[DataFrame, dict[str, float | None]]:
-        master = scoring_master(spark, data_dir).drop(BATCH)
+        master = scoring_master(spark, data_dir)
         require_columns(master, FEATURES, "The model")
-        master = checkpoint(master)
+        master = stage(master)
         return master, median_values(master, NUMERIC_FEATURES)
 
     (master, own_medians), vocabulary = side_by_side(
@@ -92,7 +93,9 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_sides(drawn_master(labeled, with_features=False)).drop(DRAW)
 
 
-def standard_scaling(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def standard_scaling(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Both sides, standardized by the train side's moments, which are stored as ``scaler``."""
     data = prepare_training(training_master(spark, data_dir))
     scaler = Scaler.fit(data.train, data.recipe.features)
@@ -117,7 +120,7 @@ def ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric feature's fill value in training and in scoring, and the gaps that it fills."""
     master = _both_populations(spark, data_dir, LABEL)
-    rows = checkpoint(master.where(is_labeled() | (F.col(BATCH) == SCORING_BATCH)))
+    rows = stage(master.drop(CUSTOMER).where(is_labeled() | (F.col(BATCH) == SCORING_BATCH)))
     per_batch = missing_values(rows, NUMERIC_FEATURES, [BATCH]).unionByName(
         medians(rows, NUMERIC_FEATURES, [BATCH]), allowMissingColumns=True
     )
@@ -144,14 +147,14 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each numeric feature of new applicants has moved from past applicants'."""
-    master = checkpoint(_both_populations(spark, data_dir).drop(CUSTOMER))
+    master = stage(_both_populations(spark, data_dir).drop(CUSTOMER))
     drift = population_stability(master, NUMERIC_FEATURES, F.col(BATCH) == TRAINING_BATCH)
     return drift.toDF("feature", "psi", "train_mean", "score_mean")
 
 
 def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each model input separates the defaults on its own, in either direction."""
-    master = checkpoint(training_master(spark, data_dir).drop(BATCH, CUSTOMER))
+    master = stage(training_master(spark, data_dir).drop(CUSTOMER))
     recipe = FeatureRecipe.fit(master)
     cells = stack_columns(recipe.apply(master.where(is_labeled())), recipe.features, [LABEL])
     report = roc_auc(cells.dropna(subset=["value"]), ["column_name"], "value")

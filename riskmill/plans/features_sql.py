@@ -16,7 +16,10 @@ vocabulary AS (
 
 _PREPARED_FEATURES = ", ".join(
     [
-        *(f"coalesce({name}::DOUBLE, median({name}::DOUBLE) OVER ()) AS {name}" for name in NUMERIC_FEATURES),
+        *(
+            f"coalesce({name}::DOUBLE, median({name}::DOUBLE) OVER ()) AS {name}"
+            for name in NUMERIC_FEATURES
+        ),
         *(
             f"coalesce((SELECT code FROM vocabulary WHERE column_name = '{name}'"
             f" AND category = coalesce({name}, 'nan')), -1) AS {name}_encoded"

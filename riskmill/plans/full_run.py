@@ -16,7 +16,7 @@ from riskmill.operators.splitting import class_sizes
 from riskmill.plans.cleaning import exported_features
 from riskmill.plans.scoring import decide_batch
 from riskmill.runtime import output_folder, side_by_side
-from riskmill.schema import BATCH, LABEL, MODEL, SCORING_BATCH, TRAINING_BATCH
+from riskmill.schema import BATCH, CUSTOMER, LABEL, MODEL, SCORING_BATCH, TRAINING_BATCH
 from riskmill.sources.exports import write_csv, write_table
 from riskmill.sources.tables import read_sources
 
@@ -44,8 +44,11 @@ def train_score_report_run(
         partial(write_csv, master, f"{folder}/master", BATCH),
         partial(write_csv, exported_features(master), f"{folder}/features", BATCH),
     )
+    inputs = new.select(CUSTOMER, *selection.bundle.recipe.inputs)
     decided, _ = side_by_side(
-        spark, partial(decide_batch, selection.bundle, new, folder), partial(selection.save, folder)
+        spark,
+        partial(decide_batch, selection.bundle, inputs, folder),
+        partial(selection.save, folder),
     )
     decided = decided.withColumn(MODEL, F.lit(selection.bundle.model_name))
     side_by_side(

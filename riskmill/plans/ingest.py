@@ -58,7 +58,8 @@ def ingest_geographic_xml(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The customers' regional figures in all delivered XML files, keyed by ``geo_id``."""
-    return _ingest(spark, data_dir, output_dir, GEOGRAPHY).withColumnRenamed(GEOGRAPHY.key, "geo_id")
+    regions = _ingest(spark, data_dir, output_dir, GEOGRAPHY)
+    return regions.withColumnRenamed(GEOGRAPHY.key, "geo_id")
 
 
 def ingest_loan_workbooks(
@@ -88,7 +89,7 @@ def delivery_validation(
 def customer_master_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer master of all accepted deliveries, each cleaned and joined on its own."""
     opened = deliveries.open_deliveries(read_delivery_files(spark, data_dir))
-    return build_master(opened.sources, population=DELIVERY)
+    return build_master(opened.sources, within=[DELIVERY])
 
 
 def delivery_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,10 +98,11 @@ def delivery_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_extracts(spark: SparkSession, extracts: Mapping[str, str], data_dir: str) -> DataFrame:
-    """Replace the six landed tables by full extracts, given as a folder per batch.
+    """Create the six landed tables from full extracts, given as a folder per batch.
 
     A folder holds ``application_metadata.csv``, ``loan_details.xlsx`` and so on, each a file or
     a folder of parts. Faulty records go to ``quarantine/<source>``. Returns the counts of both.
+    Landed tables are raw data, so existing ones are never replaced.
     """
     counts = side_by_side(
         spark, *(partial(_land, spark, extracts, data_dir, source) for source in SOURCES)
@@ -108,7 +110,9 @@ def land_extracts(spark: SparkSession, extracts: Mapping[str, str], data_dir: st
     return reduce(DataFrame.union, counts)
 
 
-def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, source: Source) -> DataFrame:
+def _ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None, source: Source
+) -> DataFrame:
     folder = output_folder(spark, output_dir, f"ingest_{source.name}")
     records = deliveries.read_records(read_delivery_files(spark, data_dir), source)
     return deliveries.accepted_rows(write_table(records, f"{folder}/records", "outcome"), source)
@@ -126,8 +130,8 @@ def _land(
     records = checkpoint(reduce(DataFrame.union, scans))
     sound = F.col(RECORD_FAULT).isNull()
     landed = records.where(sound).select(*source.columns, *LANDING_COLUMNS)
-    write_table(landed, table_path(data_dir, source.name))
-    write_table(records.where(~sound), f"{data_dir}/quarantine/{source.name}")
+    landed.write.parquet(table_path(data_dir, source.name))
+    records.where(~sound).write.parquet(f"{data_dir}/quarantine/{source.name}")
     return records.groupBy(F.lit(source.name).alias("source_name"), BATCH).agg(
         F.count_if(sound).alias("rows_read"), F.count_if(~sound).alias("rows_quarantined")
     )

@@ -59,9 +59,11 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default rate of the labeled master, overall and for each value of each dimension."""
     sources = read_sources(spark, data_dir, TRAINING_BATCH)
-    master = build_master(sources, [LABEL, *SEGMENT_DIMENSIONS]).where(is_labeled())
-    cells = stack_columns(master.withColumn("all", F.lit("all")), ["all", *SEGMENT_DIMENSIONS], [LABEL])
-    return cells.groupBy(F.col("column_name").alias("dimension"), F.col("value").alias("segment")).agg(
+    master = build_master(sources, [LABEL, *SEGMENT_DIMENSIONS], within=()).where(is_labeled())
+    master = master.withColumn("all", F.lit("all"))
+    cells = stack_columns(master, ["all", *SEGMENT_DIMENSIONS], [LABEL])
+    segments = cells.toDF(LABEL, "dimension", "segment").groupBy("dimension", "segment")
+    return segments.agg(
         F.count("*").alias("row_count"),
         F.sum(LABEL).alias("defaults"),
         F.avg(LABEL).alias("default_rate"),
@@ -69,7 +71,7 @@ def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_rate_comparison(spark: SparkSession, data_dir: str, model: str = CHAMPION) -> DataFrame:
-    """The default rates of the train and test sides beside the rate predicted for new applicants."""
+    """The default rates of the train and test sides beside that predicted for new applicants."""
     applicants = read_source(spark, data_dir, APPLICATIONS, [SCORING_BATCH])
     predicted = (
         usable(_current_of(spark, data_dir, model))
@@ -139,7 +141,11 @@ def model_swap_matrix(
         .dropna()
         .join(labels, "customer_id", "left")
     )
-    counts = {"customers": F.count("*"), "labeled_customers": F.count(LABEL), "defaults": F.sum(LABEL)}
+    counts = {
+        "customers": F.count("*"),
+        "labeled_customers": F.count(LABEL),
+        "defaults": F.sum(LABEL),
+    }
     cell = F.col("now") * size + F.col("proposed")
     return tabulate(customers, [], cell, range(size * size), **counts).select(
         risk.recommendation(F.expr(f"int(cell DIV {size}) + 1")).alias("champion_recommendation"),

@@ -59,7 +59,8 @@ pairs AS (
 SELECT champion_recommendation, challenger_recommendation, count(customer_id) AS customers,
     count(defaulted) AS labeled_customers, count(*) FILTER (defaulted = 1) AS defaults
 FROM (
-    SELECT a.recommendation AS champion_recommendation, b.recommendation AS challenger_recommendation
+    SELECT a.recommendation AS champion_recommendation,
+        b.recommendation AS challenger_recommendation
     FROM bands a, bands b)
 LEFT JOIN pairs USING (champion_recommendation, challenger_recommendation) GROUP BY 1, 2"""
 
@@ -76,7 +77,8 @@ WHERE from_band IS NOT NULL GROUP BY 1, 2, 3"""
 REGIONAL_RISK_TREND = f"""WITH {SCORE_TABLES},
 homes AS (
     SELECT id AS customer_id, state FROM geographic_data
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC, state DESC NULLS LAST) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY received_at DESC, state DESC NULLS LAST) = 1)
 SELECT model_name, state, date_trunc('month', scored_at)::DATE AS score_month, count(*) AS scores,
     count(DISTINCT customer_id) AS customers, avg(prob) AS mean_prob,
     count(*) FILTER (recommendation = 'AUTO-REJECT') AS auto_rejects

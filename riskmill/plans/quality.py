@@ -164,5 +164,7 @@ def _sent_columns(table: DataFrame) -> list[str]:
 
 
 def _cells(spark: SparkSession, data_dir: str, columns: SourceColumns) -> DataFrame:
-    stacked = (stack_columns(read_source(spark, data_dir, source), names) for source, names in columns)
+    stacked = (
+        stack_columns(read_source(spark, data_dir, source), names) for source, names in columns
+    )
     return reduce(DataFrame.union, stacked)

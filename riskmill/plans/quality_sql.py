@@ -34,7 +34,8 @@ FROM ({_PRESENT_COUNTS})"""
 
 MASTER_NULL_COUNTS = f"""{WITH_MASTER},
 counts AS (
-    SELECT batch, count(*) AS row_count, count(COLUMNS(* EXCLUDE (batch))) FROM master GROUP BY batch)
+    SELECT batch, count(*) AS row_count, count(COLUMNS(* EXCLUDE (batch)))
+    FROM master GROUP BY batch)
 SELECT batch, column_name, row_count, row_count - filled AS null_count,
     sum(row_count - filled) OVER (PARTITION BY batch)::BIGINT AS total_nulls
 FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (batch, row_count)) INTO NAME column_name VALUE filled)"""

@@ -18,7 +18,9 @@ from riskmill.sources.tables import read_score_log, read_source
 AUC_TOLERANCE = 0.002
 
 
-def lending_decisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def lending_decisions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The decision on each current score. Exports ``predictions`` and ``decisions`` per model."""
     folder = output_folder(spark, output_dir, "lending_decisions")
     return export_decisions(_current(spark, data_dir), folder, per=MODEL)
@@ -49,7 +51,9 @@ def probability_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.probability_profile(_current(spark, data_dir))
 
 
-def model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The scorecards' metrics, with the best ROC-AUC marked. Also written as ``metrics``."""
     report = metrics.classification_metrics(_labeled(spark, data_dir))
     report = checkpoint(report.drop("defaults").withColumnRenamed("row_count", "customers"))

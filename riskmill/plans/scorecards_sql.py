@@ -1,5 +1,7 @@
 """The scorecards' decisions and metrics in DuckDB SQL."""
 
+from riskmill.plans.cleaning_sql import without_nan
+
 BAND_ORDER = """
 CASE WHEN prob < 0.3::DOUBLE THEN 1 WHEN prob < 0.5::DOUBLE THEN 2
     WHEN prob < 0.7::DOUBLE THEN 3 ELSE 4 END"""
@@ -11,7 +13,7 @@ bands(band_order, risk_category, recommendation) AS (VALUES
     (3, 'High Risk', 'HIGH RISK - CAREFUL'), (4, 'Very High Risk', 'AUTO-REJECT')),
 events AS (
     SELECT *, (prob > 0.5)::INT AS predicted_default
-    FROM (SELECT DISTINCT * REPLACE (IF(isnan(prob), NULL, prob) AS prob) FROM score_log)
+    FROM (SELECT DISTINCT * REPLACE ({without_nan("prob")} AS prob) FROM score_log)
     JOIN bands ON band_order = {BAND_ORDER}),
 latest AS (
     SELECT * FROM events WHERE customer_id IS NOT NULL
@@ -23,7 +25,8 @@ outcomes AS (
 known AS (SELECT * FROM latest JOIN outcomes USING (customer_id) WHERE prob BETWEEN 0 AND 1)"""
 
 LENDING_DECISIONS = f"""WITH {SCORE_TABLES}
-SELECT model_name, customer_id, prob, predicted_default, risk_category, recommendation FROM latest"""
+SELECT model_name, customer_id, prob, predicted_default, risk_category, recommendation
+FROM latest"""
 
 PREDICTION_SUMMARY = f"""WITH {SCORE_TABLES}
 SELECT model_name, count(*) AS customers, count(*) - count(prob) AS missing_scores,
@@ -58,7 +61,8 @@ FROM latest QUALIFY place <= 10"""
 
 PROBABILITY_PROFILE = f"""WITH {SCORE_TABLES}
 SELECT model_name,
-    (row_number() OVER (PARTITION BY model_name ORDER BY prob, customer_id) - 1)::INT AS sample_index,
+    (row_number() OVER (PARTITION BY model_name ORDER BY prob, customer_id) - 1)::INT
+        AS sample_index,
     customer_id, prob
 FROM (
     SELECT * FROM latest WHERE prob BETWEEN 0 AND 1
@@ -86,7 +90,8 @@ SELECT DISTINCT model_name, dense_rank() OVER descending AS point, prob AS thres
     sum(1 - defaulted) OVER descending / nullif(sum(1 - defaulted) OVER model, 0) AS fpr,
     sum(defaulted) OVER descending / nullif(sum(defaulted) OVER model, 0) AS tpr
 FROM known
-WINDOW model AS (PARTITION BY model_name), descending AS (PARTITION BY model_name ORDER BY prob DESC)
+WINDOW model AS (PARTITION BY model_name),
+    descending AS (PARTITION BY model_name ORDER BY prob DESC)
 UNION ALL
 SELECT model_name, 0, NULL, 0 / nullif(sum(1 - defaulted), 0), 0 / nullif(sum(defaulted), 0)
 FROM known GROUP BY model_name"""

@@ -21,7 +21,7 @@ from riskmill.operators.splitting import SIDE
 from riskmill.plans.features import scoring_master, training_master
 from riskmill.plans.training import TOP_FEATURES, train_and_store
 from riskmill.runtime import checkpoint, output_folder
-from riskmill.schema import BATCH, CUSTOMER, LABEL, quoted, require_columns
+from riskmill.schema import CUSTOMER, LABEL, quoted, require_columns
 from riskmill.sources.exports import export_decisions, write_csv, write_table
 
 
@@ -34,16 +34,13 @@ def score_and_decide(
 ) -> DataFrame:
     """Decide on every new applicant, and export the ``predictions`` and ``decisions``."""
     folder = output_folder(spark, output_dir, "score_and_decide")
-    if bundle_dir is None:
-        bundle = train_and_store(spark, data_dir, folder, candidates).bundle
-    else:
-        bundle = ModelBundle.load(spark, bundle_dir)
+    bundle = _stored_or_trained(spark, data_dir, folder, bundle_dir, candidates)
     return decide_batch(bundle, scoring_master(spark, data_dir), folder)
 
 
 def decide_batch(bundle: ModelBundle, master: DataFrame, folder: str) -> DataFrame:
     """Score master rows, filled with their own batch's medians, and export the decisions."""
-    scored = bundle.score(master, own_medians_by=BATCH)
+    scored = bundle.score_batch(master)
     scores = checkpoint(scored.select(F.col(CUSTOMER).alias("customer_id"), "prob"))
     return export_decisions(scores, folder)
 
@@ -65,7 +62,7 @@ def score_from_saved_bundle(
         bundle_dir = f"{folder}/bundle"
     bundle = ModelBundle.load(spark, bundle_dir)
     master = scoring_master(spark, data_dir, fill_medians=False)
-    require_columns(master, bundle.recipe.medians, "The model")
+    require_columns(master, bundle.recipe.inputs, "The model")
     gaps = [f"int({quoted(name)} IS NULL)" for name in bundle.recipe.medians]
     unseen = [f"int({encoded_name(name)} = {UNSEEN_CODE})" for name in bundle.recipe.categories]
     counted = master.withColumn("filled_features", F.expr(" + ".join(["0", *gaps])))
@@ -109,6 +106,8 @@ def score_labeled_portfolio(
 def decision_reasons(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
+    bundle_dir: str | None = None,
     candidates: Sequence[Candidate] = CANDIDATES,
     reasons: int = 4,
 ) -> DataFrame:
@@ -116,17 +115,16 @@ def decision_reasons(
 
     An applicant with several master rows is explained by the riskiest of them.
     """
-    selection = select_model(training_master(spark, data_dir), candidates)
-    bundle = selection.bundle
-    scored = checkpoint(bundle.score(scoring_master(spark, data_dir), own_medians_by=BATCH))
+    folder = output_folder(spark, output_dir, "decision_reasons")
+    bundle = _stored_or_trained(spark, data_dir, folder, bundle_dir, candidates)
+    scored = checkpoint(bundle.score_batch(scoring_master(spark, data_dir)))
     riskiest = (
         scored.where(F.col("prob") >= risk.MEDIUM.floor)
         .groupBy(CUSTOMER)
         .agg(F.max(F.struct("prob", *bundle.recipe.features)).alias("row"))
         .select(CUSTOMER, "row.*")
     )
-    typical = explain.typical_applicant(selection.data)
-    return decide(explain.score_reasons(bundle.model, riskiest, typical, reasons)).selectExpr(
+    return decide(explain.score_reasons(bundle, riskiest, reasons)).selectExpr(
         f"{CUSTOMER} AS customer_id",
         "prob",
         "recommendation",
@@ -136,3 +134,15 @@ def decision_reasons(
         "typical_value",
         "prob_increase",
     )
+
+
+def _stored_or_trained(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    bundle_dir: str | None,
+    candidates: Sequence[Candidate],
+) -> ModelBundle:
+    if bundle_dir is None:
+        return train_and_store(spark, data_dir, folder, candidates).bundle
+    return ModelBundle.load(spark, bundle_dir)

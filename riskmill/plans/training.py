@@ -58,7 +58,7 @@ def top_feature_importances(
     output_dir: str | None = None,
     candidates: Sequence[Candidate] = CANDIDATES,
 ) -> DataFrame:
-    """The features that matter most to the selected model. Writes all of them as ``importances``."""
+    """The features that matter most to the selected model. Writes all ``importances``."""
     folder = output_folder(spark, output_dir, "top_feature_importances")
     bundle = select_model(training_master(spark, data_dir), candidates).bundle
     importances = explain.feature_importances(spark, bundle)

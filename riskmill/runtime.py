@@ -52,6 +52,15 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def stage(table: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but by column: for a wide table of which later passes read a part."""
+    spark = table.sparkSession
+    shared_folder(spark)
+    folder = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
+    table.write.parquet(folder)
+    return spark.read.schema(table.schema).parquet(folder)
+
+
 def fits_broadcast() -> Column:
     """An aggregate that measures a table's rows in bytes against the broadcast limit."""
     return F.expr(f"zeroifnull(sum(octet_length(to_json(struct(*))))) <= {BROADCAST_LIMIT_BYTES}")

@@ -1,5 +1,6 @@
 """The lender's tables and the columns that the models learn from."""
 
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
@@ -54,6 +55,13 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(value: str | float | None) -> str:
+    """Text, a double or null as a SQL literal."""
+    if isinstance(value, str):
+        return "'" + re.sub(r"(['\\{])", r"\\\1", value) + "'"
+    return "NULL" if value is None else f"double('{value}')"
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """A schema string for the given column types."""
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())

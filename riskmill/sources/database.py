@@ -4,8 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
 from riskmill.runtime import output_folder
 
@@ -38,7 +37,7 @@ class Database:
             connections = int(options.pop("connections", cls.connections))
             return cls(options.pop("url"), options, connections)
         if spark.sparkContext.master.split("[")[0] != "local":
-            raise RuntimeError(f"Set {SETTING_PREFIX}url to a database that all executors can reach")
+            raise RuntimeError(f"Set {SETTING_PREFIX}url to a database that executors can reach")
         return cls.embedded(spark, urlparse(output_folder(spark, None, "database")).path)
 
     @classmethod
@@ -58,18 +57,18 @@ class Database:
         writer = writer.options(numPartitions=self.connections, batchsize=10_000)
         for _ in range(_LOAD_ATTEMPTS):
             writer.save(url=self.url, dbtable=name, **self.options)
-            counted = self._reader(rows.sparkSession).load(query=f"SELECT COUNT(*) n FROM {name}")
-            loaded = counted.first()[0]
+            (loaded,) = self._ask(rows.sparkSession, f"SELECT COUNT(*) n FROM {name}")
             if loaded == expected:
                 return
         raise RuntimeError(f"Table {name} holds {loaded} rows instead of {expected}")
 
     def read_table(self, spark: SparkSession, name: str, split_by: str) -> DataFrame:
         """Read a table over several connections, by ranges of the whole-number ``split_by``."""
-        whole = self._reader(spark).load(dbtable=name)
-        low, high = whole.agg(F.min(split_by), F.max(split_by)).first()
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        column = dialect.quoteIdentifier(split_by)
+        low, high = self._ask(spark, f"SELECT MIN({column}) low, MAX({column}) high FROM {name}")
         if low == high:
-            return whole
+            return self._reader(spark).load(dbtable=name)
         return self._reader(spark).load(
             dbtable=name,
             partitionColumn=split_by,
@@ -78,6 +77,10 @@ class Database:
             numPartitions=self.connections,
         )
 
+    def _ask(self, spark: SparkSession, query: str) -> Row:
+        """The one row of a query that the database answers itself."""
+        return self._reader(spark).load(query=query).first()
+
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         defaults = {"url": self.url, "fetchsize": 10_000, "preferTimestampNTZ": True}
         return spark.read.format("jdbc").options(**{**defaults, **self.options})

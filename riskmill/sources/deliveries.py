@@ -14,9 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from riskmill.operators.columns import nan_to_null
+from riskmill.operators.columns import nan_to_null, replace_columns
 from riskmill.runtime import broadcast_if_small, checkpoint, side_by_side
-from riskmill.schema import APPLICATIONS, DELIVERY, SOURCES, Source, SourceTables, ddl, quoted
+from riskmill.schema import (
+    APPLICATIONS,
+    DELIVERY,
+    SOURCES,
+    Source,
+    SourceTables,
+    ddl,
+    literal,
+    quoted,
+)
 from riskmill.sources import records, text_formats, unpack
 from riskmill.sources.records import RECORD_FAULT, RECORD_TEXT
 
@@ -130,7 +139,9 @@ def _stored_records(files: DataFrame, source: Source) -> DataFrame:
 
 def _parse_csv(files: DataFrame, source: Source) -> DataFrame:
     fields = text_formats.csv_fields_sql("get(_lines, 0)")
-    positions = (f"int(nullifzero(array_position(_header, {h!r})))" for h in source.file_headers)
+    positions = (
+        f"int(nullifzero(array_position(_header, {literal(h)})))" for h in source.file_headers
+    )
     fault = f"""
         CASE WHEN NOT is_valid_utf8(string(file_bytes)) THEN 'not UTF-8 text'
              WHEN _positions[0] IS NULL THEN 'no column {source.key}' END"""
@@ -168,7 +179,7 @@ def _parse_parquet(files: DataFrame, source: Source) -> DataFrame:
 def _parse_workbook(files: DataFrame, source: Source) -> DataFrame:
     types = ["struct<text string, is_number boolean>"] * len(source.columns)
     cells = _unpacked(files, source, unpack.workbook_records, types)
-    texts = records.replace_columns(cells, {name: f"{quoted(name)}.text" for name in source.columns})
+    texts = replace_columns(cells, {name: f"{quoted(name)}.text" for name in source.columns})
     misplaced_text = {
         f"{name} is not a numeric cell": (
             f"{quoted(name)} IS NOT NULL AND NOT _record.{quoted(header)}.is_number"

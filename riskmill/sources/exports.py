@@ -52,7 +52,8 @@ def export_decisions(scores: DataFrame, folder: str, per: str | None = None) ->
     groups = [per] if per else []
     order = [*groups, "customer_id"]
     decisions = decide(checkpoint(scores.select(*order, "prob").orderBy(*order)))
-    headed = decisions.withColumnRenamed("predicted_default", "default").sortWithinPartitions(*order)
+    ordered = decisions.sortWithinPartitions(*order)
+    headed = ordered.withColumnRenamed("predicted_default", "default")
     side_by_side(
         scores.sparkSession,
         lambda: write_csv(headed.select(*order, "prob", "default"), f"{folder}/predictions", per),

@@ -18,7 +18,8 @@ from riskmill.functions.text import (
     reading_sql,
     trimmed_sql,
 )
-from riskmill.schema import Source, quoted
+from riskmill.operators.columns import replace_columns
+from riskmill.schema import Source, literal, quoted
 
 RECORD_TEXT = "record_text"
 RECORD_FAULT = "record_fault"
@@ -31,19 +32,11 @@ _TIMESTAMP = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 _PATTERNS = {"bigint": _WHOLE_NUMBER, "int": _WHOLE_NUMBER, "timestamp_ntz": _TIMESTAMP}
 
 
-def replace_columns(table: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """Replace existing columns by SQL expressions over the table as it was."""
-    return table.selectExpr(
-        *(f"{expressions.get(name, quoted(name))} AS {quoted(name)}" for name in table.columns)
-    )
-
-
 def blank_null_tokens(cells: DataFrame, source: Source) -> DataFrame:
     """Turn the text cells that spell "no value" into nulls."""
-    return replace_columns(
-        cells,
-        {name: f"IF({quoted(name)} IN {NULL_TOKENS}, NULL, {quoted(name)})" for name in source.columns},
-    )
+    tokens = ", ".join(map(literal, NULL_TOKENS))
+    blanked = {n: f"IF({quoted(n)} IN ({tokens}), NULL, {quoted(n)})" for n in source.columns}
+    return replace_columns(cells, blanked)
 
 
 def flag_faults(records: DataFrame, faults: Mapping[str, str]) -> DataFrame:
@@ -107,5 +100,5 @@ def _converted(
 
 
 def _first_fault(faults: Mapping[str, str]) -> str:
-    reasons = (f"IF({condition}, {reason!r}, NULL)" for reason, condition in faults.items())
+    reasons = (f"IF({condition}, {literal(reason)}, NULL)" for reason, condition in faults.items())
     return f"coalesce({', '.join([RECORD_FAULT, *reasons])})"

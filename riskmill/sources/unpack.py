@@ -33,10 +33,11 @@ def unpack_batches(
                 records.append(found)
                 faults.append(fault)
                 offsets.append(offsets[-1] + len(found))
+            per_file = pa.ListArray.from_arrays(offsets, pa.concat_arrays(records))
             yield (
                 files.drop_columns("file_bytes")
                 .append_column("file_fault", pa.array(faults, pa.string()))
-                .append_column("_records", pa.ListArray.from_arrays(offsets, pa.concat_arrays(records)))
+                .append_column("_records", per_file)
             )
 
 

@@ -25,14 +25,16 @@ def stream_application_assembly(
     arrivals = (
         stream_table(spark, data_dir, source.name, source.landed_schema, files_per_increment)
         .dropna(subset=[source.key])
-        .selectExpr(f"{source.key} AS {CUSTOMER}", BATCH, f"'{source.name}' AS source", "received_at")
+        .selectExpr(
+            f"{source.key} AS {CUSTOMER}", BATCH, f"'{source.name}' AS source", "received_at"
+        )
         for source in SOURCES
     )
     names = sorted(source.name for source in SOURCES)
     earliest = (
         reduce(DataFrame.union, arrivals)
         .groupBy(CUSTOMER, BATCH)
-        .agg(*(F.expr(f"min(IF(source = '{name}', received_at, NULL)) AS {name}") for name in names))
+        .agg(*(F.expr(f"min(IF(source = '{n}', received_at, NULL)) AS {n}") for n in names))
     )
     seen = F.size(F.array_compact(F.array(*names)))
     status = earliest.select(

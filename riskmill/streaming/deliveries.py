@@ -59,7 +59,9 @@ def stream_delivery_scoring(
             train_and_store(spark, data_dir, folder, candidates)
     bundle = ModelBundle.load(spark, bundle_dir)
     decisions = IncrementalTable(spark, f"{folder}/decisions", StructType.fromDDL(DECISIONS_SCHEMA))
-    files = stream_table(spark, data_dir, DELIVERY_FILES, DELIVERY_FILES_SCHEMA, files_per_increment)
+    files = stream_table(
+        spark, data_dir, DELIVERY_FILES, DELIVERY_FILES_SCHEMA, files_per_increment
+    )
     store = partial(_score_increment, bundle, decisions, folder)
     run_available(complete_deliveries(files), folder, "append", store)
     return decisions.read()
@@ -83,8 +85,8 @@ def complete_deliveries(files: DataFrame) -> DataFrame:
 
 def decide_deliveries(bundle: ModelBundle, sources: SourceTables) -> DataFrame:
     """Clean, join and score deliveries. Each uses its own medians, so none affects another."""
-    master = build_master(sources, FEATURES, population=DELIVERY)
-    scored = bundle.score(master, own_medians_by=DELIVERY)
+    master = build_master(sources, FEATURES, within=[DELIVERY])
+    scored = bundle.score_batch(master, by=[DELIVERY])
     return decide(scored.select(DELIVERY, F.col(CUSTOMER).alias("customer_id"), "prob"))
 
 

@@ -21,7 +21,9 @@ def stream_decision_upsert(
 ) -> DataFrame:
     """The current decision per scorecard and customer. An older event never replaces a newer."""
     log = stream_table(spark, data_dir, SCORE_LOG, SCORE_LOG_SCHEMA, files_per_increment)
-    decisions = decide(current_scores(log)).select(MODEL, *DECISION_COLUMNS, "score_id", "scored_at")
+    decisions = decide(current_scores(log)).select(
+        MODEL, *DECISION_COLUMNS, "score_id", "scored_at"
+    )
     folder = output_folder(spark, output_dir, "stream_decision_upsert")
     return keep_up_to_date(decisions, folder, ("customer_id", MODEL))
 
@@ -45,4 +47,5 @@ def stream_daily_risk_counts(
             F.expr("avg(nanvl(prob, NULL)) AS mean_prob"),
         )
     )
-    return keep_up_to_date(counts, output_folder(spark, output_dir, "stream_daily_risk_counts"), key)
+    folder = output_folder(spark, output_dir, "stream_daily_risk_counts")
+    return keep_up_to_date(counts, folder, key)

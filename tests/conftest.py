@@ -60,3 +60,8 @@ def trained(
     """A selection among small candidates on the sample, and the folder in which it is stored."""
     folder = tmp_path_factory.mktemp("trained")
     return train_and_store(spark, sample_dir, str(folder), SMALL_CANDIDATES), folder
+
+
+@pytest.fixture(scope="session")
+def bundle_dir(trained: tuple[Selection, Path]) -> str:
+    return f"{trained[1]}/bundle"

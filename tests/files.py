@@ -84,7 +84,8 @@ def encode(source: Source, table: pa.Table) -> bytes:
                 customer = ElementTree.SubElement(root, "customer")
                 for name, value in row.items():
                     missing = "" if source.columns[name] == "string" else "NaN"
-                    ElementTree.SubElement(customer, name).text = missing if value is None else str(value)
+                    element = ElementTree.SubElement(customer, name)
+                    element.text = missing if value is None else str(value)
             return ElementTree.tostring(root)
         case "xlsx":
             return workbook(grid)
@@ -115,7 +116,9 @@ def _cells(source: Source, content: bytes) -> tuple[Sequence[str], list]:
             table = pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
             return table.column_names, table.to_pylist()
     book = zipfile.ZipFile(io.BytesIO(content))
-    shared = ["".join(item.itertext()) for item in ElementTree.XML(book.read("xl/sharedStrings.xml"))]
+    shared = [
+        "".join(item.itertext()) for item in ElementTree.XML(book.read("xl/sharedStrings.xml"))
+    ]
     readers = {"s": lambda text: shared[int(text)], "inlineStr": str, None: float}
     sheet = ElementTree.XML(book.read("xl/_rels/workbook.xml.rels"))[0].get("Target")
     first, *rows = (

@@ -1,4 +1,4 @@
-"""Builds small tables of an imaginary lender. All people, amounts and junk are made up for tests."""
+"""Small tables of an imaginary lender. All people, amounts and junk are made up for the tests."""
 
 import math
 import random
@@ -29,7 +29,18 @@ TABLE_SCHEMAS = {
     schema.DELIVERY_FILES: schema.DELIVERY_FILES_SCHEMA,
 }
 
-_SOUND_MONEY = ["0", "-$35.5", "$-35.50", "$1,200.50", "\xa0 7\t", "1.2e+03", ".5", "5.", " NaN", None]
+_SOUND_MONEY = [
+    "0",
+    "-$35.5",
+    "$-35.50",
+    "$1,200.50",
+    "\xa0 7\t",
+    "1.2e+03",
+    ".5",
+    "5.",
+    " NaN",
+    None,
+]
 _JUNK_MONEY = ["", "12d", "(4.00)", "€9", "1 200", "1e999", "inf", "0x1p3", "1_0", "١٢", '"$1,200"']
 _SPELLINGS = {
     "account_status_code": ["ACT-1", "ACT-2", "ACT-3", "ACTIVE", "A01", "a01", "Active", "ACT-1 "],
@@ -38,7 +49,8 @@ _SPELLINGS = {
 }
 _ODD_TEXT = [
     *("", " ", "nan", "NA", "Z", "b", "#x", "a,b", 'say "hi"', '""', "back\\slash\\", " padded "),
-    *("two\nlines", "cr\r\nlf\r", "e\N{COMBINING ACUTE ACCENT}", "é", "\N{FULLWIDTH TILDE}", "🙂", None),
+    *("two\nlines", "cr\r\nlf\r", "e\N{COMBINING ACUTE ACCENT}", "é"),
+    *("\N{FULLWIDTH TILDE}", "🙂", None),
 ]
 _PROBABILITIES = [0.0, 0.07, 0.29, 0.3, 0.35, 0.5, 0.57, 0.7, 1.0, 1.5, -0.1, math.nan, None]
 
@@ -76,7 +88,9 @@ def awkward_tables() -> dict[str, Rows]:
     events = [_awkward_event(dice, score_id) for score_id in dice.sample(range(-50, 900), 600)]
     constant = {"model_name": "constant", "prob": 0.25, "scored_at": START}
     events += [{**constant, "score_id": 1000 + n, "customer_id": n} for n in range(30)]
-    events += [{**constant, "score_id": 2000, "customer_id": 1, "model_name": "silent", "prob": None}]
+    events += [
+        {**constant, "score_id": 2000, "customer_id": 1, "model_name": "silent", "prob": None}
+    ]
     tables[schema.SCORE_LOG] = events + dice.sample(events, 60)
     return tables
 
@@ -85,7 +99,9 @@ def _awkward_row(dice: random.Random, source: schema.Source) -> dict[str, object
     row = {name: _awkward_value(dice, source, name, kind) for name, kind in source.columns.items()}
     return {
         **row,
-        source.key: dice.choice([*range(-2, 70), *([] if source is schema.GEOGRAPHY else [None] * 4)]),
+        source.key: dice.choice(
+            [*range(-2, 70), *([] if source is schema.GEOGRAPHY else [None] * 4)]
+        ),
         "batch": dice.choices(["train", "score", "pilot 1/2"], [6, 3, 1])[0],
         "received_at": START + timedelta(days=dice.randrange(3)),
     }
@@ -100,7 +116,16 @@ def _awkward_value(dice: random.Random, source: schema.Source, name: str, kind:
     return dice.choice(
         {
             "string": [*_SPELLINGS.get(name, []) * 3, *_ODD_TEXT],
-            "double": [None, math.nan, 0.0, -0.0, -2.5, 3.0, dice.uniform(3, 3.001), dice.gauss(0, 1e6)],
+            "double": [
+                None,
+                math.nan,
+                0.0,
+                -0.0,
+                -2.5,
+                3.0,
+                dice.uniform(3, 3.001),
+                dice.gauss(0, 1e6),
+            ],
             "timestamp_ntz": [None, START, datetime(2025, 3, 30, 2, 30)],
         }.get(kind, [None, 0, 999, dice.randrange(60)])
     )

@@ -64,7 +64,9 @@ def decoded(sample_dir):
     return result
 
 
-@pytest.mark.parametrize("job, source", list(zip(INGEST_JOBS, SOURCES)), ids=[s.name for s in SOURCES])
+@pytest.mark.parametrize(
+    "job, source", list(zip(INGEST_JOBS, SOURCES)), ids=[s.name for s in SOURCES]
+)
 def test_ingest_matches_a_plain_reader(spark, sample_dir, decoded, tmp_path, job, source):
     own = {delivery: sent[source.name] for delivery, sent in decoded.items() if source.name in sent}
     records = [(delivery, record) for delivery, found in own.items() for record in found or []]
@@ -130,6 +132,13 @@ def test_validation_of_odd_deliveries(spark, tmp_path):
     assert ingest.customer_master_from_files(spark, data_dir).collect() == []
 
 
+@pytest.mark.parametrize("source", SOURCES, ids=lambda source: source.name)
+def test_a_long_file_is_read_to_its_end(spark, source):
+    keys = range(30_000)
+    table = lender.arrow_table(source.name, [{source.key: key} for key in keys])
+    assert read(spark, source, [source.key], files.encode(source, table)) == [list(zip(keys))]
+
+
 def test_csv_quoting_and_line_ends(spark):
     long_note = 'a "b",\r\n\\' * 20_000
     quoted_note = long_note.replace('"', '""')
@@ -142,7 +151,16 @@ def test_csv_quoting_and_line_ends(spark):
         'customer_ref,officer_note\n1,a,\n2,"a"b\n3,fine\n4,"cut off\n5,x',
     ) == [
         [(1, long_note)],
-        [(1, " né "), (2, '6" nail'), (3, None), (4, None), (None, None), (None, None), (5, '"'), (6, " NA")],
+        [
+            (1, " né "),
+            (2, '6" nail'),
+            (3, None),
+            (4, None),
+            (None, None),
+            (None, None),
+            (5, '"'),
+            (6, " NA"),
+        ],
         [BAD, BAD, (3, "fine"), BAD],
     ]
 
@@ -225,7 +243,10 @@ def test_workbooks(spark):
     rows = [
         (["$1,200.50", 1, "x", 48.0, " roof "], (1, 1200.5, 48, " roof ")),
         ([1.5e-7, "NA", None, None, 12], (None, 1.5e-7, None, "12")),
-        ('<c/><c><v>5.005001317E9</v></c><c r="E4" t="s"><v>0</v></c>', (5005001317, None, None, "new car\r")),
+        (
+            '<c/><c><v>5.005001317E9</v></c><c r="E4" t="s"><v>0</v></c>',
+            (5005001317, None, None, "new car\r"),
+        ),
         (["pending", 1], BAD),
         ([5, "1"], BAD),
         ([5, 1, None, 4.5], BAD),
@@ -242,9 +263,14 @@ def test_workbooks(spark):
 
 
 def test_parquet_files(spark):
-    table = pa.table({"x": ["a", "b"], "credit_score": [math.nan, 700], "customer_number": [1, None]})
+    table = pa.table(
+        {"x": ["a", "b"], "credit_score": [math.nan, 700], "customer_number": [1, None]}
+    )
     whole = files.parquet(table)
-    others = [files.parquet(table.slice(0, 0)), files.parquet(table.drop_columns("customer_number"))]
+    others = [
+        files.parquet(table.slice(0, 0)),
+        files.parquet(table.drop_columns("customer_number")),
+    ]
     shown = ["customer_number", "credit_score", "avg_account_age"]
     assert read(spark, CREDIT_HISTORY, shown, whole, *others, whole[:-9], b"") == [
         [(1, None, None), (None, 700.0, None)],

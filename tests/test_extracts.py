@@ -43,7 +43,8 @@ def test_extracts_in_five_formats_land_and_feed_a_job(spark, tiny_dir, tmp_path)
 
 
 def test_csv_extract_pads_short_records_and_flags_long_ones(spark, tmp_path):
-    text = '\N{BYTE ORDER MARK}annual_income,cust_id,age\r\n"""$1,200""",1,NA\r\n"a\nb",2\r\n,3,4,5\r\n,4,old'
+    header = "\N{BYTE ORDER MARK}annual_income,cust_id,age\r\n"
+    text = header + '"""$1,200""",1,NA\r\n"a\nb",2\r\n,3,4,5\r\n,4,old'
     assert scan(spark, tmp_path, DEMOGRAPHICS, text, "cust_id", "annual_income", "age") == [
         (1, '"$1,200"', None),
         (2, "a\nb", None),

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import DataFrameWriter
 
 from riskmill.operators.columns import small_table
@@ -15,46 +14,73 @@ from tests.support import assert_same_rows, read_csv_parts, settings
 
 
 def test_csv_round_trip_is_exact(spark, tmp_path):
-    texts = [None, "", " ", '"', '""', "\\", '\\"', "#", ",", "\r", "\n\n", "\r\n", "\t", "\0", "null", "é" * 70_000]
+    texts = [
+        None,
+        "",
+        " ",
+        '"',
+        '""',
+        "\\",
+        '\\"',
+        "#",
+        ",",
+        "\r",
+        "\n\n",
+        "\r\n",
+        "\t",
+        "\0",
+        "null",
+        "é" * 70_000,
+    ]
     rows = [(text, 0.1 + 0.2, datetime(2025, 3, 30, 2, 30, 0, 1), text) for text in texts]
-    table = small_table(spark, [*rows, (None,) * 4], "a string, b double, c timestamp_ntz, d string")
-    write_csv(table, str(tmp_path))
-    assert sorted(read_csv_export(spark, str(tmp_path), table.schema).collect(), key=repr) == sorted(
-        table.collect(), key=repr
+    table = small_table(
+        spark, [*rows, (None,) * 4], "a string, b double, c timestamp_ntz, d string"
     )
+    write_csv(table, str(tmp_path))
+    stored = read_csv_export(spark, str(tmp_path), table.schema)
+    assert sorted(stored.collect(), key=repr) == sorted(table.collect(), key=repr)
 
 
-def test_decisions_are_exported_per_model_in_customer_order(spark, awkward_dir, sample_dir, tmp_path):
+def test_decisions_are_exported_per_model_in_customer_order(
+    spark, awkward_dir, sample_dir, tmp_path
+):
     scorecards.lending_decisions(spark, awkward_dir, tmp_path)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         decisions = scorecards.lending_decisions(spark, sample_dir, tmp_path).collect()
     models = {row.model_name for row in decisions}
     headers = ["customer_id", "prob", "default", "risk_category", "recommendation"]
+    kinds = (int, float, int, str, str)
     for export, width in [("predictions", 3), ("decisions", 5)]:
         assert len(list((tmp_path / export).glob("model_name=*"))) == len(models)
         for model in models:
             records = read_csv_parts(tmp_path / export / f"model_name={model}")
             assert list(records[0]) == headers[:width]
             assert [
-                tuple(kind(text) if text else None for kind, text in zip((int, float, int, str, str), record.values()))
+                tuple(kind(text) if text else None for kind, text in zip(kinds, record.values()))
                 for record in records
             ] == sorted(row[1 : 1 + width] for row in decisions if row.model_name == model)
 
 
 def test_model_comparison_is_written(spark, tiny_dir, tmp_path):
     report = scorecards.model_comparison(spark, tiny_dir, tmp_path).collect()
-    written = {row["model_name"]: float(row["roc_auc"]) for row in read_csv_parts(tmp_path / "metrics")}
+    written = {
+        row["model_name"]: float(row["roc_auc"]) for row in read_csv_parts(tmp_path / "metrics")
+    }
     assert written == {row.model_name: row.roc_auc for row in report}
 
 
-def test_a_load_replaces_the_table_and_accounts_for_every_row(spark, tiny_dir, awkward_dir, tmp_path):
+def test_a_load_replaces_the_table_and_accounts_for_every_row(
+    spark, tiny_dir, awkward_dir, tmp_path
+):
     target = Database.embedded(spark, f"{tmp_path}/database")
     database.load_loan_table(spark, tiny_dir, tmp_path, target)
     loaded = database.load_loan_table(spark, awkward_dir, tmp_path, target).collect()
     quarantined = pq.read_table(tmp_path / "quarantine").num_rows
     assert len(loaded) + quarantined == lender.read_tables(awkward_dir)["loan_details"].num_rows
     for column in read_csv_parts(tmp_path / "profile"):
-        assert int(column["missing_count"]) == sum(row[column["column_name"]] is None for row in loaded)
+        assert int(column["missing_count"]) == sum(
+            row[column["column_name"]] is None for row in loaded
+        )
 
 
 def test_long_notes_survive_the_database(spark, tmp_path):
@@ -62,7 +88,9 @@ def test_long_notes_survive_the_database(spark, tmp_path):
     data_dir = lender.write_tables(tmp_path / "data", {"application_metadata": rows})
     loaded = database.load_application_table(spark, data_dir, tmp_path).first()
     assert loaded.officer_note == rows[0]["officer_note"]
-    assert read_csv_parts(tmp_path / "status_codes") == [{"account_status_code": "A01", "count": "1"}]
+    assert read_csv_parts(tmp_path / "status_codes") == [
+        {"account_status_code": "A01", "count": "1"}
+    ]
 
 
 def test_a_load_in_which_a_task_committed_twice_is_repeated(spark, tmp_path, monkeypatch):

@@ -18,7 +18,10 @@ from tests.support import physical_plan, settings
 @pytest.fixture
 def large_tables(spark):
     """Plans as for tables that are too large to broadcast, described in full."""
-    changes = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 2000}
+    changes = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.maxMetadataStringLength": 2000,
+    }
     with settings(spark, changes):
         yield
 
@@ -30,7 +33,9 @@ def cluster_session(configured):
     return SimpleNamespace(sparkContext=context, conf=conf)
 
 
-def test_the_master_shuffles_each_source_once_and_never_by_batch_alone(spark, tiny_dir, large_tables):
+def test_the_master_shuffles_each_source_once_and_never_by_batch_alone(
+    spark, tiny_dir, large_tables
+):
     plan = physical_plan(cleaning.customer_master(spark, tiny_dir))
     assert len(re.findall(r"Exchange hashpartitioning\(customer_ref", plan)) == 6
     assert not re.search(r"SortMergeJoin \[batch|Python|Cartesian|NestedLoop", plan)

@@ -7,6 +7,7 @@ import statistics
 import pytest
 
 from riskmill import runtime
+from riskmill.operators import quantiles
 from riskmill.operators.columns import small_table
 from riskmill.operators.quantiles import fill_with_medians, median_values, order_statistics
 from tests.support import assert_same_rows, physical_plan, settings
@@ -26,7 +27,8 @@ def test_medians_are_exact_for_any_distribution(spark):
     rows = small_table(spark, zip(*columns.values()), " double, ".join(columns) + " double")
     for name, median in median_values(rows.repartition(5), list(columns)).items():
         values = [value for value in columns[name] if value is not None and not math.isnan(value)]
-        assert median == statistics.median_low(values) / 2 + statistics.median_high(values) / 2, name
+        low, high = statistics.median_low(values), statistics.median_high(values)
+        assert median == low / 2 + high / 2, name
 
 
 def test_large_whole_numbers_keep_every_digit(spark):
@@ -37,13 +39,18 @@ def test_large_whole_numbers_keep_every_digit(spark):
     assert found == ("value", values[0], values[399], values[-1], None)
 
 
-@pytest.mark.parametrize("broadcast_limit", [runtime.BROADCAST_LIMIT_BYTES, 0])
-def test_gaps_take_their_own_groups_median(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+@pytest.mark.parametrize(
+    "window_rows, broadcast_bytes, operator",
+    [(100, 0, "Window"), (5, 10_000, "BroadcastHashJoin"), (5, 0, "SortMergeJoin")],
+)
+def test_gaps_take_their_groups_median(spark, monkeypatch, window_rows, broadcast_bytes, operator):
+    monkeypatch.setattr(quantiles, "_ROWS_PER_WINDOW", window_rows)
+    monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", broadcast_bytes)
     known = [("even", x) for x in (1.0, 2.0, 3.0, 4.0)] + [("odd", 5 + x / 1e6) for x in range(5)]
     gaps = [("even", None), ("odd", math.nan), ("none", math.nan)]
+    rows = small_table(spark, known + gaps, "g string, x double")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        filled = fill_with_medians(small_table(spark, known + gaps, "g string, x double"), ["x"], "g")
-        assert ("Broadcast" in physical_plan(filled)) == bool(broadcast_limit)
+        filled = fill_with_medians(rows, ["x"], ["g"])
+        assert operator in physical_plan(filled)
         expected = [*known, ("even", 2.5), ("odd", 5.000002), ("none", None)]
         assert_same_rows(filled.collect(), expected)

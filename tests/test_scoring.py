@@ -1,10 +1,8 @@
 """Scoring applicants, explaining the scores, and the run that does everything."""
 
-from collections import Counter
-from itertools import groupby
+from itertools import groupby, pairwise
 from statistics import correlation, fmean
 
-import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -23,79 +21,99 @@ def scored_matrix(spark, sample_dir, trained):
     return predict(trained[0].bundle.model, features.scoring_matrix(spark, sample_dir)).collect()
 
 
-def test_decisions_score_the_scoring_matrix(spark, sample_dir, trained, scored_matrix, tmp_path):
-    decisions = scoring.score_and_decide(spark, sample_dir, tmp_path, f"{trained[1]}/bundle").collect()
+def test_decisions_score_the_scoring_matrix(spark, sample_dir, bundle_dir, scored_matrix, tmp_path):
+    decisions = scoring.score_and_decide(spark, sample_dir, tmp_path, bundle_dir).collect()
     expected = [(row.customer_ref, row.prob) for row in scored_matrix]
     assert_same_rows((row[:2] for row in decisions), expected)
     assert correlation(*zip(*((row.prob, row.credit_score) for row in scored_matrix))) < 0
     for export in ("predictions", "decisions"):
-        written = [(int(r["customer_id"]), float(r["prob"])) for r in read_csv_parts(tmp_path / export)]
+        written = [
+            (int(r["customer_id"]), float(r["prob"])) for r in read_csv_parts(tmp_path / export)
+        ]
         assert written == sorted(written, key=lambda row: row[0])
         assert_same_rows(written, expected)
 
 
-def test_a_feature_missing_from_a_whole_batch_takes_its_training_median(spark, trained, tmp_path):
+def test_a_feature_missing_from_a_whole_batch_takes_its_training_median(
+    spark, bundle_dir, tmp_path
+):
     tables = {
         "application_metadata": [{"customer_ref": 1, "batch": "score"}],
         "demographics": [{"cust_id": 1, "batch": "score", "age": 30, "education": "never seen"}],
     }
-    data_dir, bundle_dir = lender.write_tables(tmp_path, tables), f"{trained[1]}/bundle"
+    data_dir = lender.write_tables(tmp_path, tables)
     (decision,) = scoring.score_and_decide(spark, data_dir, bundle_dir=bundle_dir).collect()
     (alone,) = scoring.score_from_saved_bundle(spark, data_dir, bundle_dir=bundle_dir).collect()
     assert alone[:4] == (1, 21, 1, decision.prob)
 
 
-def test_scoring_names_an_absent_feature(spark, tiny_dir, trained, tmp_path):
+def test_scoring_names_an_absent_feature(spark, tiny_dir, bundle_dir, tmp_path):
     tables = lender.read_tables(tiny_dir)
     tables["loan_details"] = tables["loan_details"].drop_columns("loan_term")
     for job in (scoring.score_and_decide, scoring.score_from_saved_bundle):
         with pytest.raises(ValueError, match="loan_term"):
-            job(spark, lender.write_tables(tmp_path, tables), bundle_dir=f"{trained[1]}/bundle")
+            job(spark, lender.write_tables(tmp_path, tables), bundle_dir=bundle_dir)
 
 
-def test_bundle_scores_do_not_depend_on_other_applicants(spark, sample_dir, trained, tmp_path):
-    tables, bundle_dir = lender.read_tables(sample_dir), f"{trained[1]}/bundle"
+def test_bundle_scores_do_not_depend_on_other_applicants(spark, sample_dir, bundle_dir, tmp_path):
+    tables = lender.read_tables(sample_dir)
     everyone = scoring.score_from_saved_bundle(spark, sample_dir, bundle_dir=bundle_dir).collect()
     with_gaps = {row.customer_id for row in everyone if row.filled_features}
     for source in SOURCES:
         tables[source.name] = tables[source.name].filter(pc.field(source.key).isin(with_gaps))
-    fewer = scoring.score_from_saved_bundle(spark, lender.write_tables(tmp_path, tables), None, bundle_dir)
+    fewer = scoring.score_from_saved_bundle(
+        spark, lender.write_tables(tmp_path, tables), None, bundle_dir
+    )
     assert with_gaps and any(row.unseen_categories for row in everyone)
-    assert sorted(fewer.collect()) == sorted(row for row in everyone if row.customer_id in with_gaps)
+    assert sorted(fewer.collect()) == sorted(
+        row for row in everyone if row.customer_id in with_gaps
+    )
 
 
 def test_portfolio_bands_add_up_to_the_labeled_rows(spark, awkward_dir, tmp_path):
     bands = scoring.score_labeled_portfolio(spark, awkward_dir, tmp_path, [SMALL_FOREST]).collect()
     scores = pq.read_table(tmp_path / "scores").to_pylist()
     _, matrix = run_sql(features_sql.TRAINING_MATRIX, awkward_dir)
-    assert_same_rows(((s["customer_ref"], s["defaulted"]) for s in scores), (row[:2] for row in matrix))
-    for band, (low, high) in zip(sorted(bands), [(0, 0.3), (0.3, 0.5), (0.5, 0.7), (0.7, 2)], strict=True):
+    assert_same_rows(
+        ((s["customer_ref"], s["defaulted"]) for s in scores), (row[:2] for row in matrix)
+    )
+    for band, (low, high) in zip(sorted(bands), pairwise([0, 0.3, 0.5, 0.7, 2]), strict=True):
         inside = [score for score in scores if low <= score["prob"] < high]
-        predicted, actual = sum(s["prob"] > 0.5 for s in inside), sum(s["defaulted"] for s in inside)
-        assert band[2:] == pytest.approx((len(inside), 100 * len(inside) / len(scores), predicted, actual))
-    sizes = {name: len(read_csv_parts(tmp_path / "report" / name)) for name in ("metrics", "top_features", "bands")}
+        predicted = sum(score["prob"] > 0.5 for score in inside)
+        actual = sum(score["defaulted"] for score in inside)
+        assert band[2:] == pytest.approx(
+            (len(inside), 100 * len(inside) / len(scores), predicted, actual)
+        )
+    sizes = {
+        name: len(read_csv_parts(tmp_path / "report" / name))
+        for name in ("metrics", "top_features", "bands")
+    }
     assert sizes == {"metrics": 1, "top_features": 15, "bands": 4}
 
 
 def test_reasons_are_the_features_whose_typical_value_lowers_the_score_most(
-    spark, sample_dir, trained, scored_matrix
+    spark, sample_dir, trained, bundle_dir, scored_matrix
 ):
     bundle = trained[0].bundle
-    reasons = sorted(scoring.decision_reasons(spark, sample_dir, SMALL_CANDIDATES).collect())
+    reasons = sorted(scoring.decision_reasons(spark, sample_dir, bundle_dir=bundle_dir).collect())
     riskiest = {row.customer_ref: row for row in sorted(scored_matrix, key=lambda row: row.prob)}
     flagged = {customer: row.prob for customer, row in riskiest.items() if row.prob >= 0.3}
     assert flagged and {row.customer_id: row.prob for row in reasons} == pytest.approx(flagged)
-    typical = {**bundle.recipe.medians, **{row.feature: row.typical_value for row in reasons}}
     by_customer = {customer: list(rows) for customer, rows in groupby(reasons, lambda row: row[0])}
     for customer in list(by_customer)[:8]:
         row, given = riskiest[customer], by_customer[customer]
         rises = {}
-        for changed, value in typical.items():
+        for changed, value in bundle.typical.items():
             vector = [value if name == changed else row[name] for name in bundle.recipe.features]
-            rises[changed] = row.prob - bundle.model.stages[-1].predictProbability(Vectors.dense(vector))[1]
-        strongest = sorted((name for name in rises if rises[name] > 0), key=lambda n: (-rises[n], n))
+            _, prob = bundle.model.stages[-1].predictProbability(Vectors.dense(vector))
+            rises[changed] = row.prob - prob
+        strongest = sorted(
+            (name for name in rises if rises[name] > 0), key=lambda n: (-rises[n], n)
+        )
         assert [reason.feature for reason in given] == strongest[:4]
-        assert [reason.prob_increase for reason in given] == pytest.approx([rises[n] for n in strongest[:4]])
+        assert [
+            reason.prob_increase for reason in given
+        ] == pytest.approx([rises[n] for n in strongest[:4]])
 
 
 def test_a_stopped_run_is_mended_by_running_it_again(spark, tiny_dir, tmp_path, monkeypatch):
@@ -106,12 +124,15 @@ def test_a_stopped_run_is_mended_by_running_it_again(spark, tiny_dir, tmp_path,
         patch.setattr(full_run, "_reports", stop)
         full_run.train_score_report_run(spark, tiny_dir, tmp_path, SMALL_CANDIDATES)
     assert not (tmp_path / "summary").exists()
-    (summary,) = full_run.train_score_report_run(spark, tiny_dir, tmp_path, SMALL_CANDIDATES).collect()
+    (summary,) = full_run.train_score_report_run(
+        spark, tiny_dir, tmp_path, SMALL_CANDIDATES
+    ).collect()
 
     for export in ("master", "features"):
         assert len(read_csv_parts(tmp_path / export / "batch=train")) == summary.master_rows
         assert len(read_csv_parts(tmp_path / export / "batch=score")) == summary.scored_rows
-    assert summary.train_rows + summary.test_rows == len(run_sql(features_sql.TRAINING_MATRIX, tiny_dir)[1])
+    _, labeled = run_sql(features_sql.TRAINING_MATRIX, tiny_dir)
+    assert summary.train_rows + summary.test_rows == len(labeled)
     assert summary.scored_rows == len(run_sql(features_sql.SCORING_MATRIX, tiny_dir)[1])
     decisions = read_csv_parts(tmp_path / "decisions")
     assert len(decisions) == len(read_csv_parts(tmp_path / "predictions")) == summary.scored_rows
@@ -122,7 +143,8 @@ def test_a_stopped_run_is_mended_by_running_it_again(spark, tiny_dir, tmp_path,
 
     reports = {folder.name: read_csv_parts(folder) for folder in (tmp_path / "reports").iterdir()}
     assert tuple(int(row["customers"]) for row in reports["bands"]) == summary[-4:]
-    for name, total in [("histogram", summary.scored_rows), ("confusion_matrix", summary.test_rows)]:
+    totals = {"histogram": summary.scored_rows, "confusion_matrix": summary.test_rows}
+    for name, total in totals.items():
         assert sum(int(row["customers"]) for row in reports[name]) == total
     assert tuple(int(row["row_count"]) for row in reports["default_rates"]) == summary[1:4]
     assert len(reports) == 11 and all(reports.values())

@@ -29,11 +29,15 @@ def keyed(spark, name, size, hot_rows=0):
     return spark.range(1 - hot_rows, size + 1).selectExpr(key, f"id AS {name}")
 
 
-@pytest.mark.parametrize("hot_rows", [(200, 1, 0), (2, 200, 1), (1, 1, 200), (12, 11, 13), (0, 1, 200)])
+@pytest.mark.parametrize(
+    "hot_rows", [(200, 1, 0), (2, 200, 1), (1, 1, 200), (12, 11, 13), (0, 1, 200)]
+)
 def test_lanes_give_the_rows_of_a_plain_join(spark, narrow_lanes, hot_rows):
     a, b, c = (keyed(spark, *table) for table in zip("abc", (40, 30, 20), hot_rows))
     hot_keys = skew.find_hot_keys([a, b, c], ["key"])
-    assert [(row.key, row._dealt) for row in hot_keys.collect()] == [(0, hot_rows.index(max(hot_rows)))]
+    assert [
+        (row.key, row._dealt) for row in hot_keys.collect()
+    ] == [(0, hot_rows.index(max(hot_rows)))]
     joined = skew.join_all([a, b], [c], ["key"], hot_keys)
     assert_same_rows(joined.collect(), a.join(b, "key").join(c, "key", "left").collect())
 

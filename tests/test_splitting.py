@@ -75,7 +75,9 @@ def test_folds_keep_customers_whole_and_strata_even(spark):
 
 
 def test_scaler_uses_the_population_deviation_and_leaves_constants_at_zero(spark):
-    rows = small_table(spark, [(x, 0.1, None) for x in (1, 2, 3, 4)], "x int, same double, gap double")
+    rows = small_table(
+        spark, [(x, 0.1, None) for x in (1, 2, 3, 4)], "x int, same double, gap double"
+    )
     scaler = Scaler.fit(rows.repartition(3), rows.columns)
     assert (scaler.means["x"], scaler.scales["x"]) == pytest.approx((2.5, 1.118034))
     assert {(row.same, row.gap) for row in scaler.transform(rows).collect()} == {(0.0, None)}
@@ -95,7 +97,10 @@ def test_split_and_scaling_jobs_agree(spark, request, tmp_path, tables):
     _, matrix = run_sql(features_sql.TRAINING_MATRIX, data_dir)
     for index, (name, mean) in enumerate(scaler.means.items(), start=2):
         train = [row[name] for row in scaled if row.side == "train"]
-        assert (statistics.fmean(train), statistics.pstdev(train)) == pytest.approx((0, 1), abs=1e-9)
+        assert (
+            statistics.fmean(train),
+            statistics.pstdev(train),
+        ) == pytest.approx((0, 1), abs=1e-9)
         restored = sorted(row[name] * scaler.scales[name] + mean for row in scaled)
         assert restored == pytest.approx(sorted(row[index] for row in matrix), abs=1e-6)
 

@@ -53,7 +53,9 @@ def run_and_stop_before_the_commit(monkeypatch, job):
     ],
     ids=["decisions", "daily_counts", "assembly"],
 )
-def test_shuffled_cut_and_stopped_streams_end_right(spark, awkward_dir, tmp_path, monkeypatch, job, sql):
+def test_shuffled_cut_and_stopped_streams_end_right(
+    spark, awkward_dir, tmp_path, monkeypatch, job, sql
+):
     def run(*pieces):
         landing = arrive(awkward_dir, tmp_path / "landing", *pieces)
         return job(spark, landing, tmp_path / "output", files_per_increment=1)
@@ -77,7 +79,9 @@ def test_snapshots_and_repeats_do_not_change_a_keyed_table(spark, tmp_path):
     }
 
 
-def test_deliveries_are_scored_once_when_complete(spark, sample_dir, trained, tmp_path, monkeypatch):
+def test_deliveries_are_scored_once_when_complete(
+    spark, sample_dir, trained, tmp_path, monkeypatch
+):
     selection, folder = trained
     landing, output = tmp_path / "landing", tmp_path / "output"
 
@@ -87,7 +91,9 @@ def test_deliveries_are_scored_once_when_complete(spark, sample_dir, trained, tm
 
     opened = open_deliveries(read_delivery_files(spark, sample_dir))
     at_once = deliveries.decide_deliveries(selection.bundle, opened.sources).collect()
-    master = ingest.customer_master_from_files(spark, sample_dir).select("delivery_id", "customer_ref")
+    master = ingest.customer_master_from_files(spark, sample_dir).select(
+        "delivery_id", "customer_ref"
+    )
     assert_same_rows((row[:2] for row in at_once), master.collect())
 
     early = run(0, 1).collect()

@@ -68,9 +68,11 @@ def test_tasks_grow_with_the_rows_and_stay_bounded_in_size():
 
 def test_a_reloaded_bundle_equals_the_one_in_memory(spark, sample_dir, trained):
     selection, folder = trained
-    loaded, master = ModelBundle.load(spark, f"{folder}/bundle"), features.scoring_master(spark, sample_dir)
-    assert (loaded.model_name, loaded.scaler) == (selection.bundle.model_name, selection.bundle.scaler)
-    assert sorted(loaded.score(master).collect()) == sorted(selection.bundle.score(master).collect())
+    saved, loaded = selection.bundle, ModelBundle.load(spark, f"{folder}/bundle")
+    for part in ("model_name", "scaler", "typical"):
+        assert getattr(loaded, part) == getattr(saved, part)
+    master = features.scoring_master(spark, sample_dir)
+    assert sorted(loaded.score(master).collect()) == sorted(saved.score(master).collect())
 
 
 def test_a_stopped_save_leaves_the_earlier_bundle_in_use(spark, trained, tmp_path, monkeypatch):
@@ -85,7 +87,9 @@ def test_a_stopped_save_leaves_the_earlier_bundle_in_use(spark, trained, tmp_pat
         selection.bundle.save(bundles)
     assert ModelBundle.load(spark, bundles).recipe.medians == selection.bundle.recipe.medians
     selection.bundle.save(bundles)
-    assert [path[-7:] for path in ModelBundle.finished_versions(spark, bundles)] == ["v000001", "v000003"]
+    assert [
+        path[-7:] for path in ModelBundle.finished_versions(spark, bundles)
+    ] == ["v000001", "v000003"]
 
 
 @pytest.mark.parametrize("part", ["manifest", "vocabulary", "scaler", "features", "stages"])
@@ -97,7 +101,9 @@ def test_an_incomplete_bundle_is_refused(spark, trained, tmp_path, part):
 
 def test_training_refuses_a_single_class(spark, tiny_dir, tmp_path):
     tables = lender.read_tables(tiny_dir)
-    tables["application_metadata"] = tables["application_metadata"].filter(pc.field("defaulted") == 0)
+    tables["application_metadata"] = tables["application_metadata"].filter(
+        pc.field("defaulted") == 0
+    )
     with pytest.raises(ValueError, match="single class"):
         training.train_and_select(spark, lender.write_tables(tmp_path, tables))
 
@@ -113,7 +119,9 @@ def test_training_refuses_a_wholly_missing_feature(spark, tiny_dir, tmp_path):
 def test_logistic_regression_is_the_function_that_it_writes_down(spark, sample_dir, tmp_path):
     scores = training.train_logistic_regression(spark, sample_dir, tmp_path).collect()
     assert pairwise_auc((row.defaulted, row.prob) for row in scores if row.side == "test") > 0.7
-    terms = {row["term"]: float(row["coefficient"]) for row in read_csv_parts(tmp_path / "coefficients")}
+    terms = {
+        row["term"]: float(row["coefficient"]) for row in read_csv_parts(tmp_path / "coefficients")
+    }
     intercept = terms.pop("intercept")
     expected = []
     for row in features.standard_scaling(spark, sample_dir).collect():
@@ -137,16 +145,22 @@ def test_the_loss_curve_ends_at_the_loss_of_the_whole_model(spark, awkward_dir,
 def test_importances(spark, sample_dir, tmp_path):
     top = training.top_feature_importances(spark, sample_dir, tmp_path, [SMALL_FOREST]).collect()
     written = read_csv_parts(tmp_path / "importances")
-    assert len(written) == 25 and sum(float(row["importance"]) for row in written) == pytest.approx(1)
+    assert len(written) == 25 and sum(
+        float(row["importance"]) for row in written
+    ) == pytest.approx(1)
     assert [row.place for row in top] == list(range(1, 16))
     assert top == sorted(top, key=lambda row: (-row.importance, row.feature))
     assert "credit_score" in [row.feature for row in top[:5]]
 
 
 def test_cross_validation_scores_every_row_once_per_model(spark, awkward_dir, tmp_path):
-    report = training.cross_validated_comparison(spark, awkward_dir, tmp_path, SMALL_CANDIDATES).collect()
+    report = training.cross_validated_comparison(
+        spark, awkward_dir, tmp_path, SMALL_CANDIDATES
+    ).collect()
     scores = spark.read.parquet(f"{tmp_path}/out_of_fold_scores").collect()
-    labeled = features.training_matrix(spark, awkward_dir).select("customer_ref", "defaulted").collect()
+    labeled = features.training_matrix(spark, awkward_dir).select(
+        "customer_ref", "defaulted"
+    ).collect()
     assert Counter((row.customer_ref, row.defaulted) for row in scores) == Counter(labeled * 3)
     assert len(report) == 9
     for row in report:
