@@ -79,7 +79,11 @@ def median_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, float |
 
 
 def fill_with_medians(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Replace each null or NaN in ``columns`` by that column's median within its ``by`` group."""
+    """Replace each null or NaN in ``columns`` by that column's median within its ``by`` group.
+
+    A few large groups, such as batches, are never shuffled. Many small ones, such as deliveries,
+    are shuffled once and take their medians from a window.
+    """
     if not (by and columns):
         found = median_values(rows, columns)
         return fill_gaps(rows, {name: literal(median) for name, median in found.items()})

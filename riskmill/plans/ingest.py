@@ -21,15 +21,14 @@ from riskmill.schema import (
     DEMOGRAPHICS,
     FINANCIALS,
     GEOGRAPHY,
-    LANDING_COLUMNS,
     LOANS,
     SOURCES,
     Source,
 )
 from riskmill.sources import deliveries
 from riskmill.sources.exports import write_table
-from riskmill.sources.files import scan_source
-from riskmill.sources.records import RECORD_FAULT
+from riskmill.sources.files import scan_source, with_found_columns
+from riskmill.sources.records import RECORD_FAULT, RECORD_TEXT
 from riskmill.sources.tables import read_delivery_files, table_path
 
 
@@ -121,15 +120,14 @@ def _ingest(
 def _land(
     spark: SparkSession, extracts: Mapping[str, str], data_dir: str, source: Source
 ) -> DataFrame:
-    scans = (
-        scan_source(spark, f"{folder}/{source.name}.{source.file_format}", source).withColumns(
-            {BATCH: F.lit(batch), "received_at": F.localtimestamp()}
-        )
-        for batch, folder in extracts.items()
-    )
-    records = checkpoint(reduce(DataFrame.union, scans))
+    scans = []
+    for batch, folder in extracts.items():
+        path = f"{folder}/{source.name}.{source.file_format}"
+        scanned = scan_source(spark, path, with_found_columns(spark, path, source))
+        scans.append(scanned.withColumns({BATCH: F.lit(batch), "received_at": F.localtimestamp()}))
+    records = checkpoint(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans))
     sound = F.col(RECORD_FAULT).isNull()
-    landed = records.where(sound).select(*source.columns, *LANDING_COLUMNS)
+    landed = records.where(sound).drop("file_name", RECORD_FAULT, RECORD_TEXT)
     landed.write.parquet(table_path(data_dir, source.name))
     records.where(~sound).write.parquet(f"{data_dir}/quarantine/{source.name}")
     return records.groupBy(F.lit(source.name).alias("source_name"), BATCH).agg(

@@ -61,6 +61,12 @@ def parse_files(files: DataFrame, source: Source) -> DataFrame:
     return _PARSERS[source.file_format](files, source)
 
 
+def workbook_columns(files: DataFrame) -> DataFrame:
+    """The ``name`` and ``record_index`` of each header cell of the workbooks in ``file_bytes``."""
+    header = Source("header", "xlsx", {"name": "string"})
+    return _unpacked(files, header, unpack.workbook_header, ["string"]).dropna(subset=["name"])
+
+
 def read_records(files: DataFrame, source: Source) -> DataFrame:
     """Every record of the source's delivered files, with amounts as numbers and an ``outcome``.
 

@@ -51,7 +51,9 @@ def export_decisions(scores: DataFrame, folder: str, per: str | None = None) ->
     """
     groups = [per] if per else []
     order = [*groups, "customer_id"]
-    decisions = decide(checkpoint(scores.select(*order, "prob").orderBy(*order)))
+    # The tie-break lets the rows of one customer span several tasks.
+    rows = scores.select(*order, "prob", F.spark_partition_id().alias("_origin"))
+    decisions = decide(checkpoint(rows.orderBy(*order, "_origin").drop("_origin")))
     ordered = decisions.sortWithinPartitions(*order)
     headed = ordered.withColumnRenamed("predicted_default", "default")
     side_by_side(

@@ -5,15 +5,20 @@ format allows. They apply the record rules of delivered files, but a file that c
 all fails the scan: an extract with a part missing is of no use.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskmill.operators.columns import nan_to_null, trim_headers
-from riskmill.schema import Source, ddl, quoted, require_columns
+from riskmill.schema import LANDING_COLUMNS, Source, ddl, quoted, require_columns
 from riskmill.sources import records, text_formats
-from riskmill.sources.deliveries import XML_ROW_TAG, parse_files
+from riskmill.sources.deliveries import XML_ROW_TAG, parse_files, workbook_columns
 from riskmill.sources.records import RECORD_FAULT, RECORD_TEXT
 
+_CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
 _DAMAGED = "_damaged"
+_MOST_COLUMNS = 10_000
 
 
 def scan_source(spark: SparkSession, path: str, source: Source) -> DataFrame:
@@ -26,13 +31,47 @@ def scan_source(spark: SparkSession, path: str, source: Source) -> DataFrame:
     return scanned.selectExpr(*map(quoted, source.columns), "file_name", RECORD_FAULT, RECORD_TEXT)
 
 
+def with_found_columns(spark: SparkSession, path: str, source: Source) -> Source:
+    """``source`` with the further columns that its files have, so that a scan keeps them.
+
+    They are text, unless the files are Parquet. An XML record is only ever its declared elements.
+    """
+    match source.file_format:
+        case "parquet":
+            found = dict(spark.read.parquet(path, mergeSchema=True).dtypes)
+        case "csv":
+            found = dict(spark.read.options(**_CSV_OPTIONS).csv(path).dtypes)
+        case "jsonl":
+            keys = "posexplode(json_object_keys(value)) AS (record_index, name)"
+            found = _text_columns(spark.read.text(path).selectExpr(keys))
+        case "xlsx":
+            found = _text_columns(workbook_columns(_whole_files(spark, path)))
+        case _:
+            found = {}
+    known = {*source.columns, *source.file_headers, *LANDING_COLUMNS}
+    further = {name.strip(): kind for name, kind in found.items() if name.strip() not in known}
+    return replace(source, columns={**source.columns, **further})
+
+
+def _text_columns(names: DataFrame) -> dict[str, str]:
+    first_places = names.groupBy("name").agg(F.min("record_index").alias("place"))
+    found = first_places.orderBy("place", "name").take(_MOST_COLUMNS + 1)
+    if len(found) > _MOST_COLUMNS:
+        raise ValueError(f"The files have more than {_MOST_COLUMNS} different columns")
+    return {row.name: "string" for row in found}
+
+
+def _whole_files(spark: SparkSession, path: str) -> DataFrame:
+    files = spark.read.load(path, format="binaryFile")
+    return files.selectExpr("path AS file_name", "content AS file_bytes")
+
+
 def _scan_csv(spark: SparkSession, path: str, source: Source) -> DataFrame:
     """All files must have the same header."""
-    options = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
-    header = spark.read.options(**options).csv(path).columns
+    header = spark.read.options(**_CSV_OPTIONS).csv(path).columns
     # Without pruning, the reader notices surplus fields whichever columns a query goes on to use.
     raw = (
-        spark.read.options(**options, columnNameOfCorruptRecord=_DAMAGED, columnPruning=False)
+        spark.read.options(**_CSV_OPTIONS, columnNameOfCorruptRecord=_DAMAGED, columnPruning=False)
         .schema(ddl(dict.fromkeys([*header, _DAMAGED], "string")))
         .csv(path)
     )
@@ -63,10 +102,7 @@ def _scan_xml(spark: SparkSession, path: str, source: Source) -> DataFrame:
 
 def _scan_workbooks(spark: SparkSession, path: str, source: Source) -> DataFrame:
     """One task per workbook, which the format limits to about a million rows."""
-    files = spark.read.load(path, format="binaryFile")
-    return parse_files(
-        files.selectExpr("path AS file_name", "content AS file_bytes"), source
-    ).where(
+    return parse_files(_whole_files(spark, path), source).where(
         "IF(file_fault IS NULL, record_index IS NOT NULL,"
         " raise_error(concat('Cannot read ', file_name, ': ', file_fault)))"
     )

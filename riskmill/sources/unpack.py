@@ -16,6 +16,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 Unpacker = Callable[[bytes, pa.StructType], pa.Array]
+# By column number, a cell's text and whether the cell is numeric.
+SheetRow = dict[int, tuple[str, bool]]
 
 _FILES_PER_BATCH = 64
 
@@ -67,13 +69,18 @@ def parquet_records(content: bytes, record_type: pa.StructType) -> pa.Array:
 
 def workbook_records(content: bytes, record_type: pa.StructType) -> pa.Array:
     """The wanted cells, as (text, is_number), of the rows below the first sheet's header."""
-    rows = filter(None, _first_sheet_rows(zipfile.ZipFile(io.BytesIO(content))))
-    header = {text.strip(): column for column, (text, _) in reversed(next(rows, {}).items())}
+    header, rows = _first_sheet(content)
     _require(record_type[0].name, header)
     wanted = [header.get(field.name) for field in record_type]
     return pa.array([tuple(map(row.get, wanted)) for row in rows], record_type)
 
 
+def workbook_header(content: bytes, record_type: pa.StructType) -> pa.Array:
+    """One record for each name in the first sheet's header, from left to right."""
+    header, _ = _first_sheet(content)
+    return pa.array([(name,) for name in sorted(header, key=header.get)], record_type)
+
+
 def _try_unpack(
     unpacker: Unpacker, content: bytes, record_type: pa.StructType
 ) -> tuple[pa.Array, str | None]:
@@ -91,7 +98,13 @@ def _require(key: str, names: Sequence[str]) -> None:
         raise ValueError(f"no column {key}")
 
 
-def _first_sheet_rows(book: zipfile.ZipFile) -> Iterator[dict[int, tuple[str, bool]]]:
+def _first_sheet(content: bytes) -> tuple[dict[str, int], Iterator[SheetRow]]:
+    """The column of each name in the header, and the rows below it that have cells."""
+    rows = filter(None, _first_sheet_rows(zipfile.ZipFile(io.BytesIO(content))))
+    return {text.strip(): column for column, (text, _) in reversed(next(rows, {}).items())}, rows
+
+
+def _first_sheet_rows(book: zipfile.ZipFile) -> Iterator[SheetRow]:
     def part(target: str) -> ElementTree.Element:
         return ElementTree.fromstring(book.read(posixpath.join("/xl", target).lstrip("/")))
 

@@ -7,7 +7,7 @@ Each one is therefore written to a folder named after its number, which a repeat
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,19 +44,25 @@ def run_available(
     query.awaitTermination()
 
 
+def latest(name: str) -> Column:
+    """Of a key's stored rows, the value of column ``name`` in the newest."""
+    return F.max_by(name, _NUMBER)
+
+
 @dataclass(frozen=True)
 class IncrementalTable:
     """Parquet folders, one per micro-batch, read as one table; unfinished ones are not seen.
 
-    With a ``key``, a row replaces the earlier rows with that key, so an upsert costs only its own
-    size. Every ``snapshot_every`` increments such a table is also written whole, which keeps
-    reading cheap; folders older than the latest snapshot are no longer used.
+    With a ``key``, the rows of a key are read as one, each column combined by ``merge``, so an
+    upsert costs only its own size. Every ``snapshot_every`` increments such a table is also written
+    whole, which keeps reading cheap; folders older than the latest snapshot are no longer used.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
     key: tuple[str, ...] = ()
+    merge: Callable[[str], Column] = latest
     snapshot_every: int = 16
 
     def store(self, rows: DataFrame, number: int) -> None:
@@ -74,9 +80,8 @@ class IncrementalTable:
         stored_schema = StructType(list(self.schema)).add(_NUMBER, "long")
         rows = self.spark.read.schema(stored_schema).parquet(*parts)
         if self.key and len(parts) > 1:
-            values = F.struct(*(name for name in self.schema.names if name not in self.key))
-            latest = rows.groupBy(*self.key).agg(F.max_by(values, _NUMBER).alias("_latest"))
-            rows = latest.select(*self.key, "_latest.*")
+            values = (name for name in self.schema.names if name not in self.key)
+            rows = rows.groupBy(*self.key).agg(*(self.merge(name).alias(name) for name in values))
         return rows.select(*self.schema.names)
 
     def _parts(self) -> list[str]:

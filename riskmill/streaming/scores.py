@@ -8,9 +8,10 @@ from riskmill.operators.score_log import current_scores
 from riskmill.runtime import output_folder
 from riskmill.schema import MODEL, SCORE_LOG, SCORE_LOG_SCHEMA
 from riskmill.sources.tables import stream_table
-from riskmill.streaming.increments import keep_up_to_date
+from riskmill.streaming.increments import IncrementalTable, keep_up_to_date, run_available
 
 _IS_LATE = "received_at > scored_at + INTERVAL 24 HOURS"
+_DAY_KEY = ("score_date", MODEL, "risk_category")
 
 
 def stream_decision_upsert(
@@ -36,16 +37,37 @@ def stream_daily_risk_counts(
 ) -> DataFrame:
     """Scores per day, scorecard and band. Each event counts once, on its own day, however late."""
     log = stream_table(spark, data_dir, SCORE_LOG, SCORE_LOG_SCHEMA, files_per_increment)
-    key = ("score_date", MODEL, "risk_category")
-    counts = (
-        decide(log.dropDuplicates(["score_id"]))
+    folder = output_folder(spark, output_dir, "stream_daily_risk_counts")
+    events = _new_events(log)
+    sums = IncrementalTable(spark, f"{folder}/table", _daily_sums(events).schema, _DAY_KEY, F.sum)
+    run_available(events, folder, "update", lambda new, n: sums.store(_daily_sums(new), n))
+    mean_prob = F.try_divide("prob_sum", "prob_count").alias("mean_prob")
+    return sums.read().select(*_DAY_KEY, "scores", "late_scores", mean_prob)
+
+
+def _new_events(log: DataFrame) -> DataFrame:
+    """Each event once, in the micro-batch that first brings it.
+
+    ``dropDuplicates`` would shuffle every copy of an event to one task, whereas an aggregate merges
+    them beforehand. Within a stream, the current time is that of the micro-batch.
+    """
+    return (
+        log.withColumn("seen", F.current_timestamp())
+        .groupBy(*log.columns)
+        .agg(F.expr("min(seen) = max(seen) AS is_new"))
+        .where("is_new")
+    )
+
+
+def _daily_sums(events: DataFrame) -> DataFrame:
+    return (
+        decide(events)
         .withColumn("score_date", F.col("scored_at").cast("date"))
-        .groupBy(*key)
+        .groupBy(*_DAY_KEY)
         .agg(
             F.expr("count(*) AS scores"),
             F.expr(f"count_if({_IS_LATE}) AS late_scores"),
-            F.expr("avg(nanvl(prob, NULL)) AS mean_prob"),
+            F.expr("sum(nanvl(prob, NULL)) AS prob_sum"),
+            F.expr("count(nanvl(prob, NULL)) AS prob_count"),
         )
     )
-    folder = output_folder(spark, output_dir, "stream_daily_risk_counts")
-    return keep_up_to_date(counts, folder, key)

@@ -1,13 +1,22 @@
 """Landing full extracts from files on storage, and the command line."""
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.errors import PySparkException
 
 from riskmill import cli
 from riskmill.plans import cleaning, cleaning_sql, portfolio_sql
-from riskmill.schema import APPLICATIONS, DEMOGRAPHICS, FINANCIALS, GEOGRAPHY, LOANS, SOURCES
-from riskmill.sources.files import scan_source
+from riskmill.schema import (
+    APPLICATIONS,
+    CREDIT_HISTORY,
+    DEMOGRAPHICS,
+    FINANCIALS,
+    GEOGRAPHY,
+    LOANS,
+    SOURCES,
+)
+from riskmill.sources.files import scan_source, with_found_columns
 from tests import files, lender
 from tests.support import assert_matches_sql
 
@@ -15,6 +24,7 @@ from tests.support import assert_matches_sql
 def scan(spark, tmp_path, source, content, *shown):
     path = tmp_path / f"extract.{source.file_format}"
     path.write_bytes(content.encode() if isinstance(content, str) else content)
+    source = with_found_columns(spark, str(path), source)
     rows = scan_source(spark, str(path), source).select("record_fault", *shown).collect()
     return [fault or tuple(values) for fault, *values in rows]
 
@@ -62,6 +72,20 @@ def test_json_extract_keeps_money_text_for_cleaning(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(
+    "source, content",
+    [
+        (DEMOGRAPHICS, "cust_id, desk.no \n1,7"),
+        (FINANCIALS, '{"desk.no": 7, "cust_num": 1}'),
+        (LOANS, files.workbook([["customer_id", " desk.no"], [1, 7]])),
+        (CREDIT_HISTORY, files.parquet(pa.table({"customer_number": [1], "desk.no": ["7"]}))),
+    ],
+    ids=["csv", "jsonl", "xlsx", "parquet"],
+)
+def test_undeclared_columns_are_kept(spark, tmp_path, source, content):
+    assert scan(spark, tmp_path, source, content, source.key, "`desk.no`") == [(1, "7")]
+
+
 def test_xml_extract_needs_every_element(spark, tmp_path):
     text = "<all><customer><id>1</id></customer></all>"
     assert scan(spark, tmp_path, GEOGRAPHY, text) == ["state is absent"]
