@@ -28,6 +28,11 @@ def trimmed_sql(text: str) -> str:
     return f"btrim({text}, '{WHITE_SPACE}')"
 
 
+def is_blank_sql(text: str) -> str:
+    """Whether ``text`` is only white space. Unlike a trim, this need not read all of it."""
+    return _matches_sql(text, "")
+
+
 def for_each_sql(values: Sequence[str], rule: Callable[[str], str]) -> str:
     """An array with ``rule`` applied to each of ``values``.
 
@@ -68,7 +73,7 @@ def is_unreadable_sql(reading: str) -> str:
 
 def number_sql(reading: str) -> str:
     """A reading's number, or null if its text was missing or unreadable."""
-    return f"IF({is_unreadable_sql(reading)}, NULL, {reading})"
+    return f"nullif(nullif({reading}, double('inf')), double('-inf'))"
 
 
 def normalized(name: str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StringType, StructType
 
+from riskmill.functions.text import is_blank_sql
 from riskmill.operators.columns import nan_to_null, replace_columns
 from riskmill.runtime import broadcast_if_small, checkpoint, side_by_side
 from riskmill.schema import (
@@ -162,7 +163,7 @@ def _parse_csv(files: DataFrame, source: Source) -> DataFrame:
 
 
 def _parse_json_lines(files: DataFrame, source: Source) -> DataFrame:
-    lines = rf"filter(split({_TEXT}, '\n'), line -> NOT {text_formats.is_blank_sql('line')})"
+    lines = rf"filter(split({_TEXT}, '\n'), line -> NOT {is_blank_sql('line')})"
     split = (
         files.selectExpr("*", f"{lines} AS _records")
         .selectExpr("*", "IF(size(_records) = 0, 'no JSON lines', NULL) AS file_fault")

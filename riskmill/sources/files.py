@@ -10,6 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskmill.functions.text import is_blank_sql
 from riskmill.operators.columns import nan_to_null, trim_headers
 from riskmill.schema import LANDING_COLUMNS, Source, ddl, quoted, require_columns
 from riskmill.sources import records, text_formats
@@ -84,7 +85,7 @@ def _scan_csv(spark: SparkSession, path: str, source: Source) -> DataFrame:
 def _scan_json_lines(spark: SparkSession, path: str, source: Source) -> DataFrame:
     lines = (
         spark.read.text(path)
-        .where(f"NOT {text_formats.is_blank_sql('value')}")
+        .where(f"NOT {is_blank_sql('value')}")
         .selectExpr("_metadata.file_path AS file_name", f"value AS {RECORD_TEXT}")
     )
     return text_formats.parse_json_records(lines, source)

@@ -13,10 +13,10 @@ from riskmill.functions.money import STRICT
 from riskmill.functions.text import (
     cast_matching_sql,
     for_each_sql,
+    is_blank_sql,
     is_unreadable_sql,
     number_sql,
     reading_sql,
-    trimmed_sql,
 )
 from riskmill.operators.columns import replace_columns
 from riskmill.schema import Source, literal, quoted
@@ -71,7 +71,7 @@ def require_elements(cells: DataFrame, source: Source) -> DataFrame:
         if kind == "string":
             texts[name] = f"nullif({quoted(name)}, '')"
         else:
-            faults[f"{name} is empty"] = f"{trimmed_sql(quoted(name))} = ''"
+            faults[f"{name} is empty"] = is_blank_sql(quoted(name))
     return replace_columns(flag_faults(cells, faults), texts)
 
 

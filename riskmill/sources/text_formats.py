@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmill.functions.text import trimmed_sql
 from riskmill.schema import Source, ddl, quoted
 from riskmill.sources.records import (
     RECORD_FAULT,
@@ -68,11 +67,6 @@ def parse_csv_records(lines: DataFrame, source: Source) -> DataFrame:
     return convert_cells(blank_null_tokens(bound, source), source)
 
 
-def is_blank_sql(line: str) -> str:
-    """Whether a line holds nothing but white space."""
-    return f"({trimmed_sql(line)} = '')"
-
-
 def parse_json_records(lines: DataFrame, source: Source) -> DataFrame:
     """Typed records from ``record_text``, which must be exactly one JSON object.
 

@@ -4,7 +4,9 @@ Spark may hand over a micro-batch again after a stop, always with the same numbe
 Each one is therefore written to a folder named after its number, which a repeat replaces.
 """
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +23,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_settings_lock = threading.Lock()
 
 _NUMBER = "_increment"
 _FINISHED = "/_SUCCESS"
@@ -30,20 +33,26 @@ def run_available(
     stream: DataFrame, folder: str, mode: str, store: Callable[[DataFrame, int], None]
 ) -> None:
     """Pass all input that is new since the last run in ``folder`` to ``store``, then return."""
-    settings = stream.sparkSession.conf
-    unchosen = [name for name in _STATE_DEFAULTS if settings.get(name, None) is None]
     writer = stream.writeStream.outputMode(mode).foreachBatch(store).trigger(availableNow=True)
-    # A query copies the settings when it starts, so the caller's session gets its own back.
-    try:
-        for name in unchosen:
-            settings.set(name, _STATE_DEFAULTS[name])
+    with _state_defaults(stream.sparkSession):
         query = writer.start(checkpointLocation=f"{folder}/checkpoint")
-    finally:
-        for name in unchosen:
-            settings.unset(name)
     query.awaitTermination()
 
 
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the settings when it starts, so the caller's session gets its own back."""
+    with _settings_lock:
+        unchosen = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+        try:
+            for name in unchosen:
+                spark.conf.set(name, _STATE_DEFAULTS[name])
+            yield
+        finally:
+            for name in unchosen:
+                spark.conf.unset(name)
+
+
 def latest(name: str) -> Column:
     """Of a key's stored rows, the value of column ``name`` in the newest."""
     return F.max_by(name, _NUMBER)

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, compared with DuckDB on usual, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from riskmill.plans import (
@@ -71,8 +73,20 @@ SQL_OF_JOB = {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons(spark, request):
+    """The comparison of each selected job on one folder, started side by side to save time."""
+    data_dir = request.getfixturevalue(request.param)
+    tests = (test for test in request.session.items if test.module is request.module)
+
+    def compare(job):
+        assert_matches_sql(job(spark, data_dir), SQL_OF_JOB[job], data_dir)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
+        yield {job: pool.submit(compare, job) for job in jobs}
+
+
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
-def test_job_matches_sql(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), SQL_OF_JOB[job], data_dir)
+def test_job_matches_sql(comparisons, job):
+    comparisons[job].result()
