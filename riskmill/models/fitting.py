@@ -52,7 +52,7 @@ def lay_out(train: DataFrame, features: Sequence[str]) -> Examples:
     """Store the rows as vectors, partitioned and ordered by their draws.
 
     MLlib samples by partition and position. A layout that depends only on the rows therefore
-    gives the same model on any cluster, and after the loss of an executor.
+    gives each tree the same sample on any cluster, and after the loss of an executor.
     """
     sizes = class_sizes(train)
     weights = balanced_weights(sizes)
@@ -73,7 +73,7 @@ def task_count(rows: int) -> int:
 
 
 def fit(candidate: Candidate, examples: Examples) -> PipelineModel:
-    """Train one candidate. The pipeline holds the feature order and the classifier."""
+    """Train one candidate. The result holds the feature order and the classifier."""
     classifier = candidate.classifier(
         featuresCol=_VECTOR,
         labelCol=LABEL,

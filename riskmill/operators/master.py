@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskmill.functions.money import STRICT
 from riskmill.operators import cleaning
 from riskmill.operators.columns import present, trim_headers
 from riskmill.operators.skew import find_hot_keys, join_all
@@ -95,7 +96,7 @@ def count_master_labels(sources: SourceTables) -> DataFrame:
     """One row with the ``master_rows``, ``defaults`` and ``non_defaults`` the master would have."""
     screened = {
         source.name: cleaning.screen_money(
-            trim_headers(sources[source.name]), source.money, cleaning.STRICT
+            trim_headers(sources[source.name]), source.money, STRICT
         ).accepted
         for source in SOURCES
         if source.money

@@ -32,7 +32,8 @@ class Scaler:
         """Measure all ``columns`` in one pass."""
         # Rounding can give a constant a tiny deviation, so constants are told by their range.
         varies = "min(value) < max(value)"
-        moments = stack_columns(rows, columns).groupBy("column_name").agg(
+        cells = stack_columns(rows, columns)
+        moments = cells.groupBy("column_name").agg(
             F.expr(f"IF({varies}, avg(value), min(value)) AS mean"),
             F.expr(f"IF({varies}, stddev_pop(value), 1) AS scale"),
         )

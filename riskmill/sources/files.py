@@ -1,8 +1,9 @@
 """Reads a source from files on storage, such as a full extract of a lender's system.
 
-These scans use Spark's own readers, which stream a file of any size and split it where the
-format allows. They apply the record rules of delivered files, but a file that cannot be read at
-all fails the scan: an extract with a part missing is of no use.
+These scans use Spark's own readers, which stream a file of any size. JSON Lines and Parquet files
+are split among tasks; CSV with quoted line breaks, XML and workbooks cannot be, so a large extract
+in those formats should come in parts. The record rules are those of delivered files, but a file
+that cannot be read at all fails the scan: an extract with a part missing is of no use.
 """
 
 from dataclasses import replace
@@ -92,6 +93,7 @@ def _scan_json_lines(spark: SparkSession, path: str, source: Source) -> DataFram
 
 
 def _scan_xml(spark: SparkSession, path: str, source: Source) -> DataFrame:
+    _require_closed_roots(spark, path, [XML_ROW_TAG, *source.file_headers])
     raw = (
         spark.read.options(rowTag=XML_ROW_TAG, ignoreSurroundingSpaces=False, mode="FAILFAST")
         .schema(ddl(dict.fromkeys(source.file_headers, "string")))
@@ -101,6 +103,24 @@ def _scan_xml(spark: SparkSession, path: str, source: Source) -> DataFrame:
     return records.convert_cells(records.require_elements(cells, source), source)
 
 
+def _require_closed_roots(spark: SparkSession, path: str, inner_tags: list[str]) -> None:
+    """The XML reader takes a file that is cut off between two records for a whole one."""
+    outer_tags = (
+        spark.read.text(path, lineSep="<")
+        .selectExpr(
+            "_metadata.file_path AS file",
+            "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+            r"regexp_extract(value, r'^/?([^?!\s/>]+)[^>]*>') AS name",
+            "value RLIKE '^/|^[^>]*/>' AS closes",
+        )
+        .where(~F.col("name").isin("", *inner_tags))
+    )
+    closed = F.expr("min_by(name, place) = max_by(name, place) AND max_by(closes, place) AS closed")
+    cut_off = outer_tags.groupBy("file").agg(closed).where("NOT closed").first()
+    if cut_off:
+        raise ValueError(f"Cannot read {cut_off.file}: its root element is not closed")
+
+
 def _scan_workbooks(spark: SparkSession, path: str, source: Source) -> DataFrame:
     """One task per workbook, which the format limits to about a million rows."""
     return parse_files(_whole_files(spark, path), source).where(

@@ -51,6 +51,9 @@ def test_extracts_in_five_formats_land_and_feed_a_job(spark, tiny_dir, tmp_path)
     assert_matches_sql(spark.read.parquet(f"{output}/result"), portfolio_sql.CLASS_BALANCE, sent)
     assert_matches_sql(cleaning.customer_master(spark, landed), cleaning_sql.CUSTOMER_MASTER, sent)
 
+    with pytest.raises(PySparkException, match="already exists"):
+        cli.main(["land", f"score={tmp_path}/score", "--data", landed])
+
 
 def test_csv_extract_pads_short_records_and_flags_long_ones(spark, tmp_path):
     header = "\N{BYTE ORDER MARK}annual_income,cust_id,age\r\n"
@@ -89,11 +92,15 @@ def test_undeclared_columns_are_kept(spark, tmp_path, source, content):
 def test_xml_extract_needs_every_element(spark, tmp_path):
     text = "<all><customer><id>1</id></customer></all>"
     assert scan(spark, tmp_path, GEOGRAPHY, text) == ["state is absent"]
+    assert scan(spark, tmp_path, GEOGRAPHY, '<?xml version="1.0"?><all n="0"/><!-- none -->') == []
 
 
 def test_an_extract_without_its_key_or_cut_off_fails(spark, tmp_path):
     with pytest.raises(ValueError, match="cust_id"):
         scan(spark, tmp_path, DEMOGRAPHICS, "age\n30")
+    for end in ("", "<custo", "</al", "<note>x</note>"):
+        with pytest.raises(ValueError, match="Cannot read .*extract.xml"):
+            scan(spark, tmp_path, GEOGRAPHY, f"<all><customer><id>1</id></customer>{end}")
     with pytest.raises(PySparkException, match="Cannot read .*extract.xlsx"):
         scan(spark, tmp_path, LOANS, files.workbook([["customer_id"], [1]])[:-30])
 

@@ -8,6 +8,7 @@ from riskmill.functions import codes
 from riskmill.functions.money import LENIENT, MONEY_RULES
 from riskmill.operators.columns import small_table
 from riskmill.operators.decisions import decide
+from riskmill.schema import literal
 from tests.support import settings
 
 REFUSED = math.inf
@@ -57,6 +58,11 @@ def test_lookups(spark, lookup, expected):
     assert dict(values.select(lookup.column, lookup.standardized()).collect()) == expected
 
 
+def test_any_text_or_double_survives_as_a_sql_literal(spark):
+    values = ["it's", "a\\b\\", '"\n', "${spark.app.name}", "é🙂", "", 0.1 + 0.2, -math.inf, None]
+    assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
+
+
 def test_a_probability_on_a_cut_belongs_to_the_higher_band(spark):
     expected = {
         0.0: (0, "Low Risk", "AUTO-APPROVE"),

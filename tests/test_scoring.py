@@ -148,3 +148,12 @@ def test_a_stopped_run_is_mended_by_running_it_again(spark, tiny_dir, tmp_path,
         assert sum(int(row["customers"]) for row in reports[name]) == total
     assert tuple(int(row["row_count"]) for row in reports["default_rates"]) == summary[1:4]
     assert len(reports) == 11 and all(reports.values())
+
+
+def test_a_run_without_new_applicants_still_trains_and_reports(spark, tiny_dir, tmp_path):
+    tables = lender.read_tables(tiny_dir)
+    tables["demographics"] = tables["demographics"].filter(pc.field("batch") == "train")
+    data_dir = lender.write_tables(tmp_path, tables)
+    (summary,) = full_run.train_score_report_run(spark, data_dir, None, [SMALL_FOREST]).collect()
+    assert summary.train_rows > 0
+    assert (summary.scored_rows, summary.mean_prob, summary.low_risk) == (0, None, 0)
