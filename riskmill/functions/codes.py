@@ -42,8 +42,7 @@ class Lookup:
 
 UNKNOWN = "Unknown"
 
-# Employment spellings of the customer master. "Part-time" and "PT" are not among them, and the
-# models in service were trained that way.
+# Employment spellings of the customer master. Unlike the analysts', they lack "Part-time" and "PT".
 EMPLOYMENT = Lookup(
     "employment_type",
     {

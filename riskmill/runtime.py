@@ -24,10 +24,12 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if not (configured or context.getCheckpointDir() or context.master.startswith("local")):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder on shared storage")
     with _folder_lock:
-        if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
-                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder on shared storage")
+        # Spark keeps an application's checkpoints in a subfolder of the one that it is given.
+        in_use = (context.getCheckpointDir() or "").rpartition("/")[0]
+        if not in_use or (configured and in_use not in matching_paths(spark, configured)):
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="riskmill-"))
     return (configured or context.getCheckpointDir()).rstrip("/")
 

@@ -4,7 +4,7 @@ A record carries its source's columns, its ``record_text`` as found and a ``reco
 is null for a sound record and otherwise says why it belongs in quarantine.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -35,8 +35,9 @@ _PATTERNS = {"bigint": _WHOLE_NUMBER, "int": _WHOLE_NUMBER, "timestamp_ntz": _TI
 def blank_null_tokens(cells: DataFrame, source: Source) -> DataFrame:
     """Turn the text cells that spell "no value" into nulls."""
     tokens = ", ".join(map(literal, NULL_TOKENS))
-    blanked = {n: f"IF({quoted(n)} IN ({tokens}), NULL, {quoted(n)})" for n in source.columns}
-    return replace_columns(cells, blanked)
+    texts = list(map(quoted, source.columns))
+    blanked = for_each_sql(texts, lambda text: f"IF({text} IN ({tokens}), NULL, {text})")
+    return _converted(cells, blanked, {}, _elements(source.columns))
 
 
 def flag_faults(records: DataFrame, faults: Mapping[str, str]) -> DataFrame:
@@ -77,7 +78,7 @@ def require_elements(cells: DataFrame, source: Source) -> DataFrame:
 
 def _with_casts(table: DataFrame, names: Sequence[str], kind: str) -> DataFrame:
     cast = partial(cast_matching_sql, pattern=_PATTERNS[kind], data_type=kind)
-    read = {name: f"_values[{index}]" for index, name in enumerate(names)}
+    read = _elements(names)
     faults = {
         f"{name} is not of type {kind}": f"{read[name]} IS NULL AND {quoted(name)} IS NOT NULL"
         for name in names
@@ -86,11 +87,15 @@ def _with_casts(table: DataFrame, names: Sequence[str], kind: str) -> DataFrame:
 
 
 def _with_readings(table: DataFrame, names: Sequence[str], readings: str, noun: str) -> DataFrame:
-    read = {name: f"_values[{index}]" for index, name in enumerate(names)}
+    read = _elements(names)
     faults = {f"{name} is not {noun}": is_unreadable_sql(read[name]) for name in names}
     return _converted(table, readings, faults, {name: number_sql(read[name]) for name in names})
 
 
+def _elements(names: Iterable[str]) -> dict[str, str]:
+    return {name: f"_values[{index}]" for index, name in enumerate(names)}
+
+
 def _converted(
     table: DataFrame, values: str, faults: Mapping[str, str], columns: Mapping[str, str]
 ) -> DataFrame:

@@ -1,6 +1,9 @@
 """Reading delivered files. All file contents here, damaged ones too, are made up for the tests."""
 
+import csv
+import io
 import math
+import random
 from collections import defaultdict
 from datetime import datetime
 
@@ -165,6 +168,36 @@ def test_csv_quoting_and_line_ends(spark):
     ]
 
 
+def test_any_text_written_by_a_csv_writer_is_read_back(spark):
+    dice = random.Random(11)
+    shown, contents, expected = ["education", "cust_id", "marital_status"], [], []
+
+    def text():
+        return "".join(dice.choices('a ,"\r\n\\é\x85\0', k=dice.randrange(6))) or None
+
+    for _ in range(300):
+        rows = [(text(), key, text()) for key in range(dice.randrange(1, 6))]
+        quoting = dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        dialect = {"quoting": quoting, "lineterminator": dice.choice(["\n", "\r\n"])}
+        csv.writer(content := io.StringIO(), **dialect).writerows([shown, *rows])
+        contents.append(content.getvalue())
+        expected.append(rows)
+    assert read(spark, DEMOGRAPHICS, shown, *contents) == expected
+
+
+def test_no_damage_to_a_file_stops_the_job(spark, tiny_dir, tmp_path):
+    dice, rows = random.Random(13), []
+    for number, file in enumerate(lender.read_tables(tiny_dir)["delivery_files"].to_pylist() * 100):
+        content = bytearray(file["file_bytes"])
+        for _ in range(dice.randrange(1, 4)):
+            content[dice.randrange(len(content))] = dice.randrange(256)
+        rows.append(file_row(number, number, file["source_name"], bytes(content)))
+    data_dir = lender.write_tables(tmp_path, {"delivery_files": rows})
+    report = ingest.delivery_validation(spark, data_dir)
+    assert report.where("file_status != 'absent'").count() == len(rows)
+    assert ingest.delivery_findings(spark, data_dir).collect()
+
+
 def test_csv_types(spark):
     header = "customer_ref,default,applied_at,random_noise_1\n"
     sound = "9007199254740993,+1,2025-03-30 02:30:00,-1e-3\n"

@@ -78,6 +78,14 @@ def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
         runtime.shared_folder(cluster_session({}))
 
 
+def test_intermediate_tables_follow_the_sessions_setting(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    runtime.checkpoint(spark.range(3))
+    staged = runtime.stage(spark.range(3))
+    assert not list(tmp_path.rglob("part-*"))
+    assert spark.conf.get("spark.checkpoint.dir") in staged.inputFiles()[0]
+
+
 def test_a_cluster_gets_no_embedded_database():
     with pytest.raises(RuntimeError, match="spark.riskmill.jdbc.url"):
         Database.from_session(cluster_session({}))
