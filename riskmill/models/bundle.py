@@ -12,10 +12,10 @@ from riskmill.operators.quantiles import fill_with_medians
 from riskmill.operators.scaling import Scaler
 from riskmill.runtime import matching_paths, side_by_side, stage
 from riskmill.schema import require_columns
-from riskmill.sources.exports import read_document, write_document
+from riskmill.sources.exports import read_document, write_document, write_table
 
 _VERSION = "v" + "[0-9]" * 6
-_PARTS = ("features", "vocabulary", "scaler", "model/metadata", "model/stages/*/data")
+_PARTS = ("features", "vocabulary", "scaler", "metrics", "model/metadata", "model/stages/*/data")
 
 
 class IncompleteBundleError(RuntimeError):
@@ -24,7 +24,7 @@ class IncompleteBundleError(RuntimeError):
 
 @dataclass(frozen=True)
 class ModelBundle:
-    """The selected model with its feature recipe.
+    """The selected model with its feature recipe and the ``metrics`` by which it was chosen.
 
     The scaler is kept for linear challengers, and the ``typical`` features for explaining scores.
     """
@@ -34,6 +34,7 @@ class ModelBundle:
     recipe: FeatureRecipe
     scaler: Scaler
     typical: Mapping[str, float]
+    metrics: DataFrame
 
     @staticmethod
     def finished_versions(spark: SparkSession, folder: str) -> list[str]:
@@ -57,11 +58,12 @@ class ModelBundle:
             model=PipelineModel.load(f"{latest}/model"),
             recipe=FeatureRecipe.load(spark, latest),
             scaler=Scaler(**read_document(spark, f"{latest}/scaler")),
+            metrics=spark.read.parquet(f"{latest}/metrics"),
         )
 
     def save(self, folder: str) -> None:
         """Add a version. Its manifest goes last, so a stopped save keeps the last one in use."""
-        spark = self.recipe.vocabulary.sparkSession
+        spark = self.metrics.sparkSession
         begun = matching_paths(spark, f"{folder}/{_VERSION}")
         version = f"{folder}/v{int(begun[-1][-6:]) + 1 if begun else 1:06d}"
         side_by_side(
@@ -69,6 +71,7 @@ class ModelBundle:
             lambda: self.model.save(f"{version}/model"),
             lambda: self.recipe.save(version),
             lambda: write_document(spark, asdict(self.scaler), f"{version}/scaler"),
+            lambda: write_table(self.metrics, f"{version}/metrics"),
         )
         manifest = {"model_name": self.model_name, "typical": self.typical}
         write_document(spark, manifest, f"{version}/manifest")

@@ -25,17 +25,16 @@ from riskmill.sources.exports import write_csv, write_table
 
 
 class Selection(NamedTuple):
-    """The winner, and the evidence for it: each candidate's test scores and metrics."""
+    """The winner, each candidate's test scores, and the data on which they were trained."""
 
     bundle: ModelBundle
-    metrics: DataFrame
     test_scores: DataFrame
     data: TrainingData
 
     def save(self, folder: str) -> None:
         """Write ``test_scores``, ``metrics`` and, last of all, a new version of ``bundle``."""
         write_table(self.test_scores, f"{folder}/test_scores")
-        write_csv(self.metrics, f"{folder}/metrics")
+        write_csv(self.bundle.metrics, f"{folder}/metrics")
         self.bundle.save(f"{folder}/bundle")
 
 
@@ -64,8 +63,8 @@ def select_model(master: DataFrame, candidates: Sequence[Candidate]) -> Selectio
     names = [candidate.name for candidate in candidates]
     winner = best_model(metrics, "roc_auc", names) or names[0]
     model, _ = trials[names.index(winner)]
-    bundle = ModelBundle(winner, model, data.recipe, scaler, typical)
-    return Selection(bundle, mark_best(metrics, winner), test_scores, data)
+    bundle = ModelBundle(winner, model, data.recipe, scaler, typical, mark_best(metrics, winner))
+    return Selection(bundle, test_scores, data)
 
 
 def out_of_fold_scores(master: DataFrame, candidates: Sequence[Candidate], folds: int) -> DataFrame:

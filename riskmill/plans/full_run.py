@@ -71,7 +71,7 @@ def _reports(
     return {
         "importances": lambda: feature_importances(spark, selection.bundle),
         "roc_points": lambda: metrics.roc_curve(selection.test_scores),
-        "auc_by_model": lambda: selection.metrics.select(MODEL, "roc_auc", "is_best"),
+        "auc_by_model": lambda: selection.bundle.metrics.select(MODEL, "roc_auc", "is_best"),
         "confusion_matrix": lambda: metrics.confusion_matrix(winner_scores),
         "histogram": lambda: decisions.probability_histogram(decided),
         "bands": lambda: decisions.band_distribution(decided).drop("recommendation"),
@@ -88,7 +88,7 @@ def _write_report(report: Callable[[], DataFrame], folder: str) -> None:
 
 
 def _summary(master_rows: int, selection: Selection, decided: DataFrame) -> DataFrame:
-    best = selection.metrics.where("is_best").first()
+    best = selection.bundle.metrics.where("is_best").first()
     return decided.agg(
         F.lit(master_rows).cast("bigint").alias("master_rows"),
         F.lit(best.train_rows).cast("bigint").alias("train_rows"),

@@ -13,13 +13,11 @@ from riskmill.functions import risk
 from riskmill.models import explain
 from riskmill.models.bundle import ModelBundle
 from riskmill.models.candidates import CANDIDATES, Candidate
-from riskmill.models.fitting import predict
-from riskmill.models.selection import select_model
 from riskmill.operators.decisions import band_distribution, decide
 from riskmill.operators.encoding import UNSEEN_CODE, encoded_name
-from riskmill.operators.splitting import SIDE
+from riskmill.operators.master import is_labeled
 from riskmill.plans.features import scoring_master, training_master
-from riskmill.plans.training import TOP_FEATURES, train_and_store
+from riskmill.plans.training import TOP_FEATURES, stored_or_trained, train_and_store
 from riskmill.runtime import checkpoint, output_folder
 from riskmill.schema import CUSTOMER, LABEL, quoted, require_columns
 from riskmill.sources.exports import export_decisions, write_csv, write_table
@@ -34,7 +32,7 @@ def score_and_decide(
 ) -> DataFrame:
     """Decide on every new applicant, and export the ``predictions`` and ``decisions``."""
     folder = output_folder(spark, output_dir, "score_and_decide")
-    bundle = _stored_or_trained(spark, data_dir, folder, bundle_dir, candidates)
+    bundle = stored_or_trained(spark, data_dir, folder, bundle_dir, candidates)
     return decide_batch(bundle, scoring_master(spark, data_dir), folder)
 
 
@@ -79,6 +77,7 @@ def score_labeled_portfolio(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    bundle_dir: str | None = None,
     candidates: Sequence[Candidate] = CANDIDATES,
 ) -> DataFrame:
     """The existing book by risk band, with predicted and actual defaults.
@@ -86,9 +85,9 @@ def score_labeled_portfolio(
     Writes the ``scores``, and under ``report`` the model metrics, top features and bands.
     """
     folder = output_folder(spark, output_dir, "score_labeled_portfolio")
-    selection = select_model(training_master(spark, data_dir), candidates)
-    scored = predict(selection.bundle.model, selection.data.matrix)
-    scores = write_table(scored.select(CUSTOMER, LABEL, SIDE, "prob"), f"{folder}/scores")
+    bundle = stored_or_trained(spark, data_dir, folder, bundle_dir, candidates)
+    scored = bundle.score(training_master(spark, data_dir).where(is_labeled()))
+    scores = write_table(scored.select(CUSTOMER, LABEL, "prob"), f"{folder}/scores")
     bands = band_distribution(
         scores,
         by=(),
@@ -96,8 +95,8 @@ def score_labeled_portfolio(
         actual_defaults=F.sum(LABEL),
     )
     bands = checkpoint(bands.drop("recommendation").withColumnRenamed("customers", "row_count"))
-    importances = explain.feature_importances(spark, selection.bundle)
-    write_csv(selection.metrics, f"{folder}/report/metrics")
+    importances = explain.feature_importances(spark, bundle)
+    write_csv(bundle.metrics, f"{folder}/report/metrics")
     write_csv(importances.where(F.col("place") <= TOP_FEATURES), f"{folder}/report/top_features")
     write_csv(bands, f"{folder}/report/bands")
     return bands
@@ -116,7 +115,7 @@ def decision_reasons(
     An applicant with several master rows is explained by the riskiest of them.
     """
     folder = output_folder(spark, output_dir, "decision_reasons")
-    bundle = _stored_or_trained(spark, data_dir, folder, bundle_dir, candidates)
+    bundle = stored_or_trained(spark, data_dir, folder, bundle_dir, candidates)
     scored = checkpoint(bundle.score_batch(scoring_master(spark, data_dir)))
     riskiest = (
         scored.where(F.col("prob") >= risk.MEDIUM.floor)
@@ -134,15 +133,3 @@ def decision_reasons(
         "typical_value",
         "prob_increase",
     )
-
-
-def _stored_or_trained(
-    spark: SparkSession,
-    data_dir: str,
-    folder: str,
-    bundle_dir: str | None,
-    candidates: Sequence[Candidate],
-) -> ModelBundle:
-    if bundle_dir is None:
-        return train_and_store(spark, data_dir, folder, candidates).bundle
-    return ModelBundle.load(spark, bundle_dir)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskmill.functions.risk import predicted_default
 from riskmill.models import explain
+from riskmill.models.bundle import ModelBundle
 from riskmill.models.candidates import (
     CANDIDATES,
     COLUMN_SAMPLED_BOOSTING,
@@ -41,6 +42,19 @@ def train_and_store(
     return selection
 
 
+def stored_or_trained(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    bundle_dir: str | None,
+    candidates: Sequence[Candidate],
+) -> ModelBundle:
+    """The bundle in ``bundle_dir``, or without that a new one, which is stored in ``folder``."""
+    if bundle_dir is None:
+        return train_and_store(spark, data_dir, folder, candidates).bundle
+    return ModelBundle.load(spark, bundle_dir)
+
+
 def train_and_select(
     spark: SparkSession,
     data_dir: str,
@@ -49,18 +63,19 @@ def train_and_select(
 ) -> DataFrame:
     """Compare the candidates on held-out rows and store the best as ``bundle``."""
     folder = output_folder(spark, output_dir, "train_and_select")
-    return train_and_store(spark, data_dir, folder, candidates).metrics
+    return train_and_store(spark, data_dir, folder, candidates).bundle.metrics
 
 
 def top_feature_importances(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    bundle_dir: str | None = None,
     candidates: Sequence[Candidate] = CANDIDATES,
 ) -> DataFrame:
     """The features that matter most to the selected model. Writes all ``importances``."""
     folder = output_folder(spark, output_dir, "top_feature_importances")
-    bundle = select_model(training_master(spark, data_dir), candidates).bundle
+    bundle = stored_or_trained(spark, data_dir, folder, bundle_dir, candidates)
     importances = explain.feature_importances(spark, bundle)
     write_csv(importances, f"{folder}/importances")
     return importances.where(F.col("place") <= TOP_FEATURES)

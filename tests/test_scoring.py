@@ -71,7 +71,9 @@ def test_bundle_scores_do_not_depend_on_other_applicants(spark, sample_dir, bund
 
 
 def test_portfolio_bands_add_up_to_the_labeled_rows(spark, awkward_dir, tmp_path):
-    bands = scoring.score_labeled_portfolio(spark, awkward_dir, tmp_path, [SMALL_FOREST]).collect()
+    bands = scoring.score_labeled_portfolio(
+        spark, awkward_dir, tmp_path, None, [SMALL_FOREST]
+    ).collect()
     scores = pq.read_table(tmp_path / "scores").to_pylist()
     _, matrix = run_sql(features_sql.TRAINING_MATRIX, awkward_dir)
     assert_same_rows(

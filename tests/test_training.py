@@ -36,7 +36,7 @@ def test_full_size_candidates_predict_held_out_defaults(spark, sample_dir, tmp_p
 
 def test_metrics_agree_with_the_saved_test_scores(trained):
     selection, folder = trained
-    report = selection.metrics.collect()
+    report = selection.bundle.metrics.collect()
     saved = pq.read_table(folder / "test_scores").to_pylist()
     for row in report:
         scores = [(s["defaulted"], s["prob"]) for s in saved if s["model_name"] == row.model_name]
@@ -71,6 +71,7 @@ def test_a_reloaded_bundle_equals_the_one_in_memory(spark, sample_dir, trained):
     saved, loaded = selection.bundle, ModelBundle.load(spark, f"{folder}/bundle")
     for part in ("model_name", "scaler", "typical"):
         assert getattr(loaded, part) == getattr(saved, part)
+    assert sorted(loaded.metrics.collect()) == sorted(saved.metrics.collect())
     master = features.scoring_master(spark, sample_dir)
     assert sorted(loaded.score(master).collect()) == sorted(saved.score(master).collect())
 
@@ -92,7 +93,9 @@ def test_a_stopped_save_leaves_the_earlier_bundle_in_use(spark, trained, tmp_pat
     ] == ["v000001", "v000003"]
 
 
-@pytest.mark.parametrize("part", ["manifest", "vocabulary", "scaler", "features", "stages"])
+@pytest.mark.parametrize(
+    "part", ["manifest", "vocabulary", "scaler", "features", "metrics", "stages"]
+)
 def test_an_incomplete_bundle_is_refused(spark, trained, tmp_path, part):
     shutil.copytree(trained[1] / "bundle", tmp_path / "bundle", ignore=shutil.ignore_patterns(part))
     with pytest.raises(IncompleteBundleError):
@@ -143,7 +146,9 @@ def test_the_loss_curve_ends_at_the_loss_of_the_whole_model(spark, awkward_dir,
 
 
 def test_importances(spark, sample_dir, tmp_path):
-    top = training.top_feature_importances(spark, sample_dir, tmp_path, [SMALL_FOREST]).collect()
+    top = training.top_feature_importances(
+        spark, sample_dir, tmp_path, None, [SMALL_FOREST]
+    ).collect()
     written = read_csv_parts(tmp_path / "importances")
     assert len(written) == 25 and sum(
         float(row["importance"]) for row in written
