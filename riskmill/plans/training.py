@@ -1,4 +1,7 @@
-"""Training default models on past applicants, comparing them and keeping the best."""
+"""Training default models on past applicants, comparing them and keeping the best.
+
+A job that takes ``bundle_dir`` reports on the model stored there instead of training one.
+"""
 
 from collections.abc import Sequence
 from dataclasses import asdict
