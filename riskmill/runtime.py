@@ -1,13 +1,18 @@
 """What every job needs from the cluster: shared storage, safe broadcasts and concurrency."""
 
+import io
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from pathlib import Path
 from typing import Any
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +20,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 _folder_lock = threading.Lock()
+_shipping_lock = threading.Lock()
+_shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,9 +50,14 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(match.getPath().toString() for match in matches or [])
+    store, path = _locate(spark, pattern)
+    return sorted(match.getPath().toString() for match in store.globStatus(path) or [])
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """A path with the scheme and root that Spark gives it, so that it means the same anywhere."""
+    store, path = _locate(spark, location)
+    return store.makeQualified(path).toString()
 
 
 def checkpoint(table: DataFrame) -> DataFrame:
@@ -76,6 +88,28 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.agg(fits_broadcast()).first()[0] else table
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let tasks import this library, even on executors where it is not installed.
+
+    A library that is itself imported from an archive has been shipped by ``--py-files``.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping_lock:
+        if context in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        shared_folder(spark)
+        target = f"{context.getCheckpointDir()}/{package.name}-{uuid.uuid4().hex}.zip"
+        store, path = _locate(spark, target)
+        with closing(store.create(path)) as file:
+            file.write(content.getvalue())
+        context.addPyFile(target)
+        _shipped_to.add(context)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps to Spark at once and return their results in order.
 
@@ -84,3 +118,9 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path for a location."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
