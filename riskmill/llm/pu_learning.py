@@ -22,15 +22,13 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 def non_negative_risk(
     logits: np.ndarray, is_positive: np.ndarray, prior: float
 ) -> tuple[float, np.ndarray]:
-    """The risk under the logistic loss, and for each logit the slope down which to step."""
+    """The risk under the sigmoid loss, and for each logit the slope down which to step."""
     as_positive = prior * is_positive / is_positive.sum()
     as_negative = ~is_positive / (~is_positive).sum() - as_positive
-    positive_risk = as_positive @ np.logaddexp(0, -logits)
-    negative_risk = as_negative @ np.logaddexp(0, logits)
-    negative_slopes = as_negative * sigmoid(logits)
-    if negative_risk < 0:
-        return positive_risk, -negative_slopes
-    return positive_risk + negative_risk, negative_slopes - as_positive * sigmoid(-logits)
+    scores = sigmoid(logits)
+    positive_risk, negative_risk = as_positive @ (1 - scores), as_negative @ scores
+    pull = -as_negative if negative_risk < 0 else as_negative - as_positive
+    return positive_risk + max(negative_risk, 0), pull * scores * (1 - scores)
 
 
 @dataclass(frozen=True)

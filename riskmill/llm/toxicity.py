@@ -29,6 +29,12 @@ NGRAMS = CharacterNgrams(sizes=(4, 5, 6, 7), bits=22)
 SAMPLE = SampleBound(texts=16_000, text_bytes=64 << 20)
 MAX_FEATURES = 2048
 
+# Three standard deviations from chance.
+_LEAST_DEVIANCE = 9.0
+# How far an n-gram must lift the chance that a text is toxic, from the prior (0) to certainty (1).
+_LEAST_PURITY = 0.25
+_PARAGRAPH_NGRAMS = 2000
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -99,41 +105,29 @@ class ToxicityModel:
 
 
 def _telling_features(sample: DataFrame, prior: float) -> np.ndarray:
-    (n_positive, n_unlabelled), in_positive, in_unlabelled = side_by_side(
+    """The n-grams that confirmed texts have clearly, and by far, more often than the rest."""
+    (n_confirmed, n_unlabelled), in_confirmed, in_unlabelled = side_by_side(
         sample.sparkSession,
         sample.selectExpr("count_if(label)", "count_if(NOT label)").first,
         lambda: NGRAMS.text_frequencies(sample.where("label")),
         lambda: NGRAMS.text_frequencies(sample.where("NOT label")),
     )
-    return enriched(in_positive, n_positive, in_unlabelled, n_unlabelled, prior)
-
-
-def enriched(
-    in_positive: np.ndarray,
-    n_positive: int,
-    in_unlabelled: np.ndarray,
-    n_unlabelled: int,
-    prior: float,
-    z: float = 4.0,
-    purity: float = 0.5,
-) -> np.ndarray:
-    """The features that confirmed texts have far more often than unlabelled ones."""
-    seen = np.flatnonzero(in_positive)
-    if not len(seen):
-        return seen
-    observed = in_positive[seen]
-    expected = np.maximum(in_unlabelled[seen] * n_positive / n_unlabelled, prior * observed)
-    surprise = 2 * (observed * np.log(observed / expected) - observed + expected)
-    lift = (prior * observed / expected - prior) / (1 - prior)
-    telling = np.flatnonzero((surprise >= z**2) & (lift >= purity))
-    return np.sort(seen[telling[np.argsort(-surprise[telling], kind="stable")[:MAX_FEATURES]]])
+    seen = np.flatnonzero(in_confirmed)
+    observed = in_confirmed[seen]
+    # Even an n-gram that only toxic texts have is expected in their share of the unlabelled.
+    expected = np.maximum(in_unlabelled[seen] * n_confirmed / n_unlabelled, prior * observed)
+    deviance = 2 * (observed * np.log(observed / expected) - observed + expected)
+    purity = (prior * observed / expected - prior) / (1 - prior)
+    telling = np.flatnonzero((deviance >= _LEAST_DEVIANCE) & (purity >= _LEAST_PURITY))
+    return np.sort(seen[telling[np.argsort(-deviance[telling], kind="stable")[:MAX_FEATURES]]])
 
 
 def _evidence(texts: pa.Array, numbering: np.ndarray) -> SparseRows:
+    """The damped density of each chosen n-gram, so that chance hits in long texts weigh little."""
     counts = NGRAMS.counts(texts)
-    lengths = counts.row_sums(counts.values)
+    lengths = counts.row_sums(counts.values) + _PARAGRAPH_NGRAMS / 2
     rows = counts.renumbered(numbering)
-    return rows._replace(values=np.sqrt(rows.values * 1000 / rows.per_entry(lengths + 1000)))
+    return rows._replace(values=np.log1p(rows.values * _PARAGRAPH_NGRAMS / rows.per_entry(lengths)))
 
 
 def _training_rows(sample: DataFrame, features: np.ndarray) -> tuple[SparseRows, np.ndarray]:
