@@ -7,13 +7,21 @@ from pyspark.sql import functions as F
 
 from riskmill.operators.columns import row_for_each, stack_columns
 from riskmill.operators.quantiles import order_statistics
-from riskmill.runtime import broadcast_if_small
 
 _BINS = 10
 # Keeps the logarithm finite where one population leaves a bin empty.
 _LEAST_SHARE = 0.0001
 
 
+def with_decile_bins(cells: DataFrame, baseline: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``bin`` to stacked cells: how many of the baseline's deciles lie below the value."""
+    positions = {f"cut_{k}": f"({k} * n + {_BINS - 1}) DIV {_BINS}" for k in range(1, _BINS)}
+    # There is one row of cuts per column.
+    cuts = F.broadcast(order_statistics(baseline, columns, positions))
+    below = F.expr(" + ".join(f"int({cut} < value)" for cut in positions))
+    return cells.join(cuts, "column_name", "left").withColumn("bin", below).drop(*positions)
+
+
 def population_stability(rows: DataFrame, columns: Sequence[str], is_baseline: Column) -> DataFrame:
     """Per column of stored ``rows``: the stability index ``psi`` and both populations' means.
 
@@ -21,17 +29,15 @@ def population_stability(rows: DataFrame, columns: Sequence[str], is_baseline: C
     of thumb an index under 0.1 is stable, and one over 0.25 calls for retraining.
     """
     rows = rows.withColumn("in_baseline", is_baseline)
-    positions = {f"cut_{k}": f"({k} * n + {_BINS - 1}) DIV {_BINS}" for k in range(1, _BINS)}
-    cuts = order_statistics(rows.where("in_baseline"), columns, positions)
+    cells = stack_columns(rows, columns, ["in_baseline"])
     column = Window.partitionBy("column_name")
 
     def share(count: str) -> Column:
         return F.greatest(F.try_divide(count, F.sum(count).over(column)), F.lit(_LEAST_SHARE))
 
     bins = (
-        stack_columns(rows, columns, ["in_baseline"])
-        .join(broadcast_if_small(cuts), "column_name", "left")
-        .groupBy("column_name", F.expr(" + ".join(f"int({cut} < value)" for cut in positions)))
+        with_decile_bins(cells, rows.where("in_baseline"), columns)
+        .groupBy("column_name", "bin")
         .agg(
             F.expr("count_if(in_baseline) AS baseline_rows"),
             F.expr("count_if(NOT in_baseline) AS current_rows"),

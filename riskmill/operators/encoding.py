@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmill.operators.ordering import running_totals
-from riskmill.runtime import broadcast_if_small
+from riskmill.operators.ordering import running_totals, windowed_totals
+from riskmill.operators.skew import look_up
+from riskmill.runtime import checkpoint, fits_broadcast
 from riskmill.schema import literal, quoted
 
 VOCABULARY_SCHEMA = "column_name string, category string, code int"
@@ -15,6 +16,8 @@ VOCABULARY_SCHEMA = "column_name string, category string, code int"
 MISSING_CATEGORY = "nan"
 UNSEEN_CODE = -1
 
+_CATEGORIES_PER_WINDOW = 100_000
+
 
 def encoded_name(name: str) -> str:
     """The column that holds the codes of category column ``name``."""
@@ -27,23 +30,29 @@ def fit_vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return rows.sparkSession.createDataFrame([], VOCABULARY_SCHEMA)
     cells = ", ".join(f"{literal(name)}, {_category_sql(name)}" for name in columns)
     categories = rows.selectExpr(f"stack({len(columns)}, {cells}) AS (column_name, category)")
-    numbered = running_totals(categories.distinct(), ["column_name"], ["category"], seen=F.lit(1))
-    return numbered.selectExpr("column_name", "category", "int(seen_so_far - 1) AS code")
+    distinct = checkpoint(categories.distinct())
+    number = windowed_totals if distinct.count() <= _CATEGORIES_PER_WINDOW else running_totals
+    numbered = number(distinct, ["column_name"], ["category"], place=F.lit(1))
+    return numbered.selectExpr("column_name", "category", "int(place_so_far - 1) AS code")
 
 
 def encode(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace each category column by its code in a stored vocabulary, or -1 if it has none."""
-    vocabulary = broadcast_if_small(vocabulary)
+    """Replace each category column by its code in a stored vocabulary, or -1 if it has none.
+
+    Each column's codes are measured, so free text in one makes no other column shuffle.
+    """
+    is_small = dict(vocabulary.groupBy("column_name").agg(fits_broadcast()).collect())
     for name in columns:
         codes = vocabulary.where(F.col("column_name") == name).selectExpr(
             "category AS _category", "code AS _code"
         )
-        rows = (
-            rows.selectExpr("*", f"{_category_sql(name)} AS _category")
-            .join(codes, "_category", "left")
-            .withColumn(encoded_name(name), F.coalesce("_code", F.lit(UNSEEN_CODE)))
-            .drop(name, "_category", "_code")
-        )
+        keyed = rows.selectExpr("*", f"{_category_sql(name)} AS _category")
+        if is_small.get(name, True):
+            coded = keyed.join(F.broadcast(codes), "_category", "left")
+        else:
+            coded = look_up(keyed, codes, "_category")
+        code = F.coalesce("_code", F.lit(UNSEEN_CODE))
+        rows = coded.withColumn(encoded_name(name), code).drop(name, "_category", "_code")
     return rows
 
 

@@ -52,6 +52,7 @@ def build_master(
     raw = [_narrowed(sources[source.name], source, on, columns) for source in SOURCES]
     applications, demographics, financials, geography, loans, history = raw
     fill_by = within if fill_medians else None
+    # Cleaning only removes rows, so the raw keys, which are cheap to count, miss no hot customer.
     hot_keys, *cleaned = side_by_side(
         applications.sparkSession,
         partial(find_hot_keys, raw, on),

@@ -5,9 +5,9 @@ the ordered rows into slices of similar size, run the window inside each slice,
 across slice borders through a table with one row per slice and group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskmill.runtime import broadcast_if_small, checkpoint
@@ -18,34 +18,42 @@ SortOrder = Sequence[Column | str]
 
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], order: SortOrder, **amounts: Column
+    rows: DataFrame,
+    by: Sequence[str],
+    order: SortOrder,
+    peaks: Mapping[str, Column] | None = None,
+    **amounts: Column,
 ) -> DataFrame:
     """Add ``<name>_so_far`` and ``<name>_total`` for each of the whole-number ``amounts``.
 
     The first sums the group's rows in ``order`` up to and including this one, the second all of
-    them. Null is a group like any other. Rows that tie in ``order`` share a slice, so count
-    heavy ties into one row beforehand.
+    them. For each of the ``peaks``, ``<name>_so_far`` is the greatest value up to this row. Null
+    is a group like any other. Rows that tie in ``order`` share a slice, so count heavy ties into
+    one row beforehand.
     """
-    sliced = _slice(rows, by, order)
+    sliced, peaks = _slice(rows, by, order), peaks or {}
     group = Window.partitionBy(*by)
     earlier_slices = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*by, _SLICE)
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .agg(
+            *(F.sum(amount).alias(name) for name, amount in amounts.items()),
+            *(F.max(value).alias(name) for name, value in peaks.items()),
+        )
         .select(
             F.struct(*by, _SLICE).alias("_part"),
             *(F.sum(name).over(earlier_slices).alias(f"_{name}_carried") for name in amounts),
+            *(F.max(name).over(earlier_slices).alias(f"_{name}_carried") for name in peaks),
             *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
         )
     )
-    within_slice = (
-        Window.partitionBy(_SLICE, *by)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    within_slice = _up_to_here([_SLICE, *by], order)
     so_far = {
         f"{name}_so_far": F.sum(amount).over(within_slice) + F.zeroifnull(f"_{name}_carried")
         for name, amount in amounts.items()
+    } | {
+        f"{name}_so_far": F.greatest(F.max(value).over(within_slice), f"_{name}_carried")
+        for name, value in peaks.items()
     }
     return (
         sliced.withColumn("_part", F.struct(*by, _SLICE))
@@ -55,6 +63,23 @@ def running_totals(
     )
 
 
+def windowed_totals(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: SortOrder,
+    peaks: Mapping[str, Column] | None = None,
+    **amounts: Column,
+) -> DataFrame:
+    """``running_totals`` by plain windows, for groups that are known to fit a task."""
+    earlier, group = _up_to_here(by, order), Window.partitionBy(*by)
+    return rows.select(
+        "*",
+        *(F.sum(amount).over(earlier).alias(f"{name}_so_far") for name, amount in amounts.items()),
+        *(F.max(peaks[name]).over(earlier).alias(f"{name}_so_far") for name in peaks or ()),
+        *(F.sum(amount).over(group).alias(f"{name}_total") for name, amount in amounts.items()),
+    )
+
+
 def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add ``previous``: column ``name`` of the group's preceding row, or null on its first."""
     sliced = _slice(rows, by, order).withColumn("_group", F.struct(*by))
@@ -74,6 +99,11 @@ def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], name
     ).select(*rows.columns, previous.alias("previous"))
 
 
+def _up_to_here(by: Sequence[str], order: SortOrder) -> WindowSpec:
+    in_order = Window.partitionBy(*by).orderBy(*order)
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _slice(rows: DataFrame, by: Sequence[str], order: SortOrder) -> DataFrame:
     # Range borders differ between evaluations, so the slices are fixed by a checkpoint.
     ranged = rows.repartitionByRange(*by, *order)

@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmill.operators.columns import fill_gaps, nan_to_null
-from riskmill.runtime import broadcast_if_small, checkpoint, fits_broadcast
-from riskmill.schema import literal, quoted
+from riskmill.runtime import broadcast_if_small, checkpoint
+from riskmill.schema import BATCH, literal, quoted
 
 # Buckets 0.4% wide on a logarithmic scale, which needs no knowledge of the value range. The
 # logarithm of the least positive double is just above -745.
 _FIRST_BUCKET = "IF(value = 0, 0, floor(signum(value) * (ln(abs(double(value))) + 745) * 256))"
 _NEXT_BUCKET = "floor((value - low) / (high - low) * 65536)"
 
+_FEW_SEARCHES = 5000
 _ROWS_WORTH_BUCKETS = 200
 _ROWS_PER_WINDOW = 100_000
 
@@ -45,17 +46,15 @@ def order_statistics(
         .withColumn("n", F.sum("size").over(Window.partitionBy(*series)))
         .selectExpr("*", f"posexplode({targets}) AS (target, position)")
     )
-    searches = _narrow(first_pass, series)
+    searches, few = _narrow(first_pass, series), True
     while True:
-        searches = checkpoint(searches)
-        still_open = F.expr("collect_set(column) FILTER (WHERE low < high)")
-        open_columns, small = searches.agg(still_open, fits_broadcast()).first()
+        searches, open_columns, few = _take_stock(searches, few)
         if not open_columns:
             break
         unsettled = searches.where("low < high")
         in_range = (
             _values(rows, {index: columns[index] for index in open_columns}, by)
-            .join(F.broadcast(unsettled) if small else unsettled, series)
+            .join(F.broadcast(unsettled) if few else broadcast_if_small(unsettled), series)
             .where("value >= low AND value <= high")
         )
         narrowed = _narrow(_histogram(in_range, search, _NEXT_BUCKET), series)
@@ -87,7 +86,7 @@ def fill_with_medians(rows: DataFrame, columns: Sequence[str], by: Sequence[str]
     if not (by and columns):
         found = median_values(rows, columns)
         return fill_gaps(rows, {name: literal(median) for name, median in found.items()})
-    if _groups_are_small(rows, by):
+    if list(by) != [BATCH] and _groups_are_small(rows, by):
         window = f"OVER (PARTITION BY {', '.join(map(quoted, by))})"
         return fill_gaps(nan_to_null(rows), {n: f"median({quoted(n)}) {window}" for n in columns})
     picks = (f"max(IF(column_name = {literal(name)}, median, NULL))" for name in columns)
@@ -97,6 +96,20 @@ def fill_with_medians(rows: DataFrame, columns: Sequence[str], by: Sequence[str]
     return filled.selectExpr(*map(quoted, rows.columns))
 
 
+def _take_stock(searches: DataFrame, maybe_few: bool) -> tuple[DataFrame, set[int], bool]:
+    """Compute a pass: its searches, the columns still open, and whether the searches are few.
+
+    A few are fetched, which takes one job; storing and measuring them would take three.
+    """
+    if maybe_few:
+        fetched = searches.limit(_FEW_SEARCHES + 1).toArrow()
+        if len(fetched) <= _FEW_SEARCHES:
+            still_open = {row["column"] for row in fetched.to_pylist() if row["low"] < row["high"]}
+            return searches.sparkSession.createDataFrame(fetched, searches.schema), still_open, True
+    stored = checkpoint(searches)
+    return stored, set(stored.where("low < high").agg(F.collect_set("column")).first()[0]), False
+
+
 def _groups_are_small(rows: DataFrame, by: Sequence[str]) -> bool:
     """Whether most groups are too small for buckets to condense, and each one fits in a task."""
     small = f"avg(count) <= {_ROWS_WORTH_BUCKETS} AND max(count) <= {_ROWS_PER_WINDOW}"

@@ -11,7 +11,7 @@ from riskmill.functions import risk
 from riskmill.operators.decisions import usable
 from riskmill.operators.master import is_labeled
 from riskmill.operators.ordering import with_previous
-from riskmill.operators.skew import find_hot_keys
+from riskmill.operators.skew import find_frequent_keys
 from riskmill.schema import CUSTOMER, LABEL, MODEL
 
 _HISTORY = ["customer_id", MODEL]
@@ -61,7 +61,7 @@ def band_moves(log: DataFrame) -> DataFrame:
         .dropna(subset=["customer_id"])
         .select(*_HISTORY, *_IN_TIME, risk.band_order(F.col("prob")).alias("band"))
     )
-    hot_keys = find_hot_keys([events], _HISTORY)
+    hot_keys = find_frequent_keys(events, _HISTORY)
     ordinary = events if hot_keys is None else events.join(hot_keys, _HISTORY, "left_anti")
     history = Window.partitionBy(*_HISTORY).orderBy(*_IN_TIME)
     # The copies of an event are neighbours, so one window both skips them and looks back.

@@ -1,52 +1,36 @@
-"""Finding keys that hold too many rows for one task, and joining around them.
+"""Finding keys that make too many rows for one task, and joining around them.
 
-Adaptive execution splits a skewed partition only in the first join of a chain on one key, and
-never on the optional side of an outer join. ``join_all`` covers both by giving a hot key several
-lanes: the table with most of its rows is dealt across them, and the others are copied to each.
+Adaptive execution splits a skewed partition only in the first join of a chain on one key, never on
+the optional side of an outer join, and never where a few rows multiply. ``join_all`` covers all
+three by giving a hot key a grid of lanes with one axis per table: a row is dealt to one place on
+its own table's axis and copied along the others, so every combination meets in exactly one lane.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmill.runtime import broadcast_if_small, checkpoint
-from riskmill.schema import quoted
+from riskmill.runtime import broadcast_if_small, checkpoint, measures_small, side_by_side
 
 ROWS_PER_LANE = 50_000
 _MAX_LANES = 10_000
 
-# A key that fills one lane is expected this often in the probe; far fewer hits are chance.
+# A key that fills one lane is expected this often in a probe.
 _PROBE_HITS_PER_LANE = 100
-_LEAST_PROBE_HITS = 10
 
 
 def find_hot_keys(tables: Sequence[DataFrame], on: Sequence[str]) -> DataFrame | None:
-    """The keys whose joined rows overfill a lane, ready to be joined; None if there are none.
+    """The keys whose rows, counted in each table and multiplied, overfill a lane; None if none."""
+    return _ready_to_join(_count_rows(tables, on).where(f"_joined > {ROWS_PER_LANE}").select(*on))
 
-    Each key comes with its number of ``_lanes`` and with ``_dealt``, the index of its largest
-    table. Sizes are estimated from a probe of the key columns. The estimate decides only where
-    rows are processed, never which rows come out.
-    """
+
+def find_frequent_keys(table: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """Like ``find_hot_keys`` where nothing multiplies, so that a small probe is enough."""
     rate = min(1.0, _PROBE_HITS_PER_LANE / ROWS_PER_LANE)
-    keys = [table.selectExpr(*on, f"{index} AS _table") for index, table in enumerate(tables)]
-    lanes = F.ceil(F.product(F.col("count") / rate) / ROWS_PER_LANE)
-    hot_keys = checkpoint(
-        reduce(DataFrame.union, keys)
-        .sample(fraction=rate, seed=0)
-        .dropna(subset=list(on))
-        .groupBy(*on, "_table")
-        .count()
-        .where(f"count >= {_LEAST_PROBE_HITS}")
-        .groupBy(*on)
-        .agg(
-            F.max_by("_table", "count").alias("_dealt"),
-            F.least(lanes, F.lit(_MAX_LANES)).alias("_lanes"),
-        )
-        .where("_lanes > 1")
-    )
-    return None if hot_keys.isEmpty() else broadcast_if_small(hot_keys)
+    hits = table.select(*on).sample(fraction=rate, seed=0).dropna().groupBy(*on).count()
+    return _ready_to_join(hits.where(F.col("count") > rate * ROWS_PER_LANE).select(*on))
 
 
 def join_all(
@@ -57,44 +41,104 @@ def join_all(
 ) -> DataFrame:
     """Inner-join the ``required`` tables, then left-join the ``optional`` ones, all on one key.
 
-    ``hot_keys`` comes from ``find_hot_keys`` over the same tables in the same order. Each table
-    is shuffled at most once. Null keys never match, and repeated keys multiply.
+    ``hot_keys`` decides only where rows are processed: any set of distinct keys gives the same
+    rows, because lanes are laid out from the rows that really enter the join. Null keys never
+    match, and repeated keys multiply.
     """
-    tables = [*required, *optional]
+    tables, on = [*required, *optional], list(on)
     payload = [name for table in tables for name in table.columns if name not in on]
     clashing = sorted({name for name in payload if payload.count(name) > 1})
     if clashing:
         raise ValueError(f"More than one table has the column(s): {', '.join(clashing)}")
+    if hot_keys is None:
+        return _chain(tables, len(required), on)
+
+    ordinary = [table.join(hot_keys, on, "left_anti") for table in tables]
+    hot = [table.join(hot_keys, on, "left_semi") for table in tables]
+    joined = _chain(ordinary, len(required), on)
+    return joined.unionByName(_join_in_lanes(hot, len(required), on))
 
-    if hot_keys is not None:
-        tables = [_in_lanes(table, index, on, hot_keys) for index, table in enumerate(tables)]
+
+def look_up(rows: DataFrame, entries: DataFrame, on: str) -> DataFrame:
+    """Left-join stored ``entries``, of which a key has only a few, without gathering a hot key.
+
+    Entries that measure small are broadcast. Otherwise only those of the frequent keys are, and
+    just the rows of the rare keys are shuffled.
+    """
+    if measures_small(entries):
+        return rows.join(F.broadcast(entries), on, "left")
+    frequent = find_frequent_keys(rows, [on])
+    if frequent is None:
+        return rows.join(entries, on, "left")
+    head = broadcast_if_small(checkpoint(frequent.join(entries, on, "left")))
+    tail = rows.join(frequent, on, "left_anti").join(entries, on, "left")
+    return rows.join(head, on).union(tail)
+
+
+def _chain(tables: Sequence[DataFrame], required: int, on: list[str]) -> DataFrame:
     joined = tables[0]
     for index, table in enumerate(tables[1:], start=1):
         # Every table grows with the data, so none is broadcast on the strength of an estimate.
-        table, kind = table.hint("merge"), "inner" if index < len(required) else "left"
-        if hot_keys is None:
-            joined = joined.join(table, list(on), kind)
-        else:
-            marked = table.drop("_dealt").withColumn("_matched", F.lit(True))
-            joined = (
-                joined.join(marked, [*on, "_lane"], kind)
-                # A lane that was dealt no rows is not a key without a match.
-                .where(f"_matched OR _dealt IS DISTINCT FROM {index}")
-                .drop("_matched")
-            )
-    return joined.drop("_lane", "_dealt")
-
-
-def _in_lanes(table: DataFrame, index: int, on: Sequence[str], hot_keys: DataFrame) -> DataFrame:
-    # The partition number spreads exact copies; unlike a random draw, it repeats on a task retry.
-    draw = f"xxhash64(spark_partition_id(), {', '.join(map(quoted, table.columns))})"
-    lanes = f"""
-        CASE WHEN _lanes IS NULL THEN array(0L)
-             WHEN _dealt = {index} THEN array(pmod(_draw, _lanes))
-             ELSE sequence(0L, _lanes - 1) END"""
+        joined = joined.join(table.hint("merge"), on, "inner" if index < required else "left")
+    return joined
+
+
+def _join_in_lanes(tables: Sequence[DataFrame], required: int, on: list[str]) -> DataFrame:
+    # A row number spreads exact copies too. It is stored, so a retried task deals alike.
+    numbered = (table.withColumn("_row", F.monotonically_increasing_id()) for table in tables)
+    stored = side_by_side(tables[0].sparkSession, *(partial(checkpoint, t) for t in numbered))
+    grids = broadcast_if_small(checkpoint(_grids(stored, on)))
+    laned = [_in_lanes(table.join(grids, on), axis) for axis, table in enumerate(stored)]
+    laned = [laned[0], *(table.drop("_counts") for table in laned[1:])]
+    # Few rows go in where many come out, so partitions must not be merged by their size.
+    tasks = int(grids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laned = [table.repartition(tasks, *on, "_lane") for table in laned]
+    axes = range(len(tables))
+    # A lane that was dealt none of a table's rows is not a key without a match.
+    whole = " AND ".join(f"(_dealt_{axis} OR _counts[{axis}] = 0)" for axis in axes)
+    joined = _chain(laned, required, [*on, "_lane"]).where(whole)
+    return joined.drop("_lane", "_counts", *(f"_dealt_{axis}" for axis in axes))
+
+
+def _count_rows(tables: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
+    """Per key, its ``_counts`` by table and the most rows that it can have once ``_joined``."""
+    keys = [table.selectExpr(*on, f"{index} AS _table") for index, table in enumerate(tables)]
+    counts = ", ".join(f"count_if(_table = {index})" for index in range(len(tables)))
+    product = " * ".join(f"greatest(_counts[{index}], 1D)" for index in range(len(tables)))
     return (
-        table.selectExpr("*", f"{draw} AS _draw")
-        .join(hot_keys, list(on), "left")
-        .selectExpr("*", f"explode({lanes}) AS _lane")
-        .drop("_draw", "_lanes")
+        reduce(DataFrame.union, keys)
+        .dropna(subset=list(on))
+        .groupBy(*on)
+        .agg(F.expr(f"array({counts}) AS _counts"))
+        .selectExpr("*", f"{product} AS _joined")
     )
+
+
+def _grids(tables: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
+    """Per key, the lengths of its ``_axes``. The largest tables are cut first."""
+    wanted = f"least(_joined / {ROWS_PER_LANE}, {_MAX_LANES})"
+    larger = _product("filter(_counts, (m, j) -> m > n OR m = n AND j < i)")
+    axes = f"transform(_counts, (n, i) -> greatest(least(n, ceil({wanted} / {larger})), 1))"
+    return _count_rows(tables, on).selectExpr(*on, "_counts", f"{axes} AS _axes")
+
+
+def _in_lanes(rows: DataFrame, axis: int) -> DataFrame:
+    """One copy of each row per ``_lane`` of the grid's slice to which the row is dealt."""
+    stride, length = f"bigint({_product(f'slice(_axes, 1, {axis})')})", f"_axes[{axis}]"
+    copies = f"sequence(0L, bigint({_product('_axes')}) DIV {length} - 1)"
+    lane = f"_copy % _stride + _stride * (_place + {length} * (_copy DIV _stride))"
+    return (
+        rows.selectExpr("*", f"{stride} AS _stride", f"pmod(xxhash64(_row), {length}) AS _place")
+        .selectExpr("*", f"explode({copies}) AS _copy")
+        .selectExpr("*", f"{lane} AS _lane", f"true AS _dealt_{axis}")
+        .drop("_row", "_axes", "_stride", "_place", "_copy")
+    )
+
+
+def _product(numbers: str) -> str:
+    return f"aggregate({numbers}, 1D, (product, factor) -> product * greatest(factor, 1))"
+
+
+def _ready_to_join(keys: DataFrame) -> DataFrame | None:
+    stored = checkpoint(keys)
+    return None if stored.isEmpty() else broadcast_if_small(stored)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmill.operators.quantiles import order_statistics
-from riskmill.operators.skew import find_hot_keys, join_all
+from riskmill.operators.skew import find_frequent_keys, join_all
 from riskmill.runtime import checkpoint, stage
 from riskmill.schema import CUSTOMER, LABEL, quoted
 
@@ -84,6 +84,14 @@ def assign_sides(drawn: DataFrame, share: Fraction = TEST_SHARE) -> DataFrame:
     return drawn.withColumn(SIDE, F.when(is_test, TEST_SIDE).otherwise(TRAIN_SIDE))
 
 
+def sample_of(drawn: DataFrame, size: int) -> DataFrame:
+    """A uniform sample of ``size`` drawn rows, or all of them if there are no more."""
+    # Sides are cut by the draw itself, so a sample of one side needs another order.
+    redraw = F.xxhash64(DRAW)
+    border = order_statistics(drawn.select(redraw.alias(DRAW)), [DRAW], {"last": str(size)}).first()
+    return drawn if border is None else drawn.where(redraw <= border["last"])
+
+
 def assign_folds(labeled: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 1, to stored, labeled rows; all rows of a customer share one.
 
@@ -101,4 +109,4 @@ def assign_folds(labeled: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
             beyond = (F.col("stratum") == border["stratum"]) & (F.col(DRAW) > border[end])
             fold += beyond.cast("int")
     tables = [labeled, customers.select(CUSTOMER, fold.alias("fold"))]
-    return join_all(tables, [], [CUSTOMER], find_hot_keys(tables[:1], [CUSTOMER]))
+    return join_all(tables, [], [CUSTOMER], find_frequent_keys(labeled, [CUSTOMER]))

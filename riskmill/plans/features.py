@@ -1,5 +1,6 @@
 """Model inputs: codes, fills, the train/test split and scaling, and reports on the features."""
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,8 @@ from riskmill.operators.metrics import roc_auc
 from riskmill.operators.profiling import estimate_quantiles, missing_values
 from riskmill.operators.quantiles import median_values, medians
 from riskmill.operators.scaling import AFFORDABILITY_RATIOS, Scaler, with_ratios
-from riskmill.operators.skew import find_hot_keys, join_all
+from riskmill.operators.screening import closest_columns, information_values
+from riskmill.operators.skew import find_frequent_keys, join_all
 from riskmill.operators.splitting import DRAW, assign_sides, balanced_weights, held_out_sizes
 from riskmill.runtime import checkpoint, output_folder, side_by_side, stage
 from riskmill.schema import (
@@ -35,17 +37,24 @@ from riskmill.schema import (
 from riskmill.sources.exports import write_document, write_table
 from riskmill.sources.tables import read_source, read_sources
 
+# Master columns that identify a row or describe it in free text, and so are no candidates.
+_NOT_SCREENED = (CUSTOMER, "application_id", "applied_at", "officer_note")
 
-def training_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The label and features of past applicants."""
+
+def training_master(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = FEATURES
+) -> DataFrame:
+    """The label and the given columns of past applicants."""
     sources = read_sources(spark, data_dir, TRAINING_BATCH)
-    return build_master(sources, [LABEL, *FEATURES], within=())
+    return build_master(sources, [LABEL, *columns], within=())
 
 
-def scoring_master(spark: SparkSession, data_dir: str, fill_medians: bool = True) -> DataFrame:
-    """The features of new applicants."""
+def scoring_master(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = FEATURES, fill_medians: bool = True
+) -> DataFrame:
+    """The given columns of new applicants."""
     sources = read_sources(spark, data_dir, SCORING_BATCH)
-    return build_master(sources, FEATURES, within=(), fill_medians=fill_medians)
+    return build_master(sources, columns, within=(), fill_medians=fill_medians)
 
 
 def split_sizes(spark: SparkSession, data_dir: str) -> tuple[dict[int, int], dict[int, int]]:
@@ -166,6 +175,27 @@ def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candidate column's information value, and the numeric column that it repeats most."""
+    master = build_master(read_sources(spark, data_dir, TRAINING_BATCH), within=())
+    labeled = stage(with_ratios(master.where(is_labeled())).drop(*_NOT_SCREENED))
+    texts = [name for name, kind in labeled.dtypes if kind == "string"]
+    numbers = [name for name in labeled.columns if name not in (*texts, LABEL)]
+    values, closest = side_by_side(
+        spark,
+        lambda: information_values(labeled, numbers, texts),
+        lambda: closest_columns(labeled, numbers),
+    )
+    report = row_for_each(values, "column_name", [*numbers, *texts])
+    return report.join(closest, "column_name", "left").selectExpr(
+        "column_name AS feature",
+        "zeroifnull(bins) AS bins",
+        "zeroifnull(information_value) AS information_value",
+        "max_correlation",
+        "closest_feature",
+    )
+
+
 def _both_populations(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     sources = read_sources(spark, data_dir, TRAINING_BATCH, SCORING_BATCH)
     return build_master(sources, [*NUMERIC_FEATURES, *more])
@@ -180,5 +210,5 @@ def _training_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     applicants = read_source(spark, data_dir, APPLICATIONS, [TRAINING_BATCH]).select(CUSTOMER)
     tables = [people, applicants.distinct()]
-    applied = join_all(tables, [], [CUSTOMER], find_hot_keys([people], [CUSTOMER]))
+    applied = join_all(tables, [], [CUSTOMER], find_frequent_keys(people, [CUSTOMER]))
     return fit_vocabulary(applied, CATEGORY_FEATURES)

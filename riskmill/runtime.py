@@ -60,18 +60,43 @@ def qualified(spark: SparkSession, location: str) -> str:
     return store.makeQualified(path).toString()
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file, as opposed to a folder or nothing, at a location."""
+    store, path = _locate(spark, location)
+    return store.isFile(path)
+
+
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of every file below a folder, by its path from there."""
+    store, path = _locate(spark, folder)
+    listing, sizes = store.listFiles(path, True), {}
+    root = store.makeQualified(path).toString()
+    while listing.hasNext():
+        file = listing.next()
+        sizes[file.getPath().toString().removeprefix(f"{root}/")] = file.getLen()
+    return sizes
+
+
+def rename(spark: SparkSession, location: str, target: str) -> None:
+    """Give a file or folder a name that is not yet taken."""
+    (store, path), (_, new_path) = _locate(spark, location), _locate(spark, target)
+    store.mkdirs(new_path.getParent())
+    if store.exists(new_path) or not store.rename(path, new_path):
+        raise OSError(f"Cannot rename {location} to {target}")
+
+
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute ``table`` once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(table.sparkSession)
     return table.checkpoint()
 
 
-def stage(table: DataFrame) -> DataFrame:
+def stage(table: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like ``checkpoint``, but by column: for a wide table of which later passes read a part."""
     spark = table.sparkSession
     shared_folder(spark)
     folder = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
-    table.write.parquet(folder)
+    table.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(table.schema).parquet(folder)
 
 
@@ -80,12 +105,17 @@ def fits_broadcast() -> Column:
     return F.expr(f"zeroifnull(sum(octet_length(to_json(struct(*))))) <= {BROADCAST_LIMIT_BYTES}")
 
 
+def measures_small(table: DataFrame) -> bool:
+    """Whether ``table`` may be broadcast."""
+    return table.agg(fits_broadcast()).first()[0]
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark ``table`` for broadcast if it measures small; otherwise its join is a shuffle.
 
     Measuring computes the table, so it should be stored, or be cheap to derive from a stored one.
     """
-    return F.broadcast(table) if table.agg(fits_broadcast()).first()[0] else table
+    return F.broadcast(table) if measures_small(table) else table
 
 
 def ship_library(spark: SparkSession) -> None:

@@ -27,7 +27,6 @@ def lose_executor(spark):
 )
 def test_a_result_is_rebuilt_exactly(spark, sample_dir, monkeypatch, job, sql):
     monkeypatch.setattr(skew, "ROWS_PER_LANE", 1)
-    monkeypatch.setattr(skew, "_LEAST_PROBE_HITS", 2)
     result = job(spark, sample_dir)
     # The first collect leaves shuffle files, which the second expects to find.
     result.collect()

@@ -13,7 +13,9 @@ from riskmill.operators.quantiles import fill_with_medians, median_values, order
 from tests.support import assert_same_rows, physical_plan, settings
 
 
-def test_medians_are_exact_for_any_distribution(spark):
+@pytest.mark.parametrize("few_searches", [5000, 3], ids=["fetched", "stored"])
+def test_medians_are_exact_for_any_distribution(spark, monkeypatch, few_searches):
+    monkeypatch.setattr(quantiles, "_FEW_SEARCHES", few_searches)
     dice = random.Random(1)
     draws = {
         "spread": lambda: dice.gauss(0, 1) * 10 ** dice.randrange(-300, 300),
