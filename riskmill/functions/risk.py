@@ -14,6 +14,11 @@ class Band(NamedTuple):
     category: str
     recommendation: str
 
+    @property
+    def column_name(self) -> str:
+        """The category as the name of a report column."""
+        return self.category.lower().replace(" ", "_")
+
 
 # The cut points and wording of the lending policy.
 LOW = Band(1, 0.0, "Low Risk", "AUTO-APPROVE")

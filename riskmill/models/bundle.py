@@ -10,16 +10,14 @@ from riskmill.models.fitting import predict
 from riskmill.models.recipe import FeatureRecipe
 from riskmill.operators.quantiles import fill_with_medians
 from riskmill.operators.scaling import Scaler
-from riskmill.runtime import matching_paths, side_by_side, stage
-from riskmill.schema import require_columns
+from riskmill.runtime import file_sizes, matching_paths, side_by_side, stage
 from riskmill.sources.exports import read_document, write_document, write_table
 
 _VERSION = "v" + "[0-9]" * 6
-_PARTS = ("features", "vocabulary", "scaler", "metrics", "model/metadata", "model/stages/*/data")
 
 
 class IncompleteBundleError(RuntimeError):
-    """A folder holds no finished bundle, or its latest has lost a part."""
+    """A folder holds no finished bundle, or its latest has lost a file or part of one."""
 
 
 @dataclass(frozen=True)
@@ -50,11 +48,15 @@ class ModelBundle:
         if not versions:
             raise IncompleteBundleError(f"No finished model bundle in {folder}")
         latest = versions[-1]
-        lost = [part for part in _PARTS if not matching_paths(spark, f"{latest}/{part}/part-*")]
+        sizes = file_sizes(spark, latest)
+        if not any(size for name, size in sizes.items() if name.startswith("manifest/part-")):
+            raise IncompleteBundleError(f"The model bundle {latest} lacks its manifest")
+        manifest = read_document(spark, f"{latest}/manifest")
+        lost = [name for name, size in manifest.pop("files").items() if sizes.get(name) != size]
         if lost:
             raise IncompleteBundleError(f"The model bundle {latest} lacks: {', '.join(lost)}")
         return cls(
-            **read_document(spark, f"{latest}/manifest"),
+            **manifest,
             model=PipelineModel.load(f"{latest}/model"),
             recipe=FeatureRecipe.load(spark, latest),
             scaler=Scaler(**read_document(spark, f"{latest}/scaler")),
@@ -73,7 +75,8 @@ class ModelBundle:
             lambda: write_document(spark, asdict(self.scaler), f"{version}/scaler"),
             lambda: write_table(self.metrics, f"{version}/metrics"),
         )
-        manifest = {"model_name": self.model_name, "typical": self.typical}
+        files = {name: size for name, size in file_sizes(spark, version).items() if size}
+        manifest = {"model_name": self.model_name, "typical": self.typical, "files": files}
         write_document(spark, manifest, f"{version}/manifest")
 
     def score(self, master: DataFrame) -> DataFrame:
@@ -85,5 +88,5 @@ class ModelBundle:
 
     def score_batch(self, master: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Like ``score``, but gaps take the medians of their own ``by`` group if it has any."""
-        require_columns(master, self.recipe.inputs, "The model")
-        return self.score(fill_with_medians(stage(master), list(self.recipe.medians), by))
+        derived = stage(self.recipe.with_ratios(master))
+        return self.score(fill_with_medians(derived, list(self.recipe.medians), by))

@@ -56,10 +56,11 @@ COLUMN_SAMPLED_BOOSTING = Candidate(
     {**GRADIENT_BOOSTING.settings, "maxDepth": 6, "featureSubsetStrategy": "0.8"},
 )
 
-# A baseline for standardized features. The slight penalty keeps separable data finite.
+# MLlib standardizes the features as it fits. The slight penalty keeps separable data finite.
 LOGISTIC_REGRESSION = Candidate(
     "Logistic Regression", LogisticRegression, {"maxIter": 100, "regParam": 1e-4}, balanced=True
 )
 
 # On equal merit the one listed first wins.
 CANDIDATES = (RANDOM_FOREST, GRADIENT_BOOSTING, COLUMN_SAMPLED_BOOSTING)
+LINEAR_AND_TREE_CANDIDATES = (LOGISTIC_REGRESSION, RANDOM_FOREST, GRADIENT_BOOSTING)

@@ -2,7 +2,9 @@
 
 from functools import partial
 
+import numpy as np
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,14 +12,33 @@ from riskmill.models.bundle import ModelBundle
 from riskmill.models.fitting import predict
 from riskmill.models.recipe import TrainingData
 from riskmill.operators.columns import small_table
-from riskmill.runtime import side_by_side
+from riskmill.operators.scaling import Scaler
+from riskmill.runtime import output_folder, side_by_side
 from riskmill.schema import CUSTOMER, MODEL, literal, quoted
 
 
+def ranked_importances(model: PipelineModel, scaler: Scaler) -> list[tuple[str, float]]:
+    """Each feature with its share of the model, largest first and ties by name.
+
+    For trees that is its share of the improvement from all splits, and for a linear model its
+    share of the absolute standardized coefficients.
+    """
+    assembler, classifier = model.stages
+    features = assembler.getInputCols()
+    if hasattr(classifier, "coefficients"):
+        scales = [scaler.scales[name] for name in features]
+        weights = abs(classifier.coefficients.toArray()) * scales
+    elif isinstance(classifier, RandomForestClassificationModel):
+        weights = _pooled_improvements(classifier)
+    else:
+        weights = classifier.featureImportances.toArray()
+    shares = (weights / (weights.sum() or 1)).tolist()
+    return sorted(zip(features, shares), key=lambda pair: (-pair[1], pair[0]))
+
+
 def feature_importances(spark: SparkSession, bundle: ModelBundle) -> DataFrame:
-    """Each feature's share of the improvement from a tree model's splits, ranked by ``place``."""
-    shares = bundle.model.stages[-1].featureImportances.toArray().tolist()
-    ranked = sorted(zip(bundle.recipe.features, shares), key=lambda pair: (-pair[1], pair[0]))
+    """The importance of each feature to the selected model, ranked by ``place``."""
+    ranked = ranked_importances(bundle.model, bundle.scaler)
     rows = ((place, *pair, bundle.model_name) for place, pair in enumerate(ranked, start=1))
     return small_table(spark, rows, f"place int, feature string, importance double, {MODEL} string")
 
@@ -76,3 +97,14 @@ def score_reasons(bundle: ModelBundle, applicants: DataFrame, count: int) -> Dat
             CUSTOMER, "prob", "place", "feature", "feature_value", "typical_value", "prob_increase"
         )
     )
+
+
+def _pooled_improvements(forest: RandomForestClassificationModel) -> np.ndarray:
+    """Gain times node weight, summed by feature. MLlib's own figure averages shares per tree."""
+    spark = SparkSession.active()
+    folder = output_folder(spark, None, "forest")
+    forest.save(folder)
+    splits = spark.read.parquet(f"{folder}/data").select("nodeData.*").where("leftChild >= 0")
+    improvement = F.expr("sum(gain * aggregate(impurityStats, 0D, (sum, weight) -> sum + weight))")
+    by_feature = dict(splits.groupBy("split.featureIndex").agg(improvement).collect())
+    return np.array([by_feature.get(index, 0.0) for index in range(forest.numFeatures)])

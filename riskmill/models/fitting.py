@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmill.models.candidates import Candidate
-from riskmill.operators.splitting import DRAW, balanced_weights, class_sizes
+from riskmill.operators.splitting import DRAW, balanced_weights, class_sizes, sample_of
 from riskmill.runtime import checkpoint
 from riskmill.schema import LABEL, quoted
 
+TASKS_SETTING = "spark.riskmill.fit.tasks"
+MAX_ROWS_SETTING = "spark.riskmill.fit.maxRows"
+
 _VECTOR = "_features"
 _WEIGHT = "_weight"
 _PROBABILITIES = "_probabilities"
@@ -43,9 +46,13 @@ def require_learnable(rows: DataFrame, features: Sequence[str]) -> None:
         raise ValueError(
             f"Cannot train on a single class: {defaults} defaults, {non_defaults} non-defaults"
         )
-    empty = [name for name, count in zip(features, filled) if not count]
-    if empty:
-        raise ValueError(f"Cannot train with wholly missing feature(s): {', '.join(empty)}")
+    refuse_wholly_missing([name for name, count in zip(features, filled) if not count])
+
+
+def refuse_wholly_missing(features: Sequence[str]) -> None:
+    """Raise ``ValueError`` naming the features, if there are any."""
+    if features:
+        raise ValueError(f"Cannot train with wholly missing feature(s): {', '.join(features)}")
 
 
 def lay_out(train: DataFrame, features: Sequence[str]) -> Examples:
@@ -53,11 +60,18 @@ def lay_out(train: DataFrame, features: Sequence[str]) -> Examples:
 
     MLlib samples by partition and position. A layout that depends only on the rows therefore
     gives each tree the same sample on any cluster, and after the loss of an executor.
+
+    Two session settings, both unset by default, tune very large fits: ``TASKS_SETTING`` fixes the
+    number of partitions, and ``MAX_ROWS_SETTING`` fits on a uniform sample of at most so many rows.
     """
+    settings = train.sparkSession.conf
+    if max_rows := settings.get(MAX_ROWS_SETTING, None):
+        train = sample_of(train, int(max_rows))
     sizes = class_sizes(train)
+    tasks = int(settings.get(TASKS_SETTING, None) or task_count(sum(sizes.values())))
     weights = balanced_weights(sizes)
     assembler = VectorAssembler(inputCols=list(features), outputCol=_VECTOR)
-    ordered = train.repartition(task_count(sum(sizes.values())), DRAW).sortWithinPartitions(DRAW)
+    ordered = train.repartition(tasks, DRAW).sortWithinPartitions(DRAW)
     rows = assembler.transform(ordered).select(
         F.col(_VECTOR).alias(_VECTOR, metadata={"ml_attr": {"num_attrs": len(features)}}),
         F.col(LABEL).cast("double").alias(LABEL, metadata=_TWO_CLASSES),

@@ -1,30 +1,72 @@
 """How master rows become model inputs, in training and ever after."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskmill.models.fitting import refuse_wholly_missing, require_learnable
 from riskmill.operators.columns import fill_gaps, present, stack_columns
-from riskmill.operators.encoding import VOCABULARY_SCHEMA, encode, encoded_name, fit_vocabulary
+from riskmill.operators.encoding import (
+    MISSING_CATEGORY,
+    VOCABULARY_SCHEMA,
+    encode,
+    encoded_name,
+    fit_vocabulary,
+)
 from riskmill.operators.master import is_labeled
 from riskmill.operators.quantiles import median_values
+from riskmill.operators.scaling import AFFORDABILITY_RATIOS, with_ratios
 from riskmill.operators.splitting import SIDE, TEST_SIDE, TRAIN_SIDE, assign_sides, with_draws
 from riskmill.runtime import checkpoint, side_by_side
-from riskmill.schema import (
-    CATEGORY_FEATURES,
-    CUSTOMER,
-    FEATURES,
-    LABEL,
-    NUMERIC_FEATURES,
-    literal,
-    quoted,
-    require_columns,
-)
+from riskmill.schema import CUSTOMER, FEATURES, LABEL, literal, quoted, require_columns
 from riskmill.sources.exports import read_document, write_document, write_table
 
+Ratios = Mapping[str, Sequence[str]]
+
+
+@dataclass(frozen=True)
+class FeatureChoice:
+    """The ``names`` to learn from: master columns, and ``ratios`` of two master columns each.
+
+    Text columns are categories. Unless ``strict``, a name that the master lacks is left out.
+    """
+
+    names: Sequence[str]
+    ratios: Ratios = field(default_factory=AFFORDABILITY_RATIOS.copy)
+    strict: bool = True
+
+    def __post_init__(self) -> None:
+        refused = [name for name in (LABEL, CUSTOMER) if name in (*self.names, *self.inputs)]
+        if refused:
+            raise ValueError(f"A model must not learn from: {', '.join(refused)}")
+
+    @property
+    def used_ratios(self) -> Ratios:
+        """The ratios that are among the names."""
+        return {name: list(pair) for name, pair in self.ratios.items() if name in self.names}
+
+    @property
+    def inputs(self) -> list[str]:
+        """The master columns from which the features are made."""
+        columns = (column for name in self.names for column in self.ratios.get(name, [name]))
+        return list(dict.fromkeys(columns))
+
+
+STANDARD_FEATURES = FeatureChoice(FEATURES, strict=False)
+EXTENDED_FEATURES = FeatureChoice(
+    (
+        *FEATURES,
+        *AFFORDABILITY_RATIOS,
+        "total_credit_limit",
+        "num_login_sessions",
+        "account_diversity_index",
+        "avg_account_age",
+    )
+)
+
 
 @dataclass(frozen=True)
 class FeatureRecipe:
@@ -33,32 +75,33 @@ class FeatureRecipe:
     medians: Mapping[str, float | None]
     categories: tuple[str, ...]
     vocabulary: DataFrame
+    ratios: Ratios = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, master: DataFrame) -> "FeatureRecipe":
-        """Learn from a stored training master, using whichever of the features it has.
-
-        Medians come from the labeled rows, and codes from all rows.
-        """
-        categories = tuple(present(master, CATEGORY_FEATURES))
+    def fit(cls, master: DataFrame, choice: FeatureChoice = STANDARD_FEATURES) -> "FeatureRecipe":
+        """Learn from a stored training master: medians from labeled rows, codes from all rows."""
+        master = with_ratios(master, choice.used_ratios)
+        types, chosen = dict(master.dtypes), present(master, dict.fromkeys(choice.names))
+        categories = tuple(name for name in chosen if types[name] == "string")
+        numbers = [name for name in chosen if name not in categories]
         medians, vocabulary = side_by_side(
             master.sparkSession,
-            lambda: median_values(master.where(is_labeled()), present(master, NUMERIC_FEATURES)),
+            lambda: median_values(master.where(is_labeled()), numbers),
             lambda: checkpoint(fit_vocabulary(master, categories)),
         )
-        return cls(medians, categories, vocabulary)
+        return cls(medians, categories, vocabulary, choice.used_ratios)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeatureRecipe":
         """Read back what ``save`` stored."""
         stored = read_document(spark, f"{folder}/features")
         vocabulary = spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{folder}/vocabulary")
-        return cls(stored["medians"], tuple(stored["categories"]), vocabulary)
+        return cls(stored["medians"], tuple(stored["categories"]), vocabulary, stored["ratios"])
 
     @property
     def inputs(self) -> list[str]:
         """The master columns from which the features are made."""
-        return [*self.medians, *self.categories]
+        return FeatureChoice([*self.medians, *self.categories], self.ratios).inputs
 
     @property
     def features(self) -> list[str]:
@@ -66,16 +109,27 @@ class FeatureRecipe:
         return [*self.medians, *map(encoded_name, self.categories)]
 
     def save(self, folder: str) -> None:
-        """Store the feature order, the medians and the codes."""
-        content = {"order": self.features, "medians": self.medians, "categories": self.categories}
+        """Store the feature order, the ratios, the medians and the codes."""
+        content = {
+            "order": self.features,
+            "ratios": self.ratios,
+            "medians": self.medians,
+            "categories": self.categories,
+        }
         write_table(self.vocabulary, f"{folder}/vocabulary")
         write_document(self.vocabulary.sparkSession, content, f"{folder}/features")
 
-    def apply(self, master: DataFrame) -> DataFrame:
-        """Fill and encode the features, which then follow the other columns in their order."""
+    def with_ratios(self, master: DataFrame) -> DataFrame:
+        """Check that all inputs are there, and derive the ratios that are not there yet."""
         require_columns(master, self.inputs, "The model")
-        others = [name for name in master.columns if name not in self.inputs]
-        filled = fill_gaps(master, {name: literal(value) for name, value in self.medians.items()})
+        absent = {name: pair for name, pair in self.ratios.items() if name not in master.columns}
+        return with_ratios(master, absent)
+
+    def apply(self, master: DataFrame) -> DataFrame:
+        """Derive, fill and encode the features, which then follow the other columns in order."""
+        others = [name for name in master.columns if name not in (*self.inputs, *self.ratios)]
+        fills = {name: literal(value) for name, value in self.medians.items()}
+        filled = fill_gaps(self.with_ratios(master), fills)
         encoded = encode(filled, self.vocabulary, self.categories)
         return encoded.selectExpr(*map(quoted, [*others, *self.features]))
 
@@ -94,6 +148,13 @@ class TrainingData(NamedTuple):
     def test(self) -> DataFrame:
         return self.matrix.where(f"{SIDE} = '{TEST_SIDE}'")
 
+    def require_learnable(self) -> None:
+        """Raise ``ValueError``, with the reason, unless both classes and all features occur."""
+        require_learnable(self.train, self.recipe.features)
+        named = self.recipe.vocabulary.where(F.col("category") != MISSING_CATEGORY)
+        filled = named.agg(F.collect_set("column_name")).first()[0]
+        refuse_wholly_missing([name for name in self.recipe.categories if name not in filled])
+
     def typical_features(self) -> dict[str, float]:
         """The median of each number and the commonest code of each category."""
         coded = [encoded_name(name) for name in self.recipe.categories]
@@ -109,20 +170,22 @@ class TrainingData(NamedTuple):
         return {**self.recipe.medians, **dict(commonest.collect())}
 
 
-def drawn_master(master: DataFrame, with_features: bool = True) -> DataFrame:
+def drawn_master(
+    master: DataFrame, choice: FeatureChoice = STANDARD_FEATURES, with_features: bool = True
+) -> DataFrame:
     """Store customer, label and features with a draw from just those, so all jobs split alike."""
-    require_columns(master, [LABEL], "Training")
-    features = present(master, FEATURES)
-    rows = master.selectExpr(CUSTOMER, LABEL, *features)
+    require_columns(master, [LABEL, *(choice.inputs if choice.strict else [])], "Training")
+    features = present(master, choice.inputs)
+    rows = master.selectExpr(CUSTOMER, LABEL, *map(quoted, features))
     return with_draws(rows, keep=[CUSTOMER, LABEL, *(features if with_features else [])])
 
 
-def prepare_training(master: DataFrame) -> TrainingData:
+def prepare_training(master: DataFrame, choice: FeatureChoice = STANDARD_FEATURES) -> TrainingData:
     """Fit the recipe on a training master and split its labeled rows."""
-    drawn = drawn_master(master)
+    drawn = drawn_master(master, choice)
     recipe, sided = side_by_side(
         master.sparkSession,
-        lambda: FeatureRecipe.fit(drawn),
+        lambda: FeatureRecipe.fit(drawn, choice),
         lambda: assign_sides(drawn.where(is_labeled())),
     )
     return TrainingData(recipe.apply(sided), recipe)

@@ -3,7 +3,7 @@
 Boosting is a long chain of short stages, so the candidates are always fitted side by side.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from riskmill.models.bundle import ModelBundle
 from riskmill.models.candidates import Candidate
 from riskmill.models.fitting import Examples, fit, lay_out, predict, require_learnable
-from riskmill.models.recipe import FeatureRecipe, TrainingData, drawn_master, prepare_training
+from riskmill.models.recipe import (
+    STANDARD_FEATURES,
+    FeatureChoice,
+    FeatureRecipe,
+    TrainingData,
+    drawn_master,
+    prepare_training,
+)
 from riskmill.operators.master import is_labeled
 from riskmill.operators.metrics import best_model, classification_metrics, mark_best
 from riskmill.operators.scaling import Scaler
@@ -25,11 +32,12 @@ from riskmill.sources.exports import write_csv, write_table
 
 
 class Selection(NamedTuple):
-    """The winner, each candidate's test scores, and the data on which they were trained."""
+    """The winner, each candidate's test scores and model, and the data on which they trained."""
 
     bundle: ModelBundle
     test_scores: DataFrame
     data: TrainingData
+    models: Mapping[str, PipelineModel]
 
     def save(self, folder: str) -> None:
         """Write ``test_scores``, ``metrics`` and, last of all, a new version of ``bundle``."""
@@ -38,11 +46,13 @@ class Selection(NamedTuple):
         self.bundle.save(f"{folder}/bundle")
 
 
-def select_model(master: DataFrame, candidates: Sequence[Candidate]) -> Selection:
+def select_model(
+    master: DataFrame, candidates: Sequence[Candidate], choice: FeatureChoice = STANDARD_FEATURES
+) -> Selection:
     """Fit all candidates on one split and keep, as it is, the one with the best test ROC-AUC."""
-    data = prepare_training(master)
+    data = prepare_training(master, choice)
     features = data.recipe.features
-    require_learnable(data.train, features)
+    data.require_learnable()
     examples = lay_out(data.train, features)
     scaler, typical, *trials = side_by_side(
         master.sparkSession,
@@ -62,9 +72,10 @@ def select_model(master: DataFrame, candidates: Sequence[Candidate]) -> Selectio
     )
     names = [candidate.name for candidate in candidates]
     winner = best_model(metrics, "roc_auc", names) or names[0]
-    model, _ = trials[names.index(winner)]
-    bundle = ModelBundle(winner, model, data.recipe, scaler, typical, mark_best(metrics, winner))
-    return Selection(bundle, test_scores, data)
+    models = {name: model for name, (model, _) in zip(names, trials)}
+    metrics = mark_best(metrics, winner)
+    bundle = ModelBundle(winner, models[winner], data.recipe, scaler, typical, metrics)
+    return Selection(bundle, test_scores, data, models)
 
 
 def out_of_fold_scores(master: DataFrame, candidates: Sequence[Candidate], folds: int) -> DataFrame:

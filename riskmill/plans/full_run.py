@@ -99,9 +99,7 @@ def _summary(master_rows: int, selection: Selection, decided: DataFrame) -> Data
         F.count_if(F.col("predicted_default") == 1).alias("predicted_defaults"),
         F.avg("prob").alias("mean_prob"),
         *(
-            F.count_if(F.col("risk_category") == band.category).alias(
-                band.category.lower().replace(" ", "_")
-            )
+            F.count_if(F.col("risk_category") == band.category).alias(band.column_name)
             for band in risk.BANDS
         ),
     )

@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 from riskmill.functions import risk
 from riskmill.models import explain
 from riskmill.models.bundle import ModelBundle
-from riskmill.models.candidates import CANDIDATES, Candidate
+from riskmill.models.candidates import CANDIDATES, LINEAR_AND_TREE_CANDIDATES, Candidate
+from riskmill.models.fitting import predict
+from riskmill.models.recipe import EXTENDED_FEATURES, FeatureChoice
+from riskmill.models.selection import select_model
+from riskmill.operators.columns import small_table
 from riskmill.operators.decisions import band_distribution, decide
 from riskmill.operators.encoding import UNSEEN_CODE, encoded_name
 from riskmill.operators.master import is_labeled
 from riskmill.plans.features import scoring_master, training_master
 from riskmill.plans.training import TOP_FEATURES, stored_or_trained, train_and_store
 from riskmill.runtime import checkpoint, output_folder
-from riskmill.schema import CUSTOMER, LABEL, quoted, require_columns
+from riskmill.schema import CUSTOMER, LABEL, MODEL, quoted
 from riskmill.sources.exports import export_decisions, write_csv, write_table
 
 
@@ -33,7 +37,7 @@ def score_and_decide(
     """Decide on every new applicant, and export the ``predictions`` and ``decisions``."""
     folder = output_folder(spark, output_dir, "score_and_decide")
     bundle = stored_or_trained(spark, data_dir, folder, bundle_dir, candidates)
-    return decide_batch(bundle, scoring_master(spark, data_dir), folder)
+    return decide_batch(bundle, scoring_master(spark, data_dir, bundle.recipe.inputs), folder)
 
 
 def decide_batch(bundle: ModelBundle, master: DataFrame, folder: str) -> DataFrame:
@@ -59,8 +63,8 @@ def score_from_saved_bundle(
         train_and_store(spark, data_dir, folder, candidates)
         bundle_dir = f"{folder}/bundle"
     bundle = ModelBundle.load(spark, bundle_dir)
-    master = scoring_master(spark, data_dir, fill_medians=False)
-    require_columns(master, bundle.recipe.inputs, "The model")
+    master = scoring_master(spark, data_dir, bundle.recipe.inputs, fill_medians=False)
+    master = bundle.recipe.with_ratios(master)
     gaps = [f"int({quoted(name)} IS NULL)" for name in bundle.recipe.medians]
     unseen = [f"int({encoded_name(name)} = {UNSEEN_CODE})" for name in bundle.recipe.categories]
     counted = master.withColumn("filled_features", F.expr(" + ".join(["0", *gaps])))
@@ -85,8 +89,13 @@ def score_labeled_portfolio(
     Writes the ``scores``, and under ``report`` the model metrics, top features and bands.
     """
     folder = output_folder(spark, output_dir, "score_labeled_portfolio")
-    bundle = stored_or_trained(spark, data_dir, folder, bundle_dir, candidates)
-    scored = bundle.score(training_master(spark, data_dir).where(is_labeled()))
+    if bundle_dir is None:
+        selection = train_and_store(spark, data_dir, folder, candidates)
+        bundle, scored = selection.bundle, predict(selection.bundle.model, selection.data.matrix)
+    else:
+        bundle = ModelBundle.load(spark, bundle_dir)
+        master = training_master(spark, data_dir, bundle.recipe.inputs)
+        scored = bundle.score(master.where(is_labeled()))
     scores = write_table(scored.select(CUSTOMER, LABEL, "prob"), f"{folder}/scores")
     bands = band_distribution(
         scores,
@@ -102,6 +111,35 @@ def score_labeled_portfolio(
     return bands
 
 
+def train_with_chosen_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features: FeatureChoice = EXTENDED_FEATURES,
+    candidates: Sequence[Candidate] = LINEAR_AND_TREE_CANDIDATES,
+) -> DataFrame:
+    """Select a model on the given features, store it, and score new applicants from the store.
+
+    Writes what ``train_and_select`` and ``score_and_decide`` do, and the winner's ``importances``.
+    Returns each candidate's metrics with its ``top_feature``.
+    """
+    folder = output_folder(spark, output_dir, "train_with_chosen_features")
+    master = training_master(spark, data_dir, features.inputs)
+    selection = select_model(master, candidates, features)
+    selection.save(folder)
+    write_csv(explain.feature_importances(spark, selection.bundle), f"{folder}/importances")
+    score_and_decide(spark, data_dir, folder, f"{folder}/bundle")
+    rankings = {
+        name: explain.ranked_importances(model, selection.bundle.scaler)
+        for name, model in selection.models.items()
+    }
+    tops = ((name, len(ranked), ranked[0][0]) for name, ranked in rankings.items())
+    inputs = small_table(spark, tops, f"{MODEL} string, feature_count int, top_feature string")
+    metrics = selection.bundle.metrics
+    shown = [MODEL, "feature_count", *metrics.drop(MODEL).columns, "top_feature"]
+    return metrics.join(inputs, MODEL).select(*shown)
+
+
 def decision_reasons(
     spark: SparkSession,
     data_dir: str,
@@ -116,7 +154,7 @@ def decision_reasons(
     """
     folder = output_folder(spark, output_dir, "decision_reasons")
     bundle = stored_or_trained(spark, data_dir, folder, bundle_dir, candidates)
-    scored = checkpoint(bundle.score_batch(scoring_master(spark, data_dir)))
+    scored = checkpoint(bundle.score_batch(scoring_master(spark, data_dir, bundle.recipe.inputs)))
     riskiest = (
         scored.where(F.col("prob") >= risk.MEDIUM.floor)
         .groupBy(CUSTOMER)

@@ -21,7 +21,7 @@ from riskmill.models.candidates import (
     RANDOM_FOREST,
     Candidate,
 )
-from riskmill.models.fitting import fit, lay_out, predict, require_learnable
+from riskmill.models.fitting import fit, lay_out, predict
 from riskmill.models.recipe import TrainingData, prepare_training
 from riskmill.models.selection import Selection, out_of_fold_scores, select_model
 from riskmill.operators.columns import small_table
@@ -58,6 +58,21 @@ def stored_or_trained(
     return ModelBundle.load(spark, bundle_dir)
 
 
+def kept_or_trained(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    bundle_dir: str | None,
+    candidates: Sequence[Candidate],
+) -> ModelBundle:
+    """Like ``stored_or_trained``, but later runs in ``folder`` go on with the first one's model."""
+    if bundle_dir is None:
+        bundle_dir = f"{folder}/bundle"
+        if not ModelBundle.finished_versions(spark, bundle_dir):
+            train_and_store(spark, data_dir, folder, candidates)
+    return ModelBundle.load(spark, bundle_dir)
+
+
 def train_and_select(
     spark: SparkSession,
     data_dir: str,
@@ -169,7 +184,7 @@ def boosting_loss_curve(
 
 def _learnable_data(spark: SparkSession, data_dir: str) -> TrainingData:
     data = prepare_training(training_master(spark, data_dir))
-    require_learnable(data.train, data.recipe.features)
+    data.require_learnable()
     return data
 
 

@@ -3,6 +3,8 @@
 import math
 import shutil
 from collections import Counter
+from dataclasses import replace
+from functools import partial
 from statistics import fmean
 
 import pyarrow as pa
@@ -15,9 +17,10 @@ from riskmill.models.bundle import IncompleteBundleError, ModelBundle
 from riskmill.models.fitting import fit, lay_out, predict, task_count
 from riskmill.models.recipe import FeatureRecipe
 from riskmill.plans import features, training
+from riskmill.runtime import side_by_side
 from tests import lender
 from tests.models import SMALL_BOOSTING, SMALL_CANDIDATES, SMALL_FOREST
-from tests.support import assert_same_rows, pairwise_auc, read_csv_parts
+from tests.support import assert_same_rows, pairwise_auc, read_csv_parts, settings
 
 
 def log_loss(scores):
@@ -34,6 +37,33 @@ def test_full_size_candidates_predict_held_out_defaults(spark, sample_dir, tmp_p
     assert excess.drop("Random Forest").abs().max() < 0.03
 
 
+@pytest.mark.slow
+def test_each_single_model_job_trains_its_own_model_at_full_size(spark, sample_dir, tmp_path):
+    boosting = {"maxIter": 200, "stepSize": 0.05, "subsamplingRate": 0.8, "seed": 42}
+    forest = {"numTrees": 200, "maxDepth": 12, "minInstancesPerNode": 10, "seed": 42}
+    plain = boosting | {"maxDepth": 5, "featureSubsetStrategy": "all"}
+    sampled = boosting | {"maxDepth": 6, "featureSubsetStrategy": "0.8"}
+    expected = {
+        training.train_random_forest: forest,
+        training.train_gradient_boosting: plain,
+        training.train_column_sampled_boosting: sampled,
+    }
+    runs = (partial(job, spark, sample_dir, tmp_path / job.__name__) for job in expected)
+    split = features.stratified_split(spark, sample_dir).collect()
+    for (job, wanted), result in zip(expected.items(), side_by_side(spark, *runs)):
+        scores = result.collect()
+        assert_same_rows((row[:3] for row in scores), split)
+        assert all(row.predicted_default == (row.prob > 0.5) for row in scores)
+        assert pairwise_auc((row.defaulted, row.prob) for row in scores if row.side == "test") > 0.7
+        excess = fmean(row.prob - row.defaulted for row in scores if row.side == "train")
+        assert excess > 0.03 if wanted is forest else abs(excess) < 0.03
+
+        assembler, model = PipelineModel.load(f"{tmp_path}/{job.__name__}/model").stages
+        assert {name: model.getOrDefault(name) for name in wanted} == wanted
+        assert model.isSet("weightCol") == (wanted is forest)
+        assert (len(model.treeWeights), len(assembler.getInputCols())) == (200, 25)
+
+
 def test_metrics_agree_with_the_saved_test_scores(trained):
     selection, folder = trained
     report = selection.bundle.metrics.collect()
@@ -66,6 +96,13 @@ def test_tasks_grow_with_the_rows_and_stay_bounded_in_size():
     assert 10**11 / task_count(10**11) <= 500_000
 
 
+def test_the_caller_may_set_the_tasks_and_bound_the_rows_of_a_fit(spark, trained):
+    data = trained[0].data
+    with settings(spark, {"spark.riskmill.fit.tasks": 5, "spark.riskmill.fit.maxRows": 1000}):
+        rows = lay_out(data.train, data.recipe.features).rows
+    assert (rows.rdd.getNumPartitions(), rows.count()) == (5, 1000)
+
+
 def test_a_reloaded_bundle_equals_the_one_in_memory(spark, sample_dir, trained):
     selection, folder = trained
     saved, loaded = selection.bundle, ModelBundle.load(spark, f"{folder}/bundle")
@@ -102,6 +139,19 @@ def test_an_incomplete_bundle_is_refused(spark, trained, tmp_path, part):
         ModelBundle.load(spark, f"{tmp_path}/bundle")
 
 
+def test_a_bundle_that_lost_one_part_or_its_end_is_refused(spark, trained, tmp_path):
+    bundle = trained[0].bundle
+    in_parts = replace(bundle.recipe, vocabulary=bundle.recipe.vocabulary.repartition(4))
+    replace(bundle, recipe=in_parts).save(f"{tmp_path}/whole")
+    ModelBundle.load(spark, f"{tmp_path}/whole")
+    (part,) = tmp_path.glob("whole/*/vocabulary/part-00002-*")
+    shutil.copytree(tmp_path / "whole", tmp_path / "copy", ignore=shutil.ignore_patterns(part.name))
+    part.write_bytes(part.read_bytes()[:-1])
+    for damaged in ("copy", "whole"):
+        with pytest.raises(IncompleteBundleError, match="vocabulary/part-00002"):
+            ModelBundle.load(spark, f"{tmp_path}/{damaged}")
+
+
 def test_training_refuses_a_single_class(spark, tiny_dir, tmp_path):
     tables = lender.read_tables(tiny_dir)
     tables["application_metadata"] = tables["application_metadata"].filter(
@@ -157,6 +207,15 @@ def test_importances(spark, sample_dir, tmp_path):
     assert top == sorted(top, key=lambda row: (-row.importance, row.feature))
     assert "credit_score" in [row.feature for row in top[:5]]
 
+    (nodes,) = tmp_path.glob("bundle/*/model/stages/*Forest*/data")
+    names, gains = ModelBundle.load(spark, f"{tmp_path}/bundle").recipe.features, Counter()
+    for node in pq.read_table(nodes)["nodeData"].to_pylist():
+        if node["leftChild"] >= 0:
+            gains[names[node["split"]["featureIndex"]]] += node["gain"] * sum(node["impurityStats"])
+    assert [row.importance for row in top] == pytest.approx(
+        [gains[row.feature] / gains.total() for row in top]
+    )
+
 
 def test_cross_validation_scores_every_row_once_per_model(spark, awkward_dir, tmp_path):
     report = training.cross_validated_comparison(
