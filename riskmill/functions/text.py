@@ -66,6 +66,12 @@ def reading_sql(text: str) -> str:
     return f"coalesce({number}, IF(NOT {_matches_sql(text, '(?i)nan')}, double('inf'), NULL))"
 
 
+def figure_reading_sql(text: str) -> str:
+    """Like ``reading_sql``, but the only text that counts as missing is exactly "NaN"."""
+    number = cast_matching_sql(text, DECIMAL_NUMBER, "double")
+    return f"coalesce({number}, IF({text} != 'NaN', double('inf'), NULL))"
+
+
 def is_unreadable_sql(reading: str) -> str:
     """Whether a reading stands for unreadable text."""
     return f"(abs({reading}) <=> double('inf'))"

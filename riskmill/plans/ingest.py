@@ -5,12 +5,14 @@ that accepted rows, quarantined records and unreadable files each have a folder.
 accepted rows.
 """
 
+import hashlib
 from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskmill.operators.columns import small_table
 from riskmill.operators.master import build_master
 from riskmill.runtime import checkpoint, output_folder, side_by_side
 from riskmill.schema import (
@@ -24,12 +26,13 @@ from riskmill.schema import (
     LOANS,
     SOURCES,
     Source,
+    quoted,
 )
 from riskmill.sources import deliveries
 from riskmill.sources.exports import write_table
 from riskmill.sources.files import scan_source, with_found_columns
 from riskmill.sources.records import RECORD_FAULT, RECORD_TEXT
-from riskmill.sources.tables import read_delivery_files, table_path
+from riskmill.sources.tables import land, read_delivery_files
 
 
 def ingest_application_csv(
@@ -80,7 +83,7 @@ def delivery_validation(
 ) -> DataFrame:
     """Write and return ``validation``: the status and record counts of each delivery's files."""
     files = read_delivery_files(spark, data_dir)
-    records = {source.name: deliveries.read_records(files, source) for source in SOURCES}
+    records = deliveries.read_all_records(files)
     folder = output_folder(spark, output_dir, "delivery_validation")
     return write_table(deliveries.validate(files, records), f"{folder}/validation")
 
@@ -93,20 +96,23 @@ def customer_master_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quarantined record and unreadable file with its reason, for the branches to correct."""
-    return deliveries.open_deliveries(read_delivery_files(spark, data_dir)).findings
+    return deliveries.findings_in(deliveries.read_all_records(read_delivery_files(spark, data_dir)))
 
 
 def land_extracts(spark: SparkSession, extracts: Mapping[str, str], data_dir: str) -> DataFrame:
-    """Create the six landed tables from full extracts, given as a folder per batch.
+    """Add full extracts, given as a folder per batch, to the six landed tables.
 
     A folder holds ``application_metadata.csv``, ``loan_details.xlsx`` and so on, each a file or
-    a folder of parts. Faulty records go to ``quarantine/<source>``. Returns the counts of both.
-    Landed tables are raw data, so existing ones are never replaced.
+    a folder of parts. Faulty records go to ``quarantine``. Returns the counts of both. A landing is
+    named after its batch and records, so the same extract never lands twice and a stopped run is
+    mended by starting it again.
     """
-    counts = side_by_side(
-        spark, *(partial(_land, spark, extracts, data_dir, source) for source in SOURCES)
+    steps = (
+        partial(_land, spark, batch, folder, data_dir, source)
+        for batch, folder in extracts.items()
+        for source in SOURCES
     )
-    return reduce(DataFrame.union, counts)
+    return reduce(DataFrame.union, side_by_side(spark, *steps))
 
 
 def _ingest(
@@ -117,19 +123,19 @@ def _ingest(
     return deliveries.accepted_rows(write_table(records, f"{folder}/records", "outcome"), source)
 
 
-def _land(
-    spark: SparkSession, extracts: Mapping[str, str], data_dir: str, source: Source
-) -> DataFrame:
-    scans = []
-    for batch, folder in extracts.items():
-        path = f"{folder}/{source.name}.{source.file_format}"
-        scanned = scan_source(spark, path, with_found_columns(spark, path, source))
-        scans.append(scanned.withColumns({BATCH: F.lit(batch), "received_at": F.localtimestamp()}))
-    records = checkpoint(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans))
+def _land(spark: SparkSession, batch: str, folder: str, data_dir: str, source: Source) -> DataFrame:
+    path = f"{folder}/{source.name}.{source.file_format}"
+    found = with_found_columns(spark, path, source)
+    arrival = {BATCH: F.lit(batch), "received_at": F.localtimestamp()}
+    records = checkpoint(scan_source(spark, path, found).withColumns(arrival))
+    content = f"to_json(struct({', '.join(map(quoted, sorted(found.columns)))}, {RECORD_FAULT}))"
+    checksum, total, faulty = records.selectExpr(
+        f"sum(CAST(xxhash64({content}) AS decimal(28)))", "count(*)", f"count({RECORD_FAULT})"
+    ).first()
+    landing = "extract-" + hashlib.sha256(f"{batch} {checksum} {total}".encode()).hexdigest()[:24]
     sound = F.col(RECORD_FAULT).isNull()
-    landed = records.where(sound).drop("file_name", RECORD_FAULT, RECORD_TEXT)
-    landed.write.parquet(table_path(data_dir, source.name))
-    records.where(~sound).write.parquet(f"{data_dir}/quarantine/{source.name}")
-    return records.groupBy(F.lit(source.name).alias("source_name"), BATCH).agg(
-        F.count_if(sound).alias("rows_read"), F.count_if(~sound).alias("rows_quarantined")
-    )
+    land(records.where(~sound), f"{data_dir}/quarantine", source.name, landing)
+    rows = records.where(sound).drop("file_name", RECORD_FAULT, RECORD_TEXT)
+    land(rows, data_dir, source.name, landing)
+    schema = f"source_name string, {BATCH} string, rows_read bigint, rows_quarantined bigint"
+    return small_table(spark, [(source.name, batch, total - faulty, faulty)], schema)

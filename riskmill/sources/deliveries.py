@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from riskmill.functions.text import is_blank_sql
 from riskmill.operators.columns import nan_to_null, replace_columns
-from riskmill.runtime import broadcast_if_small, checkpoint, side_by_side
+from riskmill.runtime import broadcast_if_small, checkpoint, side_by_side, stage
 from riskmill.schema import (
     APPLICATIONS,
     DELIVERY,
@@ -123,25 +123,44 @@ def validate(files: DataFrame, all_records: SourceTables) -> DataFrame:
     )
 
 
+def read_all_records(files: DataFrame) -> SourceTables:
+    """``read_records`` for all six sources, from one scan of the files' bytes.
+
+    Sources that lie mixed in the table are stored apart first, so each parser reads only its own.
+    """
+    if not all("/source_name=" in file for file in files.inputFiles() or [""]):
+        known = files.where(F.col("source_name").isin([source.name for source in SOURCES]))
+        files = stage(known.select(*_FILE_COLUMNS, "file_bytes"), partition_by="source_name")
+    plans = side_by_side(files.sparkSession, *(partial(read_records, files, s) for s in SOURCES))
+    return {source.name: plan for source, plan in zip(SOURCES, plans)}
+
+
+def findings_in(all_records: SourceTables) -> DataFrame:
+    """Every quarantined record and unreadable file, with its place, text and reason."""
+    # A filter would be pushed below the parsing and repeat all of it; a generator stays above.
+    only_faulty = "explode(array_compact(array(reason))) AS reason"
+    columns = [only_faulty if name == "reason" else name for name in _FINDING_COLUMNS]
+    return reduce(DataFrame.union, (table.selectExpr(*columns) for table in all_records.values()))
+
+
+def stored_records(all_records: SourceTables) -> SourceTables:
+    """Decode the files now, for results that are read more than once."""
+    spark = all_records[APPLICATIONS.name].sparkSession
+    stored = side_by_side(spark, *(partial(checkpoint, table) for table in all_records.values()))
+    return dict(zip(all_records, stored))
+
+
 def open_deliveries(files: DataFrame) -> OpenedDeliveries:
     """Decode every file once and sort out what may enter the master."""
-    stored = side_by_side(
-        files.sparkSession, *(partial(_stored_records, files, source) for source in SOURCES)
-    )
-    all_records = {source.name: table for source, table in zip(SOURCES, stored)}
+    all_records = stored_records(read_all_records(files))
     validation = checkpoint(validate(files, all_records))
-    sources = {source.name: accepted_rows(all_records[source.name], source) for source in SOURCES}
-    # Every master row stems from an application, so it is enough to hold those back.
     sound = validation.where(F.col("accepted") & (F.col("source_name") == APPLICATIONS.name))
-    sources[APPLICATIONS.name] = sources[APPLICATIONS.name].join(
-        broadcast_if_small(sound.select(DELIVERY)), DELIVERY, "left_semi"
-    )
-    findings = reduce(DataFrame.union, (table.selectExpr(*_FINDING_COLUMNS) for table in stored))
-    return OpenedDeliveries(sources, validation, findings.where("reason IS NOT NULL"))
-
-
-def _stored_records(files: DataFrame, source: Source) -> DataFrame:
-    return checkpoint(read_records(files, source))
+    sound = broadcast_if_small(sound.select(DELIVERY))
+    sources = {
+        source.name: accepted_rows(all_records[source.name], source).join(sound, DELIVERY, "semi")
+        for source in SOURCES
+    }
+    return OpenedDeliveries(sources, validation, findings_in(all_records))
 
 
 def _parse_csv(files: DataFrame, source: Source) -> DataFrame:

@@ -31,9 +31,18 @@ def write_table(table: DataFrame, folder: str, partition_by: str | None = None)
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
-def write_csv(table: DataFrame, folder: str, partition_by: str | None = None) -> None:
-    """Export ``table`` as a folder of CSV parts, which in name order keep the table's order."""
-    writer = table.write.options(**_CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_CSV_FILE)
+def write_csv(
+    table: DataFrame, folder: str, partition_by: str | None = None, keep_others: bool = False
+) -> None:
+    """Export ``table`` as a folder of CSV parts, which in name order keep the table's order.
+
+    With ``keep_others``, only the partitions that the table has are replaced.
+    """
+    writer = table.write.options(
+        **_CSV_DIALECT,
+        maxRecordsPerFile=_ROWS_PER_CSV_FILE,
+        partitionOverwriteMode="dynamic" if keep_others else "static",
+    )
     writer.save(folder, format="csv", mode="overwrite", partitionBy=partition_by)
 
 
@@ -44,10 +53,13 @@ def read_csv_export(spark: SparkSession, folder: str, schema: StructType | str)
     return spark.read.options(**options, mode="FAILFAST").schema(schema).csv(folder)
 
 
-def export_decisions(scores: DataFrame, folder: str, per: str | None = None) -> DataFrame:
+def export_decisions(
+    scores: DataFrame, folder: str, per: str | None = None, keep_others: bool = False
+) -> DataFrame:
     """Write the short ``predictions`` and the full ``decisions`` CSV, ascending by customer.
 
-    With ``per``, each value of that column gets a folder of its own. Returns the decisions.
+    With ``per``, each value of that column gets a folder of its own, and ``keep_others`` spares
+    the folders of other values. Returns the decisions.
     """
     groups = [per] if per else []
     order = [*groups, "customer_id"]
@@ -56,10 +68,11 @@ def export_decisions(scores: DataFrame, folder: str, per: str | None = None) ->
     decisions = decide(checkpoint(rows.orderBy(*order, "_origin").drop("_origin")))
     ordered = decisions.sortWithinPartitions(*order)
     headed = ordered.withColumnRenamed("predicted_default", "default")
+    short = headed.select(*order, "prob", "default")
     side_by_side(
         scores.sparkSession,
-        lambda: write_csv(headed.select(*order, "prob", "default"), f"{folder}/predictions", per),
-        lambda: write_csv(headed, f"{folder}/decisions", per),
+        lambda: write_csv(short, f"{folder}/predictions", per, keep_others),
+        lambda: write_csv(headed, f"{folder}/decisions", per, keep_others),
     )
     return decisions
 

@@ -6,13 +6,16 @@ in those formats should come in parts. The record rules are those of delivered f
 that cannot be read at all fails the scan: an extract with a part missing is of no use.
 """
 
+import re
 from dataclasses import replace
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmill.functions.text import is_blank_sql
-from riskmill.operators.columns import nan_to_null, trim_headers
+from riskmill.operators.columns import nan_to_null, small_table, trim_headers
 from riskmill.schema import LANDING_COLUMNS, Source, ddl, quoted, require_columns
 from riskmill.sources import records, text_formats
 from riskmill.sources.deliveries import XML_ROW_TAG, parse_files, workbook_columns
@@ -42,12 +45,12 @@ def with_found_columns(spark: SparkSession, path: str, source: Source) -> Source
         case "parquet":
             found = dict(spark.read.parquet(path, mergeSchema=True).dtypes)
         case "csv":
-            found = dict(spark.read.options(**_CSV_OPTIONS).csv(path).dtypes)
+            found = {name: "string" for header, _ in _by_header(spark, path) for name in header}
         case "jsonl":
             keys = "posexplode(json_object_keys(value)) AS (record_index, name)"
             found = _text_columns(spark.read.text(path).selectExpr(keys))
         case "xlsx":
-            found = _text_columns(workbook_columns(_whole_files(spark, path)))
+            found = _text_columns(workbook_columns(whole_files(spark, path)))
         case _:
             found = {}
     known = {*source.columns, *source.file_headers, *LANDING_COLUMNS}
@@ -55,6 +58,16 @@ def with_found_columns(spark: SparkSession, path: str, source: Source) -> Source
     return replace(source, columns={**source.columns, **further})
 
 
+def whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` and ``file_bytes`` of each file at a path, including the empty ones."""
+    files = spark.read.load(path, format="binaryFile")
+    # Spark lists an empty file but never reads it.
+    listed = (re.sub("^file:/+", "file:/", unquote(file)) for file in files.inputFiles())
+    empty = small_table(spark, zip(listed), "path string").join(files, "path", "left_anti")
+    with_bytes = files.select("path", "content").union(empty.select("path", F.lit(b"")))
+    return with_bytes.toDF("file_name", "file_bytes")
+
+
 def _text_columns(names: DataFrame) -> dict[str, str]:
     first_places = names.groupBy("name").agg(F.min("record_index").alias("place"))
     found = first_places.orderBy("place", "name").take(_MOST_COLUMNS + 1)
@@ -63,19 +76,40 @@ def _text_columns(names: DataFrame) -> dict[str, str]:
     return {row.name: "string" for row in found}
 
 
-def _whole_files(spark: SparkSession, path: str) -> DataFrame:
-    files = spark.read.load(path, format="binaryFile")
-    return files.selectExpr("path AS file_name", "content AS file_bytes")
+def _by_header(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
+    """Each CSV header with its files. Spark's own listing holds as many paths as are fetched."""
+    groups = (
+        spark.read.text(path)
+        .where("_metadata.file_block_start = 0 AND value != ''")
+        .selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS line")
+        .groupBy("file")
+        .agg(F.min_by("value", "line").alias("header"))
+        .groupBy("header")
+        .agg(F.collect_list("file").alias("files"))
+        .collect()
+    )
+    patterns = [
+        [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in group.files]
+        for group in sorted(groups)
+    ]
+    reader = spark.read.options(**_CSV_OPTIONS).option("multiLine", False)
+    return [(reader.csv(files[0]).columns, files) for files in patterns or [[path]]]
 
 
 def _scan_csv(spark: SparkSession, path: str, source: Source) -> DataFrame:
-    """All files must have the same header."""
-    header = spark.read.options(**_CSV_OPTIONS).csv(path).columns
+    """Spark's reader imposes one header on all files, so each header gets a scan of its own."""
+    scans = (_scan_csv_files(spark, *group, source) for group in _by_header(spark, path))
+    return reduce(DataFrame.union, scans)
+
+
+def _scan_csv_files(
+    spark: SparkSession, header: list[str], files: list[str], source: Source
+) -> DataFrame:
     # Without pruning, the reader notices surplus fields whichever columns a query goes on to use.
     raw = (
         spark.read.options(**_CSV_OPTIONS, columnNameOfCorruptRecord=_DAMAGED, columnPruning=False)
         .schema(ddl(dict.fromkeys([*header, _DAMAGED], "string")))
-        .csv(path)
+        .csv(files)
     )
     line = rf"btrim({_DAMAGED}, '\r\n')"
     fault = text_formats.csv_fault_sql(line, text_formats.csv_fields_sql(line), str(len(header)))
@@ -123,7 +157,7 @@ def _require_closed_roots(spark: SparkSession, path: str, inner_tags: list[str])
 
 def _scan_workbooks(spark: SparkSession, path: str, source: Source) -> DataFrame:
     """One task per workbook, which the format limits to about a million rows."""
-    return parse_files(_whole_files(spark, path), source).where(
+    return parse_files(whole_files(spark, path), source).where(
         "IF(file_fault IS NULL, record_index IS NOT NULL,"
         " raise_error(concat('Cannot read ', file_name, ': ', file_fault)))"
     )

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from riskmill.functions.money import STRICT
 from riskmill.functions.text import (
     cast_matching_sql,
+    figure_reading_sql,
     for_each_sql,
     is_blank_sql,
     is_unreadable_sql,
     number_sql,
-    reading_sql,
 )
 from riskmill.operators.columns import replace_columns
 from riskmill.schema import Source, literal, quoted
@@ -50,7 +50,7 @@ def convert_cells(cells: DataFrame, source: Source) -> DataFrame:
     for kind in dict.fromkeys(source.columns.values()):
         names = [name for name in source.columns if source.columns[name] == kind]
         if kind == "double":
-            readings = for_each_sql(list(map(quoted, names)), reading_sql)
+            readings = for_each_sql(list(map(quoted, names)), figure_reading_sql)
             cells = _with_readings(cells, names, readings, "a number")
         elif kind != "string":
             cells = _with_casts(cells, names, kind)

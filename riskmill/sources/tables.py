@@ -1,5 +1,9 @@
-"""The landed tables: one Parquet file or folder named ``<table>.parquet`` in a data folder."""
+"""The landed tables: one Parquet file or folder named ``<table>.parquet`` in a data folder.
 
+A table that grows has one subfolder per landing.
+"""
+
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
@@ -7,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmill.operators.columns import trim_headers
-from riskmill.runtime import side_by_side
+from riskmill.runtime import is_file, matching_paths, rename, side_by_side
 from riskmill.schema import (
     BATCH,
     DELIVERY_FILES,
@@ -19,6 +23,8 @@ from riskmill.schema import (
     SourceTables,
 )
 
+LANDING = "landing"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where table ``name`` is stored."""
@@ -29,7 +35,7 @@ def read_source(
     spark: SparkSession, data_dir: str, source: Source, batches: Sequence[str] = ()
 ) -> DataFrame:
     """The raw rows of a source with the columns it was stored with; all batches unless named."""
-    table = trim_headers(spark.read.parquet(table_path(data_dir, source.name)))
+    table = trim_headers(read_landed(spark, data_dir, source.name).drop(LANDING))
     return table.where(F.col(BATCH).isin(*batches)) if batches else table
 
 
@@ -59,4 +65,36 @@ def stream_table(
     if files_per_increment is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_increment)
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    single = is_file(spark, table_path(data_dir, name))
+    stream = reader.parquet(table_path(data_dir, "{" + name + "}" if single else name))
+    return stream.drop(LANDING)
+
+
+def landings(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The names of a table's landings, in ascending order."""
+    folders = matching_paths(spark, f"{table_path(data_dir, name)}/{LANDING}=*")
+    return [folder.rpartition("=")[2] for folder in folders]
+
+
+def land(rows: DataFrame, data_dir: str, name: str, landing: str) -> None:
+    """Add rows to a table under the name of a landing, unless the table has that landing already.
+
+    The rows are written aside and renamed into place, so readers and streams see all or none of
+    them, and nothing that has landed is ever replaced.
+    """
+    spark, table = rows.sparkSession, table_path(data_dir, name)
+    landed = landings(spark, data_dir, name)
+    if not landed and (is_file(spark, table) or matching_paths(spark, f"{table}/[!._]*")):
+        raise ValueError(f"{table} was not made by landing, so nothing can be added to it")
+    if landing not in landed:
+        draft = f"{data_dir}/_drafts/{uuid.uuid4().hex}"
+        rows.write.parquet(draft)
+        rename(spark, draft, f"{table}/{LANDING}={landing}")
+
+
+def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with the columns of all its landings, which one file from each is enough to tell."""
+    table, reader = table_path(data_dir, name), spark.read
+    if first_files := matching_paths(spark, f"{table}/{LANDING}=*/part-00000-*"):
+        reader = reader.schema(spark.read.parquet(*first_files, mergeSchema=True).schema)
+    return reader.parquet(table)

@@ -1,5 +1,7 @@
 """CSV and JSON Lines records, split and parsed with Spark's own string and JSON functions."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +14,12 @@ from riskmill.sources.records import (
 )
 
 # A CSV field is any number of quoted runs (a doubled quote just starts the next) and then plain
-# text. The quantifiers are possessive, so matching takes linear time and no stack.
-_FIELD = r'(?:"[^"]*+"?+)*+[^,\r\n]*+'
-_SOUND_FIELD = r'(?:(?:"[^"]*+")++|(?!")[^,\r\n]*+)'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+# text, in which a lone CR is ordinary. The quantifiers are possessive, so matching takes linear
+# time and no stack.
+_PLAIN = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
+_FIELD = rf'(?:"[^"]*+"?+)*+{_PLAIN}'
+_SOUND_FIELD = rf'(?:(?:"[^"]*+")++|(?!"){_PLAIN})'
+_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _SOUND_RECORD = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -73,13 +77,15 @@ def parse_json_records(lines: DataFrame, source: Source) -> DataFrame:
     Money is declared as text, which takes a JSON number as well as a string.
     """
     # The JSON reader stops after the first value, so only an envelope exposes what follows it.
-    envelope = F.concat(F.lit('{"objects": ['), F.col(RECORD_TEXT), F.lit('], "closed": true}'))
-    schema = f"objects array<struct<{ddl(source.columns)}>>, closed boolean, damage string"
+    # A line cannot close the envelope and pass for whole, because it cannot know the seal.
+    seal = f"seal_{uuid.uuid4().hex}"
+    envelope = F.concat(F.lit(f'{{"{seal}": ['), RECORD_TEXT, F.lit(f', {{"{seal}": true}}]}}'))
+    schema = f"{seal} array<struct<{ddl(source.columns)}, {seal} boolean>>, damage string"
+    record, closing = (f"get(_json.{seal}, {index})" for index in range(2))
     options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "damage"}
     fault = f"""
         CASE WHEN {RECORD_TEXT} IS NULL THEN NULL
-             WHEN _json.closed AND _json.damage IS NULL AND size(_json.objects) = 1
-                  AND get(_json.objects, 0) IS NOT NULL THEN NULL
+             WHEN {closing}.{seal} AND _json.damage IS NULL AND {record} IS NOT NULL THEN NULL
              WHEN json_object_keys({RECORD_TEXT}) IS NULL THEN 'not a complete JSON object'
              ELSE 'not one JSON object with the declared types' END"""
     return (
@@ -87,7 +93,7 @@ def parse_json_records(lines: DataFrame, source: Source) -> DataFrame:
         .selectExpr(
             "*",
             f"{fault} AS {RECORD_FAULT}",
-            *(f"get(_json.objects, 0).{quoted(name)} AS {quoted(name)}" for name in source.columns),
+            *(f"{record}.{quoted(name)} AS {quoted(name)}" for name in source.columns),
         )
         .drop("_json")
     )

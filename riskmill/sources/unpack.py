@@ -128,6 +128,8 @@ def _first_sheet_rows(book: zipfile.ZipFile) -> Iterator[SheetRow]:
                 cells[column] = ("".join(_rich_text(item, space) for item in cell), False)
             elif value and kind == "n":
                 cells[column] = (_number_text(value), True)
+            elif value and kind == "b":
+                cells[column] = ("TRUE" if value == "1" else "FALSE", False)
             elif value:
                 cells[column] = (shared[int(value)] if kind == "s" else value, False)
         yield cells

@@ -208,6 +208,12 @@ def test_csv_types(spark):
     ]
 
 
+def test_csv_knows_only_its_own_null_tokens_and_line_ends(spark):
+    text = "cust_id,employment_length,education\n1,NAN,a\n1, nan ,a\n2,nan,a\r\n3,1.5,x\ry\n"
+    shown = ["cust_id", "employment_length", "education"]
+    assert read(spark, DEMOGRAPHICS, shown, text) == [[BAD, BAD, (2, None, "a"), (3, 1.5, "x\ry")]]
+
+
 def test_unreadable_csv_files(spark):
     contents = ["", "\n\n", "age\n30", "CUST_ID\n1", b"cust_id,education\n1,\xff", "cust_id"]
     assert read(spark, DEMOGRAPHICS, [], *contents) == [*[UNREADABLE] * 5, NO_RECORDS]
@@ -223,6 +229,9 @@ def test_json_lines(spark):
         '{"cust_num": 1} {"cust_num": 2}': BAD,
         '{"cust_num": 1}, {"cust_num": 2}': BAD,
         '{"cust_num": 1}]}': BAD,
+        '{"cust_num":1}], "x":[': BAD,
+        '{"cust_num":1}], "x":[0': BAD,
+        '{"cust_num":1}, {}]}': BAD,
         '[{"cust_num": 1}]': BAD,
         "{'cust_num': 1}": BAD,
         "null": BAD,
@@ -260,6 +269,7 @@ def test_xml(spark):
         customer("<id/><state/>"): BAD,
         customer("<id>6</id><state/>", index=""): BAD,
         customer("<id>7</id><state/>", index="tbd"): BAD,
+        customer("<id>7</id><state/>", index="nan"): BAD,
     }
     whole = f"<all>{''.join(records)}<old>{customer('<id>8</id><state/>')}</old></all>"
     shown = ["id", "state", "housing_price_index"]
@@ -284,6 +294,8 @@ def test_workbooks(spark):
         ([5, "1"], BAD),
         ([5, 1, None, 4.5], BAD),
         ('<c r="B9" t="b"><v>1</v></c>', BAD),
+        ('<c r="A10" t="b"><v>1</v></c>', BAD),
+        ('<c r="E11" t="b"><v>0</v></c>', (None, None, None, "FALSE")),
     ]
     whole = files.workbook([header, [], *(row for row, _ in rows)], shared)
     shown = ["customer_id", "loan_amount", "loan_term", "loan_use"]

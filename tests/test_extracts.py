@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from riskmill import cli
-from riskmill.plans import cleaning, cleaning_sql, portfolio_sql
+from riskmill.plans import cleaning, cleaning_sql, portfolio_sql, scoring
 from riskmill.schema import (
     APPLICATIONS,
     CREDIT_HISTORY,
@@ -17,8 +17,10 @@ from riskmill.schema import (
     SOURCES,
 )
 from riskmill.sources.files import scan_source, with_found_columns
+from riskmill.sources.tables import land, read_landed
+from riskmill.streaming.assembly import stream_application_assembly
 from tests import files, lender
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
 
 
 def scan(spark, tmp_path, source, content, *shown):
@@ -29,7 +31,7 @@ def scan(spark, tmp_path, source, content, *shown):
     return [fault or tuple(values) for fault, *values in rows]
 
 
-def test_extracts_in_five_formats_land_and_feed_a_job(spark, tiny_dir, tmp_path):
+def test_extracts_land_once_batch_after_batch_and_feed_jobs(spark, tiny_dir, bundle_dir, tmp_path):
     tables = lender.read_tables(tiny_dir)
     for batch in ("train", "score"):
         (tmp_path / batch).mkdir()
@@ -38,6 +40,7 @@ def test_extracts_in_five_formats_land_and_feed_a_job(spark, tiny_dir, tmp_path)
             (tmp_path / batch / f"{source.name}.{source.file_format}").write_bytes(content)
     landed, output = f"{tmp_path}/landed", f"{tmp_path}/output"
 
+    cli.main(["land", f"train={tmp_path}/train", "--data", landed])
     cli.main(["land", f"train={tmp_path}/train", f"score={tmp_path}/score", "--data", landed])
     cli.main(["run", "class_balance", "--data", landed, "--output", output])
 
@@ -50,9 +53,32 @@ def test_extracts_in_five_formats_land_and_feed_a_job(spark, tiny_dir, tmp_path)
     sent = lender.write_tables(tmp_path / "sent", tables)
     assert_matches_sql(spark.read.parquet(f"{output}/result"), portfolio_sql.CLASS_BALANCE, sent)
     assert_matches_sql(cleaning.customer_master(spark, landed), cleaning_sql.CUSTOMER_MASTER, sent)
-
-    with pytest.raises(PySparkException, match="already exists"):
-        cli.main(["land", f"score={tmp_path}/score", "--data", landed])
+    for job in (
+        lambda folder: scoring.score_and_decide(spark, folder, bundle_dir=bundle_dir),
+        lambda folder: stream_application_assembly(spark, folder).select("customer_ref", "awaited"),
+    ):
+        assert_same_rows(job(landed).collect(), job(sent).collect())
+
+
+def test_landings_may_differ_in_columns_and_never_touch_other_tables(spark, tmp_path):
+    for landing, columns in [("a", ["id"]), ("b", ["id", "'x' AS note"]), ("b", ["id + 1 AS id"])]:
+        land(spark.range(1).selectExpr(*columns), tmp_path, "numbers", landing)
+    assert read_landed(spark, tmp_path, "numbers").sort("landing").collect() == [
+        (0, None, "a"),
+        (0, "x", "b"),
+    ]
+    spark.range(1).write.parquet(f"{tmp_path}/foreign.parquet")
+    with pytest.raises(ValueError, match="not made by landing"):
+        land(spark.range(1), tmp_path, "foreign", "a")
+
+
+def test_csv_parts_may_have_their_columns_in_any_order(spark, tmp_path):
+    parts = ["cust_id,age\n1,30", "\nage,cust_id,desk\n40,2,x", "cust_id,age\n3,50"]
+    for name, text in zip(["a", "b [2] 5%", "c"], parts):
+        (tmp_path / f"{name}.csv").write_text(text)
+    found = with_found_columns(spark, str(tmp_path), DEMOGRAPHICS)
+    rows = scan_source(spark, str(tmp_path), found).select("cust_id", "age", "desk", "record_fault")
+    assert sorted(rows.collect()) == [(1, 30, None, None), (2, 40, "x", None), (3, 50, None, None)]
 
 
 def test_csv_extract_pads_short_records_and_flags_long_ones(spark, tmp_path):

@@ -9,8 +9,8 @@ import pytest
 from riskmill import runtime
 from riskmill.plans import cleaning, portfolio, quality, scorecards
 from riskmill.schema import APPLICATIONS, FINANCIALS
+from riskmill.sources import deliveries
 from riskmill.sources.database import Database
-from riskmill.sources.deliveries import read_records
 from riskmill.sources.tables import read_delivery_files
 from tests.support import physical_plan, settings
 
@@ -60,10 +60,23 @@ def test_previews_are_cut_before_their_shuffle(spark, tiny_dir):
 
 @pytest.mark.parametrize("source", [APPLICATIONS, FINANCIALS], ids=["csv", "jsonl"])
 def test_text_files_are_read_without_python_or_a_shuffle(spark, tiny_dir, source):
-    plan = physical_plan(read_records(read_delivery_files(spark, tiny_dir), source))
+    plan = physical_plan(deliveries.read_records(read_delivery_files(spark, tiny_dir), source))
     assert not re.search("Python|Arrow|Exchange", plan)
 
 
+def test_delivered_bytes_are_scanned_only_once(spark, tiny_dir, large_tables, monkeypatch):
+    plans = []
+
+    def noted_stage(table, **options):
+        plans.append(physical_plan(table))
+        return runtime.stage(table, **options)
+
+    monkeypatch.setattr(deliveries, "stage", noted_stage)
+    files = read_delivery_files(spark, tiny_dir)
+    plans.append(physical_plan(deliveries.validate(files, deliveries.read_all_records(files))))
+    assert len(re.findall(r"FileScan .*file_bytes.*delivery_files", "\n".join(plans))) == 1
+
+
 def test_only_a_table_that_measures_small_is_broadcast(spark):
     narrow, wide = spark.range(1000), spark.range(1000).selectExpr("repeat(string(id), 20000)")
     assert runtime.broadcast_if_small(narrow) is not narrow
