@@ -47,20 +47,22 @@ class Database:
         return cls(f"jdbc:derby:{folder};create=true")
 
     def replace_table(self, name: str, rows: DataFrame) -> None:
-        """Make table ``name`` hold exactly ``rows``.
+        """Make table ``name`` hold exactly the stored ``rows``, or leave it as it was.
 
-        Each task inserts in one transaction. An executor that is lost between its commit and its
-        report has its rows inserted again, so the load is counted, and repeated if it is off.
+        The rows go into a staging table, which takes the place of the old one once it is whole.
+        An executor that is lost between its commit and its report has its rows inserted again, so
+        the load is counted, and repeated if it is off.
         """
-        expected = rows.count()
+        spark, staging, expected = rows.sparkSession, f"{name}_staging", rows.count()
         writer = rows.write.format("jdbc").mode("overwrite")
         writer = writer.options(numPartitions=self.connections, batchsize=10_000)
         for _ in range(_LOAD_ATTEMPTS):
-            writer.save(url=self.url, dbtable=name, **self.options)
-            (loaded,) = self._ask(rows.sparkSession, f"SELECT COUNT(*) n FROM {name}")
+            writer.save(url=self.url, dbtable=staging, **self.options)
+            (loaded,) = self._ask(spark, f"SELECT COUNT(*) n FROM {staging}")
             if loaded == expected:
+                self._swap_in(spark, staging, name)
                 return
-        raise RuntimeError(f"Table {name} holds {loaded} rows instead of {expected}")
+        raise RuntimeError(f"Table {staging} holds {loaded} rows instead of {expected}")
 
     def read_table(self, spark: SparkSession, name: str, split_by: str) -> DataFrame:
         """Read a table over several connections, by ranges of the whole-number ``split_by``."""
@@ -77,6 +79,25 @@ class Database:
             numPartitions=self.connections,
         )
 
+    def _swap_in(self, spark: SparkSession, staging: str, name: str) -> None:
+        """Drop and rename in one transaction, for which Spark's writer has no means."""
+        # With an empty table in place of an absent one, the first load is like any other.
+        nothing = self._reader(spark).load(dbtable=staging).limit(0)
+        nothing.write.save(format="jdbc", mode="ignore", url=self.url, dbtable=name, **self.options)
+        is_derby, bare_name = self.url.startswith("jdbc:derby:"), name.rpartition(".")[2]
+        rename = f"RENAME TABLE {staging}" if is_derby else f"ALTER TABLE {staging} RENAME"
+        properties = spark._jvm.java.util.Properties()
+        properties.putAll(dict(self.options))
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            for statement in (f"DROP TABLE {name}", f"{rename} TO {bare_name}"):
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
     def _ask(self, spark: SparkSession, query: str) -> Row:
         """The one row of a query that the database answers itself."""
         return self._reader(spark).load(query=query).first()

@@ -3,6 +3,8 @@
 from datetime import datetime
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 from riskmill.operators.columns import small_table
@@ -99,16 +101,25 @@ def test_a_load_in_which_a_task_committed_twice_is_repeated(spark, tmp_path, mon
 
     def save_with_one_repeated_task(writer, **options):
         save(writer, **options)
-        attempts.append(options)
+        attempts.append(options["dbtable"])
         if len(attempts) == 1:
             rows.limit(5).write.jdbc(options["url"], options["dbtable"], "append")
 
     monkeypatch.setattr(DataFrameWriter, "save", save_with_one_repeated_task)
     target.replace_table("numbers", rows)
-    assert len(attempts) == 2
+    assert attempts.count("numbers_staging") == 2
     assert_same_rows(target.read_table(spark, "numbers", "id").collect(), rows.collect())
 
 
+def test_a_load_that_stops_midway_leaves_the_old_table_whole(spark, tmp_path):
+    target = Database.embedded(spark, f"{tmp_path}/database")
+    target.replace_table("numbers", spark.range(20))
+    failing = spark.range(100, 200).selectExpr("IF(id < 199, id, raise_error('stopped')) AS id")
+    with pytest.raises(PySparkException, match="stopped"):
+        target.replace_table("numbers", failing)
+    assert_same_rows(target.read_table(spark, "numbers", "id").collect(), zip(range(20)))
+
+
 def test_the_connection_comes_from_settings_and_is_never_printed(spark):
     # A made-up address and password; nothing connects to them.
     given = {"url": "jdbc:postgresql://db.example/loans", "password": "made-up", "connections": "3"}
