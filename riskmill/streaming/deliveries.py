@@ -1,37 +1,30 @@
 """Scoring each branch delivery as soon as its last file has arrived."""
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from riskmill.models.bundle import ModelBundle
 from riskmill.models.candidates import CANDIDATES, Candidate
 from riskmill.operators.decisions import decide
 from riskmill.operators.master import build_master
-from riskmill.plans.training import train_and_store
-from riskmill.runtime import output_folder, side_by_side
+from riskmill.plans.training import kept_or_trained
+from riskmill.runtime import broadcast_if_small, output_folder, side_by_side
 from riskmill.schema import (
     CUSTOMER,
     DELIVERY,
     DELIVERY_FILES,
     DELIVERY_FILES_SCHEMA,
-    FEATURES,
     SOURCES,
     SourceTables,
 )
 from riskmill.sources.deliveries import open_deliveries
 from riskmill.sources.exports import write_table
-from riskmill.sources.tables import stream_table
-from riskmill.streaming import holding
+from riskmill.sources.tables import read_delivery_files, stream_table
 from riskmill.streaming.increments import IncrementalTable, run_available
 
-cloudpickle.register_pickle_by_value(holding)
-
 DECISIONS_SCHEMA = (
     "delivery_id bigint, customer_id bigint, prob double, predicted_default int, "
     "risk_category string, recommendation string"
@@ -48,58 +41,88 @@ def stream_delivery_scoring(
 ) -> DataFrame:
     """Decide on the applicants of every complete, sound delivery; return all decisions so far.
 
-    Beside the ``decisions`` it keeps, per increment, the ``released`` files (surplus ones marked),
-    their ``validation`` and the ``quarantine``. Without ``bundle_dir``, the first run trains a
-    model on the landed sources and later runs go on with it.
+    Beside the ``decisions`` it keeps every delivery's ``status``, the deliveries still ``waiting``
+    for a file and, per increment, the ``validation`` and the ``quarantine``. Without
+    ``bundle_dir``, the first run trains a model on the landed sources and later runs go on with it.
     """
     folder = output_folder(spark, output_dir, "stream_delivery_scoring")
-    if bundle_dir is None:
-        bundle_dir = f"{folder}/bundle"
-        if not ModelBundle.finished_versions(spark, bundle_dir):
-            train_and_store(spark, data_dir, folder, candidates)
-    bundle = ModelBundle.load(spark, bundle_dir)
+    bundle = kept_or_trained(spark, data_dir, folder, bundle_dir, candidates)
     decisions = IncrementalTable(spark, f"{folder}/decisions", StructType.fromDDL(DECISIONS_SCHEMA))
     files = stream_table(
         spark, data_dir, DELIVERY_FILES, DELIVERY_FILES_SCHEMA, files_per_increment
     )
-    store = partial(_score_increment, bundle, decisions, folder)
-    run_available(complete_deliveries(files), folder, "append", store)
+    changes = delivery_status(files)
+    status = IncrementalTable(spark, f"{folder}/status", changes.schema, (DELIVERY,))
+
+    def store(changed: DataFrame, number: int) -> None:
+        status.store(changed, number)
+        # The stream's own session has adaptive execution turned off; the caller's reads them back.
+        completed = _files_of(status.increment(number).where("just_completed"), data_dir)
+        if completed is not None:
+            _score_increment(bundle, decisions, folder, completed, number)
+
+    run_available(changes, folder, "update", store)
+    waiting = status.read().where("awaited != ''").select(DELIVERY, "awaited", "first_received_at")
+    write_table(waiting, f"{folder}/waiting")
     return decisions.read()
 
 
-def complete_deliveries(files: DataFrame) -> DataFrame:
-    """A stream in which each delivery's six files appear together, once, when the last arrives."""
+def delivery_status(files: DataFrame) -> DataFrame:
+    """A stream with a row for each delivery that has got a file, saying what is still ``awaited``.
+
+    The state only points at each source's first file, whose bytes stay in the table. Later files
+    for a source are ``surplus_files``. ``just_completed`` is true in exactly one micro-batch.
+    """
+    names = sorted(source.name for source in SOURCES)
+    firsts = (f"min(IF(source_name = '{name}', pointer, NULL)) AS {name}" for name in names)
+    awaited = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in names)
+    # Within a stream, the current time is that of the micro-batch.
+    pointer = "struct(current_timestamp() AS seen, file_id, _metadata.file_name AS part) AS pointer"
     return (
-        files.where(F.col("source_name").isin([source.name for source in SOURCES]))
-        .select(DELIVERY, *holding.FILE_COLUMNS)
+        files.selectExpr(DELIVERY, "source_name", "received_at", pointer)
         .groupBy(DELIVERY)
-        .applyInPandasWithState(
-            partial(holding.hold_until_complete, len(SOURCES)),
-            holding.RELEASED_SCHEMA,
-            holding.STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.NoTimeout,
+        .agg(
+            *map(F.expr, firsts),
+            F.expr("count(*) AS sent"),
+            F.expr("max(pointer.seen) AS now"),
+            F.expr("min(received_at) AS first_received_at"),
+        )
+        .selectExpr(
+            DELIVERY,
+            "first_received_at",
+            f"concat_ws(',', {awaited}) AS awaited",
+            f"array_compact(array({', '.join(names)})) AS files",
+            "sent - size(files) AS surplus_files",
+            "awaited = '' AND array_contains(files.seen, now) AS just_completed",
         )
     )
 
 
 def decide_deliveries(bundle: ModelBundle, sources: SourceTables) -> DataFrame:
     """Clean, join and score deliveries. Each uses its own medians, so none affects another."""
-    master = build_master(sources, FEATURES, within=[DELIVERY])
+    master = build_master(sources, bundle.recipe.inputs, within=[DELIVERY])
     scored = bundle.score_batch(master, by=[DELIVERY])
     return decide(scored.select(DELIVERY, F.col(CUSTOMER).alias("customer_id"), "prob"))
 
 
+def _files_of(status: DataFrame, data_dir: str) -> DataFrame | None:
+    """The files to which status rows point, from just the parts of the table that hold them.
+
+    The stream's own listing has at least as many paths as the names fetched here.
+    """
+    pointers = status.selectExpr("inline(files)").select("file_id", "part")
+    parts = pointers.agg(F.collect_set("part")).first()[0]
+    if not parts:
+        return None
+    part = F.col("_metadata.file_name")
+    files = read_delivery_files(status.sparkSession, data_dir).where(part.isin(parts))
+    return files.withColumn("part", part).join(broadcast_if_small(pointers), pointers.columns)
+
+
 def _score_increment(
-    bundle: ModelBundle, decisions: IncrementalTable, folder: str, released: DataFrame, number: int
+    bundle: ModelBundle, decisions: IncrementalTable, folder: str, files: DataFrame, number: int
 ) -> None:
     spark, part = decisions.spark, f"increment={number}"
-    write_table(released, f"{folder}/released/{part}")
-    # The stream's own session has adaptive execution turned off; the caller's reads them back.
-    files = spark.read.schema(released.schema).parquet(f"{folder}/released/{part}")
-    files = files.where("NOT surplus")
-    if files.isEmpty():
-        return
     opened = open_deliveries(files)
     side_by_side(
         spark,

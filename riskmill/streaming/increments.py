@@ -93,6 +93,11 @@ class IncrementalTable:
             rows = rows.groupBy(*self.key).agg(*(self.merge(name).alias(name) for name in values))
         return rows.select(*self.schema.names)
 
+    def increment(self, number: int) -> DataFrame:
+        """The rows that were stored as micro-batch ``number``."""
+        folder = f"{self.folder}/{self._name(number, 'changes')}"
+        return self.spark.read.schema(self.schema).parquet(folder)
+
     def _parts(self) -> list[str]:
         """The latest finished snapshot, if there is one, and the finished changes after it."""
         marks = matching_paths(self.spark, f"{self.folder}/*{_FINISHED}")

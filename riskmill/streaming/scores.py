@@ -1,5 +1,9 @@
 """Tables kept up to date from the stream of issued scores."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,23 +44,22 @@ def stream_daily_risk_counts(
     folder = output_folder(spark, output_dir, "stream_daily_risk_counts")
     events = _new_events(log)
     sums = IncrementalTable(spark, f"{folder}/table", _daily_sums(events).schema, _DAY_KEY, F.sum)
-    run_available(events, folder, "update", lambda new, n: sums.store(_daily_sums(new), n))
+    run_available(events, folder, "append", lambda new, n: sums.store(_daily_sums(new), n))
     mean_prob = F.try_divide("prob_sum", "prob_count").alias("mean_prob")
     return sums.read().select(*_DAY_KEY, "scores", "late_scores", mean_prob)
 
 
 def _new_events(log: DataFrame) -> DataFrame:
-    """Each event once, in the micro-batch that first brings it.
+    """Each event once, in the micro-batch that first brings it. The state is only the ids seen.
 
-    ``dropDuplicates`` would shuffle every copy of an event to one task, whereas an aggregate merges
-    them beforehand. Within a stream, the current time is that of the micro-batch.
+    All copies of an event meet in one task, so those that arrive together are merged beforehand.
     """
-    return (
-        log.withColumn("seen", F.current_timestamp())
-        .groupBy(*log.columns)
-        .agg(F.expr("min(seen) = max(seen) AS is_new"))
-        .where("is_new")
-    )
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["score_id"].to_numpy(), return_index=True)[1])
+
+    return log.mapInArrow(without_copies, log.schema).dropDuplicates(["score_id"])
 
 
 def _daily_sums(events: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Streams give the batch result however their input is cut, and resume after a stop."""
 
 import random
+from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,15 +22,30 @@ from tests.support import assert_matches_sql, assert_same_rows
 PIECES = 3
 
 
-def arrive(data_dir: str, landing: Path, *pieces: int) -> str:
-    """Add some pieces of each shuffled table to a landing folder."""
-    for name, table in lender.read_tables(data_dir).items():
-        order = random.Random(5).sample(range(table.num_rows), table.num_rows)
-        (landing / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        for piece in pieces:
-            rows = table.take(pa.array(order[piece::PIECES], pa.int64()))
-            pq.write_table(rows, landing / f"{name}.parquet" / f"piece-{piece}.parquet")
-    return str(landing)
+def partitions(rows: pa.Table, by: str) -> Iterator[tuple[str, pa.Table]]:
+    """The rows by value of a column, each part with the folder name that Spark would give it."""
+    for value in rows[by].unique().to_pylist():
+        escaped = value.replace("/", "%2F").replace("=", "%3D")
+        yield f"{by}={escaped}", rows.filter(pc.field(by) == value).drop_columns(by)
+
+
+@pytest.fixture(params=[False, True], ids=["flat", "partitioned"])
+def arrive(request):
+    """Adds some pieces of each shuffled table to a landing folder."""
+
+    def add_pieces(data_dir: str, landing: Path, *pieces: int, prefix: str = "piece") -> str:
+        for name, table in lender.read_tables(data_dir).items():
+            order = random.Random(5).sample(range(table.num_rows), table.num_rows)
+            by = next(n for n in ("batch", "source_name", "model_name") if n in table.column_names)
+            for piece in pieces:
+                rows = table.take(pa.array(order[piece::PIECES], pa.int64()))
+                for subfolder, part in partitions(rows, by) if request.param else [("", rows)]:
+                    folder = landing / f"{name}.parquet" / subfolder
+                    folder.mkdir(parents=True, exist_ok=True)
+                    pq.write_table(part, folder / f"{prefix}-{piece}.parquet")
+        return str(landing)
+
+    return add_pieces
 
 
 def run_and_stop_before_the_commit(monkeypatch, job):
@@ -54,11 +71,11 @@ def run_and_stop_before_the_commit(monkeypatch, job):
     ids=["decisions", "daily_counts", "assembly"],
 )
 def test_shuffled_cut_and_stopped_streams_end_right(
-    spark, awkward_dir, tmp_path, monkeypatch, job, sql
+    spark, awkward_dir, tmp_path, monkeypatch, arrive, job, sql
 ):
     def run(*pieces):
         landing = arrive(awkward_dir, tmp_path / "landing", *pieces)
-        return job(spark, landing, tmp_path / "output", files_per_increment=1)
+        return job(spark, landing, tmp_path / "output", files_per_increment=2)
 
     run(0)
     run_and_stop_before_the_commit(monkeypatch, lambda: run(1))
@@ -66,6 +83,13 @@ def test_shuffled_cut_and_stopped_streams_end_right(
     assert_matches_sql(run(), sql, awkward_dir)
 
 
+def test_daily_counts_remember_only_the_ids_of_events(spark, tiny_dir, tmp_path):
+    scores.stream_daily_risk_counts(spark, tiny_dir, tmp_path)
+    state = spark.read.format("statestore").load(f"{tmp_path}/checkpoint")
+    assert state.schema["key"].dataType.names == ["score_id"]
+    assert "prob" not in state.schema.simpleString()
+
+
 def test_snapshots_and_repeats_do_not_change_a_keyed_table(spark, tmp_path):
     batches = [small_table(spark, [(0, n), (n + 1, n)], "key int, value int") for n in range(3)]
     table = IncrementalTable(spark, str(tmp_path), batches[0].schema, ("key",), snapshot_every=2)
@@ -80,7 +104,7 @@ def test_snapshots_and_repeats_do_not_change_a_keyed_table(spark, tmp_path):
 
 
 def test_deliveries_are_scored_once_when_complete(
-    spark, sample_dir, trained, tmp_path, monkeypatch
+    spark, sample_dir, trained, tmp_path, monkeypatch, arrive
 ):
     selection, folder = trained
     landing, output = tmp_path / "landing", tmp_path / "output"
@@ -98,12 +122,18 @@ def test_deliveries_are_scored_once_when_complete(
 
     early = run(0, 1).collect()
     assert 0 < len(early) < len(at_once)
+    state = spark.read.format("statestore").load(f"{output}/checkpoint")
+    assert "binary" not in state.schema.simpleString()
     run_and_stop_before_the_commit(monkeypatch, lambda: run(2))
-    resent = lender.read_tables(sample_dir)["delivery_files"]
-    pq.write_table(resent, landing / "delivery_files.parquet" / "resent.parquet")
+    arrive(sample_dir, landing, *range(PIECES), prefix="resent")
     assert_same_rows(run().collect(), at_once)
 
-    assert spark.read.parquet(f"{output}/released").where("surplus").count() == resent.num_rows
+    last_status = spark.read.parquet(str(max((output / "status").iterdir()))).collect()
+    n_files = read_delivery_files(spark, sample_dir).count()
+    assert sum(row.surplus_files for row in last_status) == n_files
+    absent = opened.validation.where("file_status = 'absent'").select("delivery_id", "source_name")
+    waiting = spark.read.parquet(f"{output}/waiting").select("delivery_id", "awaited").collect()
+    assert waiting and sorted(waiting) == sorted(absent.collect())
     damaged = spark.read.parquet(f"{output}/validation").where("file_status = 'unreadable'")
     reported = spark.read.parquet(f"{output}/quarantine").where("outcome = 'unreadable_file'")
     assert damaged.count() == reported.count() > 0
