@@ -1,10 +1,12 @@
-"""The command line: list the jobs, land extracts as tables, and run a job."""
+"""The command line: list the jobs, land or export extracts, and run a job."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
 
 from riskmill.plans import (
+    audits,
+    batches,
     cleaning,
     database,
     features,
@@ -16,6 +18,7 @@ from riskmill.plans import (
     scoring,
     training,
 )
+from riskmill.schema import SOURCES
 from riskmill.session import build_session
 from riskmill.sources.exports import write_table
 from riskmill.streaming import assembly, deliveries, scores
@@ -62,6 +65,7 @@ JOBS = {
         features.approx_feature_quantiles,
         features.feature_drift,
         features.single_feature_auc,
+        features.feature_screening,
         scorecards.lending_decisions,
         scorecards.prediction_summary,
         scorecards.risk_distribution,
@@ -83,6 +87,9 @@ JOBS = {
         portfolio.model_swap_matrix,
         portfolio.risk_band_migration,
         portfolio.regional_risk_trend,
+        audits.point_in_time_inputs,
+        audits.fair_lending_audit,
+        audits.portfolio_stress_test,
         scores.stream_decision_upsert,
         scores.stream_daily_risk_counts,
         assembly.stream_application_assembly,
@@ -98,6 +105,8 @@ JOBS = {
         scoring.score_from_saved_bundle,
         scoring.score_labeled_portfolio,
         scoring.decision_reasons,
+        scoring.train_with_chosen_features,
+        batches.land_and_score_batches,
         full_run.train_score_report_run,
         deliveries.stream_delivery_scoring,
     )
@@ -120,6 +129,12 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--data", required=True, help="the folder for the landed tables")
     land.set_defaults(command=_land)
 
+    export = commands.add_parser("export", help="turn source files into master and feature CSVs")
+    for source in SOURCES:
+        export.add_argument(f"--{source.name}", required=True, help=f"{source.file_format} files")
+    export.add_argument("--output", required=True, help="the folder for the CSVs and the report")
+    export.set_defaults(command=_export)
+
     run = commands.add_parser("run", help="run a job, and store its result in OUTPUT/result")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="the folder of the landed tables")
@@ -145,6 +160,12 @@ def _land(options: argparse.Namespace) -> None:
     ingest.land_extracts(build_session(), dict(options.extracts), options.data).show(truncate=False)
 
 
+def _export(options: argparse.Namespace) -> None:
+    locations = {source.name: getattr(options, source.name) for source in SOURCES}
+    folders = (f"{options.output}/{name}" for name in ("master", "features", "report"))
+    batches.export_master(build_session(), locations, *folders)
+
+
 def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     parameters = inspect.signature(job).parameters

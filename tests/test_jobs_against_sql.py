@@ -5,6 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from riskmill.plans import (
+    audits,
+    audits_sql,
     cleaning,
     cleaning_sql,
     database,
@@ -67,6 +69,8 @@ SQL_OF_JOB = {
     portfolio.model_swap_matrix: portfolio_sql.MODEL_SWAP_MATRIX,
     portfolio.risk_band_migration: portfolio_sql.RISK_BAND_MIGRATION,
     portfolio.regional_risk_trend: portfolio_sql.REGIONAL_RISK_TREND,
+    audits.point_in_time_inputs: audits_sql.POINT_IN_TIME_INPUTS,
+    audits.fair_lending_audit: audits_sql.APPROVALS_BY_SEGMENT,
     scores.stream_decision_upsert: scores_sql.CURRENT_DECISIONS,
     scores.stream_daily_risk_counts: scores_sql.DAILY_RISK_COUNTS,
     assembly.stream_application_assembly: assembly_sql.APPLICATION_STATUS,

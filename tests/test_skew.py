@@ -3,11 +3,21 @@
 import pytest
 from pyspark.sql import functions as F
 
-from riskmill.operators import skew
-from riskmill.plans import cleaning, cleaning_sql, features, features_sql, portfolio, portfolio_sql
-from riskmill.schema import SOURCES
+from riskmill import runtime
+from riskmill.operators import encoding, skew
+from riskmill.plans import (
+    audits,
+    audits_sql,
+    cleaning,
+    cleaning_sql,
+    features,
+    features_sql,
+    portfolio,
+    portfolio_sql,
+)
+from riskmill.schema import FINANCIALS, LOANS, SOURCES
 from tests import lender
-from tests.support import assert_matches_sql, assert_same_rows, settings
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, settings
 
 SHUFFLE_JOINS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -35,9 +45,7 @@ def keyed(spark, name, size, hot_rows=0):
 def test_lanes_give_the_rows_of_a_plain_join(spark, narrow_lanes, hot_rows):
     a, b, c = (keyed(spark, *table) for table in zip("abc", (40, 30, 20), hot_rows))
     hot_keys = skew.find_hot_keys([a, b, c], ["key"])
-    assert [
-        (row.key, row._dealt) for row in hot_keys.collect()
-    ] == [(0, hot_rows.index(max(hot_rows)))]
+    assert hot_keys.collect() == [(0,)]
     joined = skew.join_all([a, b], [c], ["key"], hot_keys)
     assert_same_rows(joined.collect(), a.join(b, "key").join(c, "key", "left").collect())
 
@@ -52,6 +60,57 @@ def test_a_third_of_the_optional_side_does_not_meet_in_one_task(spark):
     assert max(sizes) < 400_000
 
 
+def test_any_keys_may_be_called_hot(spark, narrow_lanes):
+    a, b, c = keyed(spark, "a", 40, 30), keyed(spark, "b", 30, 30), keyed(spark, "c", 20)
+    joined = skew.join_all([a, b], [c], ["key"], spark.range(0, 60, 5).toDF("key"))
+    assert_same_rows(joined.collect(), a.join(b, "key").join(c, "key", "left").collect())
+
+
+@pytest.mark.parametrize("value", ["id", "7"], ids=["different rows", "exact copies"])
+def test_a_key_whose_few_rows_multiply_is_spread(spark, value):
+    tables = [spark.range(0, 300, 1, 1).selectExpr("0 AS key", f"{value} AS {n}") for n in "abc"]
+    joined = skew.join_all(tables[:2], tables[2:], ["key"], skew.find_hot_keys(tables, ["key"]))
+    measures = F.count("*"), F.sum(F.hash("a", "b", "c"))
+    per_task = joined.groupBy(F.spark_partition_id()).agg(*measures).collect()
+    plain = tables[0].join(tables[1], "key").join(tables[2], "key").agg(*measures).first()
+    assert plain == (300**3, sum(row[2] for row in per_task))
+    assert sum(row[1] for row in per_task) == 300**3 > 4 * max(row[1] for row in per_task)
+
+
+@pytest.mark.parametrize("sound_rows", [0, 2])
+def test_a_hot_customer_whose_rows_are_quarantined_stays(spark, tiny_dir, tmp_path, sound_rows):
+    tables = {name: table.to_pylist() for name, table in lender.read_tables(tiny_dir).items()}
+    customers = [row["cust_id"] for row in tables["demographics"] if row["batch"] == "train"]
+    for customer, source in zip(filter(None, customers), (LOANS, FINANCIALS)):
+        others = [row for row in tables[source.name] if row[source.key] != customer]
+        amounts = ["pending"] * 120_000 + ["$5"] * sound_rows
+        tables[source.name] = others + [{source.key: customer, source.money[0]: a} for a in amounts]
+    data_dir = lender.write_tables(tmp_path, tables)
+    master = cleaning.customer_master(spark, data_dir)
+    assert_matches_sql(master, cleaning_sql.CUSTOMER_MASTER, data_dir)
+    training_rows = sum(row.batch == "train" for row in master.collect())
+    assert training_rows == portfolio.class_balance(spark, data_dir).first().master_rows
+
+
+def test_free_text_in_one_column_shuffles_neither_others_nor_its_common_values(
+    spark, narrow_lanes, monkeypatch
+):
+    monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", 2000)
+    monkeypatch.setattr(encoding, "_CATEGORIES_PER_WINDOW", 100)
+    rows = spark.range(900).selectExpr(
+        "id", "string(id % 5) AS employment_type", "string(IF(id < 300, id, id % 2)) AS education"
+    )
+    vocabulary = encoding.fit_vocabulary(rows.where("education != '1'"), rows.columns[1:])
+    encoded = encoding.encode(rows, runtime.checkpoint(vocabulary), rows.columns[1:])
+    plan = physical_plan(encoded)
+    assert plan.count("SortMergeJoin") == plan.count("LeftAnti") == 1
+    known = sorted({row.education for row in rows.collect()} - {"1"})
+    assert_same_rows(
+        encoded.collect(),
+        ((n, n % 5, known.index(text) if text != "1" else -1) for n, _, text in rows.collect()),
+    )
+
+
 def test_even_keys_and_null_keys_need_no_lanes(spark):
     keys = spark.range(600_000).selectExpr("IF(id % 2 = 0, id, NULL) AS key")
     assert skew.find_hot_keys([keys, keys], ["key"]) is None
@@ -68,8 +127,9 @@ def test_clashing_columns_are_refused(spark):
         (cleaning.customer_master, cleaning_sql.CUSTOMER_MASTER),
         (features.category_vocabulary, features_sql.CATEGORY_VOCABULARY),
         (portfolio.risk_band_migration, portfolio_sql.RISK_BAND_MIGRATION),
+        (audits.point_in_time_inputs, audits_sql.POINT_IN_TIME_INPUTS),
     ],
-    ids=["master", "vocabulary", "migration"],
+    ids=["master", "vocabulary", "migration", "point_in_time"],
 )
 def test_jobs_are_exact_with_a_hot_customer_in_every_table(spark, narrow_lanes, tmp_path, job, sql):
     tables = lender.awkward_tables()
