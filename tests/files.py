@@ -13,7 +13,7 @@ from xml.sax.saxutils import escape
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from riskmill.schema import Source
+from riskmill.schema import SOURCES, Source
 
 _SHEET_SPACE = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINK_SPACE = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -101,6 +101,18 @@ def decode(source: Source, content: bytes) -> list[dict | None] | None:
     return [_typed(source, record) for record in records] if source.key in header else None
 
 
+def landed_rows(file: dict) -> list[dict] | None:
+    """The sound records of a ``delivery_files`` row, with amounts as text; None if unreadable."""
+    (source,) = (source for source in SOURCES if source.name == file["source_name"])
+    records = decode(source, file["file_bytes"])
+    if records is None:
+        return None
+    return [
+        record | {name: repr(record[name]) for name in source.money if record[name] is not None}
+        for record in filter(None, records)
+    ]
+
+
 def _cells(source: Source, content: bytes) -> tuple[Sequence[str], list]:
     match source.file_format:
         case "csv":
