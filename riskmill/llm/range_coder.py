@@ -6,8 +6,8 @@ the id that tends to follow the last one (order 1), and the id that tends to fol
 true. A block starts from nothing, so it can be decoded without any other.
 
 Arithmetic coding is sequential. To run it on arrays, a block is cut into lanes of consecutive ids
-that advance in step, each with a coder of its own and all with one model. All arithmetic is on
-integers, so every machine decodes alike.
+that advance in step, each with a coder of its own and all with one model. All arithmetic is
+exact, so every machine decodes alike.
 """
 
 import struct
@@ -23,10 +23,10 @@ LANE_IDS = 512
 _WORD_BITS = 32
 _LEAST_RANGE = 1 << 30
 _WEIGHT_BITS = 9
-_CONTEXT_BITS = 19
+_HASHED_CONTEXTS = 1 << 19
+_HASH_MULTIPLIER = 0x1E3779B1
 _CONFIDENCE_BITS = 3
 _MOST_CONFIDENCE = (1 << _CONFIDENCE_BITS) - 1
-_SITUATIONS = 2 << 2 * _CONFIDENCE_BITS
 _STEPS_PER_REFRESH = 32
 
 # The numbers of ids and of distinct ids, and the size of the deflated tables that follow.
@@ -59,30 +59,13 @@ def decompress(coded: bytes) -> np.ndarray:
     return alphabet[symbols.T.ravel()[:n_ids]]
 
 
-class _ContextTable:
-    """For each context, the symbol that has lately followed it most, and a confidence in it."""
-
-    def __init__(self, size: int) -> None:
-        self._entries = np.zeros(size, np.int64)
-
-    def look_up(self, contexts: np.ndarray) -> None:
-        self._contexts, self._found = contexts, self._entries[contexts]
-        self.guess = self._found >> _CONFIDENCE_BITS
-        self.confidence = self._found & _MOST_CONFIDENCE
-
-    def learn(self, symbols: np.ndarray, hit: np.ndarray) -> None:
-        """A hit raises the confidence and a miss lowers it; with none left, the guess changes."""
-        confidence = np.minimum(self.confidence + 2 * hit - 1, _MOST_CONFIDENCE)
-        kept = self._found - self.confidence + confidence
-        replaced = (symbols << _CONFIDENCE_BITS) - kept
-        self._entries[self._contexts] = kept + (confidence < 0) * replaced
-
-
 class _Mixture:
     """The distribution of the next symbol in every lane, as intervals that fill ``2**bits``.
 
-    A symbol's interval is its order-0 frequency times the order-0 weight, plus the whole weight of
-    each higher order that guesses it.
+    A symbol's interval is its order-0 frequency times the order-0 weight, plus the whole mass of
+    each higher order that guesses it. For every context of order 1 or 2, one table holds the symbol
+    that has lately followed it most and a confidence in that guess. Arrays about guesses have a row
+    per order. They are 32 bits wide and are selected by sign masks, which NumPy does fastest.
     """
 
     def __init__(self, n_symbols: int, lanes: int) -> None:
@@ -90,65 +73,85 @@ class _Mixture:
         self.bits = self._frequency_bits + _WEIGHT_BITS
         self._counts = np.ones(n_symbols, np.int64)
         # Per situation: how often no guess was right, only that of order 1, and that of order 2.
-        self._outcomes = np.tile([8, 1, 1], (_SITUATIONS, 1))
-        self._first, self._second = _ContextTable(n_symbols), _ContextTable(1 << _CONTEXT_BITS)
-        self._last = self._before_last = np.zeros(lanes, np.int64)
+        situations = np.ndindex(_MOST_CONFIDENCE + 1, _MOST_CONFIDENCE + 1, 2)
+        self._outcomes = np.array([(8, 1 + one**2, 1 + two**2) for one, two, _ in situations])
+        self._followers = np.zeros(_HASHED_CONTEXTS + n_symbols, np.int32)
+        self._contexts = np.zeros((2, lanes), np.intp)
+        self._last = np.zeros(lanes, np.int32)
         self._unlearned: list[tuple[np.ndarray, np.ndarray]] = []
         self._steps = 0
         self._refresh()
-        self._predict()
+        self._predict_after(self._last)
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold the points."""
-        first, second = self._first.guess, self._second.guess
-        first_start = self._weight * self._starts[first] + self._second_mass * (second < first)
-        second_start = self._weight * self._starts[second] + self._first_mass * (first <= second)
-        guessed = np.minimum(np.maximum(points - first_start, 0), self._first_mass)
-        guessed += np.minimum(np.maximum(points - second_start, 0), self._second_mass)
-        return self._symbol_of[(points - guessed) // self._weight].astype(np.int64)
+        mass_starts = self._weight * _look_up(self._starts, self._guesses)
+        second_is_lower = _negative(self._guesses[1] - self._guesses[0])
+        mass_starts[0] += self._masses[1] & second_is_lower
+        mass_starts[1] += self._masses[0] & ~second_is_lower
+        beyond = points - mass_starts
+        first, second = np.minimum(beyond & ~_negative(beyond), self._masses)
+        return _look_up(self._symbol_of, ((points - first - second) / self._weight).astype(np.intp))
 
     def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The starts and sizes of the symbols' intervals, after which the model learns them."""
-        first, second = self._first.guess, self._second.guess
-        first_hit, second_hit = first == symbols, second == symbols
-        starts = self._weight * self._starts[symbols]
-        starts += self._first_mass * (first < symbols) + self._second_mass * (second < symbols)
-        sizes = self._weight * self._frequencies[symbols]
-        sizes += self._first_mass * first_hit + self._second_mass * second_hit
-
-        self._first.learn(symbols, first_hit)
-        self._second.learn(symbols, second_hit)
-        outcome = (first_hit | second_hit).view(np.int8) + second_hit.view(np.int8)
-        self._unlearned.append((symbols, 3 * self._situation + outcome))
-        self._before_last, self._last = self._last, symbols
+        gaps = self._guesses - symbols
+        lower = _negative(gaps)
+        hits = _negative(gaps - 1) ^ lower
+        before, own = self._masses & lower, self._masses & hits
+        start, frequency = _look_up(self._intervals, symbols).T
+        starts = self._weight * start + before[0] + before[1]
+        sizes = self._weight * frequency + own[0] + own[1]
+        self._learn(symbols, hits)
+        self._predict_after(symbols)
+        return starts, sizes
+
+    def _learn(self, symbols: np.ndarray, hits: np.ndarray) -> None:
+        """A hit raises the confidence and a miss lowers it; with none left, the guess changes."""
+        confidence = self._confidences - 1 - 2 * hits
+        spent = _negative(confidence)
+        kept = self._guesses << _CONFIDENCE_BITS | confidence - (confidence >> _CONFIDENCE_BITS)
+        entries = kept & ~spent | symbols << _CONFIDENCE_BITS & spent
+        self._followers[self._contexts.ravel()] = entries.ravel()
+        self._unlearned.append((symbols, 3 * self._situation - (hits[0] | hits[1]) - hits[1]))
         self._steps += 1
         if self._steps.bit_count() == 1 or self._steps % _STEPS_PER_REFRESH == 0:
             self._refresh()
-        self._predict()
-        return starts, sizes
 
-    def _predict(self) -> None:
-        first, second = self._first, self._second
-        first.look_up(self._last)
-        second.look_up((self._before_last * 0x9E3779B1 + self._last) & (1 << _CONTEXT_BITS) - 1)
-        confidences = first.confidence << _CONFIDENCE_BITS | second.confidence
-        self._situation = 2 * confidences + (first.guess == second.guess)
-        self._weight, self._first_mass, self._second_mass = (
-            column[self._situation] for column in self._mixes
-        )
+    def _predict_after(self, symbols: np.ndarray) -> None:
+        self._contexts[0] = symbols + _HASHED_CONTEXTS
+        self._contexts[1] = self._last * _HASH_MULTIPLIER + symbols & _HASHED_CONTEXTS - 1
+        self._last = symbols
+        entries = _look_up(self._followers, self._contexts)
+        self._guesses, self._confidences = entries >> _CONFIDENCE_BITS, entries & _MOST_CONFIDENCE
+        confidences = self._confidences[0] << _CONFIDENCE_BITS | self._confidences[1]
+        self._situation = 2 * confidences + (self._guesses[0] == self._guesses[1])
+        weights = _look_up(self._guess_weights, self._situation).T.copy()
+        self._weight = (1 << _WEIGHT_BITS) - weights[0] - weights[1]
+        self._masses = weights << self._frequency_bits
 
     def _refresh(self) -> None:
         """Rebuild the order-0 intervals and the weights from everything seen so far."""
         if self._unlearned:
             symbols, outcomes = map(np.concatenate, zip(*self._unlearned))
             self._counts += np.bincount(symbols, minlength=len(self._counts))
-            self._outcomes += np.bincount(outcomes, minlength=3 * _SITUATIONS).reshape(-1, 3)
+            self._outcomes += np.bincount(outcomes, minlength=self._outcomes.size).reshape(-1, 3)
             self._unlearned = []
-        self._frequencies = _shares(self._counts[None], 1 << self._frequency_bits)[0]
-        self._starts = offsets_of(self._frequencies)
-        self._symbol_of = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._frequencies)
-        weights = _shares(self._outcomes, 1 << _WEIGHT_BITS).T.copy()
-        self._mixes = (weights[0], *(weights[1:] << self._frequency_bits))
+        (frequencies,) = _shares(self._counts[None], 1 << self._frequency_bits)
+        self._starts = np.cumsum(frequencies, dtype=np.int32) - frequencies
+        self._intervals = np.column_stack([self._starts, frequencies])
+        self._symbol_of = np.repeat(np.arange(len(frequencies), dtype=np.int32), frequencies)
+        self._guess_weights = _shares(self._outcomes, 1 << _WEIGHT_BITS)[:, 1:].copy()
+
+
+def _look_up(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """``table[rows]``. The rows are always in range, and wrapping costs less than checking."""
+    return table.take(rows, axis=0, mode="wrap")
+
+
+def _negative(values: np.ndarray) -> np.ndarray:
+    """All bits set where a 32-bit value is negative, and none elsewhere."""
+    return values >> 31
 
 
 def _encode(symbols: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +162,7 @@ def _encode(symbols: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray
     digits = np.zeros((steps + 1) * lanes, np.int64)
     cursor = np.arange(lanes)
     for row in symbols:
-        starts, sizes = model.advance(row.astype(np.int64))
+        starts, sizes = model.advance(row)
         unit = width >> model.bits
         low += unit * starts
         width = unit * sizes
@@ -188,7 +191,7 @@ def _decode(words: np.ndarray, lane_words: np.ndarray, steps: int, n_symbols: in
     symbols = np.empty((steps, lanes), np.int32)
     for step in range(steps):
         unit = width >> model.bits
-        symbols[step] = found = model.symbols_at(code // unit)
+        symbols[step] = found = model.symbols_at((code // unit).astype(np.int32))
         starts, sizes = model.advance(found)
         code -= unit * starts
         width = unit * sizes
@@ -209,4 +212,4 @@ def _shares(counts: np.ndarray, total: int) -> np.ndarray:
     """Scale each row of counts to positive whole numbers that add up to ``total``."""
     shares = 1 + counts * (total - counts.shape[1]) // counts.sum(axis=1, keepdims=True)
     shares[np.arange(len(counts)), counts.argmax(axis=1)] += total - shares.sum(axis=1)
-    return shares
+    return shares.astype(np.int32)
