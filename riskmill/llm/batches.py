@@ -127,6 +127,11 @@ def from_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.A
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
+def translated(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """``table[data]`` for bytes and a table of 256 one-byte values, but several times faster."""
+    return np.frombuffer(bytearray(data).translate(table.tobytes()), table.dtype)
+
+
 def list_view(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The values of an array of number lists, and the offsets at which the lists start and end."""
     offsets = lists.offsets.to_numpy().astype(np.int64)

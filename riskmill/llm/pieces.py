@@ -1,21 +1,21 @@
 """What byte-level tokenizers do before merging: cut texts into pieces that merge on their own.
 
 A piece is a run of letters, of digits or of other signs with one space before it, a run of white
-space, an English contraction or an added token. Most pieces of a corpus are repeats, so each task
+space, an English contraction or an added token. Most pieces of a corpus are repeats, so an encoder
 merges a piece once and looks it up from then on.
 """
 
 import os
 import re
 from collections.abc import Callable, Mapping
-from itertools import pairwise
+from itertools import pairwise, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers.pre_tokenizers import ByteLevel
 
-from riskmill.llm.batches import byte_view, from_bytes, from_lists
+from riskmill.llm.batches import byte_view, from_bytes, from_lists, translated
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 REMEMBERED_PIECES = 1_000_000
@@ -81,21 +81,26 @@ class PieceEncoder:
         self._forget()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        if len(self._pieces) > REMEMBERED_PIECES:
+        if len(self._ids) > REMEMBERED_PIECES:
             self._forget()
         pieces, first_pieces = self._splitter.split(texts)
-        known = len(self._pieces)
-        # Dictionary codes follow first appearance, so known pieces keep theirs.
-        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        self._pieces = coded.dictionary
-        if len(self._pieces) > known:
-            self._ids = pa.concat_arrays([self._ids, self._merge(self._pieces[known:])])
-        ids = self._ids.take(coded.indices[known:])
+        coded = pieces.dictionary_encode()
+        ids = self._ids_of(coded.dictionary).take(coded.indices)
         return from_lists(ids.values, ids.offsets.to_numpy()[first_pieces])
 
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        spelled = distinct.to_numpy(zero_copy_only=False)
+        places = np.fromiter(map(self._places.get, spelled, repeat(-1)), np.int64, len(spelled))
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            places[new] = len(self._ids) + np.arange(len(new))
+            self._ids = pa.concat_arrays([self._ids, self._merge(distinct.take(new))])
+            self._places.update(zip(spelled[new], places[new].tolist()))
+        return self._ids.take(places)
+
     def _forget(self) -> None:
         """Start over, knowing only the added tokens, which are never merged."""
-        self._pieces = pa.array(list(self._added), pa.string())
+        self._places = {token: place for place, token in enumerate(self._added)}
         self._ids = pa.array(list(self._added.values()), pa.list_(pa.int32()))
 
 
@@ -135,7 +140,7 @@ class _Splitter:
 
     def _kinds(self, data: np.ndarray) -> np.ndarray:
         """For each byte, the kind of the character to which it belongs."""
-        kinds = self._kind_of[data]
+        kinds = translated(data, self._kind_of[:256])
         high = np.flatnonzero(data >= 0x80)
         points = np.frombuffer(data[high].tobytes().decode().encode("utf-32-le"), "<u4")
         self._learn_kinds(points)

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Callable, Iterable
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain, pairwise
 
 import numpy as np
@@ -20,11 +20,12 @@ _SEPARATOR = 0xFF
 _PIECES_PER_INPUT = 64
 
 
+@lru_cache(maxsize=1)
 def library_encoder(tokenizer_json: str) -> Callable[[pa.Array], pa.ListArray]:
     """A function from texts to their ids, without special tokens, truncation or padding.
 
     Any tokenizer works. A plain byte-level one is asked only once about each distinct piece,
-    which gives the same ids several times faster.
+    which gives the same ids several times faster. A worker keeps its encoder between tasks.
     """
     definition = json.loads(tokenizer_json)
     tokenizer = Tokenizer.from_str(tokenizer_json)
