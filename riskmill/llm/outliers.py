@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskmill.llm.batches import unused_name
-from riskmill.runtime import broadcast_if_small, checkpoint, ship_library, stage
+from riskmill.operators.skew import look_up
+from riskmill.runtime import checkpoint, ship_library, stage
 
 MIN_GROUP_ROWS = 50
 MAX_STEPS = 30
@@ -100,8 +101,8 @@ class RobustModel:
         group, centre, whitener, x = names
         distance = _distance(len(self.features), x, centre, whitener)
         keyed = rows.withColumns({group: _group_key(self.by), x: _vector(self.features)})
-        estimates = broadcast_if_small(self.estimates.toDF(group, centre, whitener))
-        return keyed.join(estimates, group, "left").withColumn("distance", distance).drop(*names)
+        placed = look_up(keyed, self.estimates.toDF(group, centre, whitener), group)
+        return placed.withColumn("distance", distance).drop(*names)
 
 
 def chi_squared_cdf(value: float, degrees: int) -> float:
@@ -205,7 +206,8 @@ def _step(
     relative = (1 + _distance(size, "x", "centre", "whitener")) / (1 + reach)
     shell = F.floor(F.log(relative) * _SHELLS_PER_LOG_UNIT).alias("shell")
     return (
-        members.join(broadcast_if_small(estimates), "cohort")
+        look_up(members, estimates, "cohort")
+        .where("start IS NOT NULL")
         .groupBy("cohort", "start", "log_determinant", shell)
         .agg(F.array(*(F.sum(F.expr(moment)) for moment in moments)).alias("sums"))
         .groupBy("cohort", "start")

@@ -33,6 +33,7 @@ from riskmill.llm.batches import (
 )
 from riskmill.llm.components import connected_components, smallest_connected
 from riskmill.llm.words import split_words
+from riskmill.operators.skew import look_up
 from riskmill.runtime import broadcast_if_small, checkpoint, stage
 
 SHINGLE_WORDS = 3
@@ -161,15 +162,19 @@ def spanning_links(
 def _with_leaders(members: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """Each ``member`` with its text's fingerprint and ``leader``, its group's least member."""
     rows = stage(with_fingerprints(members, shingle_words).select("member", "fingerprint"))
-    distinct = stage(rows.groupBy("fingerprint").agg(F.min("member").alias("first")))
+    merged = F.min("member").alias("first"), F.count("*").alias("copies")
+    distinct = stage(rows.groupBy("fingerprint").agg(*merged))
     labels = connected_components(spanning_links(distinct, radius)).toDF("fingerprint", "label")
-    linked = checkpoint(distinct.join(labels, "fingerprint"))
-    firsts = linked.groupBy("label").agg(F.min("first").alias("leader"))
-    leaders = distinct.join(
-        linked.join(firsts, "label").select("fingerprint", "leader"), "fingerprint", "left"
-    ).select("fingerprint", F.coalesce("leader", "first").alias("leader"))
-    # Both sides are plain scans, which lets adaptive execution split a hot fingerprint.
-    return rows.join(stage(leaders), "fingerprint").select("member", "fingerprint", "leader")
+    grouped = checkpoint(
+        distinct.join(labels, "fingerprint", "left")
+        .where("copies > 1 OR label IS NOT NULL")
+        .withColumn("label", F.coalesce("label", "fingerprint"))
+    )
+    firsts = checkpoint(grouped.groupBy("label").agg(F.min("first").alias("leader")))
+    leaders = look_up(grouped, firsts, "label").select("fingerprint", "leader")
+    return look_up(rows, leaders, "fingerprint").select(
+        "member", "fingerprint", F.coalesce("leader", "member").alias("leader")
+    )
 
 
 def _in_buckets(members: DataFrame, masks: list[int], radius: int) -> DataFrame:

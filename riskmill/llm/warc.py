@@ -37,7 +37,8 @@ from riskmill.llm.warc_records import (
     stream_records,
     whole_number,
 )
-from riskmill.runtime import broadcast_if_small, checkpoint, qualified, stage
+from riskmill.operators.skew import look_up
+from riskmill.runtime import checkpoint, qualified, stage
 
 COMPRESSION_LEVEL = 1
 INDEX_SUFFIX = ".idx"
@@ -92,7 +93,7 @@ def write_archives(
         .where("copies > 1")
         .drop("copies")
     )
-    planned = rows.join(broadcast_if_small(repeated), "digest", "left").selectExpr(
+    planned = look_up(rows, repeated, "digest").selectExpr(
         "page_id", "url", "payload", "IF(page_id <=> response, NULL, response) AS refers_to"
     )
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
