@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskmill.llm.batches import map_batches, offsets_of, owners, record_batch, text_chunks, text_of
 from riskmill.llm.words import Words, codes_of, pair_codes, split_words
+from riskmill.operators.quantiles import order_statistics
 from riskmill.runtime import stage
 
 ENTRIES_PER_SHARD = 2_000_000
@@ -119,16 +120,17 @@ def cross_entropy_difference(
 
 def shared_vocabulary(target: DataFrame, settings: NgramSettings) -> pa.Array:
     """The vocabulary from the ``text`` of the target rows. Equal counts go by word order."""
-    return (
+    counts = stage(
         map_batches(target.select("text"), _count_words, _WORD_COUNTS)
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") >= settings.min_count)
-        .orderBy(F.desc("count"), "word")
-        .limit(settings.vocabulary_size)
-        .toArrow()["word"]
-        .combine_chunks()
     )
+    # Knowing the last word's count spares one task from merging the favourites of all others.
+    last = order_statistics(counts, ["count"], {"least": f"n + 1 - {settings.vocabulary_size}"})
+    frequent = counts.where(F.col("count") >= min((row.least for row in last.collect()), default=0))
+    chosen = frequent.orderBy(F.desc("count"), "word").limit(settings.vocabulary_size)
+    return chosen.toArrow()["word"].combine_chunks()
 
 
 class _Block:
