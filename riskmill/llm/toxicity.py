@@ -29,10 +29,11 @@ NGRAMS = CharacterNgrams(sizes=(4, 5, 6, 7), bits=22)
 SAMPLE = SampleBound(texts=16_000, text_bytes=64 << 20)
 MAX_FEATURES = 2048
 
-# Three standard deviations from chance.
-_LEAST_DEVIANCE = 9.0
+_LEAST_CONFIRMED_TEXTS = 3
+# Two standard deviations from chance.
+_LEAST_DEVIANCE = 4.0
 # How far an n-gram must lift the chance that a text is toxic, from the prior (0) to certainty (1).
-_LEAST_PURITY = 0.25
+_LEAST_PURITY = 0.2
 _PARAGRAPH_NGRAMS = 2000
 
 
@@ -62,8 +63,8 @@ class ToxicityModel:
         ``prior`` is the share of toxic texts in the corpus. By default it is their share among the
         distinct reviewed texts, which is right if those were picked at random; that is the only use
         of the label 0. ``sample`` bounds the texts that reach the fit. Null keys and labels count
-        as unreviewed, and of conflicting labels 1 wins. Without any confirmed text, the model gives
-        every text the prior.
+        as unreviewed, and of conflicting labels 1 wins. With under three confirmed texts, the model
+        gives every text the prior.
         """
         if prior is not None and not 0 < prior < 1:
             raise ValueError("The prior must lie strictly between 0 and 1")
@@ -112,7 +113,7 @@ def _telling_features(sample: DataFrame, prior: float) -> np.ndarray:
         lambda: NGRAMS.text_frequencies(sample.where("label")),
         lambda: NGRAMS.text_frequencies(sample.where("NOT label")),
     )
-    seen = np.flatnonzero(in_confirmed)
+    seen = np.flatnonzero(in_confirmed >= _LEAST_CONFIRMED_TEXTS)
     observed = in_confirmed[seen]
     # Even an n-gram that only toxic texts have is expected in their share of the unlabelled.
     expected = np.maximum(in_unlabelled[seen] * n_confirmed / n_unlabelled, prior * observed)
