@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from riskmill.llm import bpe, quality, warc
 from riskmill.llm.language import LanguageModel
 from riskmill.llm.lm_scoring import cross_entropy_difference
-from riskmill.llm.packing import pack_documents
+from riskmill.llm.packing import pack_documents, pieces_of
 from riskmill.llm.simhash import near_duplicate_groups
 from riskmill.llm.tables import read_documents, read_table
 from riskmill.llm.token_files import read_token_files, write_token_files
-from riskmill.llm.token_ids import ID_TYPE
 from riskmill.llm.top_k import quantized, top_k_inner_products
 from riskmill.llm.toxicity import ToxicityModel
 from riskmill.runtime import broadcast_if_small, output_folder, stage
@@ -58,16 +57,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and report where each piece went."""
-    return pieces_of(pack_documents(read_documents(spark, data_dir), PACKING_END_ID))
-
-
-def pieces_of(sequences: DataFrame) -> DataFrame:
-    """One row per segment of packed sequences, with the checksum of the ids that lie there."""
-    size = ID_TYPE.itemsize
-    checksum = f"crc32(substring(ids, {size} * offset + 1, {size} * length)) AS ids_crc32"
-    return sequences.selectExpr("sequence_id", "ids", "inline(segments)").selectExpr(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
-    )
+    pieces = pieces_of(pack_documents(read_documents(spark, data_dir), PACKING_END_ID))
+    return pieces.drop("ids")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,6 +117,18 @@ def pack_documents(
     return _pack(docs, key, F.lit(""), text, end_id, limits, max_padding, tokenizer_path)
 
 
+def pieces_of(sequences: DataFrame) -> DataFrame:
+    """One row per segment of packed sequences, with the ``ids`` that lie there and their CRC-32."""
+    size = ID_TYPE.itemsize
+    own_ids = F.expr(f"substring(ids, {size} * offset + 1, {size} * length)")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return (
+        sequences.selectExpr("sequence_id", "ids", "inline(segments)")
+        .withColumn("ids", own_ids)
+        .select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+    )
+
+
 def fill_sequences(
     examples: Iterator[Piece], limits: Limits, max_padding: int | None = None
 ) -> Iterator[list[Piece]]:
