@@ -6,9 +6,9 @@ folder and read again, so a lost executor never costs more than part of one stag
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmill.llm.jobs import PACKING_END_ID, pieces_of
+from riskmill.llm.jobs import PACKING_END_ID
 from riskmill.llm.language import LanguageModel, drop_unidentified
-from riskmill.llm.packing import pack_documents
+from riskmill.llm.packing import pack_documents, pieces_of
 from riskmill.llm.quality import drop_low_quality
 from riskmill.llm.simhash import drop_near_duplicates
 from riskmill.llm.tables import read_documents
@@ -43,7 +43,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 tokens, and return one row per piece.
+    """Pack the documents into sequences of 2,048 tokens, and return each piece with its ids.
 
     A null or empty text is just its end id, every row is packed, and extra columns are ignored.
     """
