@@ -83,17 +83,19 @@ def write_token_files(
 
     A null or empty text is just the end id. A block ends with the document that takes it to
     ``block_ids``, however long that is. Null keys come first, and rows with equal keys are all
-    stored, ordered by text. Other columns are ignored, and an empty table gives an empty index.
-    A folder that already has an index is refused.
+    stored, ordered by their texts' XXH64. Other columns are ignored, and an empty table gives an
+    empty index. A folder that already has an index is refused.
     """
     spark = docs.sparkSession
     folder = qualified(spark, folder)
     if matching_paths(spark, f"{folder}/index"):
         raise FileExistsError(f"{folder} already holds token files")
+    # The tie-break lets the rows of one key span several shards.
+    order = ["doc_id", F.xxhash64("text")]
     ordered = (
         docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .withColumn("text", text_of("text"))
     )
     write = partial(_write_shard, folder, read_tokenizer(tokenizer_path), end_id, block_ids)

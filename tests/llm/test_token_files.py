@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
+from xxhash import xxh64_intdigest
 
 from riskmill.llm import jobs, range_coder, token_files
 from riskmill.llm.token_files import read_token_files, write_token_files
@@ -23,7 +24,8 @@ def bits_per_id(ids):
 
 def in_order(rows, end_id):
     """Each document's id, start, length and bytes, the plain way."""
-    rows = sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1] or ""))
+    signed_hash = {row[1]: xxh64_intdigest((row[1] or "").encode(), 42) ^ 2**63 for row in rows}
+    rows = sorted(rows, key=lambda row: (row[0] is not None, row[0], signed_hash[row[1]]))
     ids = [np.array([*library_ids(text), end_id], "<u4") for _, text, *_ in rows]
     starts = accumulate(map(len, ids), initial=0)
     return [(row[0], start, len(own), own.tobytes()) for row, start, own in zip(rows, starts, ids)]
