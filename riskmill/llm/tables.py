@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskmill.runtime import file_sizes, is_file
 from riskmill.sources.tables import table_path
 
 _LEAST_BYTES_PER_TASK = 1 << 20
@@ -15,8 +16,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents``. A single small file, which one task would read alone, is dealt out."""
-    docs = read_table(spark, data_dir, "documents")
-    size = int(str(docs._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    docs, path = read_table(spark, data_dir, "documents"), table_path(data_dir, "documents")
+    size = sum(file_sizes(spark, path).values()) if is_file(spark, path) else 0
     tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
-    unsplittable = size < _ROW_GROUP_BYTES and len(docs.inputFiles()) == 1
-    return docs.repartition(tasks, "doc_id") if unsplittable and tasks > 1 else docs
+    return docs.repartition(tasks, "doc_id") if tasks > 1 and size < _ROW_GROUP_BYTES else docs

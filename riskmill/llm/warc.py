@@ -43,6 +43,7 @@ from riskmill.runtime import checkpoint, qualified, stage
 COMPRESSION_LEVEL = 1
 INDEX_SUFFIX = ".idx"
 
+_BUFFER_BYTES = 1 << 20
 _GZIP_WINDOW = zlib.MAX_WBITS | 16
 _GZIP_MAGIC = b"\x1f\x8b"
 _INDEX = (
@@ -173,7 +174,7 @@ def _normalise(path: str, folder: str, level: int) -> tuple[str, str, int, str |
     target, offset, n_records, error = f"{folder}/{name}", 0, 0, None
     # The archive is closed first, so an index never appears without it.
     with open_file(path) as file, new_file(target + INDEX_SUFFIX) as index, new_file(target) as out:
-        stream = io.BufferedReader(file, 1 << 20)
+        stream = io.BufferedReader(file, _BUFFER_BYTES)
         if stream.peek(2).startswith(_GZIP_MAGIC):
             stream = gzip.GzipFile(fileobj=stream)
         try:
@@ -206,10 +207,11 @@ def _index_line(archive: str, offset: int, length: int, record: Record) -> bytes
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     entries = chain.from_iterable(batch.to_pylist() for batch in batches)
     for archive, wanted in groupby(entries, itemgetter("archive")):
-        with open_file(archive) as file:
+        # Neighbouring records come out of the buffer rather than costing a request each.
+        with io.BufferedReader(open_file(archive), _BUFFER_BYTES) as file:
             for entry in wanted:
-                member = file.read_at(entry["length"], entry["offset"])
-                yield _describe(zlib.decompress(member, _GZIP_WINDOW))
+                file.seek(entry["offset"])
+                yield _describe(zlib.decompress(file.read(entry["length"]), _GZIP_WINDOW))
 
 
 def _describe(content: bytes) -> tuple:
