@@ -44,13 +44,16 @@ def train_score_report_run(
         partial(write_csv, master, f"{folder}/master", BATCH),
         partial(write_csv, exported_features(master), f"{folder}/features", BATCH),
     )
-    inputs = new.select(CUSTOMER, *selection.bundle.recipe.inputs)
     decided, _ = side_by_side(
-        spark,
-        partial(decide_batch, selection.bundle, inputs, folder),
-        partial(selection.save, folder),
+        spark, partial(_decide_and_report, selection, new, folder), partial(selection.save, folder)
     )
-    decided = decided.withColumn(MODEL, F.lit(selection.bundle.model_name))
+    return write_table(_summary(past.count(), selection, decided), f"{folder}/summary")
+
+
+def _decide_and_report(selection: Selection, new: DataFrame, folder: str) -> DataFrame:
+    spark, bundle = new.sparkSession, selection.bundle
+    decided = decide_batch(bundle, new.select(CUSTOMER, *bundle.recipe.inputs), folder)
+    decided = decided.withColumn(MODEL, F.lit(bundle.model_name))
     side_by_side(
         spark,
         *(
@@ -58,7 +61,7 @@ def train_score_report_run(
             for name, report in _reports(spark, selection, decided).items()
         ),
     )
-    return write_table(_summary(past.count(), selection, decided), f"{folder}/summary")
+    return decided
 
 
 def _reports(
