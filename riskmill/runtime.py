@@ -92,11 +92,16 @@ def checkpoint(table: DataFrame) -> DataFrame:
 
 
 def stage(table: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Like ``checkpoint``, but by column: for a wide table of which later passes read a part."""
+    """Like ``checkpoint``, but by column: for a wide table of which later passes read a part.
+
+    The folder made here is removed when the application ends.
+    """
     spark = table.sparkSession
     shared_folder(spark)
     folder = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
     table.write.parquet(folder, partitionBy=partition_by)
+    store, path = _locate(spark, folder)
+    store.deleteOnExit(path)
     return spark.read.schema(table.schema).parquet(folder)
 
 

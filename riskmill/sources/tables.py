@@ -83,10 +83,10 @@ def land(rows: DataFrame, data_dir: str, name: str, landing: str) -> None:
     them, and nothing that has landed is ever replaced.
     """
     spark, table = rows.sparkSession, table_path(data_dir, name)
-    landed = landings(spark, data_dir, name)
-    if not landed and (is_file(spark, table) or matching_paths(spark, f"{table}/[!._]*")):
+    parts = [path.rpartition("/")[2] for path in matching_paths(spark, f"{table}/[!._]*")]
+    if is_file(spark, table) or not all(part.startswith(f"{LANDING}=") for part in parts):
         raise ValueError(f"{table} was not made by landing, so nothing can be added to it")
-    if landing not in landed:
+    if f"{LANDING}={landing}" not in parts:
         draft = f"{data_dir}/_drafts/{uuid.uuid4().hex}"
         rows.write.parquet(draft)
         rename(spark, draft, f"{table}/{LANDING}={landing}")
