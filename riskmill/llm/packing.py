@@ -28,6 +28,7 @@ from riskmill.llm.token_ids import ID_TYPE, library_encoder, with_end_id
 
 POOL_PIECES = 1024
 
+_CHUNK_BYTES = 2 << 20
 _SEGMENT = pa.struct(
     dict.fromkeys(["doc_id", "start", "length", "doc_tokens", "offset", "loss_tokens"], pa.int64())
 )
@@ -218,7 +219,7 @@ def _examples(
     tokenizer_json: str, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Piece]:
     encode = None
-    for chunk in text_chunks(batches, "prompt", "response"):
+    for chunk in text_chunks(batches, "prompt", "response", chunk_bytes=_CHUNK_BYTES):
         encode = encode or library_encoder(tokenizer_json)
         prompts = _separate(*list_view(encode(chunk["prompt"])))
         responses = _separate(*with_end_id(encode(chunk["response"]), end_id))

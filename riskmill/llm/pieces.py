@@ -18,7 +18,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from riskmill.llm.batches import byte_view, from_bytes, from_lists, translated
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 600_000
 
 # What follows the apostrophe in the contractions that byte-level tokenizers keep apart.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
