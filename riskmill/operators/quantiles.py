@@ -61,6 +61,8 @@ def order_statistics(
         searches = searches.where("low = high").union(narrowed)
     found = (f"max(IF(target = {i}, low, NULL)) AS {name}" for i, name in enumerate(positions))
     column_name = F.get(F.lit(list(columns)), F.col("column")).alias("column_name")
+    # In one partition, a few rows are grouped here and by the caller without any shuffle.
+    searches = searches.coalesce(1) if few else searches
     return searches.groupBy(*by, column_name).agg(*map(F.expr, found))
 
 
