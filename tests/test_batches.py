@@ -17,7 +17,7 @@ def plainly_landed(data_dir):
     """The six tables with the sound deliveries added, and each batch's deliveries."""
     tables = {name: table.to_pylist() for name, table in lender.read_tables(data_dir).items()}
     sent, landed = defaultdict(list), defaultdict(list)
-    for file in tables.pop("delivery_files"):
+    for file in tables["delivery_files"]:
         sent[file["delivery_id"]].append(file)
     for delivery, own in sent.items():
         rows = {file["source_name"]: files.landed_rows(file) for file in own}
@@ -26,7 +26,7 @@ def plainly_landed(data_dir):
             landed[batch].append(delivery)
             for name in rows:
                 tables[name] += [row | {"batch": batch} for row in rows[name]]
-    return tables, landed
+    return {source.name: tables[source.name] for source in SOURCES}, landed
 
 
 def test_batches_end_right_after_several_runs_and_a_stop(
