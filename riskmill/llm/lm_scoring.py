@@ -5,36 +5,39 @@ first predicts better than the second is like the target, not merely easy. The t
 share the vocabulary, the order and the smoothing, and the background's counts are scaled to the
 size of the target instead of being sampled down to it.
 
-The count tables grow with the corpus, so they are never broadcast or collected. Texts are stored
-once as blocks of word ids. Each block sends its distinct n-grams with their counts to shards by
-hash, the shards add them up and answer with the totals, and the block scores its own tokens. Even
-the commonest n-gram costs a shard only one entry per block.
+The vocabulary and the count tables grow with the corpus, so neither is ever broadcast or collected.
+Texts are stored once as blocks, and each block puts two questions to shards chosen by hash. First
+it sends its distinct words, and gets back their ids in the vocabulary. Then it sends its distinct
+n-grams with their counts, gets back the totals, and scores its own tokens. Even the commonest word
+or n-gram costs a shard only one entry per block.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from xxhash import xxh32_intdigest
 
 from riskmill.llm.batches import map_batches, offsets_of, owners, record_batch, text_chunks, text_of
-from riskmill.llm.words import Words, codes_of, pair_codes, split_words
-from riskmill.operators.quantiles import order_statistics
+from riskmill.llm.words import codes_of, pair_codes, split_words
 from riskmill.runtime import stage
 
 ENTRIES_PER_SHARD = 2_000_000
 
 # Ids are the digits of n-gram keys. None is 0, so keys of different orders differ.
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-_WORDS_PER_FLUSH = 1_000_000
+_COMPRESSOR, _DECOMPRESSOR = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
 
-_WORD_COUNTS = pa.schema({"word": pa.string(), "count": pa.int64()})
+# A token is 0 for the end of a document, and otherwise its place among the block's words, from 1.
 _BLOCKS = pa.schema(
     {
         "block": pa.int64(),
@@ -42,14 +45,17 @@ _BLOCKS = pa.schema(
         "in_target": pa.list_(pa.bool_()),
         "lengths": pa.list_(pa.int64()),
         "tokens": pa.binary(),
+        "words": pa.binary(),
+        "target_counts": pa.binary(),
+        "n_words": pa.int64(),
         "n_target": pa.int64(),
         "n_background": pa.int64(),
     }
 )
-_ANSWERS = pa.schema(
-    dict.fromkeys(["block", "shard", "size"], pa.int64())
-    | dict.fromkeys(["target", "background"], pa.binary())
-)
+_MESSAGE = dict.fromkeys(["block", "shard", "size"], pa.int64())
+_WORDS = pa.schema(_MESSAGE | dict.fromkeys(["words", "target"], pa.binary()))
+_WORD_IDS = pa.schema(_MESSAGE | {"ids": pa.binary(), "known_in_shard": pa.int64()})
+_ANSWERS = pa.schema(_MESSAGE | dict.fromkeys(["target", "background"], pa.binary()))
 _REQUESTS = _ANSWERS.append(pa.field("keys", pa.binary()))
 _SCORES = pa.schema(
     dict.fromkeys(["doc_id", "n_tokens"], pa.int64())
@@ -61,19 +67,18 @@ _SCORES = pa.schema(
 class NgramSettings:
     """What both models have in common.
 
-    The vocabulary is the most frequent target words that occur ``min_count`` times; all others
+    The vocabulary is every word that occurs at least ``min_count`` times in the target; all others
     are counted as one unknown word. Unigrams are add-one smoothed, and each higher order has a
     Dirichlet prior that gives the order below it the weight of ``prior_weight`` observations.
     """
 
     order: int = 2
-    vocabulary_size: int = 65_000
     min_count: int = 2
     prior_weight: float = 500.0
 
     def __post_init__(self) -> None:
-        if self.order < 1 or (self.vocabulary_size + _FIRST_WORD) ** self.order >= 2**63:
-            raise ValueError("The order must be at least 1, and an n-gram must fit in 63 bits")
+        if self.order < 1:
+            raise ValueError("The order must be at least 1")
 
 
 def cross_entropy_difference(
@@ -97,52 +102,65 @@ def cross_entropy_difference(
         F.coalesce(in_target, F.lit(False)).alias("in_target"),
         text_of(text).alias("text"),
     )
-    vocabulary = shared_vocabulary(rows.where("in_target"), settings)
-    blocks = stage(map_batches(rows, partial(_encode_blocks, vocabulary), _BLOCKS))
-    totals = blocks.agg(*(F.zeroifnull(F.sum(n)) for n in ("n_target", "n_background"))).first()
-    shards = max(
-        docs.sparkSession.sparkContext.defaultParallelism,
-        totals[1] * max(settings.order - 1, 1) // ENTRIES_PER_SHARD,
-    )
-    models = _ModelPair(settings, len(vocabulary) + _FIRST_WORD, tuple(totals), shards)
-    answers = (
-        map_batches(blocks, models.requests, _REQUESTS)
-        .groupBy("shard")
-        .applyInArrow(_answer, from_arrow_schema(_ANSWERS))
-    )
+    stored = stage(map_batches(rows, _encode_blocks, _BLOCKS))
+    sums = (F.zeroifnull(F.sum(name)) for name in ("n_words", "n_target", "n_background"))
+    n_words, n_target, n_background = stored.agg(*sums).first()
+
+    word_shards = _shard_count(docs, n_words)
+    word_ids = stage(_look_up_words(stored, settings.min_count, word_shards))
+    known = word_ids.groupBy("shard").agg(F.max("known_in_shard").alias("n"))
+    vocabulary, fullest = known.selectExpr("zeroifnull(sum(n))", "zeroifnull(max(n))").first()
+    base = _FIRST_WORD + word_shards * fullest
+    if base**settings.order >= 2**63:
+        raise ValueError("An n-gram must fit in 63 bits: lower the order or raise min_count")
+
+    shards = _shard_count(docs, n_background * max(settings.order - 1, 1))
+    models = _ModelPair(settings, vocabulary, base, (n_target, n_background), shards)
+    blocks = stored.select("block", "doc_ids", "in_target", "lengths", "tokens")
+    requests = _per_block(blocks, word_ids, models.requests, _REQUESTS)
+    answers = requests.groupBy("shard").applyInArrow(_answer, from_arrow_schema(_ANSWERS))
+    replies = answers.unionByName(word_ids, allowMissingColumns=True)
+    return _per_block(blocks, replies, models.score, _SCORES).withColumnRenamed("doc_id", key)
+
+
+def _shard_count(docs: DataFrame, entries: int) -> int:
+    return max(docs.sparkSession.sparkContext.defaultParallelism, entries // ENTRIES_PER_SHARD)
+
+
+def _look_up_words(blocks: DataFrame, min_count: int, shards: int) -> DataFrame:
+    """For each block and shard, the vocabulary ids of the block's words that belong there."""
+    words = blocks.select("block", "words", "target_counts")
     return (
-        blocks.groupBy("block")
-        .cogroup(answers.groupBy("block"))
-        .applyInArrow(lambda block, totals: models.score(block, totals), from_arrow_schema(_SCORES))
-        .withColumnRenamed("doc_id", key)
+        map_batches(words, partial(_send_words, shards), _WORDS)
+        .groupBy("shard")
+        .applyInArrow(
+            lambda sent: _number_words(sent, min_count, shards), from_arrow_schema(_WORD_IDS)
+        )
     )
 
 
-def shared_vocabulary(target: DataFrame, settings: NgramSettings) -> pa.Array:
-    """The vocabulary from the ``text`` of the target rows. Equal counts go by word order."""
-    counts = stage(
-        map_batches(target.select("text"), _count_words, _WORD_COUNTS)
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= settings.min_count)
-    )
-    # Knowing the last word's count spares one task from merging the favourites of all others.
-    last = order_statistics(counts, ["count"], {"least": f"n + 1 - {settings.vocabulary_size}"})
-    frequent = counts.where(F.col("count") >= min((row.least for row in last.collect()), default=0))
-    chosen = frequent.orderBy(F.desc("count"), "word").limit(settings.vocabulary_size)
-    return chosen.toArrow()["word"].combine_chunks()
+def _per_block(
+    blocks: DataFrame,
+    replies: DataFrame,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: pa.Schema,
+) -> DataFrame:
+    """Apply ``function`` to each block's one row and the replies addressed to it."""
+    paired = blocks.groupBy("block").cogroup(replies.groupBy("block"))
+    return paired.applyInArrow(lambda row, own: function(row, own), from_arrow_schema(schema))
 
 
 class _Block:
     """The tokens of some documents, and for each order the distinct n-grams that end at them."""
 
-    def __init__(self, row: pa.Table | pa.RecordBatch, order: int, base: int) -> None:
+    def __init__(self, row: pa.Table, word_ids: pa.Table, order: int, base: int) -> None:
         self.doc_ids = row["doc_ids"][0].values
         self.lengths = row["lengths"][0].values.to_numpy()
         self.offsets = offsets_of(self.lengths)
         self.doc = owners(self.offsets)
         self.in_target = row["in_target"][0].values.to_numpy(zero_copy_only=False)[self.doc]
-        keys = earlier = _unpack(row["tokens"][0], len(self.doc))
+        ids = np.append(_BOUNDARY, _unpack_column(word_ids.sort_by("shard"), "ids"))
+        keys = earlier = ids[_unpack(row["tokens"][0], len(self.doc))]
         distinct, self.ngram_at = [], []
         for size in range(order):
             if size:
@@ -172,29 +190,27 @@ class _ModelPair:
     """All that a task must know of the two models beside the counts. The target comes first."""
 
     settings: NgramSettings
+    vocabulary_size: int
     base: int
     tokens: tuple[int, int]
     shards: int
 
-    def requests(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch[i : i + 1] for batch in batches for i in range(len(batch))):
-            block = _Block(row, self.settings.order, self.base)
-            order, shard_of = block.by_shard(self.shards)
-            shards, sizes = np.unique_counts(shard_of)
-            count = partial(np.bincount, minlength=len(order))
-            target = sum(count(at[block.in_target]) for at in block.ngram_at)
-            background = sum(map(count, block.ngram_at))
-            packed = (
-                [_pack(part) for part in np.split(values[order], np.cumsum(sizes[:-1]))]
-                for values in (target, background, block.ngrams)
-            )
-            origin = np.full(len(shards), row["block"][0].as_py())
-            yield record_batch([origin, shards, sizes, *packed], _REQUESTS)
-
-    def score(self, row: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(row, self.settings.order, self.base)
+    def requests(self, row: pa.Table, word_ids: pa.Table) -> pa.Table:
+        block = _Block(row, word_ids, self.settings.order, self.base)
+        order, shard_of = block.by_shard(self.shards)
+        shards, sizes = np.unique(shard_of, return_counts=True)
+        count = partial(np.bincount, minlength=len(order))
+        target = sum(count(at[block.in_target]) for at in block.ngram_at)
+        background = sum(map(count, block.ngram_at))
+        packed = (_pack_runs(values[order], sizes) for values in (target, background, block.ngrams))
+        origin = np.full(len(shards), row["block"][0].as_py())
+        return pa.table(record_batch([origin, shards, sizes, *packed], _REQUESTS))
+
+    def score(self, row: pa.Table, replies: pa.Table) -> pa.Table:
+        word_ids = replies.filter(replies["ids"].is_valid())
+        answers = replies.filter(replies["ids"].is_null()).sort_by("shard")
+        block = _Block(row, word_ids, self.settings.order, self.base)
         order, _ = block.by_shard(self.shards)
-        answers = answers.sort_by("shard")
         counts = np.empty((2, len(order)))
         counts[:, order] = [_unpack_column(answers, name) for name in ("target", "background")]
         in_own_doc = (pair_codes(block.doc, at) for at in block.ngram_at)
@@ -215,7 +231,7 @@ class _ModelPair:
         scale: float,
     ) -> np.ndarray:
         """Each document's mean loss under one model, from which it is taken out first."""
-        outcomes = self.base - 1
+        outcomes = self.vocabulary_size + len([_BOUNDARY, _UNKNOWN])
         probability, prior_weight = 1 / outcomes, outcomes
         contexts = scale * (tokens - was_counted * block.lengths[block.doc])
         for size, (at, own) in enumerate(zip(block.ngram_at, own_counts)):
@@ -228,61 +244,81 @@ class _ModelPair:
         return -np.add.reduceat(np.log2(probability), block.offsets[:-1]) / block.lengths
 
 
-def _tokens(texts: pa.Array) -> Words:
-    return split_words(pc.utf8_lower(texts), split_punctuation=True)
+def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first_block = TaskContext.get().partitionId() << 32
+    for block, chunk in enumerate(text_chunks(batches, "text"), start=first_block):
+        words = split_words(pc.utf8_lower(chunk["text"]), split_punctuation=True)
+        coded = words.values.cast(pa.binary()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        # In this order, the words of each shard are one run, however many shards there will be.
+        order = np.argsort(_hashes(distinct), kind="stable")
+        places = np.argsort(order)[coded.indices.to_numpy()]
+        tokens, lengths = np.insert(places + 1, words.offsets[1:], 0), np.diff(words.offsets) + 1
+        in_target = chunk["in_target"].to_numpy(zero_copy_only=False)
+        target_counts = np.bincount(places[in_target[owners(words.offsets)]], minlength=len(order))
+        documents = chunk["doc_id"].to_pylist(), in_target, lengths, _pack(tokens)
+        lexicon = _pack_words(distinct[order]), _pack(target_counts), len(order)
+        row = block, *documents, *lexicon, lengths @ in_target, len(tokens)
+        yield record_batch([[value] for value in row], _BLOCKS)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = _WORD_COUNTS.empty_table()
-    for chunk in text_chunks(batches, "text"):
-        words = _tokens(chunk["text"]).values
-        found = pa.table(words.value_counts().flatten(), schema=_WORD_COUNTS)
-        grouped = pa.concat_tables([counts, found]).group_by("word", use_threads=False)
-        counts = grouped.aggregate([("count", "sum")]).rename_columns(_WORD_COUNTS.names)
-        if len(counts) > _WORDS_PER_FLUSH:
-            yield from counts.to_batches()
-            counts = _WORD_COUNTS.empty_table()
-    yield from counts.to_batches()
+def _hashes(words: Sequence[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh32_intdigest, words), np.int64, len(words))
 
 
-def _encode_blocks(
-    vocabulary: pa.Array, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    first_block = TaskContext.get().partitionId() << 32
-    for block, chunk in enumerate(text_chunks(batches, "text"), start=first_block):
-        words = _tokens(chunk["text"])
-        known = pc.index_in(words.values, vocabulary).fill_null(_UNKNOWN - _FIRST_WORD)
-        tokens = np.insert(known.to_numpy() + _FIRST_WORD, words.offsets[1:], _BOUNDARY)
-        lengths = np.diff(words.offsets) + 1
-        n_target = lengths @ chunk["in_target"].to_numpy(zero_copy_only=False)
-        documents = chunk["doc_id"].to_pylist(), chunk["in_target"].to_pylist(), lengths
-        row = block, *documents, _pack(tokens), n_target, len(tokens)
-        yield record_batch([[value] for value in row], _BLOCKS)
+def _send_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block, packed_words, target_counts in zip(*batch.columns):
+            words = _DECOMPRESSOR.decompress(packed_words.as_py()).split()
+            shard, sizes = np.unique(_hashes(words) * shards >> 32, return_counts=True)
+            runs = [_pack_words(words[start:stop]) for start, stop in pairwise(offsets_of(sizes))]
+            counts = _pack_runs(_unpack(target_counts, len(words)), sizes)
+            yield record_batch([[block.as_py()] * len(runs), shard, sizes, runs, counts], _WORDS)
+
+
+def _number_words(sent: pa.Table, min_count: int, shards: int) -> pa.Table:
+    """Choose a shard's part of the vocabulary. Shards take turns in ids, so no two give the same."""
+    runs = [_DECOMPRESSOR.decompress(run) for run in sent["words"].to_pylist()]
+    word = codes_of(pc.split_pattern(pa.array(runs, pa.large_binary()), " ").flatten())
+    known = np.bincount(word, _unpack_column(sent, "target")) >= min_count
+    own_ids = _FIRST_WORD + sent["shard"][0].as_py() + shards * (np.cumsum(known) - 1)
+    ids = _pack_runs(np.where(known, own_ids, _UNKNOWN)[word], sent["size"].to_numpy())
+    address = (sent[name].to_numpy() for name in _MESSAGE)
+    return pa.table(record_batch([*address, ids, np.full(len(sent), known.sum())], _WORD_IDS))
 
 
 def _answer(requests: pa.Table) -> pa.Table:
     """Add up a shard's counts, and give each block the totals for the n-grams that it sent."""
     ngram = codes_of(_unpack_column(requests, "keys"))
-    cuts = np.cumsum(requests["size"].to_numpy()[:-1])
-    columns = [requests[name].to_numpy() for name in ("block", "shard", "size")]
+    columns = [requests[name].to_numpy() for name in _MESSAGE]
     for name in ("target", "background"):
         totals = np.bincount(ngram, _unpack_column(requests, name))
-        columns.append([_pack(part) for part in np.split(totals[ngram], cuts)])
+        columns.append(_pack_runs(totals[ngram], requests["size"].to_numpy()))
     return pa.table(record_batch(columns, _ANSWERS))
 
 
+def _pack_words(words: Sequence[bytes]) -> bytes:
+    return _COMPRESSOR.compress(b" ".join(words))
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     """Whole numbers as planes of their first, second and further bytes, which compress well."""
-    planes = -(-int(numbers.max()).bit_length() // 8)
-    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T[:planes].tobytes()
+    width = -(-int(numbers.max(initial=0)).bit_length() // 8)
+    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width]
+    return _COMPRESSOR.compress(planes.tobytes())
+
+
+def _pack_runs(numbers: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    return [_pack(numbers[start:stop]) for start, stop in pairwise(offsets_of(sizes))]
 
 
 def _unpack(packed: pa.BinaryScalar, size: int) -> np.ndarray:
-    planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, size)
     numbers = np.zeros((size, 8), np.uint8)
-    numbers[:, : len(planes)] = planes.T
+    if planes := _DECOMPRESSOR.decompress(packed.as_py()):
+        numbers[:, : len(planes) // size] = np.frombuffer(planes, np.uint8).reshape(-1, size).T
     return numbers.view("<i8").ravel()
 
 
 def _unpack_column(messages: pa.Table, name: str) -> np.ndarray:
-    return np.concatenate(list(map(_unpack, messages[name], messages["size"].to_pylist())))
+    runs = map(_unpack, messages[name], messages["size"].to_pylist())
+    return np.concatenate([np.zeros(0, np.int64), *runs])

@@ -25,8 +25,7 @@ def tokens_of(text):
 def plain_scores(rows, settings):
     """Rows in language "north" are the target."""
     frequent = Counter(word for row in rows if row[2] == "north" for word in tokens_of(row[1]))
-    ranked = sorted((-n, word) for word, n in frequent.items() if n >= settings.min_count)
-    vocabulary = {word for _, word in ranked[: settings.vocabulary_size]}
+    vocabulary = {word for word, n in frequent.items() if n >= settings.min_count}
 
     def events(text):
         """Per token, its (history, word) for every order."""
@@ -62,7 +61,7 @@ def plain_scores(rows, settings):
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_sharded_counts_give_the_plain_models_scores(spark, many_partitions, monkeypatch, order):
     monkeypatch.setattr(lm_scoring, "ENTRIES_PER_SHARD", 5000)
-    dice, settings = random.Random(order), NgramSettings(order, 300, 2, 7.0)
+    dice, settings = random.Random(order), NgramSettings(order, 2, 7.0)
     languages = dice.choices(["north", "south"], k=200)
     rows = [(100 + n, prose(dice, lang, n), lang, None) for n, lang in enumerate(languages)]
     rows += odd_rows()
@@ -85,8 +84,22 @@ def test_without_a_target_or_without_rows(spark):
     scores = cross_entropy_difference(documents(spark, odd_rows()), F.lit(False)).collect()
     assert [row.score for row in scores] == [0] * len(odd_rows())
     assert cross_entropy_difference(documents(spark, []), F.lit(True)).collect() == []
+
+
+def test_every_word_of_a_large_vocabulary_counts(spark):
+    words = [f"w{number}" for number in range(70_000)]
+    parts = [(words, "north"), (words[::-1], "north"), (words[::700] + ["other"], "south")]
+    rows = [(key, " ".join(part), lang, None) for key, (part, lang) in enumerate(parts)]
+    result = cross_entropy_difference(documents(spark, rows), F.col("lang") == "north")
+    assert_same_rows(result.collect(), plain_scores(rows, NgramSettings()))
+
+
+def test_an_order_too_high_for_the_vocabulary_is_refused(spark):
+    docs = documents(spark, [(1, " ".join(f"w{n} w{n}" for n in range(7000)), None, None)])
     with pytest.raises(ValueError, match="63 bits"):
-        NgramSettings(order=5)
+        cross_entropy_difference(docs, F.lit(True), NgramSettings(order=5))
+    with pytest.raises(ValueError, match="at least 1"):
+        NgramSettings(order=0)
 
 
 def test_the_job_puts_junk_behind_good_documents(spark, sample_dir):
