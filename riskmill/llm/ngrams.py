@@ -1,7 +1,7 @@
 """Hashed character n-grams of whole texts, as sparse rows for linear models."""
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -29,7 +29,7 @@ MAX_HASH_BITS = 32 - (NGRAM_CHUNK_BYTES // ROW_BYTES - 1).bit_length()
 _SEPARATES = byte_set(string.whitespace + string.punctuation + string.digits)
 _BLANKED = bytes(np.where(_SEPARATES, ord(" "), np.arange(256)).tolist())
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_FREQUENCIES = pa.schema({"feature": pa.int64(), "texts": pa.int64()})
+_TOTALS = pa.schema({"feature": pa.int64(), "total": pa.int64()})
 
 
 class SparseRows(NamedTuple):
@@ -116,19 +116,26 @@ class CharacterNgrams:
 
     def text_frequencies(self, texts: DataFrame) -> np.ndarray:
         """For each feature, how many rows have it in their ``text``, which must not be null."""
+        return self.totals(texts, lambda counts: 1)
 
-        def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros(1 << self.bits, np.int64)
+    def totals(
+        self, texts: DataFrame, weigh: Callable[[SparseRows], np.ndarray | int]
+    ) -> np.ndarray:
+        """For each feature, the sum over all rows of the whole numbers that ``weigh`` gives it."""
+
+        def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(1 << self.bits, np.int64)
             for chunk in text_chunks(batches, "text", chunk_bytes=NGRAM_CHUNK_BYTES):
-                np.add.at(totals, self.counts(chunk["text"]).columns, 1)
-            seen = np.flatnonzero(totals)
-            yield record_batch([seen, totals[seen]], _FREQUENCIES)
-
-        partial = map_batches(texts.select("text"), count_partition, _FREQUENCIES)
-        totals = partial.groupBy("feature").agg(F.sum("texts").alias("texts")).toArrow()
-        frequencies = np.zeros(1 << self.bits, np.int64)
-        frequencies[totals["feature"].to_numpy()] = totals["texts"].to_numpy()
-        return frequencies
+                counts = self.counts(chunk["text"])
+                np.add.at(sums, counts.columns, weigh(counts))
+            seen = np.flatnonzero(sums)
+            yield record_batch([seen, sums[seen]], _TOTALS)
+
+        partial = map_batches(texts.select("text"), sum_partition, _TOTALS)
+        merged = partial.groupBy("feature").agg(F.sum("total").alias("total")).toArrow()
+        totals = np.zeros(1 << self.bits, np.int64)
+        totals[merged["feature"].to_numpy()] = merged["total"].to_numpy()
+        return totals
 
     def numbering(self, features: np.ndarray) -> np.ndarray:
         """The argument with which ``SparseRows.renumbered`` keeps just these features."""

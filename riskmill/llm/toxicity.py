@@ -2,8 +2,8 @@
 
 Moderation confirms some toxic texts but seldom certifies clean ones. No text is treated as a known
 negative here: the classifier minimises the non-negative positive-unlabelled risk. It needs no word
-list either. Its features are the character n-grams that confirmed texts have significantly more
-often than texts at large, which carries over to inflected forms and to any language.
+list either. Its features are the character n-grams that are significantly denser in confirmed
+texts than in texts at large, which carries over to inflected forms and to any language.
 """
 
 from dataclasses import dataclass
@@ -29,12 +29,14 @@ NGRAMS = CharacterNgrams(sizes=(4, 5, 6, 7), bits=22)
 SAMPLE = SampleBound(texts=16_000, text_bytes=64 << 20)
 MAX_FEATURES = 2048
 
-_LEAST_CONFIRMED_TEXTS = 3
-# Two standard deviations from chance.
+_LEAST_CONFIRMED_TEXTS = 2
+# About two standard deviations from chance.
 _LEAST_DEVIANCE = 4.0
 # How far an n-gram must lift the chance that a text is toxic, from the prior (0) to certainty (1).
-_LEAST_PURITY = 0.2
+_LEAST_PURITY = 0.3
 _PARAGRAPH_NGRAMS = 2000
+# Densities are summed as whole numbers of this unit, so that their order cannot matter.
+_DENSITY_UNIT = 2.0**-16
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ class ToxicityModel:
         ``prior`` is the share of toxic texts in the corpus. By default it is their share among the
         distinct reviewed texts, which is right if those were picked at random; that is the only use
         of the label 0. ``sample`` bounds the texts that reach the fit. Null keys and labels count
-        as unreviewed, and of conflicting labels 1 wins. With under three confirmed texts, the model
+        as unreviewed, and of conflicting labels 1 wins. With under two confirmed texts, the model
         gives every text the prior.
         """
         if prior is not None and not 0 < prior < 1:
@@ -106,14 +108,24 @@ class ToxicityModel:
 
 
 def _telling_features(sample: DataFrame, prior: float) -> np.ndarray:
-    """The n-grams that confirmed texts have clearly, and by far, more often than the rest."""
-    (n_confirmed, n_unlabelled), in_confirmed, in_unlabelled = side_by_side(
+    """The n-grams that are clearly, and by far, denser in confirmed texts than in the rest.
+
+    Mere presence would not do: long texts hold most short n-grams by chance.
+    """
+
+    def summed_densities(texts: DataFrame) -> np.ndarray:
+        return _DENSITY_UNIT * NGRAMS.totals(
+            texts, lambda counts: np.rint(_densities(counts, counts) / _DENSITY_UNIT).astype(int)
+        )
+
+    (n_confirmed, n_unlabelled), confirmed_texts, in_confirmed, in_unlabelled = side_by_side(
         sample.sparkSession,
         sample.selectExpr("count_if(label)", "count_if(NOT label)").first,
         lambda: NGRAMS.text_frequencies(sample.where("label")),
-        lambda: NGRAMS.text_frequencies(sample.where("NOT label")),
+        lambda: summed_densities(sample.where("label")),
+        lambda: summed_densities(sample.where("NOT label")),
     )
-    seen = np.flatnonzero(in_confirmed >= _LEAST_CONFIRMED_TEXTS)
+    seen = np.flatnonzero((confirmed_texts >= _LEAST_CONFIRMED_TEXTS) & (in_confirmed > 0))
     observed = in_confirmed[seen]
     # Even an n-gram that only toxic texts have is expected in their share of the unlabelled.
     expected = np.maximum(in_unlabelled[seen] * n_confirmed / n_unlabelled, prior * observed)
@@ -124,11 +136,16 @@ def _telling_features(sample: DataFrame, prior: float) -> np.ndarray:
 
 
 def _evidence(texts: pa.Array, numbering: np.ndarray) -> SparseRows:
-    """The damped density of each chosen n-gram, so that chance hits in long texts weigh little."""
+    """The density of each chosen n-gram in each text."""
     counts = NGRAMS.counts(texts)
+    chosen = counts.renumbered(numbering)
+    return chosen._replace(values=_densities(chosen, counts))
+
+
+def _densities(chosen: SparseRows, counts: SparseRows) -> np.ndarray:
+    """Some of the ``counts`` per paragraph, damped. Chance hits in long texts weigh little."""
     lengths = counts.row_sums(counts.values) + _PARAGRAPH_NGRAMS / 2
-    rows = counts.renumbered(numbering)
-    return rows._replace(values=np.log1p(rows.values * _PARAGRAPH_NGRAMS / rows.per_entry(lengths)))
+    return np.log1p(chosen.values * _PARAGRAPH_NGRAMS / chosen.per_entry(lengths))
 
 
 def _training_rows(sample: DataFrame, features: np.ndarray) -> tuple[SparseRows, np.ndarray]:
