@@ -15,12 +15,10 @@ or n-gram costs a shard only one entry per block.
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +26,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh32_intdigest
 
 from riskmill.llm.batches import map_batches, offsets_of, owners, record_batch, text_chunks, text_of
+from riskmill.llm.messages import (
+    number_runs,
+    numbers_of,
+    pack_numbers,
+    pack_words,
+    unpack_numbers,
+    unpack_words,
+    word_runs,
+    words_of,
+)
 from riskmill.llm.words import codes_of, pair_codes, split_words
 from riskmill.runtime import stage
 
@@ -35,7 +43,6 @@ ENTRIES_PER_SHARD = 2_000_000
 
 # Ids are the digits of n-gram keys. None is 0, so keys of different orders differ.
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-_COMPRESSOR, _DECOMPRESSOR = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
 
 # A token is 0 for the end of a document, and otherwise its place among the block's words, from 1.
 _BLOCKS = pa.schema(
@@ -159,8 +166,8 @@ class _Block:
         self.offsets = offsets_of(self.lengths)
         self.doc = owners(self.offsets)
         self.in_target = row["in_target"][0].values.to_numpy(zero_copy_only=False)[self.doc]
-        ids = np.append(_BOUNDARY, _unpack_column(word_ids.sort_by("shard"), "ids"))
-        keys = earlier = ids[_unpack(row["tokens"][0], len(self.doc))]
+        ids = np.append(_BOUNDARY, numbers_of(word_ids.sort_by("shard"), "ids"))
+        keys = earlier = ids[unpack_numbers(row["tokens"][0], len(self.doc))]
         distinct, self.ngram_at = [], []
         for size in range(order):
             if size:
@@ -202,7 +209,7 @@ class _ModelPair:
         count = partial(np.bincount, minlength=len(order))
         target = sum(count(at[block.in_target]) for at in block.ngram_at)
         background = sum(map(count, block.ngram_at))
-        packed = (_pack_runs(values[order], sizes) for values in (target, background, block.ngrams))
+        packed = (number_runs(sent[order], sizes) for sent in (target, background, block.ngrams))
         origin = np.full(len(shards), row["block"][0].as_py())
         return pa.table(record_batch([origin, shards, sizes, *packed], _REQUESTS))
 
@@ -212,7 +219,7 @@ class _ModelPair:
         block = _Block(row, word_ids, self.settings.order, self.base)
         order, _ = block.by_shard(self.shards)
         counts = np.empty((2, len(order)))
-        counts[:, order] = [_unpack_column(answers, name) for name in ("target", "background")]
+        counts[:, order] = [numbers_of(answers, name) for name in ("target", "background")]
         in_own_doc = (pair_codes(block.doc, at) for at in block.ngram_at)
         own_counts = [np.bincount(codes).astype(np.int32)[codes] for codes in in_own_doc]
         scale = self.tokens[0] / self.tokens[1]
@@ -256,8 +263,8 @@ def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         tokens, lengths = np.insert(places + 1, words.offsets[1:], 0), np.diff(words.offsets) + 1
         in_target = chunk["in_target"].to_numpy(zero_copy_only=False)
         target_counts = np.bincount(places[in_target[owners(words.offsets)]], minlength=len(order))
-        documents = chunk["doc_id"].to_pylist(), in_target, lengths, _pack(tokens)
-        lexicon = _pack_words(distinct[order]), _pack(target_counts), len(order)
+        documents = chunk["doc_id"].to_pylist(), in_target, lengths, pack_numbers(tokens)
+        lexicon = pack_words(distinct[order]), pack_numbers(target_counts), len(order)
         row = block, *documents, *lexicon, lengths @ in_target, len(tokens)
         yield record_batch([[value] for value in row], _BLOCKS)
 
@@ -269,56 +276,28 @@ def _hashes(words: Sequence[bytes]) -> np.ndarray:
 def _send_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, packed_words, target_counts in zip(*batch.columns):
-            words = _DECOMPRESSOR.decompress(packed_words.as_py()).split()
+            words = unpack_words(packed_words)
             shard, sizes = np.unique(_hashes(words) * shards >> 32, return_counts=True)
-            runs = [_pack_words(words[start:stop]) for start, stop in pairwise(offsets_of(sizes))]
-            counts = _pack_runs(_unpack(target_counts, len(words)), sizes)
-            yield record_batch([[block.as_py()] * len(runs), shard, sizes, runs, counts], _WORDS)
+            counts = number_runs(unpack_numbers(target_counts, len(words)), sizes)
+            origin = np.full(len(shard), block.as_py())
+            yield record_batch([origin, shard, sizes, word_runs(words, sizes), counts], _WORDS)
 
 
 def _number_words(sent: pa.Table, min_count: int, shards: int) -> pa.Table:
-    """Choose a shard's part of the vocabulary. Shards take turns in ids, so no two give the same."""
-    runs = [_DECOMPRESSOR.decompress(run) for run in sent["words"].to_pylist()]
-    word = codes_of(pc.split_pattern(pa.array(runs, pa.large_binary()), " ").flatten())
-    known = np.bincount(word, _unpack_column(sent, "target")) >= min_count
+    """Choose a shard's part of the vocabulary. Shards take turns in giving out ids."""
+    word = codes_of(words_of(sent, "words"))
+    known = np.bincount(word, numbers_of(sent, "target")) >= min_count
     own_ids = _FIRST_WORD + sent["shard"][0].as_py() + shards * (np.cumsum(known) - 1)
-    ids = _pack_runs(np.where(known, own_ids, _UNKNOWN)[word], sent["size"].to_numpy())
+    ids = number_runs(np.where(known, own_ids, _UNKNOWN)[word], sent["size"].to_numpy())
     address = (sent[name].to_numpy() for name in _MESSAGE)
     return pa.table(record_batch([*address, ids, np.full(len(sent), known.sum())], _WORD_IDS))
 
 
 def _answer(requests: pa.Table) -> pa.Table:
     """Add up a shard's counts, and give each block the totals for the n-grams that it sent."""
-    ngram = codes_of(_unpack_column(requests, "keys"))
+    ngram = codes_of(numbers_of(requests, "keys"))
     columns = [requests[name].to_numpy() for name in _MESSAGE]
     for name in ("target", "background"):
-        totals = np.bincount(ngram, _unpack_column(requests, name))
-        columns.append(_pack_runs(totals[ngram], requests["size"].to_numpy()))
+        totals = np.bincount(ngram, numbers_of(requests, name))
+        columns.append(number_runs(totals[ngram], requests["size"].to_numpy()))
     return pa.table(record_batch(columns, _ANSWERS))
-
-
-def _pack_words(words: Sequence[bytes]) -> bytes:
-    return _COMPRESSOR.compress(b" ".join(words))
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers as planes of their first, second and further bytes, which compress well."""
-    width = -(-int(numbers.max(initial=0)).bit_length() // 8)
-    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width]
-    return _COMPRESSOR.compress(planes.tobytes())
-
-
-def _pack_runs(numbers: np.ndarray, sizes: np.ndarray) -> list[bytes]:
-    return [_pack(numbers[start:stop]) for start, stop in pairwise(offsets_of(sizes))]
-
-
-def _unpack(packed: pa.BinaryScalar, size: int) -> np.ndarray:
-    numbers = np.zeros((size, 8), np.uint8)
-    if planes := _DECOMPRESSOR.decompress(packed.as_py()):
-        numbers[:, : len(planes) // size] = np.frombuffer(planes, np.uint8).reshape(-1, size).T
-    return numbers.view("<i8").ravel()
-
-
-def _unpack_column(messages: pa.Table, name: str) -> np.ndarray:
-    runs = map(_unpack, messages[name], messages["size"].to_pylist())
-    return np.concatenate([np.zeros(0, np.int64), *runs])
