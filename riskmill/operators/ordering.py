@@ -55,9 +55,10 @@ def running_totals(
         f"{name}_so_far": F.greatest(F.max(value).over(within_slice), f"_{name}_carried")
         for name, value in peaks.items()
     }
+    parts = sliced.withColumn("_part", F.struct(*by, _SLICE))
+    joined = parts.join(broadcast_if_small(checkpoint(carried)), "_part")
     return (
-        sliced.withColumn("_part", F.struct(*by, _SLICE))
-        .join(broadcast_if_small(checkpoint(carried)), "_part")
+        _task_per_slice(joined, sliced)
         .withColumns(so_far)
         .select(*rows.columns, *so_far, *(f"{name}_total" for name in amounts))
     )
@@ -94,9 +95,13 @@ def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], name
     previous = F.when(F.row_number().over(within_slice) == 1, F.col("_carried")).otherwise(
         F.lag(name).over(within_slice)
     )
-    return sliced.join(
-        broadcast_if_small(checkpoint(handovers)), [_SLICE, "_group"], "left"
-    ).select(*rows.columns, previous.alias("previous"))
+    joined = sliced.join(broadcast_if_small(checkpoint(handovers)), [_SLICE, "_group"], "left")
+    return _task_per_slice(joined, sliced).select(*rows.columns, previous.alias("previous"))
+
+
+def _task_per_slice(rows: DataFrame, sliced: DataFrame) -> DataFrame:
+    # Left to itself a window hashes the slices, which gives some tasks several and others none.
+    return rows.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
 
 
 def _up_to_here(by: Sequence[str], order: SortOrder) -> WindowSpec:
