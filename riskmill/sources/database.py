@@ -1,16 +1,21 @@
 """Tables in a relational database, reached over JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
+from itertools import pairwise
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import functions as F
 
 from riskmill.runtime import output_folder
 
 SETTING_PREFIX = "spark.riskmill.jdbc."
 
 _LOAD_ATTEMPTS = 3
+_PROBES_PER_CONNECTION = 200
+_NO_ROW, _EVERY_ROW = "1 = 0", "1 = 1"
 
 
 @dataclass(frozen=True)
@@ -64,20 +69,22 @@ class Database:
                 return
         raise RuntimeError(f"Table {staging} holds {loaded} rows instead of {expected}")
 
-    def read_table(self, spark: SparkSession, name: str, split_by: str) -> DataFrame:
-        """Read a table over several connections, by ranges of the whole-number ``split_by``."""
+    def read_table(self, name: str, split_like: DataFrame) -> DataFrame:
+        """Read a table over several connections, each of which gets about as many rows.
+
+        ``split_like`` has some of the table's whole-number or timestamp columns. A probe of its
+        rows sets the borders, so a value that dominates the first column is cut by the next. It
+        decides only the balance: every row of the table is read once, whatever the borders.
+        """
+        spark, size = split_like.sparkSession, self.connections * _PROBES_PER_CONNECTION
         dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        column = dialect.quoteIdentifier(split_by)
-        low, high = self._ask(spark, f"SELECT MIN({column}) low, MAX({column}) high FROM {name}")
-        if low == high:
-            return self._reader(spark).load(dbtable=name)
-        return self._reader(spark).load(
-            dbtable=name,
-            partitionColumn=split_by,
-            lowerBound=low,
-            upperBound=high,
-            numPartitions=self.connections,
-        )
+        columns = [dialect.quoteIdentifier(column) for column in split_like.columns]
+        probe = split_like.orderBy(F.rand(0)).limit(size).orderBy(*split_like.columns).collect()
+        step = max(-(-len(probe) // self.connections), 1)
+        borders = dict.fromkeys(_sorts_before(columns, row) for row in probe[step::step])
+        ranges = pairwise([_NO_ROW, *borders, _EVERY_ROW])
+        predicates = [f"NOT ({low}) AND ({high})" for low, high in ranges]
+        return self._reader(spark).jdbc(self.url, name, predicates=predicates)
 
     def _swap_in(self, spark: SparkSession, staging: str, name: str) -> None:
         """Drop and rename in one transaction, for which Spark's writer has no means."""
@@ -105,3 +112,14 @@ class Database:
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         defaults = {"url": self.url, "fetchsize": 10_000, "preferTimestampNTZ": True}
         return spark.read.format("jdbc").options(**{**defaults, **self.options})
+
+
+def _sorts_before(columns: Sequence[str], border: Sequence[int | datetime | None]) -> str:
+    """A SQL condition, never unknown, for the rows before ``border`` when nulls come first."""
+    if not columns:
+        return _NO_ROW
+    column, value, later = columns[0], border[0], _sorts_before(columns[1:], border[1:])
+    if value is None:
+        return f"{column} IS NULL AND ({later})"
+    literal = f"{{ts '{value.isoformat(' ')}'}}" if isinstance(value, datetime) else f"{value:d}"
+    return f"{column} IS NULL OR {column} < {literal} OR {column} = {literal} AND ({later})"

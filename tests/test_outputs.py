@@ -1,5 +1,6 @@
 """Decision exports and database loads."""
 
+from collections import Counter
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -108,7 +109,7 @@ def test_a_load_in_which_a_task_committed_twice_is_repeated(spark, tmp_path, mon
     monkeypatch.setattr(DataFrameWriter, "save", save_with_one_repeated_task)
     target.replace_table("numbers", rows)
     assert attempts.count("numbers_staging") == 2
-    assert_same_rows(target.read_table(spark, "numbers", "id").collect(), rows.collect())
+    assert_same_rows(target.read_table("numbers", rows).collect(), rows.collect())
 
 
 def test_a_load_that_stops_midway_leaves_the_old_table_whole(spark, tmp_path):
@@ -117,7 +118,20 @@ def test_a_load_that_stops_midway_leaves_the_old_table_whole(spark, tmp_path):
     failing = spark.range(100, 200).selectExpr("IF(id < 199, id, raise_error('stopped')) AS id")
     with pytest.raises(PySparkException, match="stopped"):
         target.replace_table("numbers", failing)
-    assert_same_rows(target.read_table(spark, "numbers", "id").collect(), zip(range(20)))
+    assert_same_rows(target.read_table("numbers", spark.range(0)).collect(), zip(range(20)))
+
+
+def test_a_hot_customer_and_null_keys_are_read_over_several_connections(spark, tmp_path):
+    rows = spark.range(3000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 7L WHEN 1 THEN id - 500 END AS customer",
+        "IF(id % 50 = 0, NULL, timestampadd(MICROSECOND, id * 250001, TIMESTAMP_NTZ '2025-01-01'))"
+        " AS received_at",
+    )
+    target = Database.embedded(spark, f"{tmp_path}/database")
+    target.replace_table("loans", rows)
+    loaded = target.read_table("loans", rows).selectExpr("*", "spark_partition_id()").collect()
+    assert_same_rows([row[:-1] for row in loaded], rows.collect())
+    assert max(Counter(row[-1] for row in loaded).values()) < 1.5 * 3000 / target.connections
 
 
 def test_the_connection_comes_from_settings_and_is_never_printed(spark):
