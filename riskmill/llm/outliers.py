@@ -71,15 +71,19 @@ class RobustModel:
         features: Mapping[str, Feature],
         by: Sequence[str],
         min_group_rows: int = MIN_GROUP_ROWS,
+        family: str | None = None,
     ) -> "RobustModel":
         """Estimate every group of ``by``, in which null is a value like any other.
 
         A group of fewer than ``min_group_rows`` borrows the estimate of the narrowest wider
         group that is large enough: ``by`` without its last column, and so on up to all rows.
+
+        Copies are the tightest half of any group that they dominate, however odd they are. A
+        group's rows that agree in the column ``family`` therefore count as one row, their mean.
         """
         ship_library(rows.sparkSession)
         widening = [_group_key(by[:length]) for length in range(len(by), -1, -1)]
-        points = stage(rows.select(F.array(*widening).alias("keys"), _vector(features).alias("x")))
+        points = stage(_points(rows, F.array(*widening).alias("keys"), features, family))
         members = points.select(F.explode("keys").alias("cohort"), "x")
         cohorts = checkpoint(_cohorts(points, min_group_rows))
         spreads = np.array([feature.least_spread for feature in features.values()])
@@ -100,7 +104,7 @@ class RobustModel:
         names = [unused_name(rows, stem) for stem in ("group", "centre", "whitener", "x")]
         group, centre, whitener, x = names
         distance = _distance(len(self.features), x, centre, whitener)
-        keyed = rows.withColumns({group: _group_key(self.by), x: _vector(self.features)})
+        keyed = rows.withColumns({group: _group_key(self.by), x: F.array(*_values(self.features))})
         placed = look_up(keyed, self.estimates.toDF(group, centre, whitener), group)
         return placed.withColumn("distance", distance).drop(*names)
 
@@ -127,8 +131,18 @@ def _group_key(columns: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(len(columns)), *parts)
 
 
-def _vector(features: Mapping[str, Feature]) -> Column:
-    return F.array(*(F.expr(feature.expression).cast("double") for feature in features.values()))
+def _values(features: Mapping[str, Feature]) -> list[Column]:
+    return [F.expr(feature.expression).cast("double") for feature in features.values()]
+
+
+def _points(
+    rows: DataFrame, keys: Column, features: Mapping[str, Feature], family: str | None
+) -> DataFrame:
+    """The ``keys`` and the vector ``x`` of each row, or of each family in each group."""
+    if family is None:
+        return rows.select(keys, F.array(*_values(features)).alias("x"))
+    means = F.array(*map(F.avg, _values(features))).alias("x")
+    return rows.groupBy(keys, F.col(family).alias("family")).agg(means).drop("family")
 
 
 def _distance(size: int, x: str, centre: str, whitener: str) -> Column:

@@ -3,6 +3,8 @@
 Fixed thresholds suit one language at a time. Here each text is described by a few ratios, made
 roughly normal, and is rejected if their vector lies too far from the robust centre of its own group
 by Mahalanobis distance. Length is deliberately no feature: a long text is not a bad one.
+
+What is usual is learned from different texts: a page with a million copies has one vote.
 """
 
 import string
@@ -44,19 +46,22 @@ FEATURES = {
 
 _IS_SYMBOL = byte_set("#*$%&|<>")
 _IS_MARK = byte_set(string.punctuation + string.digits)
+_FAMILY_WINDOW_WORDS = 5
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add or replace the ``STATISTICS`` of each whole text, and ``base_failed``.
+    """Add or replace the ``STATISTICS`` of each whole text, its ``family`` and ``base_failed``.
 
     Words lie between ASCII white space, and ``word_chars`` counts their code points. Symbols are
     ``#*$%&|<>``, and marks are all ASCII digits and punctuation. Only lines with a word count, and
     a duplicate one equals an earlier line. A repeated word lies in a three-word window that occurs
-    more than once. All are 0 for a null or empty text.
+    more than once. All are 0 for a null or empty text. ``family`` is a number that all copies of a
+    text share, and most of its near copies.
 
     A text fails the base rules with under 50 words, or with over half of them repeated.
     """
-    schema = pa.schema(dict.fromkeys(STATISTICS, pa.int64()))
+    schema = pa.schema(dict.fromkeys([*STATISTICS, "family"], pa.int64()))
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
     counted = with_computed_columns(docs, text_of(text), schema, lambda: _statistics, 1 << 18)
     return counted.withColumn("base_failed", F.expr(failed))
@@ -65,8 +70,12 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 def fit_quality_model(
     statistics: DataFrame, by: Sequence[str] = GROUPS, min_group_rows: int = MIN_GROUP_ROWS
 ) -> RobustModel:
-    """Learn what is usual in each group from all of its texts that pass the base rules."""
-    return RobustModel.fit(statistics.where("NOT base_failed"), FEATURES, by, min_group_rows)
+    """Learn what is usual in each group from all of its texts that pass the base rules.
+
+    A family of copies counts as one row, towards ``min_group_rows`` too.
+    """
+    passed = statistics.where("NOT base_failed")
+    return RobustModel.fit(passed, FEATURES, by, min_group_rows, family="family")
 
 
 def with_verdicts(
@@ -75,9 +84,9 @@ def with_verdicts(
     """Add or replace ``distance`` and ``kept``.
 
     A text is kept if it passes the base rules and is no farther out than that ``quantile`` of a
-    normal distribution. A null language or source is a group like any other, and copies count as
-    often as they occur and share one verdict. Where there were too few texts for any estimate, the
-    distance is null and the base rules decide alone. An empty table stays empty.
+    normal distribution. A null language or source is a group like any other, and the copies in a
+    group share one verdict. Where there were too few different texts for any estimate, the distance
+    is null and the base rules decide alone. An empty table stays empty.
     """
     near = F.col("distance") <= chi_squared_quantile(quantile, len(model.features))
     kept = ~F.col("base_failed") & F.coalesce(near, F.lit(True))
@@ -103,6 +112,7 @@ def _statistics(texts: pa.Array) -> list[np.ndarray]:
         np.diff(np.searchsorted(marks, borders)),
         *_line_counts(texts),
         _repeated_words(words),
+        _families(words),
     ]
 
 
@@ -128,3 +138,19 @@ def _repeated_words(words: Words) -> np.ndarray:
     covered = np.zeros(len(codes), bool)
     covered[starts[:, None] + np.arange(3)] = True
     return np.bincount(text_numbers[covered], minlength=len(words.offsets) - 1)
+
+
+def _families(words: Words) -> np.ndarray:
+    """Per text, the least and the greatest hash of its word windows, which a few edits spare."""
+    data, starts = byte_view(words.values)
+    byte_sums = np.add.reduceat(data, starts[:-1], dtype=np.uint64)
+    text_numbers, reach = owners(words.offsets), _FAMILY_WINDOW_WORDS - 1
+    windows = np.flatnonzero(text_numbers[:-reach] == text_numbers[reach:])
+    hashes = np.zeros(len(windows), np.uint64)
+    for shift in range(_FAMILY_WINDOW_WORDS):
+        hashes = ((hashes ^ hashes >> 32) + byte_sums[windows + shift]) * _MULTIPLIER
+    firsts = np.flatnonzero(np.diff(text_numbers[windows], prepend=-1))
+    extremes = np.minimum.reduceat(hashes, firsts) ^ np.maximum.reduceat(hashes, firsts) >> 1
+    families = np.zeros(len(words.offsets) - 1, np.int64)
+    families[text_numbers[windows[firsts]]] = extremes.view(np.int64)
+    return families

@@ -118,6 +118,31 @@ def test_junk_goes_and_prose_stays_beside_a_third_of_copies(spark):
     assert_same_rows(kept.collect(), ((*row, *["extra"] * 6) for row in expected))
 
 
+@pytest.mark.parametrize("edits", [0, 1], ids=["exact", "near"])
+def test_copies_of_junk_cannot_become_the_norm_of_their_source(spark, edits):
+    dice = random.Random(4)
+    clean = [
+        (key, prose(dice, words=dice.randint(60, 400)), "north", source)
+        for key, source in enumerate(["books", "books", "web"] * 200)
+    ]
+    junk, copies = prose(dice, words=200).replace(" ", " | ").split(" "), []
+    for key, source in enumerate(["web"] * 300 + ["mirror"] * 100, start=1000):
+        words = junk.copy()
+        for place in dice.sample(range(len(words)), edits):
+            words[place] = prose(dice, words=1)
+        copies.append((key, " ".join(words), "north", source))
+    kept = quality.drop_low_quality(documents(spark, clean + copies, "family"))
+    assert_same_rows(kept.collect(), ((*row, "extra") for row in clean))
+
+
+def test_a_family_depends_on_its_text_alone(spark, many_partitions):
+    dice = random.Random(5)
+    texts = [None, *(prose(dice, words=size) for size in range(5, 205))]
+    rows = numbered(texts + dice.sample(texts, len(texts)))
+    families = quality.with_statistics(documents(spark, rows)).select("text", "family").collect()
+    assert len(set(families)) == len({row.family for row in families}) == len(texts)
+
+
 def test_with_too_few_texts_the_base_rules_decide(spark):
     statistics = quality.with_statistics(documents(spark, odd_rows()))
     verdicts = quality.with_verdicts(statistics, quality.fit_quality_model(statistics)).collect()
