@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from riskmill.llm import bpe, quality, warc
 from riskmill.llm.language import LanguageModel
 from riskmill.llm.lm_scoring import cross_entropy_difference
-from riskmill.llm.packing import pack_documents, pieces_of
+from riskmill.llm.packing import (
+    Limits,
+    instruction_pairs,
+    pack_documents,
+    pack_instructions,
+    pieces_of,
+)
 from riskmill.llm.simhash import near_duplicate_groups
 from riskmill.llm.tables import read_documents, read_table
 from riskmill.llm.token_files import read_token_files, write_token_files
@@ -20,6 +26,7 @@ from riskmill.runtime import broadcast_if_small, output_folder, stage
 
 PACKING_END_ID = 1
 TOKEN_FILE_END_ID = 0
+INSTRUCTION_LIMITS = Limits(tokens=2048, segments=8, loss_tokens=1792)
 
 
 def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +68,14 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.drop("ids")
 
 
+def packed_instructions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack every assistant turn with its prompt, under limits on tokens, segments and loss."""
+    pairs = instruction_pairs(read_table(spark, data_dir, "conversations"))
+    sequences = pack_instructions(pairs, PACKING_END_ID, INSTRUCTION_LIMITS, key="conv_id")
+    digests = F.size("segments").alias("n_segments"), F.crc32("ids").alias("ids_crc32")
+    return sequences.select("sequence_id", "n_tokens", "loss_tokens", *digests)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether it passes the rules and is usual for its group."""
     docs = read_documents(spark, data_dir).select("doc_id", "text", *quality.GROUPS)

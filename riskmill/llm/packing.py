@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from riskmill.llm.batches import batches_of_rows, list_view, map_batches, text_chunks, text_of
 from riskmill.llm.pieces import read_tokenizer
 from riskmill.llm.token_ids import ID_TYPE, library_encoder, with_end_id
+from riskmill.operators.skew import look_up
+from riskmill.runtime import stage
 
 POOL_PIECES = 1024
 
@@ -102,6 +104,22 @@ def pack_instructions(
     return _pack(examples, key, text_of(prompt), response, end_id, limits, None, tokenizer_path)
 
 
+def instruction_pairs(turns: DataFrame) -> DataFrame:
+    """Each assistant turn's ``conv_id``, ``turn`` and ``response``, after the ``prompt`` before it.
+
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Every
+    assistant row gives one pair, repeated rows included. Its prompt is null if the turn before is
+    absent or a key is null, and is the least text if that turn occurs more than once.
+    """
+    placed = turns.where("conv_id IS NOT NULL AND turn IS NOT NULL")
+    following = F.expr("struct(conv_id, turn + 1L AS turn) AS place")
+    prompts = stage(placed.groupBy(following).agg(F.min("text").alias("prompt")))
+    responses = turns.where("role = 'assistant'").selectExpr(
+        "struct(conv_id, bigint(turn) AS turn) AS place", "text AS response"
+    )
+    return look_up(responses, prompts, "place").select("place.*", "prompt", "response")
+
+
 def pack_documents(
     docs: DataFrame,
     end_id: int,

@@ -8,10 +8,18 @@ import numpy as np
 import pytest
 
 from riskmill.llm import jobs
-from riskmill.llm.packing import Limits, Piece, fill_sequences, pack_documents, pack_instructions
+from riskmill.llm.packing import (
+    Limits,
+    Piece,
+    fill_sequences,
+    instruction_pairs,
+    pack_documents,
+    pack_instructions,
+)
+from riskmill.operators import skew
 from riskmill.operators.columns import small_table
 from tests.llm.corpus import documents, library_ids, odd_rows, prose, stored
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan
 
 
 def packed(sizes, limits, max_padding=None):
@@ -111,3 +119,29 @@ def test_the_job_covers_every_document_with_little_padding(spark, sample_dir):
         filled[piece.sequence_id] += piece.length
     assert covered == {key: len(own) for key, own in ids.items()}
     assert max(filled.values()) == 2048 and sum(filled.values()) > 0.995 * 2048 * len(filled)
+
+
+def test_every_assistant_turn_gets_the_turn_before_it(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", 10)
+    # Chat turns made up for the test.
+    rows = [(1, 0, "system", "s"), (1, 1, "user", "b"), (1, 1, "user", "a"), (2, 0, None, "c")]
+    rows += [(None, 0, "user", "d"), (3, None, "user", "e")]
+    pairs = [(1, 2, "a", "x")] * 30 + [(2, 1, "c", None), (2, 5, None, "")]
+    pairs += [(None, 1, None, "y"), (3, None, None, "z")]
+    rows += [(key, turn, "assistant", response) for key, turn, _, response in pairs]
+    turns = small_table(spark, rows, "conv_id long, turn int, role string, text string")
+    turns = turns.selectExpr("*", "1 AS place", "2 AS prompt", "3 AS response")
+    assert_same_rows(instruction_pairs(turns).collect(), pairs)
+    assert instruction_pairs(turns.where("false")).collect() == []
+
+
+def test_conversations_fill_nearly_the_fewest_sequences(spark, sample_dir):
+    turns = {(row["conv_id"], row["turn"]): row for row in stored(sample_dir, "conversations")}
+    sizes = {place: len(library_ids(row["text"])) for place, row in turns.items()}
+    answers = [place for place, row in turns.items() if row["role"] == "assistant"]
+    loss = sum(sizes[place] + 1 for place in answers)
+    tokens = loss + sum(sizes.get((key, turn - 1), 0) for key, turn in answers)
+    used = np.array([row[1:4] for row in jobs.packed_instructions(spark, sample_dir).collect()])
+    assert used[:, :2].sum(axis=0).tolist() == [tokens, loss]
+    assert (used <= [2048, 1792, 8]).all()
+    assert len(used) < 1.15 * (used.sum(axis=0) / [2048, 1792, 8]).max()
