@@ -32,6 +32,7 @@ from riskmill.plans.features import training_master
 from riskmill.runtime import checkpoint, output_folder, side_by_side
 from riskmill.schema import CUSTOMER, LABEL, MODEL
 from riskmill.sources.exports import write_csv, write_document, write_table
+from riskmill.sources.publishing import publish
 
 TOP_FEATURES = 15
 
@@ -195,7 +196,7 @@ def _store_and_score(model: PipelineModel, data: TrainingData, folder: str) -> D
     stored_scores, *_ = side_by_side(
         scores.sparkSession,
         lambda: write_table(scores, f"{folder}/scores"),
-        lambda: model.write().overwrite().save(f"{folder}/model"),
+        lambda: publish(scores.sparkSession, f"{folder}/model", model.save),
         lambda: data.recipe.save(folder),
     )
     return stored_scores

@@ -60,6 +60,19 @@ def qualified(spark: SparkSession, location: str) -> str:
     return store.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or a folder at a location."""
+    store, path = _locate(spark, location)
+    return store.exists(path)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names at the top of a folder. An absent folder has none, and a file its own."""
+    store, path = _locate(spark, folder)
+    entries = store.listStatus(path) if store.exists(path) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether there is a file, as opposed to a folder or nothing, at a location."""
     store, path = _locate(spark, location)

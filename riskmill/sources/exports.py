@@ -1,7 +1,8 @@
-"""Writers for tables, reports and CSV exports. Each replaces what an earlier run left there."""
+"""Writers for tables, reports and CSV exports. Each supersedes an earlier run's output."""
 
 import json
 import uuid
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from riskmill.operators.decisions import decide
 from riskmill.runtime import checkpoint, side_by_side
+from riskmill.sources.publishing import publish
 
 # RFC 4180 with a header. Null is an empty field and empty text is "", so both can be read back.
 _CSV_DIALECT = {
@@ -27,7 +29,8 @@ _ROWS_PER_CSV_FILE = 2_000_000
 
 def write_table(table: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     """Store ``table`` as Parquet and return the stored copy, which costs no recomputation."""
-    table.write.parquet(folder, mode="overwrite", partitionBy=partition_by)
+    write = partial(table.write.parquet, mode="append", partitionBy=partition_by)
+    publish(table.sparkSession, folder, write)
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
@@ -38,12 +41,9 @@ def write_csv(
 
     With ``keep_others``, only the partitions that the table has are replaced.
     """
-    writer = table.write.options(
-        **_CSV_DIALECT,
-        maxRecordsPerFile=_ROWS_PER_CSV_FILE,
-        partitionOverwriteMode="dynamic" if keep_others else "static",
-    )
-    writer.save(folder, format="csv", mode="overwrite", partitionBy=partition_by)
+    writer = table.write.options(**_CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_CSV_FILE)
+    write = partial(writer.save, format="csv", mode="append", partitionBy=partition_by)
+    publish(table.sparkSession, folder, write, keep_others)
 
 
 def read_csv_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -80,7 +80,7 @@ def export_decisions(
 def write_document(spark: SparkSession, content: dict[str, Any], folder: str) -> None:
     """Store a few settings or fitted numbers as JSON."""
     line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(content)))
-    line.write.mode("overwrite").text(folder)
+    publish(spark, folder, line.write.mode("append").text)
 
 
 def read_document(spark: SparkSession, folder: str) -> dict[str, Any]:

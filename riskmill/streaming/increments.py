@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskmill.runtime import matching_paths
+from riskmill.sources.publishing import publish
 
 # No row is ever too late here, so state never expires and belongs on disk rather than in the heap.
 _STATE_DEFAULTS = {
@@ -107,7 +108,8 @@ class IncrementalTable:
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         numbered = rows.withColumn(_NUMBER, F.lit(number).cast("long"))
-        numbered.write.parquet(f"{self.folder}/{self._name(number, kind)}", mode="overwrite")
+        folder = f"{self.folder}/{self._name(number, kind)}"
+        publish(self.spark, folder, numbered.write.mode("append").parquet)
 
     @staticmethod
     def _name(number: int, kind: str) -> str:
