@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmill.llm.batches import byte_view, offsets_of, owners, text_of, with_computed_columns
+from riskmill.llm.families import families_of
 from riskmill.llm.outliers import MIN_GROUP_ROWS, Feature, RobustModel, chi_squared_quantile
 from riskmill.llm.words import Words, byte_set, codes_of, pair_codes, split_words
 
@@ -46,8 +47,6 @@ FEATURES = {
 
 _IS_SYMBOL = byte_set("#*$%&|<>")
 _IS_MARK = byte_set(string.punctuation + string.digits)
-_FAMILY_WINDOW_WORDS = 5
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -112,7 +111,7 @@ def _statistics(texts: pa.Array) -> list[np.ndarray]:
         np.diff(np.searchsorted(marks, borders)),
         *_line_counts(texts),
         _repeated_words(words),
-        _families(words),
+        families_of(words),
     ]
 
 
@@ -138,19 +137,3 @@ def _repeated_words(words: Words) -> np.ndarray:
     covered = np.zeros(len(codes), bool)
     covered[starts[:, None] + np.arange(3)] = True
     return np.bincount(text_numbers[covered], minlength=len(words.offsets) - 1)
-
-
-def _families(words: Words) -> np.ndarray:
-    """Per text, the least and the greatest hash of its word windows, which a few edits spare."""
-    data, starts = byte_view(words.values)
-    byte_sums = np.add.reduceat(data, starts[:-1], dtype=np.uint64)
-    text_numbers, reach = owners(words.offsets), _FAMILY_WINDOW_WORDS - 1
-    windows = np.flatnonzero(text_numbers[:-reach] == text_numbers[reach:])
-    hashes = np.zeros(len(windows), np.uint64)
-    for shift in range(_FAMILY_WINDOW_WORDS):
-        hashes = ((hashes ^ hashes >> 32) + byte_sums[windows + shift]) * _MULTIPLIER
-    firsts = np.flatnonzero(np.diff(text_numbers[windows], prepend=-1))
-    extremes = np.minimum.reduceat(hashes, firsts) ^ np.maximum.reduceat(hashes, firsts) >> 1
-    families = np.zeros(len(words.offsets) - 1, np.int64)
-    families[text_numbers[windows[firsts]]] = extremes.view(np.int64)
-    return families

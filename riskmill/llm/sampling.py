@@ -1,12 +1,18 @@
-"""Bounded samples of distinct texts, on which classifiers are fitted."""
+"""Bounded samples of different texts, on which classifiers are fitted."""
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskmill.llm.batches import with_computed_columns
+from riskmill.llm.families import NO_FAMILY, families_of
+from riskmill.llm.words import split_words
 from riskmill.runtime import checkpoint
 
+_FAMILY = pa.schema({"family": pa.int64()})
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -17,22 +23,30 @@ class SampleBound:
 
 
 def with_text_keys(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by its hash, ``draw``, and its ``size``, which are cheap to shuffle."""
-    keys = {"draw": F.xxhash64("text"), "size": F.octet_length("text")}
-    return rows.withColumns(keys).drop("text")
+    """Replace ``text`` by what is cheap to shuffle: ``digest``, ``size`` and ``draw``.
+
+    The digest is a hash of the text. The draw is one of its family, so near copies share it.
+    """
+    measured = rows.withColumns({"digest": F.xxhash64("text"), "size": F.octet_length("text")})
+    related = with_computed_columns(measured, F.col("text"), _FAMILY, lambda: _families, 1 << 18)
+    draw = F.expr(f"xxhash64(IF(family = {NO_FAMILY}, digest, family))")
+    return related.withColumn("draw", draw).drop("text", "family")
 
 
 def draw_sample(texts: DataFrame, keys: DataFrame, classes: int, bound: SampleBound) -> DataFrame:
     """The ``label``, ``draw`` and whole ``text`` of a sample from each of so many ``classes``.
 
     ``keys`` holds a ``label`` beside the text keys of the eligible rows of ``texts``. The sample is
-    the distinct texts with the least hashes, so it does not depend on ids, order or partitioning,
-    and a text with a million copies is drawn like any other. No text is cut: one that would take
+    one text for each of the least draws, so it does not depend on ids, order or partitioning, and
+    a text with a million exact or near copies cannot fill it. No text is cut: one that would take
     over a quarter of its class's bytes is passed over.
     """
     most_texts, most_bytes = max(bound.texts // classes, 1), bound.text_bytes // classes
-    eligible = keys.select("label", "draw", "size").where(F.col("size") <= most_bytes / 4)
-    distinct = checkpoint(eligible.distinct())
+    distinct = checkpoint(
+        keys.where(F.col("size") <= most_bytes / 4)
+        .groupBy("label", "draw")
+        .agg(F.min("digest").alias("digest"), F.min_by("size", "digest").alias("size"))
+    )
     # Hashes are uniform, so this leaves a task about twice the class's share to rank.
     early = (F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= 2 * most_texts + 20
     in_order = Window.partitionBy("label").orderBy("draw")
@@ -42,12 +56,16 @@ def draw_sample(texts: DataFrame, keys: DataFrame, classes: int, bound: SampleBo
     chosen = (
         distinct.join(F.broadcast(distinct.groupBy("label").count()), "label")
         .where(early)
-        .select("label", "draw", within.alias("within"))
+        .select("label", "draw", "digest", within.alias("within"))
         .where("within")
     )
     return (
-        texts.select("text", F.xxhash64("text").alias("draw"))
-        .join(F.broadcast(chosen), "draw")
+        texts.select("text", F.xxhash64("text").alias("digest"))
+        .join(F.broadcast(chosen), "digest")
         .select("label", "draw", "text")
         .distinct()
     )
+
+
+def _families(texts: pa.Array) -> list:
+    return [families_of(split_words(texts))]

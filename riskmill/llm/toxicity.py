@@ -62,11 +62,11 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from the ``docs`` that ``labels`` marks with 1, against all ``docs`` as unlabelled.
 
-        ``prior`` is the share of toxic texts in the corpus. By default it is their share among the
-        distinct reviewed texts, which is right if those were picked at random; that is the only use
-        of the label 0. ``sample`` bounds the texts that reach the fit. Null keys and labels count
-        as unreviewed, and of conflicting labels 1 wins. With under two confirmed texts, the model
-        gives every text the prior.
+        A text counts once with all its exact and near copies. ``prior`` is the share of toxic texts
+        in the corpus. By default it is their share among the reviewed texts, which is right if
+        those were picked at random; that is the only use of the label 0. ``sample`` bounds the
+        texts that reach the fit. Null keys and labels count as unreviewed, and of conflicting
+        labels 1 wins. With under two confirmed texts, the model gives every text the prior.
         """
         if prior is not None and not 0 < prior < 1:
             raise ValueError("The prior must lie strictly between 0 and 1")
@@ -75,11 +75,12 @@ class ToxicityModel:
         keys = stage(
             with_text_keys(texts)
             .join(marks.groupBy("key").agg(F.max("toxic").alias("toxic")), "key", "left")
-            .groupBy("draw", "size")
+            .groupBy("draw", "digest", "size")
             .agg(F.max("toxic").alias("toxic"))
         )
         if prior is None:
-            prior = keys.selectExpr("(count_if(toxic) + 1) / (count(toxic) + 3)").first()[0]
+            shares = keys.groupBy("draw").agg(F.expr("avg(int(toxic)) AS toxic"))
+            prior = shares.selectExpr("(nvl(sum(toxic), 0) + 1) / (count(toxic) + 3)").first()[0]
         roles = F.expr("explode(IF(toxic, array(true, false), array(false)))")
         drawn = stage(draw_sample(texts, keys.withColumn("label", roles), 2, sample))
         features = _telling_features(drawn, prior)

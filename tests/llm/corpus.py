@@ -43,6 +43,13 @@ def prose(dice: random.Random, lang: str = "north", words: int = 120) -> str:
     return "".join(word + dice.choices(gaps, [20, 1, 1, 1])[0] for word in spelled)
 
 
+def near_copies(dice: random.Random, text: str, copies: int) -> list[str]:
+    """Copies of a text, each with one word replaced."""
+    words = text.split(" ")
+    places = dice.choices(range(len(words)), k=copies)
+    return [" ".join([*words[:at], prose(dice, words=1), *words[at + 1 :]]) for at in places]
+
+
 def odd_rows() -> list[tuple]:
     """Odd and very long texts, copies, a repeated row, a repeated id and nulls in every column."""
     dice = random.Random(3)

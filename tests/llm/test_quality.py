@@ -11,7 +11,7 @@ import pytest
 from riskmill.llm import jobs, quality
 from riskmill.llm.outliers import Feature, RobustModel, chi_squared_cdf, chi_squared_quantile
 from riskmill.operators.columns import small_table
-from tests.llm.corpus import documents, numbered, odd_rows, prose, stored, words_of
+from tests.llm.corpus import documents, near_copies, numbered, odd_rows, prose, stored, words_of
 from tests.support import assert_same_rows
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -118,19 +118,17 @@ def test_junk_goes_and_prose_stays_beside_a_third_of_copies(spark):
     assert_same_rows(kept.collect(), ((*row, *["extra"] * 6) for row in expected))
 
 
-@pytest.mark.parametrize("edits", [0, 1], ids=["exact", "near"])
-def test_copies_of_junk_cannot_become_the_norm_of_their_source(spark, edits):
+@pytest.mark.parametrize("edited", [False, True], ids=["exact", "near"])
+def test_copies_of_junk_cannot_become_the_norm_of_their_source(spark, edited):
     dice = random.Random(4)
     clean = [
         (key, prose(dice, words=dice.randint(60, 400)), "north", source)
         for key, source in enumerate(["books", "books", "web"] * 200)
     ]
-    junk, copies = prose(dice, words=200).replace(" ", " | ").split(" "), []
-    for key, source in enumerate(["web"] * 300 + ["mirror"] * 100, start=1000):
-        words = junk.copy()
-        for place in dice.sample(range(len(words)), edits):
-            words[place] = prose(dice, words=1)
-        copies.append((key, " ".join(words), "north", source))
+    junk = prose(dice, words=200).replace(" ", " | ")
+    texts = near_copies(dice, junk, 400) if edited else [junk] * 400
+    sources = ["web"] * 300 + ["mirror"] * 100
+    copies = [(1000 + n, text, "north", sources[n]) for n, text in enumerate(texts)]
     kept = quality.drop_low_quality(documents(spark, clean + copies, "family"))
     assert_same_rows(kept.collect(), ((*row, "extra") for row in clean))
 

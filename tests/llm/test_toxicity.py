@@ -11,7 +11,7 @@ from riskmill.llm import jobs
 from riskmill.llm.pu_learning import non_negative_risk, sigmoid
 from riskmill.llm.toxicity import ToxicityModel
 from riskmill.operators.columns import small_table
-from tests.llm.corpus import documents, numbered, odd_rows, prose, store, stored
+from tests.llm.corpus import documents, near_copies, numbered, odd_rows, prose, store, stored
 from tests.support import assert_same_rows, pairwise_auc
 
 LABELS = "doc_id long, toxic int"
@@ -54,6 +54,22 @@ def test_a_few_confirmed_texts_expose_the_unconfirmed_ones(spark):
     assert all(row.predicted == (row.doc_id % 5 == 0) == (0.5 <= row.score <= 1) for row in scored)
 
 
+@pytest.mark.parametrize("reviewed", [False, True], ids=["unreviewed", "confirmed"])
+def test_a_flood_of_near_copies_does_not_take_over_the_model(spark, reviewed):
+    dice = random.Random(2)
+    texts = [abusive(dice) if key % 5 == 0 else prose(dice) for key in range(1000)]
+    flood = near_copies(dice, abusive(dice) + abusive(dice) + prose(dice, "south"), 500)
+    confirmed = [*range(0, 250, 5), *(range(1000, 1500, 4) if reviewed else [])]
+    docs = documents(spark, numbered(texts + flood))
+    labels = small_table(spark, [(key, 1) for key in confirmed], LABELS)
+    scored = ToxicityModel.fit(docs, labels, 0.2).score(docs).collect()
+    flagged = {row.doc_id for row in scored if row.predicted}
+    scattered, flooded = set(range(0, 1000, 5)), set(range(1000, 1500))
+    assert flagged <= scattered | flooded
+    # Without the flood, 97% of the scattered texts are found.
+    assert all(len(flagged & toxic) > 0.95 * len(toxic) for toxic in (scattered, flooded))
+
+
 def test_without_confirmed_texts_every_text_gets_the_prior(spark):
     docs = documents(spark, odd_rows(), "key", "toxic", "label", "draw")
     model = ToxicityModel.fit(docs, small_table(spark, [(1, 0), (2, 0)], LABELS))
