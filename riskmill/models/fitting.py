@@ -1,7 +1,9 @@
-"""Fitting a candidate with MLlib, and scoring with the result."""
+"""Fitting a candidate into an MLlib model, and scoring with the result."""
 
 import math
 from collections.abc import Sequence
+from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -11,12 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmill.models.candidates import Candidate
+from riskmill.models.ensembles import fit_on_blocks, fits_on_blocks, shared_passes
 from riskmill.operators.splitting import DRAW, balanced_weights, class_sizes, sample_of
-from riskmill.runtime import checkpoint
+from riskmill.runtime import checkpoint, side_by_side
 from riskmill.schema import LABEL, quoted
 
 TASKS_SETTING = "spark.riskmill.fit.tasks"
 MAX_ROWS_SETTING = "spark.riskmill.fit.maxRows"
+BLOCKS_SETTING = "spark.riskmill.fit.blocksFromRows"
 
 _VECTOR = "_features"
 _WEIGHT = "_weight"
@@ -26,6 +30,8 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 # Each tree level is a Spark stage, and starting a task costs about as much as this many rows.
 _TASK_COST_IN_ROWS = 2500
 _MAX_ROWS_PER_TASK = 500_000
+# A Python task starts slower than one of MLlib's, which a small fit does not earn back.
+_ROWS_WORTH_BLOCKS = 100_000
 
 
 class Examples(NamedTuple):
@@ -88,16 +94,40 @@ def task_count(rows: int) -> int:
 
 def fit(candidate: Candidate, examples: Examples) -> PipelineModel:
     """Train one candidate. The result holds the feature order and the classifier."""
-    classifier = candidate.classifier(
-        featuresCol=_VECTOR,
-        labelCol=LABEL,
-        **({"weightCol": _WEIGHT} if candidate.balanced else {}),
-        **candidate.settings,
+    return fit_all([candidate], examples)[0]
+
+
+def fit_all(candidates: Sequence[Candidate], examples: Examples) -> list[PipelineModel]:
+    """Train the candidates side by side, each as it would come out alone.
+
+    From as many rows as ``BLOCKS_SETTING`` says, forests and boosted trees grow on binned blocks,
+    where the boosted models share their passes over the rows.
+    """
+    rows, spark = examples.rows, examples.rows.sparkSession
+    classifiers = [
+        candidate.classifier(
+            featuresCol=_VECTOR,
+            labelCol=LABEL,
+            **({"weightCol": _WEIGHT} if candidate.balanced else {}),
+            **candidate.settings,
+        )
+        for candidate in candidates
+    ]
+    least_rows = int(spark.conf.get(BLOCKS_SETTING, None) or _ROWS_WORTH_BLOCKS)
+    is_large = rows.count() >= max(least_rows, 1)
+    on_blocks = [entry for entry in classifiers if is_large and fits_on_blocks(entry)]
+    others = [entry for entry in classifiers if entry not in on_blocks]
+    groups = shared_passes(on_blocks)
+    fitted = side_by_side(
+        spark,
+        *(partial(classifier.fit, rows) for classifier in others),
+        *(partial(fit_on_blocks, group, rows) for group in groups),
     )
-    model = classifier.fit(examples.rows)
-    # Each output column walks all trees again, so only the probabilities are kept.
-    model.setRawPredictionCol("").setPredictionCol("").setProbabilityCol(_PROBABILITIES)
-    return PipelineModel([examples.assembler, model])
+    models = dict(zip(chain(others, *groups), chain(fitted[: len(others)], *fitted[len(others) :])))
+    for model in models.values():
+        # Each output column walks all trees again, so only the probabilities are kept.
+        model.setRawPredictionCol("").setPredictionCol("").setProbabilityCol(_PROBABILITIES)
+    return [PipelineModel([examples.assembler, models[entry]]) for entry in classifiers]
 
 
 def predict(model: PipelineModel, matrix: DataFrame, name: str = "prob") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskmill.models.bundle import ModelBundle
 from riskmill.models.candidates import Candidate
-from riskmill.models.fitting import Examples, fit, lay_out, predict, require_learnable
+from riskmill.models.fitting import Examples, fit_all, lay_out, predict, require_learnable
 from riskmill.models.recipe import (
     STANDARD_FEATURES,
     FeatureChoice,
@@ -54,11 +54,11 @@ def select_model(
     features = data.recipe.features
     data.require_learnable()
     examples = lay_out(data.train, features)
-    scaler, typical, *trials = side_by_side(
+    scaler, typical, trials = side_by_side(
         master.sparkSession,
         partial(Scaler.fit, data.train, features),
         data.typical_features,
-        *(partial(_trial, candidate, examples, data.test) for candidate in candidates),
+        partial(_trials, candidates, examples, data.test),
     )
     test_scores = reduce(DataFrame.union, (scores for _, scores in trials))
     metrics = checkpoint(
@@ -84,23 +84,24 @@ def out_of_fold_scores(master: DataFrame, candidates: Sequence[Candidate], folds
     recipe = FeatureRecipe.fit(drawn)
     matrix = checkpoint(recipe.apply(assign_folds(drawn.where(is_labeled()), folds)))
     require_learnable(matrix, recipe.features)
-    trials = []
-    for fold in range(1, folds + 1):
+
+    def try_on(fold: int) -> list[tuple[PipelineModel, DataFrame]]:
         held_out = F.col("fold") == fold
         examples = lay_out(matrix.where(~held_out), recipe.features)
-        trials += [
-            partial(_trial, candidate, examples, matrix.where(held_out), "fold")
-            for candidate in candidates
-        ]
-    finished = side_by_side(master.sparkSession, *trials)
-    return reduce(DataFrame.union, (scores for _, scores in finished))
-
-
-def _trial(
-    candidate: Candidate, examples: Examples, held_out: DataFrame, *keep: str
-) -> tuple[PipelineModel, DataFrame]:
-    model = fit(candidate, examples)
-    scores = predict(model, held_out).select(
-        F.lit(candidate.name).alias(MODEL), *keep, CUSTOMER, LABEL, "prob"
-    )
-    return model, checkpoint(scores)
+        return _trials(candidates, examples, matrix.where(held_out), "fold")
+
+    finished = side_by_side(master.sparkSession, *(partial(try_on, n + 1) for n in range(folds)))
+    return reduce(DataFrame.union, (scores for trials in finished for _, scores in trials))
+
+
+def _trials(
+    candidates: Sequence[Candidate], examples: Examples, held_out: DataFrame, *keep: str
+) -> list[tuple[PipelineModel, DataFrame]]:
+    def scored(candidate: Candidate, model: PipelineModel) -> tuple[PipelineModel, DataFrame]:
+        scores = predict(model, held_out).select(
+            F.lit(candidate.name).alias(MODEL), *keep, CUSTOMER, LABEL, "prob"
+        )
+        return model, checkpoint(scores)
+
+    fitted = zip(candidates, fit_all(candidates, examples))
+    return side_by_side(held_out.sparkSession, *(partial(scored, *pair) for pair in fitted))

@@ -5,14 +5,14 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
+from contextlib import closing, contextmanager
 from pathlib import Path
 from typing import Any
 from weakref import WeakSet
 
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import RDD, SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,6 +118,26 @@ def stage(table: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(table.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder that all executors can reach, which is removed after use."""
+    shared_folder(spark)
+    folder = f"{spark.sparkContext.getCheckpointDir()}/scratch-{uuid.uuid4().hex}"
+    store, path = _locate(spark, folder)
+    store.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        store.delete(path, True)
+
+
+def discard_checkpoint(spark: SparkSession, rows: RDD | None) -> None:
+    """Remove the files that this run wrote for an RDD on which nothing depends any more."""
+    if rows is not None and (folder := rows.getCheckpointFile()):
+        store, path = _locate(spark, folder)
+        store.delete(path, True)
+
+
 def fits_broadcast() -> Column:
     """An aggregate that measures a table's rows in bytes against the broadcast limit."""
     return F.expr(f"zeroifnull(sum(octet_length(to_json(struct(*))))) <= {BROADCAST_LIMIT_BYTES}")
