@@ -22,6 +22,7 @@ def running_totals(
     by: Sequence[str],
     order: SortOrder,
     peaks: Mapping[str, Column] | None = None,
+    slices: int | None = None,
     **amounts: Column,
 ) -> DataFrame:
     """Add ``<name>_so_far`` and ``<name>_total`` for each of the whole-number ``amounts``.
@@ -29,9 +30,9 @@ def running_totals(
     The first sums the group's rows in ``order`` up to and including this one, the second all of
     them. For each of the ``peaks``, ``<name>_so_far`` is the greatest value up to this row. Null
     is a group like any other. Rows that tie in ``order`` share a slice, so count heavy ties into
-    one row beforehand.
+    one row beforehand. Unless ``slices`` gives their number, the session's shuffle settings do.
     """
-    sliced, peaks = _slice(rows, by, order), peaks or {}
+    sliced, peaks = _slice(rows, by, order, slices), peaks or {}
     group = Window.partitionBy(*by)
     earlier_slices = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -109,7 +110,9 @@ def _up_to_here(by: Sequence[str], order: SortOrder) -> WindowSpec:
     return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _slice(rows: DataFrame, by: Sequence[str], order: SortOrder) -> DataFrame:
+def _slice(
+    rows: DataFrame, by: Sequence[str], order: SortOrder, slices: int | None = None
+) -> DataFrame:
     # Range borders differ between evaluations, so the slices are fixed by a checkpoint.
-    ranged = rows.repartitionByRange(*by, *order)
+    ranged = rows.repartitionByRange(*([slices] if slices else []), *by, *order)
     return checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))

@@ -1,5 +1,6 @@
 """Questions that a model validator asks: what was known, who is treated how, and what if."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from itertools import product
@@ -49,6 +50,8 @@ ADVERSE_SCENARIOS: Scenarios = {
     "both": _INCOME_DOWN | _SCORE_DOWN,
 }
 
+_TIMELINE_ROWS_PER_TASK = 500_000
+
 
 def point_in_time_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every issued score, what had arrived about the customer by then, and how much came later.
@@ -179,18 +182,31 @@ def _along_timelines(
     """Merge copies, then carry the ``latest`` values and count ``rows`` in order of time.
 
     An ordinary timeline fits a window. Those of hot accounts are cut into slices instead. A score
-    without a customer is a timeline by itself.
+    without a customer is a timeline by itself. The number of tasks follows the number of entries,
+    so what a task merges and sorts stays bounded.
     """
     by, order = ["customer_id", "anonymous"], ["at", "score_id", "source", "figure"]
     hot_keys = find_frequent_keys(timeline, ["customer_id"])
     timeline = timeline.withColumn("anonymous", F.expr("IF(customer_id IS NULL, score_id, NULL)"))
 
-    def merged(entries: DataFrame) -> DataFrame:
-        return entries.groupBy(*entries.columns).agg(F.count("*").alias("copies"))
+    def merged(entries: DataFrame, *also_by: str) -> DataFrame:
+        return entries.groupBy(*timeline.columns, *also_by).agg(F.sum("copies").alias("copies"))
 
-    ordinary = timeline if hot_keys is None else timeline.join(hot_keys, "customer_id", "left_anti")
-    walked = windowed_totals(merged(ordinary.repartition(*by)), by, order, latest, **rows)
+    entries = timeline.withColumn("copies", F.lit(1))
+    ordinary = entries if hot_keys is None else entries.join(hot_keys, "customer_id", "left_anti")
+    ordinary = ordinary.repartition(_timeline_tasks(timeline), *by)
+    walked = windowed_totals(merged(ordinary), by, order, latest, **rows)
     if hot_keys is None:
         return walked
-    hot = merged(timeline.join(hot_keys, "customer_id", "left_semi"))
-    return walked.unionByName(running_totals(hot, by, order, latest, **rows))
+    hot = entries.withColumn("_origin", F.spark_partition_id())
+    hot = hot.join(hot_keys, "customer_id", "left_semi")
+    tasks = _timeline_tasks(hot)
+    # Copies are first merged by origin, so a flood of one entry is not one task's work.
+    hot = merged(hot.repartition(tasks, *timeline.columns, "_origin"), "_origin")
+    hot = merged(hot.repartition(tasks, *timeline.columns))
+    return walked.unionByName(running_totals(hot, by, order, latest, tasks, **rows))
+
+
+def _timeline_tasks(entries: DataFrame) -> int:
+    least = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, math.ceil(entries.count() / _TIMELINE_ROWS_PER_TASK))

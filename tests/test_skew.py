@@ -138,3 +138,18 @@ def test_jobs_are_exact_with_a_hot_customer_in_every_table(spark, narrow_lanes,
         tables[source.name] = rows + [{**row, source.key: customer} for row in rows[:80]]
     data_dir = lender.write_tables(tmp_path, tables)
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
+
+
+def test_timeline_tasks_stay_small_however_few_the_shuffle_partitions(
+    spark, narrow_lanes, tmp_path, monkeypatch
+):
+    tables = lender.awkward_tables()
+    log = tables["score_log"]
+    hot = [{**row, "customer_id": 20, "score_id": 10**9 + i} for i, row in enumerate(log)]
+    data_dir = lender.write_tables(tmp_path, {**tables, "score_log": log + hot})
+    monkeypatch.setattr(audits, "_TIMELINE_ROWS_PER_TASK", len(log) // 8)
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        result = audits.point_in_time_inputs(spark, data_dir)
+        sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
+        assert_matches_sql(result, audits_sql.POINT_IN_TIME_INPUTS, data_dir)
+    assert max(sizes) <= len(log) // 4
