@@ -9,17 +9,22 @@ from riskmill.operators.columns import row_for_each, stack_columns
 from riskmill.operators.quantiles import order_statistics
 
 _BINS = 10
+_CUTS = {f"cut_{k}": f"({k} * n + {_BINS - 1}) DIV {_BINS}" for k in range(1, _BINS)}
 # Keeps the logarithm finite where one population leaves a bin empty.
 _LEAST_SHARE = 0.0001
 
 
+def deciles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ``column_name`` that has a value, followed by its nine exact deciles."""
+    return order_statistics(rows, columns, _CUTS)
+
+
 def with_decile_bins(cells: DataFrame, baseline: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``bin`` to stacked cells: how many of the baseline's deciles lie below the value."""
-    positions = {f"cut_{k}": f"({k} * n + {_BINS - 1}) DIV {_BINS}" for k in range(1, _BINS)}
     # There is one row of cuts per column.
-    cuts = F.broadcast(order_statistics(baseline, columns, positions))
-    below = F.expr(" + ".join(f"int({cut} < value)" for cut in positions))
-    return cells.join(cuts, "column_name", "left").withColumn("bin", below).drop(*positions)
+    cuts = F.broadcast(deciles(baseline, columns))
+    below = F.expr(" + ".join(f"int({cut} < value)" for cut in _CUTS))
+    return cells.join(cuts, "column_name", "left").withColumn("bin", below).drop(*_CUTS)
 
 
 def population_stability(rows: DataFrame, columns: Sequence[str], is_baseline: Column) -> DataFrame:

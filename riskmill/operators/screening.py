@@ -1,6 +1,6 @@
 """Evidence for choosing features: how well each tells the outcome, and which others it repeats."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmill.operators.columns import stack_columns
-from riskmill.operators.drift import with_decile_bins
+from riskmill.operators.drift import deciles
 from riskmill.runtime import checkpoint, ship_library
 from riskmill.schema import LABEL, quoted
 
@@ -27,11 +27,6 @@ def information_values(
     Nulls have a bin of their own. Half a row is added to both classes of every bin.
     """
     classes = [F.expr(f"count_if({LABEL} = 1) AS bad"), F.expr(f"count_if({LABEL} = 0) AS good")]
-    number_bins = (
-        with_decile_bins(stack_columns(labeled, numbers, [LABEL]), labeled, numbers)
-        .groupBy("column_name", "bin")
-        .agg(*classes)
-    )
     is_rare = f"value IS NOT NULL AND 100 * (bad + good) < {RARE_PERCENT * labeled.count()}"
     text_bins = (
         stack_columns(labeled, texts, [LABEL])
@@ -43,7 +38,7 @@ def information_values(
     column = Window.partitionBy("column_name")
     shares = {n: (F.col(n) + 0.5) / F.sum(F.col(n) + 0.5).over(column) for n in ("bad", "good")}
     return (
-        number_bins.drop("bin")
+        _number_bins(labeled, numbers)
         .union(text_bins.drop("bin"))
         .withColumns(shares)
         .groupBy("column_name")
@@ -87,8 +82,47 @@ def closest_columns(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
     )
 
 
+def _number_bins(labeled: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    """The ``bad`` and ``good`` rows of each occupied bin. Tasks count whole columns at a time."""
+    found = deciles(labeled, numbers)
+    cuts, kind = {name: borders for name, *borders in found.collect()}, found.dtypes[-1][1]
+    values = (f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name in numbers)
+    schema = "column_name string, bin long, bad long, good long"
+    ship_library(labeled.sparkSession)
+    return (
+        labeled.selectExpr(f"int({LABEL})", *values)
+        .mapInArrow(lambda batches: _count_bins(batches, numbers, cuts), schema)
+        .groupBy("column_name", "bin")
+        .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+        .drop("bin")
+    )
+
+
+def _count_bins(
+    batches: Iterator[pa.RecordBatch], numbers: Sequence[str], cuts: Mapping[str, list]
+) -> Iterator[pa.RecordBatch]:
+    """Per column and occupied bin, the rows of both classes. Nulls have the last bin."""
+    null_bin = max(map(len, cuts.values()), default=0) + 1
+    counts = np.zeros((len(numbers), 2 * (null_bin + 1)), np.int64)
+    for batch in batches:
+        labels = batch.column(0).to_numpy()
+        for name, column, total in zip(numbers, batch.columns[1:], counts):
+            bins = np.searchsorted(cuts.get(name, []), np.asarray(column.fill_null(0)))
+            bins[np.asarray(column.is_null()) | (name not in cuts)] = null_bin
+            total += np.bincount(2 * bins + labels, minlength=len(total))
+    good, bad = counts[:, ::2], counts[:, 1::2]
+    occupied = columns, bins = np.nonzero(good + bad)
+    names = pa.array(numbers, pa.string()).take(columns)
+    yield pa.record_batch(
+        {"column_name": names, "bin": bins, "bad": bad[occupied], "good": good[occupied]}
+    )
+
+
 def _sum_pairs(batches: Iterator[pa.RecordBatch], means: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Per pair of columns, the sums and ranges over the rows that have both."""
+    """Per pair of columns, the sums over the rows that have both, and ranges that show variation.
+
+    A range is no longer widened once it spans two values.
+    """
     shape = len(means), len(means)
     n, x, xx, xy = np.zeros((4, *shape))
     least, most = np.full(shape, np.inf), np.full(shape, -np.inf)
@@ -100,9 +134,11 @@ def _sum_pairs(batches: Iterator[pa.RecordBatch], means: np.ndarray) -> Iterator
         x += centred @ weights
         xx += centred**2 @ weights
         xy += centred @ centred.T
-        for other, rows in enumerate(present):
-            shared = values[:, rows]
-            least[:, other] = np.fmin(least[:, other], np.fmin.reduce(shared, 1, initial=np.inf))
-            most[:, other] = np.fmax(most[:, other], np.fmax.reduce(shared, 1, initial=-np.inf))
+        undecided = least >= most
+        for other in np.flatnonzero(undecided.any(0)):
+            pairs = undecided[:, other], other
+            shared = values[undecided[:, other]][:, present[other]]
+            least[pairs] = np.fmin(least[pairs], np.fmin.reduce(shared, 1, initial=np.inf))
+            most[pairs] = np.fmax(most[pairs], np.fmax.reduce(shared, 1, initial=-np.inf))
     matrices = [*np.indices(shape), n, x, x.T, xx, xx.T, xy, least, least.T, most, most.T]
     yield pa.record_batch([m.ravel() for m in matrices], ["i", "j", *_PAIR_SUMS, *_PAIR_RANGES])

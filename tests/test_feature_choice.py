@@ -12,11 +12,12 @@ from riskmill.models.bundle import ModelBundle
 from riskmill.models.candidates import LOGISTIC_REGRESSION
 from riskmill.models.recipe import FeatureChoice
 from riskmill.operators.scaling import AFFORDABILITY_RATIOS
+from riskmill.operators.screening import closest_columns, information_values
 from riskmill.plans import audits, features, scoring
 from riskmill.plans.cleaning_sql import WITH_MASTER
 from tests import lender
 from tests.models import SMALL_FOREST
-from tests.support import assert_same_rows, read_csv_parts, run_sql
+from tests.support import assert_same_rows, physical_plan, read_csv_parts, run_sql, settings
 
 RATIOS = ", ".join(f"{a} / nullif({b}, 0) AS {n}" for n, (a, b) in AFFORDABILITY_RATIOS.items())
 
@@ -62,6 +63,28 @@ def test_screening_matches_plain_python(spark, request, folder):
         assert (row.max_correlation, found.get(row.closest_feature)) == pytest.approx((best, best))
 
 
+def test_numbers_are_binned_without_a_row_or_a_join_per_cell(spark):
+    rows = spark.range(200).selectExpr(
+        "int(id % 2) AS defaulted",
+        "IF(id < 100, id / 2, NULL) AS gaps",
+        "double(NULL) AS absent",
+        "7 AS constant",
+        "'x' AS text",
+    )
+    report = information_values(rows, ["gaps", "absent", "constant"], ["text"])
+    assert physical_plan(report).count("Generate") == 1 and "Join" not in physical_plan(report)
+    expected = [("gaps", 11, 0.0), ("absent", 1, 0.0), ("constant", 1, 0.0), ("text", 1, 0.0)]
+    assert_same_rows(report.collect(), expected)
+
+
+def test_a_column_that_varies_only_between_batches_has_a_correlation(spark):
+    rows = spark.range(40, numPartitions=1).selectExpr("id", "id DIV 30 AS late", "1 AS constant")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 10}):
+        found = closest_columns(rows, rows.columns).collect()
+    expected = correlation(range(40), [n // 30 for n in range(40)])
+    assert_same_rows(found, [("id", expected, "late"), ("late", expected, "id")])
+
+
 def test_a_linear_winner_with_ratios_is_stored_and_scores_again(spark, sample_dir, tmp_path):
     candidates = [SMALL_FOREST.with_settings(numTrees=1, maxDepth=1), LOGISTIC_REGRESSION]
     report = scoring.train_with_chosen_features(spark, sample_dir, tmp_path, candidates=candidates)
