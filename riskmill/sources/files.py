@@ -6,6 +6,7 @@ in those formats should come in parts. The record rules are those of delivered f
 that cannot be read at all fails the scan: an extract with a part missing is of no use.
 """
 
+import math
 import re
 from dataclasses import replace
 from functools import reduce
@@ -24,6 +25,8 @@ from riskmill.sources.records import RECORD_FAULT, RECORD_TEXT
 _CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
 _DAMAGED = "_damaged"
 _MOST_COLUMNS = 10_000
+_FILES_PER_TASK = 4000
+_FILE_BYTES_PER_TASK = 16 * 1024 * 1024
 
 
 def scan_source(spark: SparkSession, path: str, source: Source) -> DataFrame:
@@ -59,13 +62,28 @@ def with_found_columns(spark: SparkSession, path: str, source: Source) -> Source
 
 
 def whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` and ``file_bytes`` of each file at a path, including the empty ones."""
-    files = spark.read.load(path, format="binaryFile")
-    # Spark lists an empty file but never reads it.
-    listed = (re.sub("^file:/+", "file:/", unquote(file)) for file in files.inputFiles())
-    empty = small_table(spark, zip(listed), "path string").join(files, "path", "left_anti")
-    with_bytes = files.select("path", "content").union(empty.select("path", F.lit(b"")))
-    return with_bytes.toDF("file_name", "file_bytes")
+    """The ``file_name`` and ``file_bytes`` of each file at a path, including the empty ones.
+
+    Spark starts a task for every 32 files, however small they are, and each later pass over their
+    records would inherit those tasks. Many small files are therefore dealt out by their real size.
+    """
+    scan = spark.read.load(path, format="binaryFile")
+    # Joined, the names cross from the JVM in one call rather than in one each.
+    listed = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles())
+    listed = [re.sub("^file:/+", "file:/", unquote(file)) for file in listed.split("\n") if file]
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(len(listed) / _FILES_PER_TASK))
+    count, size = scan.coalesce(tasks).selectExpr("count(*)", "zeroifnull(sum(length))").first()
+    tasks = max(tasks, math.ceil(size / _FILE_BYTES_PER_TASK))
+    files = scan.select("path", "content")
+    if scan.rdd.getNumPartitions() > tasks:
+        # The scan is ordered by size, so merging alone would give one task all the large files.
+        files = files.coalesce(tasks).repartition(tasks, "path")
+    if count < len(listed):
+        # Spark lists an empty file but never reads it.
+        names = small_table(spark, zip(listed), "path string")
+        empty = names.join(scan.coalesce(tasks), "path", "left_anti")
+        files = files.union(empty.select("path", F.lit(b"")))
+    return files.toDF("file_name", "file_bytes")
 
 
 def _text_columns(names: DataFrame) -> dict[str, str]:

@@ -16,7 +16,7 @@ from riskmill.schema import (
     LOANS,
     SOURCES,
 )
-from riskmill.sources.files import scan_source, with_found_columns
+from riskmill.sources.files import scan_source, whole_files, with_found_columns
 from riskmill.sources.tables import land, read_landed
 from riskmill.streaming.assembly import stream_application_assembly
 from tests import files, lender
@@ -136,3 +136,14 @@ def test_command_line_lists_and_checks_jobs(capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(cli.JOBS)
     with pytest.raises(SystemExit, match="does not use a stored model"):
         cli.main(["run", "class_balance", "--data", "in", "--output", "out", "--bundle", "model"])
+
+
+def test_many_small_files_share_a_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    contents = {f"part {number}.csv": b"x" * (number % 50) for number in range(100 * cores)}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    found = whole_files(spark, str(tmp_path))
+    assert found.rdd.getNumPartitions() <= 2 * cores
+    read = [(name.rpartition("/")[2], bytes(content)) for name, content in found.collect()]
+    assert sorted(read) == sorted(contents.items())
