@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from riskmill.models.blocks import STORAGE, binned_blocks, find_cuts
 from riskmill.models.boosting import RESIDUAL_UNIT, boost
+from riskmill.models.flat import flatten
 from riskmill.models.forest import grow_forest
 from riskmill.models.trees import MOST_BINS, Growth, Tree, weight_and_mean
 from riskmill.operators.columns import small_table
@@ -152,7 +153,9 @@ def _as_model(
     with scratch_folder(spark) as folder:
         side_by_side(spark, *(partial(writers[part], f"{folder}/{part}") for part in writers))
         shared.destroy()
-        return kind.load(folder)
+        model = kind.load(folder)
+        flatten(spark, model, folder)
+        return model
 
 
 def _describe(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskmill.models.candidates import Candidate
 from riskmill.models.ensembles import fit_on_blocks, fits_on_blocks, shared_passes
+from riskmill.models.flat import default_probability, flattened
 from riskmill.operators.splitting import DRAW, balanced_weights, class_sizes, sample_of
 from riskmill.runtime import checkpoint, side_by_side
 from riskmill.schema import LABEL, quoted
@@ -132,5 +133,8 @@ def fit_all(candidates: Sequence[Candidate], examples: Examples) -> list[Pipelin
 
 def predict(model: PipelineModel, matrix: DataFrame, name: str = "prob") -> DataFrame:
     """Add the probability of default as column ``name``."""
+    assembler, classifier = model.stages
+    if shared := flattened(classifier):
+        return matrix.withColumn(name, default_probability(shared, assembler.getInputCols()))
     scored = model.transform(matrix).withColumn(name, vector_to_array(F.col(_PROBABILITIES))[1])
     return scored.drop(_VECTOR, _PROBABILITIES)
