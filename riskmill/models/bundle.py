@@ -7,10 +7,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmill.models.fitting import predict
+from riskmill.models.flat import flatten
 from riskmill.models.recipe import FeatureRecipe
 from riskmill.operators.quantiles import fill_with_medians
 from riskmill.operators.scaling import Scaler
-from riskmill.runtime import file_sizes, matching_paths, side_by_side, stage
+from riskmill.runtime import file_sizes, matching_paths, names_in, side_by_side, stage
 from riskmill.sources.exports import read_document, write_document, write_table
 
 _VERSION = "v" + "[0-9]" * 6
@@ -55,9 +56,12 @@ class ModelBundle:
         lost = [name for name, size in manifest.pop("files").items() if sizes.get(name) != size]
         if lost:
             raise IncompleteBundleError(f"The model bundle {latest} lacks: {', '.join(lost)}")
+        model = PipelineModel.load(f"{latest}/model")
+        stages = f"{latest}/model/stages"
+        flatten(spark, model.stages[-1], f"{stages}/{names_in(spark, stages)[-1]}")
         return cls(
             **manifest,
-            model=PipelineModel.load(f"{latest}/model"),
+            model=model,
             recipe=FeatureRecipe.load(spark, latest),
             scaler=Scaler(**read_document(spark, f"{latest}/scaler")),
             metrics=spark.read.parquet(f"{latest}/metrics"),

@@ -1,10 +1,13 @@
 """Large tree models that score blocks of rows from flat arrays."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
 from pyspark.ml.functions import vector_to_array
 
+from riskmill.models.bundle import ModelBundle
 from riskmill.models.candidates import COLUMN_SAMPLED_BOOSTING, RANDOM_FOREST
 from riskmill.models.fitting import BLOCKS_SETTING, fit_all, lay_out, predict
 from tests.support import settings
@@ -66,3 +69,12 @@ def test_a_missing_feature_gets_no_score(rows, models, gap):
     broken = rows.limit(1).selectExpr("* EXCEPT (a)", f"double({gap}) AS a")
     with pytest.raises(PythonException, match="missing feature"):
         predict(models["forest"], broken).collect()
+
+
+@pytest.mark.parametrize("kind", KINDS)
+def test_a_loaded_bundle_scores_blocks(spark, trained, rows, models, kind, tmp_path, monkeypatch):
+    replace(trained[0].bundle, model=models[kind]).save(str(tmp_path))
+    expected = scores_of_mllib(models[kind], rows)
+    refuse(monkeypatch, models[kind], "transform")
+    loaded = ModelBundle.load(spark, str(tmp_path)).model
+    np.testing.assert_allclose(in_order(predict(loaded, rows)), expected, rtol=0, atol=1e-14)
