@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskmill.models.bundle import ModelBundle
 from riskmill.models.fitting import predict
+from riskmill.models.flat import flattened
 from riskmill.models.recipe import TrainingData
 from riskmill.operators.columns import small_table
 from riskmill.operators.scaling import Scaler
@@ -101,6 +102,8 @@ def score_reasons(bundle: ModelBundle, applicants: DataFrame, count: int) -> Dat
 
 def _pooled_improvements(forest: RandomForestClassificationModel) -> np.ndarray:
     """Gain times node weight, summed by feature. MLlib's own figure averages shares per tree."""
+    if shared := flattened(forest):
+        return shared.value.improvements
     spark = SparkSession.active()
     folder = output_folder(spark, None, "forest")
     forest.save(folder)

@@ -33,6 +33,7 @@ _NODE_COLUMNS = (
     "nodeData.split.numCategories AS categories",
     "nvl(get(nodeData.split.leftCategoriesOrThreshold, 0), 0) AS threshold",
     "nodeData.prediction",
+    "nodeData.gain",
     "nodeData.impurityStats[0] AS non_defaults",
     "nodeData.impurityStats[1] AS defaults",
 )
@@ -44,12 +45,14 @@ class FlatModel(NamedTuple):
     """The ``trees`` over features that are binned at the model's own thresholds, the ``cuts``.
 
     ``outputs`` has per tree and node the step of the margin if boosted, else both class shares.
+    A forest's ``improvements`` are gain times node weight, summed by feature.
     """
 
     cuts: list[np.ndarray]
     trees: list[Tree]
     outputs: list[np.ndarray]
     is_boosted: bool
+    improvements: np.ndarray | None
 
     def running_totals(self, walks: Sequence[Walk], vectors: pa.Array) -> Iterator[np.ndarray]:
         """Each row's sum of outputs after one tree, two trees and so on, in one reused array."""
@@ -82,16 +85,19 @@ def flatten(spark: SparkSession, model: Model, folder: str) -> None:
         last_bin[members] = np.searchsorted(borders, nodes["threshold"][members])
     if is_boosted:
         outputs = nodes["prediction"] * np.take(model.treeWeights, nodes["tree"])
+        improvements = None
     else:
         classes = np.stack([nodes["non_defaults"], nodes["defaults"]], 1)
         weight = classes.sum(1, keepdims=True)
         outputs = classes / np.where(weight > 0, weight, 1)
+        improvements = np.array([nodes["gain"][some] @ weight[some, 0] for some in forks])
     roots = np.flatnonzero(nodes["id"] == 0)[1:]
     columns = (np.maximum(nodes["feature"], 0), last_bin, nodes["left"], nodes["right"])
     parts = (np.split(column, roots) for column in (*columns, outputs))
     trees, outputs = map(list, zip(*map(_level_by_level, *parts)))
     ship_library(spark)
-    _flattened[model] = spark.sparkContext.broadcast(FlatModel(cuts, trees, outputs, is_boosted))
+    flat = FlatModel(cuts, trees, outputs, is_boosted, improvements)
+    _flattened[model] = spark.sparkContext.broadcast(flat)
 
 
 def _level_by_level(

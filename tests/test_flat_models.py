@@ -7,9 +7,11 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.ml.functions import vector_to_array
 
+from riskmill.models import explain
 from riskmill.models.bundle import ModelBundle
 from riskmill.models.candidates import COLUMN_SAMPLED_BOOSTING, RANDOM_FOREST
 from riskmill.models.fitting import BLOCKS_SETTING, fit_all, lay_out, predict
+from riskmill.operators.scaling import Scaler
 from tests.support import settings
 from tests.test_ensembles import FEATURES, applicants
 
@@ -78,3 +80,10 @@ def test_a_loaded_bundle_scores_blocks(spark, trained, rows, models, kind, tmp_p
     refuse(monkeypatch, models[kind], "transform")
     loaded = ModelBundle.load(spark, str(tmp_path)).model
     np.testing.assert_allclose(in_order(predict(loaded, rows)), expected, rtol=0, atol=1e-14)
+
+
+def test_a_large_forest_is_not_saved_again_for_its_importances(models, monkeypatch):
+    expected = dict(explain.ranked_importances(models["forest"].copy(), Scaler({}, {})))
+    refuse(monkeypatch, models["forest"], "save")
+    found = dict(explain.ranked_importances(models["forest"], Scaler({}, {})))
+    assert list(found) == list(expected) and found == pytest.approx(expected, abs=1e-12)
