@@ -13,7 +13,8 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import SparkSession
 
 from riskmill.models.blocks import STORAGE, Block, settle_worker
-from riskmill.models.trees import Growth, Tree, best_splits, draw_features, weight_and_mean
+from riskmill.models.trees import Growth, best_splits, draw_features, weight_and_mean
+from riskmill.models.walking import Comparisons, Walk
 from riskmill.runtime import discard_checkpoint
 
 # Residuals lie between -4 and 4, and are counted in these units.
@@ -21,6 +22,8 @@ RESIDUAL_UNIT = 2.0**-18
 
 # Over twice the residuals of a whole block, so one exact double sums both rows and residuals.
 _ONE_ROW = 2.0**37
+# A larger table of two features' bins would take longer to sum than its rows to count.
+_MOST_PAIR_CELLS = 2**15
 _TREES_PER_CHECKPOINT = 10
 _MOST_DIRECT_RESULTS = 128
 
@@ -38,7 +41,7 @@ class _State(NamedTuple):
 class _Round(NamedTuple):
     """A model's last tree with each node's step, and how to draw the rows for the next."""
 
-    tree: Tree
+    walk: Walk
     steps: np.ndarray
     seed: tuple[int, int]
     share: float
@@ -63,13 +66,14 @@ class _Booster:
         steps = (weight * weight_and_mean(last.totals)[1]).astype(np.float32)
         self.grown.append(Growth())
         self.parents, self.counted = None, np.zeros(1, np.intp)
-        return _Round(last.tree, steps, (self.seed, index), self.settings.getSubsamplingRate())
+        share = self.settings.getSubsamplingRate()
+        return _Round(Walk(last.tree), steps, (self.seed, index), share)
 
-    def wanted(self) -> tuple[Tree, np.ndarray] | None:
+    def wanted(self) -> tuple[Walk, np.ndarray] | None:
         """The growing tree and the nodes to count in it, unless it is finished."""
         growth = self.grown[-1]
         if len(self.counted) and growth.tree.depth < self.settings.getMaxDepth():
-            return growth.tree, growth.open_nodes[self.counted]
+            return Walk(growth.tree), growth.open_nodes[self.counted]
         return None
 
     def add_level(self, found: np.ndarray) -> None:
@@ -127,36 +131,66 @@ def _add(first: _ByModel, second: _ByModel) -> _ByModel:
 
 def _advance(rounds: Mapping[int, _Round], state: _State) -> _State:
     settle_worker()
-    block, margins, drawn = state.block, {}, {}
-    for model, (tree, steps, seed, share) in rounds.items():
-        margins[model] = state.margins.get(model, 0) + steps.take(tree.leaves(block.bins))
+    block, compared, margins, drawn = state.block, Comparisons(state.block.bins), {}, {}
+    for model, (walk, steps, seed, share) in rounds.items():
+        margins[model] = state.margins.get(model, 0) + steps.take(walk.leaves(compared))
         random = np.random.default_rng([*seed, block.number, 1])
         drawn[model] = random.random(len(block.labels), np.float32) < share
     return _State(block, margins, drawn)
 
 
 def _count(
-    wanted: Mapping[int, tuple[Tree, np.ndarray]],
+    wanted: Mapping[int, tuple[Walk, np.ndarray]],
     bins: int,
     is_first: bool,
     states: Iterator[_State],
 ) -> Iterator[_ByModel]:
     """Per model, a task's histogram of the residuals in the wanted nodes."""
 
-    def histogram(state: _State, model: int) -> np.ndarray:
-        block, (tree, nodes) = state.block, wanted[model]
-        starts, size = np.full(len(tree.left), -1), len(nodes) * bins
-        starts[nodes] = np.arange(0, size, bins)
-        cells = starts.take(tree.leaves(block.bins))
-        rows = np.flatnonzero(state.drawn[model] & (cells >= 0))
-        cells, targets = cells.take(rows), 2.0 * block.labels.take(rows) - 1
-        if not is_first:
-            targets = 2 * (targets - np.tanh(state.margins[model].take(rows), dtype=float))
-        packed = np.rint(targets / RESIDUAL_UNIT) + _ONE_ROW
-        sums = [np.bincount(cells + line.take(rows), packed, size) for line in block.bins]
-        sums = np.reshape(sums, (len(block.bins), len(nodes), bins)).swapaxes(0, 1)
-        sizes = np.rint(sums / _ONE_ROW)
-        return np.stack([sizes, sums - sizes * _ONE_ROW], -1).astype(np.int64)
+    def histograms(state: _State) -> _ByModel:
+        block, ones, found = state.block, np.ones(bins), {}
+        compared, pairs = Comparisons(block.bins), _in_pairs(block.bins, bins)
+        for model, (walk, nodes) in wanted.items():
+            places = np.full(len(walk.left), -1, np.int16)
+            places[nodes] = np.arange(len(nodes))
+            places = places.take(walk.leaves(compared))
+            rows = np.flatnonzero(state.drawn[model] & (places >= 0))
+            targets = 2.0 * block.labels.take(rows) - 1
+            if not is_first:
+                targets = 4 * targets / (1 + np.exp(2 * targets * state.margins[model].take(rows)))
+            packed = np.rint(targets / RESIDUAL_UNIT) + _ONE_ROW
+            tally = partial(_tally, rows, places.take(rows).astype(np.uint16), packed, len(nodes))
+            if len(nodes) * bins**2 <= _MOST_PAIR_CELLS:
+                joint = tally(pairs, bins**2).reshape(-1, len(nodes), bins, bins)
+                sums = np.concatenate([joint @ ones, (ones @ joint)[len(block.bins) % 2 :]])
+            else:
+                sums = tally(block.bins, bins)
+            sums = sums.swapaxes(0, 1)
+            sizes = np.rint(sums / _ONE_ROW)
+            found[model] = np.stack([sizes, sums - sizes * _ONE_ROW], -1).astype(np.int64)
+        return found
 
     settle_worker()
-    yield reduce(_add, ({model: histogram(s, model) for model in wanted} for s in states), {})
+    yield reduce(_add, map(histograms, states), {})
+
+
+def _in_pairs(lines: np.ndarray, bins: int) -> np.ndarray:
+    """Two features in each line, which halves the counting. An odd middle one occurs twice."""
+    half = (len(lines) + 1) // 2
+    pairs = lines[:half] * np.uint16(bins)
+    pairs += lines[-half:]
+    return pairs
+
+
+def _tally(
+    rows: np.ndarray,
+    places: np.ndarray,
+    weights: np.ndarray,
+    nodes: int,
+    lines: np.ndarray,
+    values: int,
+) -> np.ndarray:
+    """The ``weights`` of some ``rows``, summed by line, place among the nodes, and value."""
+    cells = lines.take(rows, 1) + places * values
+    sums = [np.bincount(line, weights, nodes * values) for line in cells]
+    return np.reshape(sums, (len(lines), nodes, values))

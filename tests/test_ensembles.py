@@ -8,13 +8,17 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 
 from riskmill.models import boosting, ensembles, forest
+from riskmill.models.blocks import Block
 from riskmill.models.candidates import COLUMN_SAMPLED_BOOSTING, GRADIENT_BOOSTING, RANDOM_FOREST
 from riskmill.models.ensembles import fits_on_blocks
 from riskmill.models.fitting import BLOCKS_SETTING, TASKS_SETTING, fit, fit_all, lay_out, predict
+from riskmill.models.trees import Tree
+from riskmill.models.walking import Walk
 from tests.models import SMALL_CANDIDATES, SMALL_FOREST
 from tests.support import settings
 
 FEATURES = ["a", "b", "c", "d", "e"]
+STUMP = Tree(np.zeros(3, np.int32), np.array([9, 255, 255], np.uint8), np.array([1, 1, 2]), 1)
 
 
 def applicants(spark, count, levels=20):
@@ -109,3 +113,20 @@ def test_settings_that_blocks_do_not_honour_are_left_to_mllib(spark):
         RandomForestClassifier(maxDepth=25),
     ]
     assert not any(map(fits_on_blocks, others))
+
+
+@pytest.mark.parametrize("width, bins, scans", [(1, 32, 1), (4, 32, 2), (25, 32, 13), (3, 256, 3)])
+def test_boosting_counts_two_narrow_features_in_one_scan(width, bins, scans, monkeypatch):
+    random = np.random.default_rng(2)
+    lines = random.integers(bins, size=(width, 999), dtype=np.uint8)
+    labels, drawn = random.integers(2, size=999, dtype=np.uint8), random.random(999) < 0.8
+    margins = random.normal(size=999).astype(np.float32)
+    state = boosting._State(Block(0, lines, labels), {0: margins}, {0: drawn})
+    calls, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *given: calls.append(1) or bincount(*given))
+    (found,) = boosting._count({0: (Walk(STUMP), np.array([2, 1]))}, bins, False, iter([state]))
+    residuals = 2 * (2.0 * labels - 1 - np.tanh(margins, dtype=float)) / boosting.RESIDUAL_UNIT
+    expected = np.zeros((2, width, bins, 2), np.int64)
+    for row in np.flatnonzero(drawn):
+        expected[int(lines[0, row] <= 9), range(width), lines[:, row]] += (1, round(residuals[row]))
+    assert np.array_equal(found[0], expected) and len(calls) == scans
