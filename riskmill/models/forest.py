@@ -11,6 +11,7 @@ from pyspark.ml.classification import RandomForestClassifier
 
 from riskmill.models.blocks import Block, settle_worker
 from riskmill.models.trees import Growth, Splits, Tree, best_splits, draw_features
+from riskmill.models.walking import Comparisons, Walk
 
 # Bounds the histograms that a task holds, as MLlib's maxMemoryInMB does.
 _CELLS_PER_PASS = 8_000_000
@@ -86,23 +87,29 @@ def _count(
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Per tree, a task's rows of both classes by offered feature, open node and bin."""
     settle_worker()
-    blocks = list(blocks)
+    tallies = {}
     for index, (tree, nodes, features) in levels.value.items():
         # Rows in settled leaves are counted in one spare place, which is dropped.
         places = np.full(len(tree.left), len(nodes))
         places[nodes] = np.arange(len(nodes))
         offered = np.pad(features.T, [(0, 0), (0, 1)]).astype(np.intp, order="C")
         counts = np.zeros((len(offered), (len(nodes) + 1) * bins * 2), np.uint32)
-        for block in blocks:
-            random, size = np.random.default_rng([seed, index, block.number, 1]), len(block.labels)
+        tallies[index] = Walk(tree), places, offered, counts
+    for block in blocks:
+        # All trees share these, and visit a block while it is in the processor's cache.
+        compared, size = Comparisons(block.bins), len(block.labels)
+        classed = block.bins + block.labels.astype(np.min_scalar_type(2 * bins - 1)) * bins
+        for index, (walk, places, offered, counts) in tallies.items():
+            random = np.random.default_rng([seed, index, block.number, 1])
             draws = random.bit_generator.random_raw(size // 4 + 1).view(np.uint16)
             taken = copies.take(draws[:size])
             rows = np.flatnonzero(taken > 0)
-            place, taken = places.take(tree.leaves(block.bins, rows)), taken.take(rows).astype("u4")
-            cells = place * (2 * bins) + block.labels.take(rows).astype(np.intp) * bins
+            place, taken = places.take(walk.leaves(compared, rows)), taken.take(rows).astype("u4")
+            cells = place * (2 * bins)
             for total, starts in zip(counts, offered * size):
-                np.add.at(total, cells + block.bins.take(starts.take(place) + rows), taken)
-        counts = counts.reshape(len(offered), -1, 2, bins)[:, :-1]
+                np.add.at(total, cells + classed.take(starts.take(place) + rows), taken)
+    for index, (*_, counts) in tallies.items():
+        counts = counts.reshape(len(counts), -1, 2, bins)[:, :-1]
         yield index, counts.astype(np.min_scalar_type(counts.max()))
 
 

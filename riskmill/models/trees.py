@@ -10,9 +10,6 @@ import numpy as np
 
 MOST_BINS = 256
 
-# At so few nodes, comparing a whole column per node is cheaper than a lookup per row.
-_TOP_LEVELS = 6
-
 
 class Tree(NamedTuple):
     """Per node, parents first: rows whose ``feature`` is at most ``last_bin`` go to node ``left``.
@@ -29,25 +26,6 @@ class Tree(NamedTuple):
     def is_leaf(self) -> np.ndarray:
         return self.left == np.arange(len(self.left))
 
-    def leaves(self, bins: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
-        """The leaf of each of the ``rows``, or of all. ``bins`` has one line per feature."""
-        size = bins.shape[1]
-        nodes, level = np.zeros(size, np.uint8), [0]
-        for _ in range(_TOP_LEVELS):
-            forks = [(node, int(self.left[node])) for node in level if self.left[node] != node]
-            for node, left in forks:
-                goes_right = (bins[self.feature[node]] > self.last_bin[node]).view(np.uint8)
-                nodes += (nodes == node).view(np.uint8) * (goes_right + (left - node))
-            level = [left + side for _, left in forks for side in (0, 1)]
-        nodes = (nodes if rows is None else nodes.take(rows)).astype(np.intp)
-        if self.depth > _TOP_LEVELS:
-            rows = np.arange(size) if rows is None else rows
-            starts, lefts = self.feature.astype(np.intp) * size, self.left.astype(np.intp)
-            for _ in range(_TOP_LEVELS, self.depth):
-                goes_right = bins.take(starts.take(nodes) + rows) > self.last_bin.take(nodes)
-                nodes = lefts.take(nodes) + goes_right
-        return nodes
-
 
 class Splits(NamedTuple):
     """Per node: its best split, and the rows and target sum on both ``sides`` of that."""

@@ -1,5 +1,8 @@
 """Forests and boosted trees that are grown on binned blocks."""
 
+import weakref
+from types import SimpleNamespace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -130,3 +133,20 @@ def test_boosting_counts_two_narrow_features_in_one_scan(width, bins, scans, mon
     for row in np.flatnonzero(drawn):
         expected[int(lines[0, row] <= 9), range(width), lines[:, row]] += (1, round(residuals[row]))
     assert np.array_equal(found[0], expected) and len(calls) == scans
+
+
+def test_a_forest_task_counts_its_blocks_without_holding_them_all():
+    held, expected = [], np.zeros((1, 2, 2, 32), np.int64)
+
+    def blocks():
+        for number in range(6):
+            assert sum(block() is not None for block in held) <= 2
+            lines = np.random.default_rng(number).integers(32, size=(2, 501), dtype=np.uint8)
+            held.append(weakref.ref(lines))
+            np.add.at(expected[0], (1 * (lines[0] > 9), lines[0] % 2, lines[1]), 1)
+            yield Block(number, lines, lines[0] % 2)
+
+    level = forest._Level(STUMP, np.array([1, 2]), np.array([[1], [1]]))
+    levels, once = SimpleNamespace(value={0: level, 1: level}), forest._copies_by_draw(1.0, False)
+    found = dict(forest._count(levels, 32, 0, once, blocks()))
+    assert np.array_equal(found[0], expected) and np.array_equal(found[1], expected)
