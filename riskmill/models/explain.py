@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskmill.models.bundle import ModelBundle
 from riskmill.models.fitting import predict
-from riskmill.models.flat import flattened
+from riskmill.models.flat import flattened, losses_by_tree
 from riskmill.models.recipe import TrainingData
 from riskmill.operators.columns import small_table
 from riskmill.operators.scaling import Scaler
@@ -56,11 +56,16 @@ def loss_curve(model: PipelineModel, data: TrainingData) -> DataFrame:
     """The log loss on both sides of a boosted model cut off after each of its trees."""
     assembler, boosted = model.stages
     spark = data.matrix.sparkSession
-    sides = (assembler.transform(side) for side in (data.train, data.test))
-    train, test = side_by_side(spark, *(partial(boosted.evaluateEachIteration, s) for s in sides))
+
+    def losses(side: DataFrame) -> list[float]:
+        if shared := flattened(boosted):
+            return losses_by_tree(shared, assembler.getInputCols(), side)
+        # MLlib's boosting loss is twice the log loss.
+        return [loss / 2 for loss in boosted.evaluateEachIteration(assembler.transform(side))]
+
+    train, test = side_by_side(spark, partial(losses, data.train), partial(losses, data.test))
     best = test.index(min(test))
-    # MLlib's boosting loss is twice the log loss.
-    rows = ((i + 1, train[i] / 2, test[i] / 2, i == best) for i in range(len(test)))
+    rows = ((i + 1, train[i], test[i], i == best) for i in range(len(test)))
     schema = "boosting_round int, train_loss double, test_loss double, is_best boolean"
     return small_table(spark, rows, schema)
 

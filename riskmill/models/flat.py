@@ -4,6 +4,7 @@ MLlib unpacks all nodes as objects in every task and walks them for each row in
 the processor's cache at almost every step. The arrays give the same probabilities.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
@@ -13,17 +14,18 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmill.models.blocks import BLOCK_ROWS, settle_worker
 from riskmill.models.trees import MOST_BINS, Tree
 from riskmill.models.walking import Comparisons, Walk
 from riskmill.runtime import ship_library
-from riskmill.schema import quoted
+from riskmill.schema import LABEL, quoted
 
 # A smaller model does not earn back the rows' way to Python.
 _NODES_WORTH_ARRAYS = 8000
+_GREATEST_LOSS = -math.log(1e-15)
 _NODE_COLUMNS = (
     "treeID AS tree",
     "nodeData.id",
@@ -150,3 +152,27 @@ def default_probability(shared: Broadcast, features: Sequence[str]) -> Column:
             yield pa.array(found)
 
     return probabilities(feature_vectors(features))
+
+
+def losses_by_tree(shared: Broadcast, features: Sequence[str], rows: DataFrame) -> list[float]:
+    """The mean log loss of ``rows`` under a ``flattened`` boosted model, after each tree."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
+        model = shared.value
+        walks, losses, count = list(map(Walk, model.trees)), np.zeros(len(model.trees)), 0
+        for block in in_blocks(batch.to_struct_array() for batch in batches):
+            against, count = 2 - 4.0 * block.field(LABEL).to_numpy(), count + len(block)
+            for index, margins in enumerate(model.running_totals(walks, block.field("values"))):
+                odds = np.exp(np.minimum(against * margins, _GREATEST_LOSS))
+                losses[index] += np.log1p(odds).sum()
+        trees = np.arange(len(losses))
+        yield pa.record_batch({"tree": trees, "loss": losses, "size": np.full_like(trees, count)})
+
+    means = (
+        rows.select(feature_vectors(features).alias("values"), LABEL)
+        .mapInArrow(sums, "tree long, loss double, size long")
+        .groupBy("tree")
+        .agg(F.sum("loss") / F.sum("size"))
+    )
+    return [loss for _, loss in sorted(means.collect())]

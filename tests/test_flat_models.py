@@ -11,6 +11,7 @@ from riskmill.models import explain
 from riskmill.models.bundle import ModelBundle
 from riskmill.models.candidates import COLUMN_SAMPLED_BOOSTING, RANDOM_FOREST
 from riskmill.models.fitting import BLOCKS_SETTING, fit_all, lay_out, predict
+from riskmill.models.recipe import TrainingData
 from riskmill.operators.scaling import Scaler
 from tests.support import settings
 from tests.test_ensembles import FEATURES, applicants
@@ -87,3 +88,12 @@ def test_a_large_forest_is_not_saved_again_for_its_importances(models, monkeypat
     refuse(monkeypatch, models["forest"], "save")
     found = dict(explain.ranked_importances(models["forest"], Scaler({}, {})))
     assert list(found) == list(expected) and found == pytest.approx(expected, abs=1e-12)
+
+
+def test_blocks_of_rows_give_the_loss_curve_of_mllib(rows, models, monkeypatch):
+    data = TrainingData(rows.selectExpr("*", "IF(draw < 2000, 'test', 'train') AS side"), None)
+    expected = explain.loss_curve(models["boosting"].copy(), data).collect()
+    refuse(monkeypatch, models["boosting"], "evaluateEachIteration")
+    found = explain.loss_curve(models["boosting"], data).collect()
+    assert len(found) == 4
+    np.testing.assert_allclose(np.array(found), np.array(expected), rtol=0, atol=1e-12)
