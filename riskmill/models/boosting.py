@@ -3,11 +3,13 @@
 Several models on the same rows share these passes, and each comes out as it would alone.
 """
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import SparkSession
@@ -47,6 +49,32 @@ class _Round(NamedTuple):
     share: float
 
 
+class _Packed(NamedTuple):
+    """A histogram on its way from a task, compressed without loss.
+
+    A result that overflows the Python worker's buffer of 64 KB often waits some 40 ms for a TCP
+    acknowledgement, which can be longer than the counting took.
+    """
+
+    shape: tuple[int, ...]
+    dtype: np.dtype
+    content: bytes
+
+    @classmethod
+    def of(cls, histogram: np.ndarray) -> "_Packed":
+        # With the sign in the lowest bit most high bytes are zero, and those are stored together.
+        unsigned = (histogram << 1) ^ (histogram >> 63)
+        narrow = unsigned.astype(np.min_scalar_type(unsigned.max()), order="C")
+        planes = narrow.reshape(-1, 2).view(np.uint8).T.tobytes()
+        return cls(narrow.shape, narrow.dtype, pa.compress(planes, "zstd", asbytes=True))
+
+    def unpack(self) -> np.ndarray:
+        planes = pa.decompress(self.content, math.prod(self.shape) * self.dtype.itemsize, "zstd")
+        cells = np.stack(np.frombuffer(planes, np.uint8).reshape(2 * self.dtype.itemsize, -1), 1)
+        unsigned = cells.view(self.dtype).astype(np.int64).reshape(self.shape)
+        return (unsigned >> 1) ^ -(unsigned & 1)
+
+
 class _Booster:
     """One model's trees, of which the last is growing.
 
@@ -111,7 +139,9 @@ def boost(
             earlier.unpersist()
             if states.isCheckpointed():
                 discard_checkpoint(spark, saved)
-                saved = states
+                # Cached blocks tie every pass to the executors that happened to be free at first.
+                # Read from the checkpoint, they are dealt out anew.
+                saved = states.unpersist()
     finally:
         earlier.unpersist()
         states.unpersist()
@@ -122,7 +152,9 @@ def boost(
 def _total(histograms: RDD) -> _ByModel:
     if histograms.getNumPartitions() > _MOST_DIRECT_RESULTS:
         return histograms.treeReduce(_add)
-    return histograms.reduce(_add)
+    sent = histograms.map(lambda found: {model: _Packed.of(found[model]) for model in found})
+    received = ({model: part[model].unpack() for model in part} for part in sent.collect())
+    return reduce(_add, received)
 
 
 def _add(first: _ByModel, second: _ByModel) -> _ByModel:
