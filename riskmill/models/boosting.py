@@ -165,7 +165,7 @@ def _advance(rounds: Mapping[int, _Round], state: _State) -> _State:
     settle_worker()
     block, compared, margins, drawn = state.block, Comparisons(state.block.bins), {}, {}
     for model, (walk, steps, seed, share) in rounds.items():
-        margins[model] = state.margins.get(model, 0) + steps.take(walk.leaves(compared))
+        margins[model] = state.margins.get(model, 0) + walk.outputs(compared, steps)
         random = np.random.default_rng([*seed, block.number, 1])
         drawn[model] = random.random(len(block.labels), np.float32) < share
     return _State(block, margins, drawn)
@@ -185,7 +185,7 @@ def _count(
         for model, (walk, nodes) in wanted.items():
             places = np.full(len(walk.left), -1, np.int16)
             places[nodes] = np.arange(len(nodes))
-            places = places.take(walk.leaves(compared))
+            places = walk.outputs(compared, places)
             rows = np.flatnonzero(state.drawn[model] & (places >= 0))
             targets = 2.0 * block.labels.take(rows) - 1
             if not is_first:

@@ -64,7 +64,7 @@ class FlatModel(NamedTuple):
         compared = Comparisons(np.array(list(map(np.searchsorted, self.cuts, values.T)), np.uint8))
         total = np.zeros((len(values), *self.outputs[0].shape[1:]))
         for walk, outputs in zip(walks, self.outputs):
-            total += outputs.take(walk.leaves(compared), 0)
+            total += walk.outputs(compared, outputs)
             yield total
 
 

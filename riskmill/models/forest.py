@@ -11,7 +11,7 @@ from pyspark.ml.classification import RandomForestClassifier
 
 from riskmill.models.blocks import Block, settle_worker
 from riskmill.models.trees import Growth, Splits, Tree, best_splits, draw_features
-from riskmill.models.walking import Comparisons, Walk
+from riskmill.models.walking import Comparisons, Walk, pick
 
 # Bounds the histograms that a task holds, as MLlib's maxMemoryInMB does.
 _CELLS_PER_PASS = 8_000_000
@@ -102,12 +102,15 @@ def _count(
         for index, (walk, places, offered, counts) in tallies.items():
             random = np.random.default_rng([seed, index, block.number, 1])
             draws = random.bit_generator.random_raw(size // 4 + 1).view(np.uint16)
-            taken = copies.take(draws[:size])
+            taken = pick(copies, draws[:size])
             rows = np.flatnonzero(taken > 0)
-            place, taken = places.take(walk.leaves(compared, rows)), taken.take(rows).astype("u4")
-            cells = place * (2 * bins)
+            place, taken = walk.outputs(compared, places, rows), pick(taken, rows).astype("u4")
+            firsts = (place * (2 * bins)).astype(np.min_scalar_type(counts.shape[1]))
             for total, starts in zip(counts, offered * size):
-                np.add.at(total, cells + classed.take(starts.take(place) + rows), taken)
+                cells = pick(starts, place)
+                cells += rows
+                cells[:] = firsts + pick(classed.ravel(), cells)
+                np.add.at(total, cells, taken)
     for index, (*_, counts) in tallies.items():
         counts = counts.reshape(len(counts), -1, 2, bins)[:, :-1]
         yield index, counts.astype(np.min_scalar_type(counts.max()))

@@ -5,7 +5,12 @@ import numpy as np
 from riskmill.models.trees import Tree
 
 # Up to this depth a bit per row and node is cheaper than a lookup per row, and a path fits a byte.
-_TOP_LEVELS = 8
+_TOP_LEVELS = 7
+
+
+def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]`` for places known to be in range, which spares NumPy's costlier check."""
+    return values.take(places, 0, mode="wrap")
 
 
 class Comparisons(dict):
@@ -37,26 +42,35 @@ class Walk:
             nodes = np.concatenate([self.left[forks], self.left[forks] + 1])
             self.ends = np.stack([lefts, lefts + is_fork[self.ends]], 1).ravel()
 
-    def leaves(self, compared: Comparisons, rows: np.ndarray | None = None) -> np.ndarray:
-        """The leaf of each of the ``rows`` of a block, or of all."""
+    def outputs(
+        self, compared: Comparisons, by_node: np.ndarray, rows: np.ndarray | None = None
+    ) -> np.ndarray:
+        """What ``by_node`` holds for the leaf of each of the ``rows`` of a block, or of all."""
         tree, bins, paths = self.tree, compared.bins, self._paths(compared)
-        nodes = self.ends.take(paths if rows is None else paths.take(rows))
-        if tree.depth > _TOP_LEVELS:
-            rows = np.arange(len(paths)) if rows is None else rows
-            starts = tree.feature.astype(np.intp) * len(paths)
-            for _ in range(_TOP_LEVELS, tree.depth):
-                goes_right = bins.take(starts.take(nodes) + rows) > tree.last_bin.take(nodes)
-                nodes = self.left.take(nodes) + goes_right
-        return nodes
+        size, paths = len(paths), paths if rows is None else pick(paths, rows)
+        if tree.depth <= _TOP_LEVELS:
+            return pick(by_node[self.ends], paths)
+        rows, nodes = np.arange(size) if rows is None else rows, pick(self.ends, paths)
+        starts = tree.feature.astype(np.intp) * size
+        for _ in range(_TOP_LEVELS, tree.depth):
+            cells = pick(starts, nodes)
+            cells += rows
+            goes_right = pick(bins.ravel(), cells) > pick(tree.last_bin, nodes)
+            nodes = pick(self.left, nodes)
+            nodes += goes_right
+        return pick(by_node, nodes)
 
     def _paths(self, compared: Comparisons) -> np.ndarray:
         size = compared.bins.shape[1]
-        paths, sides = np.zeros(size, np.uint8), [np.full((1, (size + 7) // 8), 255, np.uint8)]
-        for places, splits in self.levels:
-            arrived = np.concatenate(sides).take(places, 0)
-            right = np.array([compared[split] for split in splits])
-            right &= arrived
-            arrived ^= right
-            sides = [arrived, right]
-            paths += paths + np.unpackbits(np.bitwise_or.reduce(right), count=size)
+        paths, sides = np.zeros(size, np.uint8), np.full((1, (size + 7) // 8), 255, np.uint8)
+        for level, (places, splits) in enumerate(self.levels, start=1):
+            arrived = sides if len(places) == len(sides) else sides.take(places, 0)
+            sides = np.empty((2 * len(places), sides.shape[1]), np.uint8)
+            left, right = sides[: len(places)], sides[len(places) :]
+            for came, split, went in zip(arrived, splits, right):
+                np.bitwise_and(came, compared[split], went)
+            if level < len(self.levels):
+                np.bitwise_xor(arrived, right, left)
+            paths += paths
+            paths += np.unpackbits(np.bitwise_or.reduce(right), count=size)
         return paths
