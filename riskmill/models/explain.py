@@ -82,7 +82,13 @@ def score_reasons(bundle: ModelBundle, applicants: DataFrame, count: int) -> Dat
         f" {literal(value)} AS typical_value)"
         for name, value in bundle.typical.items()
     )
-    varied = applicants.selectExpr("*", f"inline(array({variants}))").selectExpr(
+    # Features that are typical already change nothing, and only the first of them can get a place.
+    is_typical = "v.feature_value <=> v.typical_value"
+    unusual = f"filter(_variants, v -> NOT {is_typical})"
+    first_typical = f"array_min(filter(_variants, v -> {is_typical}))"
+    tried = f"inline(array_compact(array_append({unusual}, {first_typical})))"
+    listed = applicants.selectExpr("*", f"array({variants}) AS _variants")
+    varied = listed.selectExpr("*", tried).selectExpr(
         CUSTOMER,
         "prob",
         "feature",
