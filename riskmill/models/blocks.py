@@ -3,15 +3,16 @@
 import gc
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, TaskContext
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from riskmill.runtime import ship_library
+from riskmill.runtime import discard_checkpoint, shared_folder, ship_library
 
 BLOCK_ROWS = 60_000
 STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
@@ -57,6 +58,24 @@ def binned_blocks(rows: DataFrame, count: int, cuts: list[np.ndarray], worth_a_t
     return packed.repartitionById(tasks, "number").rdd.map(_unpack)
 
 
+@contextmanager
+def in_shared_storage(spark: SparkSession, blocks: RDD) -> Iterator[None]:
+    """Keep new ``blocks`` where any executor can read them, for passes that far outlast reading.
+
+    A cache would tie every pass to the executors that happened to be free during the first.
+    """
+    shared_folder(spark)
+    try:
+        blocks.persist(STORAGE).checkpoint()
+        blocks.count()
+    finally:
+        blocks.unpersist()
+    try:
+        yield
+    finally:
+        discard_checkpoint(spark, blocks)
+
+
 @cache
 def settle_worker() -> None:
     """Prepare a Python worker, once, for a long series of short tasks."""

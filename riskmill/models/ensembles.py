@@ -24,7 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmill.models.blocks import STORAGE, binned_blocks, find_cuts
+from riskmill.models.blocks import binned_blocks, find_cuts, in_shared_storage
 from riskmill.models.boosting import RESIDUAL_UNIT, boost
 from riskmill.models.flat import flatten
 from riskmill.models.forest import grow_forest
@@ -91,10 +91,8 @@ def fit_on_blocks(group: Sequence[Ensemble], examples: DataFrame) -> list[Ensemb
     if isinstance(classifier, GBTClassifier):
         fitted = zip(group, boost(spark, blocks, group, subsets))
         return side_by_side(spark, *(partial(_as_model, spark, *fit, cuts) for fit in fitted))
-    try:
-        grown = grow_forest(blocks.persist(STORAGE), classifier, len(cuts), *subsets, class_weights)
-    finally:
-        blocks.unpersist()
+    with in_shared_storage(spark, blocks):
+        grown = grow_forest(blocks, classifier, len(cuts), *subsets, class_weights)
     return [_as_model(spark, classifier, grown, cuts, class_weights)]
 
 

@@ -17,6 +17,7 @@ from riskmill.models.ensembles import fits_on_blocks
 from riskmill.models.fitting import BLOCKS_SETTING, TASKS_SETTING, fit, fit_all, lay_out, predict
 from riskmill.models.trees import Tree
 from riskmill.models.walking import Walk
+from riskmill.runtime import exists
 from tests.models import SMALL_CANDIDATES, SMALL_FOREST
 from tests.support import settings
 
@@ -150,3 +151,17 @@ def test_a_forest_task_counts_its_blocks_without_holding_them_all():
     levels, once = SimpleNamespace(value={0: level, 1: level}), forest._copies_by_draw(1.0, False)
     found = dict(forest._count(levels, 32, 0, once, blocks()))
     assert np.array_equal(found[0], expected) and np.array_equal(found[1], expected)
+
+
+def test_the_passes_of_a_forest_are_tied_to_no_executor(spark, monkeypatch):
+    folders = []
+
+    def grow(blocks, *given):
+        assert blocks.isCheckpointed() and not blocks.getStorageLevel().useMemory
+        folders.append(blocks.getCheckpointFile())
+        return forest.grow_forest(blocks, *given)
+
+    monkeypatch.setattr(ensembles, "grow_forest", grow)
+    with settings(spark, {BLOCKS_SETTING: 1}):
+        fit(SMALL_FOREST, lay_out(applicants(spark, 500), FEATURES))
+    assert [exists(spark, folder) for folder in folders] == [False]
