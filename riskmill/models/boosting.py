@@ -4,7 +4,7 @@ Several models on the same rows share these passes, and each comes out as it wou
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 from riskmill.models.blocks import STORAGE, Block, settle_worker
 from riskmill.models.trees import Growth, best_splits, draw_features, weight_and_mean
-from riskmill.models.walking import Comparisons, Walk
+from riskmill.models.walking import Comparisons, Walk, pick
 from riskmill.runtime import discard_checkpoint
 
 # Residuals lie between -4 and 4, and are counted in these units.
@@ -180,49 +180,53 @@ def _count(
     """Per model, a task's histogram of the residuals in the wanted nodes."""
 
     def histograms(state: _State) -> _ByModel:
-        block, ones, found = state.block, np.ones(bins), {}
+        block, found = state.block, {}
         compared, pairs = Comparisons(block.bins), _in_pairs(block.bins, bins)
         for model, (walk, nodes) in wanted.items():
-            places = np.full(len(walk.left), -1, np.int16)
-            places[nodes] = np.arange(len(nodes))
-            places = walk.outputs(compared, places)
-            rows = np.flatnonzero(state.drawn[model] & (places >= 0))
-            targets = 2.0 * block.labels.take(rows) - 1
-            if not is_first:
-                targets = 4 * targets / (1 + np.exp(2 * targets * state.margins[model].take(rows)))
-            packed = np.rint(targets / RESIDUAL_UNIT) + _ONE_ROW
-            tally = partial(_tally, rows, places.take(rows).astype(np.uint16), packed, len(nodes))
-            if len(nodes) * bins**2 <= _MOST_PAIR_CELLS:
-                joint = tally(pairs, bins**2).reshape(-1, len(nodes), bins, bins)
-                sums = np.concatenate([joint @ ones, (ones @ joint)[len(block.bins) % 2 :]])
+            in_pairs = len(nodes) * bins**2 <= _MOST_PAIR_CELLS
+            lines, values = (pairs, bins**2) if in_pairs else (block.bins, bins)
+            margins, drawn = state.margins[model], state.drawn[model]
+            if walk.levels:
+                rows, places = walk.members(compared, nodes, drawn)
+                weights = _weights(block.labels.take(rows), margins.take(rows), is_first)
+                starts = places * np.uint16(values)
+                cells = (pick(line, rows) + starts for line in lines)
             else:
-                sums = tally(block.bins, bins)
-            sums = sums.swapaxes(0, 1)
+                # The root has most rows, so the others are given no weight rather than picked out.
+                weights, cells = _weights(block.labels, margins, is_first) * drawn, lines
+            tables = (np.bincount(line, weights, len(nodes) * values) for line in cells)
+            sums = _by_feature(tables, len(block.bins), bins) if in_pairs else list(tables)
+            sums = np.reshape(sums, (-1, len(nodes), bins))
             sizes = np.rint(sums / _ONE_ROW)
-            found[model] = np.stack([sizes, sums - sizes * _ONE_ROW], -1).astype(np.int64)
+            found[model] = np.array([sizes, sums - sizes * _ONE_ROW], np.int64)
         return found
 
     settle_worker()
-    yield reduce(_add, map(histograms, states), {})
+    totals = reduce(_add, map(histograms, states), {})
+    yield {model: total.transpose(2, 1, 3, 0) for model, total in totals.items()}
+
+
+def _weights(labels: np.ndarray, margins: np.ndarray, is_first: bool) -> np.ndarray:
+    """What each row adds to its bins: itself and its residual, in one number."""
+    targets = 2.0 * labels - 1
+    if not is_first:
+        targets = 4 * targets / (1 + np.exp(2 * targets * margins))
+    return np.rint(targets / RESIDUAL_UNIT) + _ONE_ROW
 
 
 def _in_pairs(lines: np.ndarray, bins: int) -> np.ndarray:
     """Two features in each line, which halves the counting. An odd middle one occurs twice."""
     half = (len(lines) + 1) // 2
-    pairs = lines[:half] * np.uint16(bins)
-    pairs += lines[-half:]
+    pairs = np.empty((half, lines.shape[1]), np.uint16)
+    for pair, first, second in zip(pairs, lines, lines[-half:]):
+        pair[:] = first
+        pair *= bins
+        pair += second
     return pairs
 
 
-def _tally(
-    rows: np.ndarray,
-    places: np.ndarray,
-    weights: np.ndarray,
-    nodes: int,
-    lines: np.ndarray,
-    values: int,
-) -> np.ndarray:
-    """The ``weights`` of some ``rows``, summed by line, place among the nodes, and value."""
-    cells = lines.take(rows, 1) + places * values
-    sums = [np.bincount(line, weights, nodes * values) for line in cells]
-    return np.reshape(sums, (len(lines), nodes, values))
+def _by_feature(tables: Iterable[np.ndarray], width: int, bins: int) -> list[np.ndarray]:
+    """The sums by node and bin for each of ``width`` features, from those of their pairs."""
+    ones, joints = np.ones(bins), (table.reshape(-1, bins, bins) for table in tables)
+    firsts, seconds = zip(*((joint @ ones, ones @ joint) for joint in joints))
+    return [*firsts, *seconds[width % 2 :]]

@@ -60,6 +60,16 @@ class Walk:
             nodes += goes_right
         return pick(by_node, nodes)
 
+    def members(
+        self, compared: Comparisons, leaves: np.ndarray, among: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows ``among`` the marked that end in up to 255 ``leaves``, and in which of them."""
+        places = np.full(len(self.left), len(leaves), np.uint8)
+        places[leaves] = np.arange(len(leaves))
+        places = self.outputs(compared, places)
+        rows = np.flatnonzero(among & (places < len(leaves)))
+        return rows, pick(places, rows)
+
     def _paths(self, compared: Comparisons) -> np.ndarray:
         size = compared.bins.shape[1]
         paths, sides = np.zeros(size, np.uint8), np.full((1, (size + 7) // 8), 255, np.uint8)
