@@ -20,13 +20,14 @@ class MoneyRule:
 
     def readings_sql(self, names: Sequence[str]) -> str:
         """An array of the columns' amounts: null where missing, and infinite where unreadable."""
-        return for_each_sql([self._bare_sql(name) for name in names], reading_sql)
+        return for_each_sql([self.bare_sql(name) for name in names], reading_sql)
 
     def amount(self, name: str) -> Column:
         """The amount in column ``name``; null when it is missing or unreadable."""
-        return F.expr(number_sql(reading_sql(self._bare_sql(name))))
+        return F.expr(number_sql(reading_sql(self.bare_sql(name))))
 
-    def _bare_sql(self, name: str) -> str:
+    def bare_sql(self, name: str) -> str:
+        """The text of column ``name`` without the ignored characters."""
         text = f"coalesce({text_sql(name)}, '0')" if self.null_is_zero else text_sql(name)
         for character in self.ignored:
             text = f"replace({text}, {literal(character)})"

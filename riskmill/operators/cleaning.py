@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskmill.functions import codes
 from riskmill.functions.money import LENIENT, STRICT, ZERO_FILL, MoneyRule
-from riskmill.functions.text import is_unreadable_sql, text_sql
+from riskmill.functions.text import is_unreadable_sql, reading_sql, text_sql
 from riskmill.operators.columns import drop_columns, nan_to_null, present, trim_headers
 from riskmill.operators.quantiles import fill_with_medians
 from riskmill.schema import CREDIT_HISTORY, CUSTOMER, FINANCIALS, LOANS, literal
@@ -48,8 +48,11 @@ def screen_money(table: DataFrame, columns: Sequence[str], rule: MoneyRule) -> S
     if not texts:
         nothing = table.limit(0).selectExpr("*", "CAST(NULL AS map<string, string>) AS unreadable")
         return Screened(table, nothing)
+    # As steps of their own, stripping and reading compile to methods that the JVM can optimize.
+    bare = {f"_bare_{index}": F.expr(rule.bare_sql(name)) for index, name in enumerate(texts)}
+    parsed = table.withColumns(bare).withColumns({name: F.expr(reading_sql(name)) for name in bare})
     # Behind a generator the amounts are parsed once; a filter on a projection would repeat that.
-    read = table.selectExpr("*", f"explode(array({rule.readings_sql(texts)})) AS _amounts")
+    read = parsed.withColumn("_amounts", F.explode(F.array(F.array(*bare)))).drop(*bare)
     refused = F.expr(" OR ".join(is_unreadable_sql(f"_amounts[{i}]") for i in range(len(texts))))
     amounts = {name: F.expr(f"_amounts[{index}]") for index, name in enumerate(texts)}
     cells = ", ".join(f"struct({literal(n)} AS name, {text_sql(n)} AS text)" for n in texts)
