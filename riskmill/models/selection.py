@@ -97,11 +97,14 @@ def out_of_fold_scores(master: DataFrame, candidates: Sequence[Candidate], folds
 def _trials(
     candidates: Sequence[Candidate], examples: Examples, held_out: DataFrame, *keep: str
 ) -> list[tuple[PipelineModel, DataFrame]]:
-    def scored(candidate: Candidate, model: PipelineModel) -> tuple[PipelineModel, DataFrame]:
-        scores = predict(model, held_out).select(
-            F.lit(candidate.name).alias(MODEL), *keep, CUSTOMER, LABEL, "prob"
-        )
-        return model, checkpoint(scores)
-
-    fitted = zip(candidates, fit_all(candidates, examples))
-    return side_by_side(held_out.sparkSession, *(partial(scored, *pair) for pair in fitted))
+    """Each candidate's model and its scores, all from one pass over the ``held_out`` rows."""
+    models = fit_all(candidates, examples)
+    probs = [f"_prob_{index}" for index in range(len(models))]
+    for model, prob in zip(models, probs):
+        held_out = predict(model, held_out, prob)
+    keys = [*keep, CUSTOMER, LABEL]
+    scored = checkpoint(held_out.select(*keys, *probs))
+    return [
+        (model, scored.select(F.lit(candidate.name).alias(MODEL), *keys, F.col(prob).alias("prob")))
+        for candidate, model, prob in zip(candidates, models, probs)
+    ]

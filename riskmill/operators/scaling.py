@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmill.operators.columns import replace_columns, stack_columns
+from riskmill.operators.columns import replace_columns
 from riskmill.schema import literal, quoted
 
 # Numerator and divisor of each affordability ratio.
@@ -32,14 +32,15 @@ class Scaler:
         """Measure all ``columns`` in one pass."""
         # Rounding can give a constant a tiny deviation, so constants are told by their range.
         varies = "min(value) < max(value)"
-        cells = stack_columns(rows, columns)
-        moments = cells.groupBy("column_name").agg(
+        # Numbered cells are made and grouped much faster than named ones.
+        cells = rows.select(F.posexplode(F.array(*map(quoted, columns))).alias("column", "value"))
+        moments = cells.groupBy("column").agg(
             F.expr(f"IF({varies}, avg(value), min(value)) AS mean"),
             F.expr(f"IF({varies}, stddev_pop(value), 1) AS scale"),
         )
         means, scales = dict.fromkeys(columns), dict.fromkeys(columns, 1.0)
-        for name, mean, scale in moments.collect():
-            means[name], scales[name] = mean, scale or 1.0
+        for index, mean, scale in moments.collect():
+            means[columns[index]], scales[columns[index]] = mean, scale or 1.0
         return cls(means, scales)
 
     def transform(self, rows: DataFrame) -> DataFrame:
