@@ -1,11 +1,14 @@
 """Sending a block of binned rows down a tree, a whole level at a time."""
 
+from functools import cached_property
+
 import numpy as np
 
-from riskmill.models.trees import Tree
+from riskmill.models.trees import MOST_BINS, Tree
 
 # Up to this depth a bit per row and node is cheaper than a lookup per row, and a path fits a byte.
 _TOP_LEVELS = 7
+_BIN_BITS = (MOST_BINS - 1).bit_length()
 
 
 def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -27,12 +30,23 @@ class Comparisons(dict):
         self[split] = bits = np.packbits(self.bins[feature] > last_bin)
         return bits
 
+    @cached_property
+    def by_row(self) -> np.ndarray:
+        """The bins row after row, so that rows which ask for different features read in order."""
+        return self.bins.ravel("F")
+
+    @cached_property
+    def row_starts(self) -> np.ndarray:
+        """Where each row begins in ``by_row``."""
+        return np.arange(0, self.bins.size, len(self.bins), np.int32)
+
 
 class Walk:
     """A tree prepared for many blocks: the splits of its top levels, and where each path ends."""
 
     def __init__(self, tree: Tree) -> None:
         self.tree, self.left, self.levels = tree, tree.left.astype(np.intp), []
+        self.node_bits = len(tree.left).bit_length()
         nodes = self.ends = np.zeros(1, np.intp)
         is_fork = ~tree.is_leaf
         while len(self.levels) < _TOP_LEVELS and len(places := np.flatnonzero(is_fork[nodes])):
@@ -46,18 +60,17 @@ class Walk:
         self, compared: Comparisons, by_node: np.ndarray, rows: np.ndarray | None = None
     ) -> np.ndarray:
         """What ``by_node`` holds for the leaf of each of the ``rows`` of a block, or of all."""
-        tree, bins, paths = self.tree, compared.bins, self._paths(compared)
-        size, paths = len(paths), paths if rows is None else pick(paths, rows)
-        if tree.depth <= _TOP_LEVELS:
+        paths = self._paths(compared) if rows is None else pick(self._paths(compared), rows)
+        if self.tree.depth <= _TOP_LEVELS:
             return pick(by_node[self.ends], paths)
-        rows, nodes = np.arange(size) if rows is None else rows, pick(self.ends, paths)
-        starts = tree.feature.astype(np.intp) * size
-        for _ in range(_TOP_LEVELS, tree.depth):
-            cells = pick(starts, nodes)
-            cells += rows
-            goes_right = pick(bins.ravel(), cells) > pick(tree.last_bin, nodes)
-            nodes = pick(self.left, nodes)
-            nodes += goes_right
+        starts = compared.row_starts if rows is None else pick(compared.row_starts, rows)
+        words, nodes = self._words[self.ends], paths
+        for _ in range(_TOP_LEVELS, self.tree.depth):
+            word = pick(words, nodes)
+            word += pick(compared.by_row, starts + (word >> (self.node_bits + _BIN_BITS)))
+            word >>= _BIN_BITS
+            word &= 2**self.node_bits - 1
+            words, nodes = self._words, word
         return pick(by_node, nodes)
 
     def members(
@@ -70,6 +83,16 @@ class Walk:
         rows = np.flatnonzero(among & (places < len(leaves)))
         return rows, pick(places, rows)
 
+    @cached_property
+    def _words(self) -> np.ndarray:
+        """Each node in one number: its feature, its left child and its count of bins on the right.
+
+        Adding a row's bin carries over into the child exactly if the row goes right.
+        """
+        words = (self.tree.feature.astype(np.int64) << self.node_bits) | self.left
+        words = (words << _BIN_BITS) | (MOST_BINS - 1 - self.tree.last_bin)
+        return words.astype(np.int32) if words.max() < 2**31 else words
+
     def _paths(self, compared: Comparisons) -> np.ndarray:
         size = compared.bins.shape[1]
         paths, sides = np.zeros(size, np.uint8), np.full((1, (size + 7) // 8), 255, np.uint8)

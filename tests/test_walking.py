@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from riskmill.models import walking
 from riskmill.models.trees import Growth, Splits
 from riskmill.models.walking import Comparisons, Walk
 
@@ -36,3 +37,17 @@ def test_rows_get_their_leafs_output_from_a_bounded_number_of_comparisons(depth,
     assert np.array_equal(Walk(tree).outputs(compared, by_node, rows), expected[rows])
     assert Walk(tree).outputs(compared, by_node, rows[:0]).shape == (0, 2)
     assert len(compared) < 128
+
+
+@pytest.mark.parametrize("width", [25, 2500], ids=["narrow", "wide"])
+def test_a_deep_level_takes_two_lookups_per_row(width, monkeypatch):
+    random = np.random.default_rng(width)
+    tree = random_growth(random, 12, 0.95).tree
+    last_bins = np.where(tree.is_leaf, 255, random.integers(255, size=len(tree.left)))
+    tree = tree._replace(feature=tree.feature * (width // 25), last_bin=last_bins.astype(np.uint8))
+    compared = Comparisons(random.integers(256, size=(width, 1001), dtype=np.uint8))
+    lookups, pick = [], walking.pick
+    monkeypatch.setattr(walking, "pick", lambda *given: lookups.append(1) or pick(*given))
+    leaves = Walk(tree).outputs(compared, np.arange(len(tree.left)))
+    assert leaves.tolist() == [leaf_of(tree, row) for row in compared.bins.T]
+    assert len(lookups) == 2 * (tree.depth - walking._TOP_LEVELS) + 1
