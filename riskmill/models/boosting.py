@@ -5,7 +5,7 @@ Several models on the same rows share these passes, and each comes out as it wou
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -162,12 +162,17 @@ def _add(first: _ByModel, second: _ByModel) -> _ByModel:
 
 
 def _advance(rounds: Mapping[int, _Round], state: _State) -> _State:
+    # Models that draw alike share one array, which every pass then has to read only once.
+    @cache
+    def draw(seed: tuple[int, int], share: float) -> np.ndarray:
+        random = np.random.default_rng([*seed, block.number, 1])
+        return random.random(len(block.labels), np.float32) < share
+
     settle_worker()
     block, compared, margins, drawn = state.block, Comparisons(state.block.bins), {}, {}
     for model, (walk, steps, seed, share) in rounds.items():
         margins[model] = state.margins.get(model, 0) + walk.outputs(compared, steps)
-        random = np.random.default_rng([*seed, block.number, 1])
-        drawn[model] = random.random(len(block.labels), np.float32) < share
+        drawn[model] = draw(seed, share)
     return _State(block, margins, drawn)
 
 

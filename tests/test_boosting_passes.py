@@ -9,6 +9,8 @@ from pyspark.ml.classification import GBTClassifier
 
 from riskmill.models import boosting
 from riskmill.models.blocks import Block
+from riskmill.models.trees import Tree
+from riskmill.models.walking import Walk
 from riskmill.runtime import ship_library
 
 
@@ -44,3 +46,16 @@ def test_blocks_are_dealt_out_anew_after_each_checkpoint(spark, monkeypatch):
     blocks = context.parallelize([Block(0, lines, lines[0] // 16)], 1)
     boosting.boost(spark, blocks, [GBTClassifier(maxIter=6, maxDepth=1)], [1])
     assert cached == [1, 2, 2, 1, 2, 1]
+
+
+def test_models_that_draw_alike_keep_their_rows_once(monkeypatch):
+    monkeypatch.setattr(boosting, "settle_worker", lambda: None)
+    lines = np.zeros((1, 999), np.uint8)
+    state = boosting._State(Block(7, lines, lines[0]), {}, {})
+    draws = dict(enumerate([((42, 3), 0.8), ((42, 3), 0.8), ((42, 3), 0.5), ((1, 3), 0.8)]))
+    rounds = {model: boosting._Round(Walk(Tree()), np.zeros(1), *draws[model]) for model in draws}
+    drawn = pickle.loads(pickle.dumps(boosting._advance(rounds, state))).drawn
+    assert drawn[0] is drawn[1]
+    for model, (seed, share) in draws.items():
+        alone = np.random.default_rng([*seed, 7, 1]).random(999, np.float32) < share
+        assert np.array_equal(drawn[model], alone)
