@@ -42,6 +42,15 @@ def find_cuts(rows: DataFrame, count: int, bins: int) -> list[np.ndarray]:
     return [_cuts(values, weights, bins) for values in _by_feature(vectors)]
 
 
+def find_bins(cuts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """How many of at most 255 ``cuts`` lie below each value, as a byte.
+
+    Comparing with every cut is faster than a binary search, whose branches cannot be predicted.
+    """
+    not_below = np.ascontiguousarray(values) <= cuts[:, None]
+    return len(cuts) - not_below.view(np.uint8).sum(0, np.uint8)
+
+
 def binned_blocks(rows: DataFrame, count: int, cuts: list[np.ndarray], worth_a_task: int) -> RDD:
     """The ``values`` and ``label`` of ``count`` rows as blocks, dealt evenly to the tasks.
 
@@ -106,7 +115,7 @@ def _pack(
     cuts: list[np.ndarray], partitions: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     parts = [
-        np.array([*map(np.searchsorted, cuts, _by_feature(values)), labels.to_numpy()], np.uint8)
+        np.array([*map(find_bins, cuts, _by_feature(values)), labels.to_numpy()], np.uint8)
         for values, labels in (batch.columns for batch in batches if batch.num_rows)
     ]
     if not parts:

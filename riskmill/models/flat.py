@@ -17,7 +17,7 @@ from pyspark.ml.classification import GBTClassificationModel, RandomForestClassi
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmill.models.blocks import BLOCK_ROWS, settle_worker
+from riskmill.models.blocks import BLOCK_ROWS, find_bins, settle_worker
 from riskmill.models.trees import MOST_BINS, Tree
 from riskmill.models.walking import Comparisons, Walk
 from riskmill.runtime import ship_library
@@ -61,7 +61,7 @@ class FlatModel(NamedTuple):
         values = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
         if np.isnan(values).any():
             raise ValueError("Cannot score a row with a missing feature")
-        compared = Comparisons(np.array(list(map(np.searchsorted, self.cuts, values.T)), np.uint8))
+        compared = Comparisons(np.array(list(map(find_bins, self.cuts, values.T)), np.uint8))
         total = np.zeros((len(values), *self.outputs[0].shape[1:]))
         for walk, outputs in zip(walks, self.outputs):
             total += walk.outputs(compared, outputs)
